@@ -1,0 +1,14 @@
+"""ID generators for :func:`passbook.plans.id_reservation.run_reservation`."""
+
+from __future__ import annotations
+
+from hashlib import md5
+
+from passbook import defaults
+
+
+def digest_ids(batch) -> list[int]:
+    """IDs in the service's range that follow from their place alone, so that any system can reproduce them."""
+    places = (f"{batch.request_no}:{batch.batch_no}:{line}".encode() for line in range(batch.batch_size))
+    digests = (md5(place, usedforsecurity=False).hexdigest() for place in places)
+    return [1 + int(digest[:8], 16) % defaults.HIGHEST_SERVICE_ID for digest in digests]

@@ -40,9 +40,12 @@ def account_habits(journal: DataFrame) -> DataFrame:
 def run_segmentation(
     spark: SparkSession, journal: str, out: str, segments: int = 4, seed: int = defaults.SEED
 ) -> DataFrame:
-    """Learn segments by k-means on features scaled to variance 1. Writes ``model`` and ``segments`` to a new folder."""
+    """Learn segments by k-means on features scaled to variance 1.
+
+    Writes ``model`` and ``segments`` to a new folder. If no two accounts differ, there is one segment and no model.
+    """
     habits = materialize(account_habits(read_parquet(spark, journal, schemas.JOURNAL)), "habits")
-    if habits.isEmpty():
+    if len(habits.select(*FEATURES).distinct().take(2)) < 2:
         return write_new(habits.withColumn("segment", F.lit(0)), f"{out}/segments")
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="habits"),

@@ -28,9 +28,11 @@ from passbook.sources.scratch import materialize
 MIN_HOT_ROWS_SETTING = "spark.passbook.minHotGroupRows"
 _MIN_HOT_ROWS = 32_768
 
-# However many partitions the session asks for, a table gets about twice this many slices at most.
-_MAX_PARTITIONS = 100_000
-_SAMPLES_PER_SLICE = 64
+# Slices are hashed to partitions, so they must be small for the load to even out. Together with the greatest number
+# of partitions planned for, this bounds everything that is collected or broadcast at about 320,000 entries.
+_SLICES_PER_PARTITION = 16
+_MAX_PARTITIONS = 20_000
+_SAMPLES_PER_SLICE = 8
 
 # Slice numbers: 0 for an ordinary group; the k-th hot group, from 1, counts up from k * SLICE_STRIDE.
 SLICE_STRIDE = 1 << 32
@@ -88,39 +90,20 @@ class OrderedGroups:
 
         Without keys the whole table is one group, which is always hot.
         """
-        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        partitions = min(partitions, _MAX_PARTITIONS)
-        places = rows.select(_group_of(keys).alias("_group"), F.struct(*order).alias("_at"))
-
-        # The rollup's grand total sorts first. Fewer than ``partitions`` groups can hold over 1/partitions of it.
-        rate = min(1.0, 2 * _SAMPLES_PER_SLICE / floor)
-        sizes = places.sample(rate, seed=1).rollup("_group").agg((F.count("*") / rate).alias("rows"))
-        largest = _fetch(sizes.orderBy(F.desc("rows"), F.isnotnull("_group")).limit(partitions + 1))
-        share = max(floor, (pc.max(largest["rows"]).as_py() or 0) / partitions)
-        hot = largest.slice(1).filter(pc.field("rows") > share).select(["_group"])
-        if keys and not hot.num_rows:
+        keys, order = tuple(keys), tuple(order)
+        hot = _fetch(_hot_groups(rows, keys, order))
+        if not hot.num_rows:
             return cls(keys, order)
-
-        slice_rows = max(1, int(share / 2))
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = places.sample(stride / slice_rows, seed=2)
-        if keys:
-            sample = sample.join(F.broadcast(spark.createDataFrame(hot)), "_group")
-        picked = F.expr(f"filter(sort_array(collect_list(_at)), (place, i) -> (i + 1) % {stride} = 0) AS picked")
-        cuts = sample.groupBy(["_group"] if keys else []).agg(picked)
-        cuts = _fetch(cuts.selectExpr("* EXCEPT (picked)", "array_distinct(picked) AS _cuts", "size(picked) AS picks"))
-
-        counts = pc.list_value_length(cuts["_cuts"])
-        first_slices = pa.array([SLICE_STRIDE * (k + 1) for k in range(cuts.num_rows)], pa.int64())
+        counts = pc.list_value_length(hot["_cuts"])
+        first_slices = pa.array([SLICE_STRIDE * (k + 1) for k in range(hot.num_rows)], pa.int64())
+        cuts = hot.drop_columns(["picks", "rate"]).append_column("_first_slice", first_slices)
         return cls(
             keys,
             order,
-            cuts=spark.createDataFrame(cuts.drop_columns("picks").append_column("_first_slice", first_slices)),
-            most_slices=(pc.max(counts).as_py() or 0) + 1,
-            slice_rows=slice_rows,
-            piled_copies=bool(pc.any(pc.less(counts, cuts["picks"])).as_py()),
+            cuts=rows.sparkSession.createDataFrame(cuts),
+            most_slices=pc.max(counts).as_py() + 1,
+            slice_rows=round(_SAMPLES_PER_SLICE / (pc.max(hot["rate"]).as_py() or 1)),
+            piled_copies=pc.any(pc.less(counts, hot["picks"])).as_py(),
         )
 
     @property
@@ -199,8 +182,9 @@ class OrderedGroups:
 
     def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Broadcast a table with at most one row per hot slice. It is computed here, once."""
-        computed = rows.sparkSession.createDataFrame(_fetch(per_slice))
-        return rows.join(F.broadcast(computed), self.slice, "left")
+        if not per_slice.isLocal():
+            per_slice = rows.sparkSession.createDataFrame(_fetch(per_slice))
+        return rows.join(F.broadcast(per_slice), self.slice, "left")
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if self.keys:
@@ -222,6 +206,31 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
 
 
+def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per hot group: its distinct ``_cuts``, how many ``picks`` gave them, and the sampling ``rate``.
+
+    The sample has a fixed number of rows per shuffle partition at most, so a group with more than that number is
+    larger than a partition. Every row draws a lot and a ticket, and each lot keeps its lowest tickets.
+    """
+    spark, per_partition = rows.sparkSession, _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, 4)
+    highest_rate = per_partition / int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    sample = (
+        rows.selectExpr(*keys, *order, "rand(1) AS _ticket")
+        .where(f"_ticket < {highest_rate}D")
+        .selectExpr("*", f"pmod(xxhash64(_ticket), {min(partitions, _MAX_PARTITIONS)}) AS _lot")
+        .selectExpr("*", "row_number() OVER (PARTITION BY _lot ORDER BY _ticket) AS _drawn")
+        .where(f"_drawn <= {per_partition}")
+    )
+    in_order = f"sort_array(collect_list(struct({', '.join(order)})))"
+    groups = sample.groupBy([_group_of(keys).alias("_group")] if keys else []).agg(
+        F.expr(f"filter({in_order}, (place, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS picked"),
+        F.expr("max(_ticket) AS rate"),
+    )
+    groups = groups.selectExpr("* EXCEPT (picked)", "array_distinct(picked) AS _cuts", "size(picked) AS picks")
+    return groups.where(f"picks >= {_SLICES_PER_PARTITION}") if keys else groups
+
+
 def _fetch(bounded: DataFrame) -> pa.Table:
     """Collect a table with a row per hot group or slice. Arrow needs the fields of a null struct to be nullable."""
     return bounded.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in bounded.dtypes]).toArrow()
@@ -229,4 +238,4 @@ def _fetch(bounded: DataFrame) -> pa.Table:
 
 def _group_of(keys: Sequence[str]) -> Column:
     """One value per group that is never null and compares equal even where keys are null."""
-    return F.struct(*keys) if keys else F.lit(0)
+    return F.struct(*keys)

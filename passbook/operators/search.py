@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BITS_PER_STEP = 3
+
 
 def count_at_most(rows: DataFrame, array: str, value: Column, longest: int, name: str) -> DataFrame:
     """Add ``name``: how many elements of the sorted ``array`` are at most ``value``; 0 for a null array.
 
-    The search is unrolled into one projection per bit of ``longest``, the greatest array length. Unlike a
-    higher-order function it stays in generated code, which reads a broadcast array in place.
+    The search is unrolled for ``longest``, the greatest array length. Unlike a higher-order function it stays in
+    generated code, which reads a broadcast array in place instead of copying it into every row.
     """
     rows = rows.withColumns({name: F.lit(0), "_sought": value})
-    for bit in reversed(range(longest.bit_length())):
-        further = f"{name} + {1 << bit}"
-        rows = rows.withColumn(name, F.expr(f"if(get({array}, {further} - 1) <= _sought, {further}, {name})"))
+    for bits in range(longest.bit_length(), 0, -_BITS_PER_STEP):
+        narrowed = _narrow(array, name, 0, range(bits - 1, max(bits - _BITS_PER_STEP, 0) - 1, -1))
+        # Exploding one element ends the expression. Otherwise a later filter would inline each step into the next.
+        rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode(array({narrowed})) AS {name}")
     return rows.drop("_sought")
+
+
+def _narrow(array: str, count: str, added: int, bits: range) -> str:
+    if not bits:
+        return f"{count} + {added}"
+    more = added + (1 << bits[0])
+    upper, lower = _narrow(array, count, more, bits[1:]), _narrow(array, count, added, bits[1:])
+    return f"if(get({array}, {count} + {more - 1}) <= _sought, {upper}, {lower})"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     Unlike a cache, the table survives the loss of an executor, and each later pass reads only its own columns.
     """
     return write_new(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block that reads them several times. A lost executor's share is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passbook.sources import files
-from passbook.sources.tables import empty_table, read_parquet
+from passbook.sources.tables import empty_table, read_parquet, restore_empty_text
 
 # After this many upserts a keyed table is also written whole, which bounds the versions a reader merges.
 UPSERTS_PER_COPY = 16
@@ -109,6 +109,7 @@ class Store:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
         rows = reader.parquet(*[self._path(table, version) for version in versions])
+        rows = restore_empty_text(rows, table.partition_by)
         if table.index:
             index = self._current(table.index, self._versions(table.index))
             return rows.join(index, [*table.index.key, "commit"], "left_semi")
@@ -135,7 +136,7 @@ class Commit:
         if table.key and len(earlier := store._versions(table)) >= UPSERTS_PER_COPY:
             whole = store._current(table, [*earlier, self.name]).selectExpr(*table.columns, "commit AS _written_by")
             whole.write.partitionBy(*table.partition_by).parquet(path + _WHOLE)
-        return read_parquet(store.spark, path, table.schema)
+        return restore_empty_text(read_parquet(store.spark, path, table.schema), table.partition_by)
 
     def write_all(self, writes: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Run independent writes side by side, so that small ones do not leave the cluster idle in turn."""

@@ -27,7 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table to a location that must not exist yet, and return it as read back from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return restore_empty_text(written, partition_by).select(*rows.columns)
+
+
+def restore_empty_text(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Spark files an empty text under the folder for null. Our folder columns are never null, so undo that."""
+    return rows.fillna("", list(folder_columns)) if folder_columns else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -20,8 +20,9 @@ from passbook.operators.groups import OrderedGroups
 from passbook.operators.records import commands_in
 from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
+from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
-from passbook.streaming.runner import cached, run_stream
+from passbook.streaming.runner import run_stream
 
 ACTIVITY = Table("activity", "account_no string, ts timestamp")
 ALERTS = Table("alerts", schemas.ALERTS)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from passbook import schemas
 from passbook.operators import replay
 from passbook.sources.feeds import stream_folder
+from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
-from passbook.streaming.runner import cached, run_stream
+from passbook.streaming.runner import run_stream
 
 BALANCES = Table("balances", f"{schemas.STATES}, applied bigint, waiting bigint", key=("account_no",))
 

@@ -22,9 +22,10 @@ from passbook.operators.offsets import saved_positions
 from passbook.operators.records import fail_on_errors, shed_bytes, translate_records
 from passbook.operators.replay import recover_states
 from passbook.sources.log import Log
+from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
-from passbook.streaming.runner import cached, run_stream
+from passbook.streaming.runner import run_stream
 
 JOURNAL = Table("journal", f"persistence_id string, {schemas.LOG_EVENTS}")
 PUBLISHED = Table("published", schemas.LOG_EVENTS)

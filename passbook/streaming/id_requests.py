@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from passbook import schemas
 from passbook.operators.id_batches import batch_count, ids_by_request, read_responses
 from passbook.sources.feeds import stream_folder
+from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
-from passbook.streaming.runner import cached, run_stream
+from passbook.streaming.runner import run_stream
 
 REQUESTS = Table(
     "requests",

@@ -9,9 +9,10 @@ from passbook import schemas
 from passbook.operators import ledger
 from passbook.operators.commands import usable_commands
 from passbook.sources.feeds import stream_folder
+from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
-from passbook.streaming.runner import cached, run_stream
+from passbook.streaming.runner import run_stream
 
 EVENTS = Table("events", schemas.EVENTS)
 STALE = Table("stale", f"{schemas.COMMANDS}, last_seq bigint")

@@ -52,15 +52,6 @@ def run_stream(
     return store
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one micro-batch reads several times. A lost executor's share is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Settings that the user chose are left alone."""

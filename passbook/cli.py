@@ -20,6 +20,7 @@ from passbook.plans import (
     deposit_only,
     id_assignment,
     id_reservation,
+    inquiries,
     journal,
     log_replay,
     producer,
@@ -64,6 +65,7 @@ JOBS: dict[str, Callable] = {
     "replay": log_replay.run_replay,
     "stream-ledger": ledger.run_ledger_stream,
     "deposit-only": deposit_only.run_deposit_only,
+    "answer-inquiries": inquiries.run_inquiries,
     "append-journal": journal.run_journal_append,
     "compact-journal": journal.run_compaction,
     "bucket-journal": journal.run_bucketing,

@@ -56,7 +56,8 @@ def locate_fields(value: Column | str) -> Column:
     The account's text is left for the JVM to cut out and check, so no strings are built in Python.
     """
     fields = "account_at bigint, account_size bigint, branch int, amount double"
-    return F.arrow_udf(_locate_batch, fields)(value)
+    # A deterministic function would be copied into every later filter on its result, and run once more for each.
+    return F.arrow_udf(_locate_batch, fields).asNondeterministic()(value)
 
 
 def _bytes(*values: int) -> Column:
@@ -69,7 +70,7 @@ def _varint_bytes(number: Column) -> Column:
     for shift in range(0, 32, 7):
         rest = F.shiftright(number, shift)
         digits.append(F.lpad(F.hex(F.when(rest > 127, rest % 128 + 128).when(rest > 0, rest)), 2, "0"))
-    return F.unhex(F.concat_ws("", *digits))
+    return F.when(number < 128, F.char(number).cast("binary")).otherwise(F.unhex(F.concat_ws("", *digits)))
 
 
 def _locate_batch(values: pa.Array) -> pa.Array:

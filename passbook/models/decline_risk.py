@@ -81,7 +81,8 @@ def _train(observed: DataFrame) -> LogisticRegressionModel:
     # One blank account of each outcome is a weak prior, which keeps the fit defined when history lacks an outcome.
     blanks = observed.sparkSession.range(0, 2, 1, 1).selectExpr(f"array_repeat(0D, {len(_KINDS) + 4})", "double(id)")
     examples = observed.selectExpr("features", "double(declined_next_week) AS label").union(blanks)
-    return LogisticRegression(regParam=0.01, maxIter=15).fit(examples.withColumn("features", array_to_vector("features")))
+    examples = examples.withColumn("features", array_to_vector("features"))
+    return LogisticRegression(regParam=0.01, maxIter=15).fit(examples)
 
 
 def _quality(risks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from passbook import defaults
 from passbook.functions import clock
-from passbook.operators.folds import Arrays, fold
+from passbook.operators.folds import Arrays, Folded, fold
 from passbook.operators.groups import OrderedGroups, running_sum
 from passbook.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def _length(seconds: float) -> int:
     return micros
 
 
-def _open_windows(length: int, starts: np.ndarray, opening: Arrays, at: np.ndarray) -> tuple[Arrays, dict]:
+def _open_windows(length: int, starts: np.ndarray, opening: Arrays, at: np.ndarray) -> Folded:
     """Jump from window to window by binary search, so the work follows the windows and not the commands."""
     times, firsts, opened = at.tolist(), [], []
     for row, stop, since in zip(starts.tolist(), [*starts[1:].tolist(), len(times)], opening["opened"].tolist()):

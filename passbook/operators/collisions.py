@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passbook import defaults
@@ -20,24 +20,30 @@ def confusable_groups(assignments: DataFrame) -> DataFrame:
     """Group the entities that chains of shared IDs connect, across all runs.
 
     An entity is named by its lowest ``entity_pos``, and a group by the lowest of those, ``group_pos``. No pairs of
-    entities are formed: each assignment is linked to the first one of its entity and to the first one of its ID.
+    entities are formed. The graph's nodes are the IDs, and only an entity that holds several adds edges: from each
+    of them to its lowest.
     """
-    assignments = materialize(assignments, "assignments")
-    links = [_link_to_first(assignments, key) for key in (ENTITY_KEY, ("id_type", "id_value"))]
-    labels = label_components(links[0].union(links[1])).withColumnRenamed("node", "entity_pos")
+    # Structs compare equal even where a name is null.
+    held = assignments.select(F.struct(*ENTITY_KEY).alias("entity"), "id_type", "id_value", "entity_pos")
+    held = _with_group_figures(held, ["id_type", "id_value"], F.min("entity_pos").alias("node"))
+    held = materialize(held.select("entity", "entity_pos", "node"), "held")
+    entities = held.groupBy("entity").agg(
+        F.min("entity_pos").alias("entity_pos"), F.min("node").alias("low"), F.max("node").alias("highest")
+    )
+    entities = materialize(entities, "entities")
+    bridges = entities.where("low != highest").select("entity", "low")
+    edges = OrderedGroups.profile(held, ["entity"], ["entity_pos"]).lookup(held, bridges, "inner")
+    labels = label_components(edges.withColumnRenamed("node", "high")).withColumnRenamed("node", "low")
 
-    entities = assignments.groupBy(*ENTITY_KEY).agg(F.min("entity_pos").alias("entity_pos"))
-    members = entities.join(labels, "entity_pos", "left").selectExpr(
-        "entity_pos", "entity_type", "entity_id", "coalesce(component, entity_pos) AS group_pos"
+    members = entities.join(labels, "low", "left").selectExpr(
+        "entity_pos", "entity.entity_type", "entity.entity_id", "coalesce(component, low) AS component"
     )
-    members = materialize(members, "members")
-    sizes = members.groupBy("group_pos").agg(F.count("*").alias("group_size"))
-    groups = OrderedGroups.profile(members, ["group_pos"], ["entity_pos"])
-    return groups.lookup(members, sizes).select(*members.columns, "group_size")
+    figures = F.min("entity_pos").alias("group_pos"), F.count("*").alias("group_size")
+    return _with_group_figures(members, ["component"], *figures).drop("component")
 
 
 def redraw_collisions(ids: DataFrame, seed: int = defaults.SEED, highest: int = _HIGHEST_INT) -> DataFrame:
-    """Make the values of each type unique. The first holder of a value keeps it; others draw until they find a free one.
+    """Make each type's values unique. The first holder of a value keeps it; others draw until they find a free one.
 
     Each draw is a hash of the seed, the row and the attempt, from 1 to ``highest``, so reruns agree. Only the rows
     that are still colliding take part in the next attempt.
@@ -66,9 +72,9 @@ def _check_room(keepers: DataFrame, waiting: DataFrame, highest: int) -> None:
         raise ValueError(f"{crowded['count']} IDs of type {crowded.id_type!r} do not fit between 1 and {highest}.")
 
 
-def _link_to_first(assignments: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    # Structs compare equal even where a name is null.
-    keyed = assignments.select(F.struct(*key).alias("shared"), "entity_pos")
-    firsts = keyed.groupBy("shared").agg(F.min("entity_pos").alias("low"))
-    linked = OrderedGroups.profile(keyed, ["shared"], ["entity_pos"]).lookup(keyed, firsts, "inner")
-    return linked.selectExpr("entity_pos AS high", "low")
+def _with_group_figures(rows: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    """Give every row aggregates of its whole group, which may be far too large for a window."""
+    rows = materialize(rows, "grouped")
+    totals = rows.groupBy(*keys).agg(*figures)
+    joined = OrderedGroups.profile(rows, keys, ["entity_pos"]).lookup(rows, totals, "inner")
+    return joined.select(*rows.columns, *totals.columns[len(keys) :])

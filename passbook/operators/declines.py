@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from passbook.functions.events import count_kind
 from passbook.functions.money import finite
 from passbook.operators.folds import running_totals
-from passbook.operators.groups import OrderedGroups, running_count, running_max
+from passbook.operators.groups import SLICE_STRIDE, OrderedGroups, running_count, running_max
 from passbook.operators.ledger import apply_commands, by_account
 from passbook.operators.replay import by_position
 
@@ -21,9 +22,8 @@ def streaks(journal: DataFrame, shortest: int = 3) -> DataFrame:
     """Runs of declined withdrawals that no debit interrupts. A streak is ``ongoing`` if no debit follows it."""
     withdrawals = journal.where("kind IN ('debited', 'declined')")
     accounts = by_position(withdrawals)
-    counted = accounts.scan(
-        accounts.distinct(withdrawals), descending=True, later_debits=running_count(F.col("kind") == "debited")
-    )
+    withdrawals = accounts.distinct(withdrawals, descending=True)
+    counted = accounts.scan(withdrawals, descending=True, later_debits=running_count(F.col("kind") == "debited"))
     runs = (
         counted.where("kind = 'declined'")
         .groupBy("account_no", "later_debits")
@@ -34,7 +34,8 @@ def streaks(journal: DataFrame, shortest: int = 3) -> DataFrame:
             F.max(finite("amount")).alias("largest_amount"),
         )
     )
-    return runs.where(F.col("declines") >= shortest).selectExpr("* EXCEPT (later_debits)", "later_debits = 0 AS ongoing")
+    long_runs = runs.where(F.col("declines") >= shortest)
+    return long_runs.selectExpr("* EXCEPT (later_debits)", "later_debits = 0 AS ongoing")
 
 
 def spells_below_zero(commands: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def first_covers(commands: DataFrame) -> DataFrame:
     events = accounts.keep(accounts.tag(events))
     declines = _cover_within_slices(accounts, events)
     if accounts.is_split:
-        declines = _with_covering_slice(accounts, accounts.keep(declines), events)
+        declines = accounts.keep(_with_covering_slice(accounts, declines, events))
         # A moved decline sorts before its new slice's own rows, and without a balance it covers nothing itself.
         moved = declines.where("target IS NOT NULL").withColumn(accounts.slice, F.col("target"))
         moved = moved.drop("balance", "cover", "target")
@@ -126,11 +127,17 @@ def _find_covers(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]
 
 def _with_covering_slice(accounts: OrderedGroups, declines: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``target``: for an unanswered decline, the first later slice that reaches its amount."""
-    peaks = accounts.hot_rows(events).groupBy(accounts.slice).agg(F.max("balance").alias("balance"))
-    peaks = peaks.groupBy(accounts.hot_group_no().alias("_hot")).agg(
-        F.expr(f"sort_array(collect_list(struct({accounts.slice} AS slice, balance))) AS _peaks")
-    )
-    target = f"get(filter(_peaks, peak -> peak.slice > {accounts.slice} AND peak.balance >= amount), 0).slice"
-    # ``peaks`` holds one number per hot slice, whatever the size of the data.
-    joined = declines.withColumn("_hot", accounts.hot_group_no()).join(F.broadcast(peaks), "_hot", "left")
-    return joined.selectExpr(*declines.columns, f"if(cover IS NULL, {target}, NULL) AS target")
+    # One number per hot slice, whatever the size of the data.
+    highest = accounts.hot_rows(events).groupBy(accounts.slice).agg(F.max("balance")).toArrow().sort_by(accounts.slice)
+    slices, peaks = (column.to_numpy() for column in highest.columns)
+
+    def find_targets(origins: pa.Array, amounts: pa.Array) -> pa.Array:
+        origins, amounts, targets = origins.to_numpy(), amounts.to_numpy(), np.zeros(len(origins), np.int64)
+        for origin in np.unique(origins):
+            later, asking = (slices > origin) & (slices // SLICE_STRIDE == origin // SLICE_STRIDE), origins == origin
+            first_enough = np.maximum.accumulate(peaks[later]).searchsorted(amounts[asking])
+            targets[asking] = np.append(slices[later], 0)[first_enough]
+        return pa.array(targets, mask=targets == 0)
+
+    origin = F.expr(f"if(cover IS NULL, {accounts.slice}, 0)")
+    return declines.withColumn("target", F.arrow_udf(find_targets, "bigint")(origin, "amount"))

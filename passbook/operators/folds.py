@@ -28,12 +28,13 @@ LEG_ROWS_SETTING = "spark.passbook.relayLegRows"
 _LEG_ROWS = 50_000_000
 
 Arrays = dict[str, np.ndarray]
+Folded = tuple[Arrays, dict]
 
 # A step folds one Arrow batch, which holds consecutive runs of rows, one run per group:
 #     step(starts, opening, **inputs) -> (outputs, closing)
 # ``starts`` has the first row of each run and ``opening`` the state before each run. ``outputs`` has a value per
 # row, and ``closing`` is the state after the batch's last row.
-Step = Callable[..., tuple[Arrays, dict]]
+Step = Callable[..., Folded]
 
 
 def fold(
@@ -91,7 +92,14 @@ def count_from(starts: np.ndarray, opening: np.ndarray, counted: np.ndarray) ->
     return counts + np.repeat(opening - counts[starts] + counted[starts], np.diff(starts, append=len(counts)))
 
 
-def _add_up(starts: np.ndarray, opening: Arrays, **changes: np.ndarray) -> tuple[Arrays, dict]:
+def latest_from(starts: np.ndarray, opening: np.ndarray, values: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """For steps: the value of the latest ``taken`` row so far, or ``opening`` until a run has one."""
+    values, known = values.copy(), taken.copy()
+    values[starts], known[starts] = np.where(taken[starts], values[starts], opening), True
+    return values[np.maximum.accumulate(np.where(known, np.arange(len(values)), 0))]
+
+
+def _add_up(starts: np.ndarray, opening: Arrays, **changes: np.ndarray) -> Folded:
     # ``cumsum`` adds left to right, whereas ``sum`` adds pairwise.
     return {}, {name: np.append(opening[name], change).cumsum()[-1] for name, change in changes.items()}
 

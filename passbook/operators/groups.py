@@ -28,6 +28,9 @@ from passbook.sources.scratch import materialize
 MIN_HOT_ROWS_SETTING = "spark.passbook.minHotGroupRows"
 _MIN_HOT_ROWS = 32_768
 
+# An input with fewer bytes than this per row of the smallest hot group is not even sampled.
+_LEAST_ROW_BYTES = 8
+
 # Slices are hashed to partitions, so they must be small for the load to even out. Together with the greatest number
 # of partitions planned for, this bounds everything that is collected or broadcast at about 320,000 entries.
 _SLICES_PER_PARTITION = 16
@@ -91,6 +94,8 @@ class OrderedGroups:
         Without keys the whole table is one group, which is always hot.
         """
         keys, order = tuple(keys), tuple(order)
+        if keys and _estimated_bytes(rows) < _LEAST_ROW_BYTES * _min_hot_rows(rows):
+            return cls(keys, order)
         hot = _fetch(_hot_groups(rows, keys, order))
         if not hot.num_rows:
             return cls(keys, order)
@@ -138,10 +143,10 @@ class OrderedGroups:
         """Store rows that are costly to compute, if hot groups are going to make the next step read them twice."""
         return materialize(rows, "slices") if self.is_split else rows
 
-    def distinct(self, rows: DataFrame, mark_first: str | None = None) -> DataFrame:
+    def distinct(self, rows: DataFrame, descending: bool = False, mark_first: str | None = None) -> DataFrame:
         """Drop copies during the sort that later steps need anyway; optionally mark each slice's first row."""
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        rows = self.tag(rows).withColumn("_previous", F.lag(place).over(self.window()))
+        rows = self.tag(rows).withColumn("_previous", F.lag(place).over(self.window(descending)))
         rows = rows.where(~place.eqNullSafe(F.col("_previous")))
         return (rows.withColumn(mark_first, F.isnull("_previous")) if mark_first else rows).drop("_previous")
 
@@ -166,20 +171,14 @@ class OrderedGroups:
 
         totals = self.hot_rows(rows).groupBy(self.slice)
         totals = totals.agg(*[item.aggregate(item.value).alias(name) for name, item in running.items()])
-        earlier = self.slices_window(descending).rowsBetween(Window.unboundedPreceding, -1)
+        slices = Window.partitionBy(F.expr(f"{self.slice} div {SLICE_STRIDE}"))
+        slices = slices.orderBy(F.desc(self.slice) if descending else self.slice)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*[item.aggregate(F.col(name)).over(earlier).alias(name) for name, item in running.items()])
         scanned = self.join_slices(scanned, totals.select(self.slice, carried.alias("_carried")))
         merged = {name: item.merge(F.col(f"_carried.{name}"), F.col(name)) for name, item in running.items()}
         return scanned.withColumns(merged).drop("_carried")
 
-    def hot_group_no(self) -> Column:
-        """Which hot group a slice belongs to."""
-        return F.expr(f"{self.slice} div {SLICE_STRIDE}")
-
-    def slices_window(self, descending: bool = False) -> WindowSpec:
-        """For tables with one row per slice: the ordered window over a hot group's slices."""
-        return Window.partitionBy(self.hot_group_no()).orderBy((F.desc if descending else F.asc)(self.slice))
-
     def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Broadcast a table with at most one row per hot slice. It is computed here, once."""
         if not per_slice.isLocal():
@@ -214,7 +213,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     spark, per_partition = rows.sparkSession, _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, 4)
-    highest_rate = per_partition / int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    highest_rate = per_partition / _min_hot_rows(rows)
     sample = (
         rows.selectExpr(*keys, *order, "rand(1) AS _ticket")
         .where(f"_ticket < {highest_rate}D")
@@ -231,6 +230,15 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return groups.where(f"picks >= {_SLICES_PER_PARTITION}") if keys else groups
 
 
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which it also uses to choose joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _fetch(bounded: DataFrame) -> pa.Table:
     """Collect a table with a row per hot group or slice. Arrow needs the fields of a null struct to be nullable."""
     return bounded.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in bounded.dtypes]).toArrow()

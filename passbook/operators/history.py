@@ -7,35 +7,42 @@ quadratic, and a busy account's list would not fit a row. Histories are therefor
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.functions.events import is_transaction
+from passbook.operators.folds import Arrays, Folded, count_from, fold, latest_from
 from passbook.operators.groups import OrderedGroups, running_count, running_max
-from passbook.operators.ledger import apply_commands, by_account
-from passbook.operators.replay import by_position, latest_snapshots
+from passbook.operators.ledger import DECISION, apply_commands, by_account, decide, event_kind, moves, zero_state
+from passbook.operators.replay import by_position, coverage, latest_snapshots
 
 # Histories are joined in pages of this many transactions, which spreads a long one over many tasks.
 _PAGE = 256
 
 
-def answer_inquiries(commands: DataFrame) -> DataFrame:
-    """Answer each inquiry with its balance and a summary of its history. :func:`history_at` gives the entries."""
+def apply_and_summarise(commands: DataFrame) -> DataFrame:
+    """Decided events, each with a summary of the history up to it, which for an inquiry is its answer.
+
+    ``seq_no`` is the history's length and ``history_declined`` its declines; ``newest_seq``, ``newest_kind`` and
+    ``newest_amount`` describe its first entry. :func:`history_at` gives all entries.
+    """
     accounts = by_account(commands)
-    summarised = accounts.scan(
-        accounts.keep(apply_commands(commands, accounts=accounts)),
-        history_declined=running_count(F.col("kind") == "declined"),
-        newest=running_max(F.when(is_transaction(), F.struct("seq", "kind", "amount"))),
+    transaction = F.expr("if(command = 'get_balance', NULL, struct(seq, command, amount))")
+    # What depends on the decisions is tracked in the fold itself. A window after it would need a second shuffle.
+    events = fold(
+        accounts,
+        accounts.scan(commands, newest=running_max(transaction)),
+        _decide_and_summarise,
+        moves(),
+        zero_state() | {"history_declined": F.expr("0L"), "newest_declined": F.lit(False)},
+        f"{DECISION}, history_declined bigint, newest_declined boolean",
     )
-    return summarised.where("kind = 'balance'").selectExpr(
-        "seq",
-        "account_no",
-        "ts",
-        "balance",
-        "seq_no AS history_len",
-        "history_declined",
+    return events.withColumn("kind", event_kind()).drop(accounts.slice).selectExpr(
+        "* EXCEPT (newest, newest_declined)",
         "newest.seq AS newest_seq",
-        "newest.kind AS newest_kind",
+        """CASE newest.command WHEN 'deposit' THEN 'credited'
+                               WHEN 'withdraw' THEN if(newest_declined, 'declined', 'debited') END AS newest_kind""",
         "newest.amount AS newest_amount",
     )
 
@@ -76,7 +83,7 @@ def stored_histories(journal: DataFrame) -> DataFrame:
     """The transactions that a journal holds for each account."""
     transactions = journal.where(is_transaction())
     accounts = by_position(transactions)
-    counted = accounts.scan(accounts.distinct(transactions), descending=True, place=running_count())
+    counted = accounts.scan(accounts.distinct(transactions, descending=True), descending=True, place=running_count())
     return counted.selectExpr("account_no", "place - 1 AS history_pos", "journal_seq", "ts", "kind", "amount")
 
 
@@ -91,17 +98,22 @@ def recover_histories(journal: DataFrame, snapshots: DataFrame, saved_entries: D
 
     ``saved_entries`` holds the latter when they are stored as rows instead of in ``snapshots``.
     """
-    transactions = journal.where(is_transaction())
-    accounts = by_position(transactions)
-    floors = snapshots.groupBy("account_no").agg(F.max("journal_seq").alias("covered_to"))
-    later = accounts.lookup(transactions, floors).where("covered_to IS NULL OR journal_seq > covered_to")
-    later = accounts.distinct(later)
-    newer = accounts.scan(later, descending=True, place=running_count()).selectExpr(
-        "account_no", "place - 1 AS history_pos", "'journal' AS origin", "ts", "kind", "amount"
+    saved = snapshot_entries(snapshots) if saved_entries is None else saved_entries
+    entry = ["account_no", "ts", "kind", "amount"]
+    entries = journal.where(is_transaction()).selectExpr(*entry, "true AS journaled", "journal_seq AS place")
+    entries = entries.union(saved.selectExpr(*entry, "false", "-history_pos"))
+    accounts = OrderedGroups.profile(entries, ["account_no"], ["journaled", "place"])
+    entries = accounts.lookup(entries, coverage(snapshots))
+    uncovered = entries.where("NOT journaled OR covered_to IS NULL OR place > covered_to")
+    counted = accounts.scan(accounts.distinct(uncovered, descending=True), descending=True, newer=running_count())
+    return counted.selectExpr(
+        "account_no", "newer - 1 AS history_pos", "if(journaled, 'journal', 'snapshot') AS origin", *entry[1:]
     )
 
-    saved = snapshot_entries(snapshots) if saved_entries is None else saved_entries
-    shifts = later.groupBy("account_no").agg(F.count("*").alias("shift"))
-    older = OrderedGroups.profile(saved, ["account_no"], ["history_pos"]).lookup(saved, shifts)
-    older = older.withColumns({"history_pos": F.expr("history_pos + coalesce(shift, 0)"), "origin": F.lit("snapshot")})
-    return newer.unionByName(older.select(*newer.columns))
+
+def _decide_and_summarise(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:
+    outputs, _ = decide(starts, opening, sign, amount)
+    declined = (sign < 0) & (amount > outputs["balance_before"])
+    outputs["history_declined"] = count_from(starts, opening["history_declined"], declined)
+    outputs["newest_declined"] = latest_from(starts, opening["newest_declined"], declined, sign != 0)
+    return outputs, {name: outputs[name][-1] for name in opening}

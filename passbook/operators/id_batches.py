@@ -100,12 +100,12 @@ def call_generator(batches: DataFrame, generator: IdGenerator) -> DataFrame:
 def read_responses(responses: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Replace each distinct response's body by its ``ids``, or by none and the reason as ``failure``.
 
-    The reasons are ``no_answer``, ``bad_status``, ``empty_body`` and ``bad_line``. A body holds one 32-bit integer
+    The reasons are ``broken_call``, ``bad_status``, ``empty_body`` and ``bad_line``. A body holds one 32-bit integer
     per line; nothing is trimmed except line feeds at its end. With ``fail_fast`` a bad line stops the job.
     """
     numbers = r"""transform(split(nullif(trim(TRAILING '\n' FROM body), ''), '\n'),
                             line -> if(line RLIKE '\\A[+-]?[0-9]+\\z', try_cast(line AS INT), NULL))"""
-    failure = """CASE WHEN http_status IS NULL THEN 'no_answer'
+    failure = """CASE WHEN http_status IS NULL THEN 'broken_call'
                       WHEN http_status != 200 THEN 'bad_status'
                       WHEN body IS NULL OR body = '' THEN 'empty_body'
                       WHEN exists(ids, id -> id IS NULL) THEN 'bad_line' END"""
@@ -141,6 +141,13 @@ def answers_by_run(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return materialize(answers, "answers")
 
 
+def failed_batches(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers with a ``failure``, and the planned batches without any answer, whose failure is ``missing``."""
+    planned = plan_batches(requests.select("run_id", "request_no", "id_type", "n"))
+    missing = planned.join(answers, ["request_no", "batch_no"], "left_anti").withColumn("failure", F.lit("missing"))
+    return answers.where("failure IS NOT NULL").unionByName(missing, allowMissingColumns=True)
+
+
 def plan_retries(requests: DataFrame, responses: DataFrame, batch_size: int = defaults.ID_BATCH_SIZE) -> DataFrame:
     """Further batches that make up each request's ``shortfall``, under batch numbers that were never used."""
     delivered = read_responses(responses).groupBy("request_no")

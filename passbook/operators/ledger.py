@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passbook import defaults
-from passbook.operators.folds import Arrays, count_from, fold
+from passbook.operators.folds import Arrays, Folded, count_from, fold
 from passbook.operators.groups import OrderedGroups
 
 # The order of commands that come from the log.
 LOG_ORDER = ("log_offset", "log_partition")
 
-_DECISION = "balance_before double, balance double, seq_no bigint, journal_seq bigint"
+DECISION = "balance_before double, balance double, seq_no bigint, journal_seq bigint"
 
 
 def by_account(commands: DataFrame, order: Sequence[str] = ("seq",)) -> OrderedGroups:
@@ -41,7 +41,7 @@ def apply_commands(
     """
     accounts = accounts or by_account(commands)
     if states is None:
-        return _decide_rows(accounts, commands, _zero_state())
+        return _decide_rows(accounts, commands, zero_state())
     return _decide_rows(accounts, with_opening(accounts, commands, states), _opening_state())
 
 
@@ -78,6 +78,11 @@ def snapshot_points(events: DataFrame, every: int = defaults.SNAPSHOT_EVERY) ->
     return events.where(F.col("seq_no") % every == 0)
 
 
+def zero_state() -> dict[str, Column]:
+    """The state of a new account."""
+    return {"balance": F.expr("0D"), "seq_no": F.expr("0L"), "journal_seq": F.expr("0L")}
+
+
 def moves() -> dict[str, Column]:
     """A command as the fold sees it: ``sign`` is 1 for a deposit, -1 for a withdrawal and 0 for an inquiry."""
     return {
@@ -86,6 +91,14 @@ def moves() -> dict[str, Column]:
     }
 
 
+def event_kind() -> Column:
+    """The kind of event that a command yields, given its ``balance_before``."""
+    return F.expr(
+        """CASE WHEN command = 'deposit' THEN 'credited' WHEN command = 'get_balance' THEN 'balance'
+                WHEN amount <= balance_before THEN 'debited' ELSE 'declined' END"""
+    )
+
+
 def balances_before(starts: np.ndarray, opening: np.ndarray, sign: np.ndarray, amount: np.ndarray) -> np.ndarray:
     """The balance that each command of a batch meets. Amounts may be doubles or exact Python integers."""
     change = sign * amount
@@ -105,7 +118,8 @@ def balances_before(starts: np.ndarray, opening: np.ndarray, sign: np.ndarray, a
     return np.array(before, amount.dtype)
 
 
-def _decide(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> tuple[Arrays, dict]:
+def decide(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:
+    """The ledger as the step of a fold, from :func:`moves` to the columns of :data:`DECISION`."""
     before = balances_before(starts, opening["balance"], sign, amount)
     outputs = {
         "balance_before": before,
@@ -113,20 +127,13 @@ def _decide(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.nd
         "seq_no": count_from(starts, opening["seq_no"], sign != 0),
         "journal_seq": count_from(starts, opening["journal_seq"], np.ones(len(sign), bool)),
     }
-    return outputs, {name: outputs[name][-1] for name in opening}
+    return outputs, {name: outputs[name][-1] for name in ("balance", "seq_no", "journal_seq")}
 
 
 def _decide_rows(accounts: OrderedGroups, commands: DataFrame, opening: dict[str, Column]) -> DataFrame:
-    kind = F.expr(
-        """CASE WHEN command = 'deposit' THEN 'credited' WHEN command = 'get_balance' THEN 'balance'
-                WHEN amount <= balance_before THEN 'debited' ELSE 'declined' END"""
-    )
-    return fold(accounts, commands, _decide, moves(), opening, _DECISION).withColumn("kind", kind).drop(accounts.slice)
-
-
-def _zero_state() -> dict[str, Column]:
-    return {"balance": F.expr("0D"), "seq_no": F.expr("0L"), "journal_seq": F.expr("0L")}
+    decided = fold(accounts, commands, decide, moves(), opening, DECISION)
+    return decided.withColumn("kind", event_kind()).drop(accounts.slice)
 
 
 def _opening_state() -> dict[str, Column]:
-    return {name: F.coalesce(F.col(f"opening.{name}"), zero) for name, zero in _zero_state().items()}
+    return {name: F.coalesce(F.col(f"opening.{name}"), zero) for name, zero in zero_state().items()}

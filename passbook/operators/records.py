@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from passbook import defaults
 from passbook.functions import keys, wire
 from passbook.functions.money import is_finite
-from passbook.operators.groups import drop_copies, number_rows
+from passbook.operators.groups import OrderedGroups, drop_copies, running_count
 
 
 def encode_records(commands: DataFrame) -> DataFrame:
@@ -28,10 +28,12 @@ def next_records(
     commands: DataFrame, log: DataFrame, topic: str = defaults.TOPIC, partitions: int = defaults.LOG_PARTITIONS
 ) -> DataFrame:
     """Distinct usable commands as the records that continue a log's topic, in ``seq`` order within each partition."""
-    ends = log.where(F.col("topic") == topic).groupBy("log_partition").agg(F.expr("max(log_offset) + 1 AS _end"))
-    numbered = number_rows(route(commands, partitions), ["log_partition"], ["seq"], "_place")
-    position = {"topic": F.lit(topic), "log_offset": F.expr("coalesce(_end, 0) + _place"), "record_ts": F.col("ts")}
-    return encode_records(numbered.join(ends, "log_partition", "left").withColumns(position).drop("_end", "_place"))
+    ends = log.where(F.col("topic") == topic).groupBy("log_partition").agg(F.max("log_offset").alias("_last"))
+    routed = route(commands, partitions)
+    queues = OrderedGroups.profile(routed, ["log_partition"], ["seq"])
+    queued = queues.lookup(queues.scan(routed, _turn=running_count()), ends)
+    position = {"topic": F.lit(topic), "log_offset": F.expr("coalesce(_last, -1) + _turn"), "record_ts": F.col("ts")}
+    return encode_records(queued.withColumns(position).drop("_last", "_turn", queues.slice))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def snapshot_states(snapshots: DataFrame) -> DataFrame:
     return latest.select("account_no", finite_or_zero("balance").alias("balance"), "seq_no", "journal_seq")
 
 
+def coverage(snapshots: DataFrame) -> DataFrame:
+    """The highest position that each account's snapshots cover, as ``covered_to``."""
+    return snapshots.groupBy("account_no").agg(F.max("journal_seq").alias("covered_to"))
+
+
 def events_after(accounts: OrderedGroups, journal: DataFrame, states: DataFrame) -> DataFrame:
     """The journal rows above their account's position in ``states``, or above 0, with that state as ``opening``."""
     return with_opening(accounts, journal, states).where("journal_seq > coalesce(opening.journal_seq, 0)")
@@ -97,8 +102,7 @@ def recover_states_as_of(journal: DataFrame, snapshots: DataFrame, cutoff: datet
 def uncovered_events(journal: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The distinct events that no snapshot covers: all that recovery still needs."""
     accounts = by_position(journal)
-    floors = snapshots.groupBy("account_no").agg(F.max("journal_seq").alias("covered_to"))
-    kept = accounts.lookup(journal, floors).where("covered_to IS NULL OR journal_seq > covered_to")
+    kept = accounts.lookup(journal, coverage(snapshots)).where("covered_to IS NULL OR journal_seq > covered_to")
     return accounts.distinct(kept).select(*journal.columns)
 
 

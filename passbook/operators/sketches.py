@@ -39,7 +39,8 @@ def quantiles(
     """One row per group and ``pct``: the group's exact size, and one of its values within ``rank_error`` of there."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
     groups = rows.groupBy(*keys).agg(F.count("*").alias(count_as), estimates.alias(value))
-    paired = groups.withColumn("pct", F.lit(list(percents))).select(*keys, count_as, F.inline(F.arrays_zip("pct", value)))
+    groups = groups.withColumn("pct", F.lit(list(percents)))
+    paired = groups.select(*keys, count_as, F.inline(F.arrays_zip("pct", value)))
     return paired.select(*keys, "pct", count_as, value)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passbook.operators.folds import Arrays, fold
+from passbook.operators.folds import Arrays, Folded, fold
 from passbook.operators.groups import OrderedGroups
 from passbook.operators.ledger import apply_commands, balances_before, by_account, moves
 
@@ -67,7 +67,7 @@ def redelivery_damage(deliveries: DataFrame) -> DataFrame:
     return compared.where("extra_deliveries > 0")
 
 
-def _decide_both_ways(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> tuple[Arrays, dict]:
+def _decide_both_ways(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:
     cents = _whole_cents(amount)
     before = balances_before(starts, opening["balance"], sign, amount)
     cents_before = balances_before(starts, np.array([int(text) for text in opening["cents"]], object), sign, cents)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.operators import assignment
-from passbook.operators.id_batches import answers_by_run
+from passbook.operators.id_batches import answers_by_run, failed_batches
 from passbook.operators.registry import merge_assignments
 from passbook.sources.scratch import materialize
 from passbook.sources.store import Store, Table
@@ -72,7 +72,8 @@ def run_strict_assignment(
     verdicts = materialize(assignment.judge_runs(asked, answers, deadline_seconds), "verdicts")
     good = verdicts.where("outcome = 'ok'")
     pairs = assignment.zip_runs(listed.join(good, "run_id", "left_semi"), answers.join(good, "run_id", "left_semi"))
-    by_id = assignment.served(pairs).hint("rebalance", "id_type", "id_value").sortWithinPartitions("id_type", "id_value")
+    id_key = ["id_type", "id_value"]
+    by_id = assignment.served(pairs).hint("rebalance", *id_key).sortWithinPartitions(*id_key)
 
     store = Store(spark, out)
     with store.commit("assign") as commit:
@@ -119,7 +120,7 @@ def _assign(
             {
                 ASSIGNMENTS: assignment.served(pairs),
                 UNASSIGNED: pairs.where("id_value IS NULL"),
-                FAILED_BATCHES: answers.where("failure IS NOT NULL"),
+                FAILED_BATCHES: failed_batches(requests, answers),
                 RUNS: entities.select("run_id").union(requests.select("run_id")).distinct(),
             }
         )

@@ -44,4 +44,5 @@ def run_collision_repair(spark: SparkSession, ids: str, out: str, seed: int = de
 
 def _unanswered(store: Store, requests: str, answers: Table, batch_size: int) -> DataFrame:
     wanted = read_parquet(store.spark, requests, schemas.ID_REQUESTS).select("request_no", "id_type", "n")
-    return plan_batches(wanted, batch_size=batch_size).join(store.read(answers), ["request_no", "batch_no"], "left_anti")
+    planned = plan_batches(wanted, batch_size=batch_size)
+    return planned.join(store.read(answers), ["request_no", "batch_no"], "left_anti")

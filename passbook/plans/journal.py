@@ -35,7 +35,8 @@ def run_journal_append(spark: SparkSession, commands: str, journal: str, snapsho
 
     stored = store.read(JOURNAL)
     applied = stored.where("seq IS NOT NULL").groupBy("account_no").agg(F.max("seq").alias("last_seq"))
-    states = recover_states(stored, read_parquet(spark, snapshots, schemas.SNAPSHOTS)).join(applied, "account_no", "left")
+    states = recover_states(stored, read_parquet(spark, snapshots, schemas.SNAPSHOTS))
+    states = states.join(applied, "account_no", "left")
     new = usable_commands(read_parquet(spark, commands, schemas.COMMANDS))
     events = with_stated_balance(apply_new_commands(new, materialize(states, "states")))
     with store.commit("append") as commit:
@@ -63,7 +64,9 @@ def run_bucketing(spark: SparkSession, journal: str, out: str, buckets: int = de
     return write_new(laid_out, out, partition_by=["bucket"])
 
 
-def read_account(spark: SparkSession, folder: str, account_no: str, buckets: int = defaults.ACCOUNT_BUCKETS) -> DataFrame:
+def read_account(
+    spark: SparkSession, folder: str, account_no: str, buckets: int = defaults.ACCOUNT_BUCKETS
+) -> DataFrame:
     """One account's events from a bucketed journal. Only its bucket's files are opened."""
     bucket = spark.range(1).select(keys.account_bucket(keys.key_hash(F.lit(account_no)), buckets)).first()[0]
     events = read_parquet(spark, folder, f"{schemas.JOURNAL}, bucket int")

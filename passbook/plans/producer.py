@@ -8,7 +8,8 @@ from passbook import defaults, schemas
 from passbook.operators.commands import check_entries
 from passbook.operators.records import next_records
 from passbook.sources.log import Log, append_records
-from passbook.sources.store import Store, Table
+from passbook.sources.scratch import cached
+from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
 
 ACCEPTED = Table("accepted", schemas.COMMANDS)
@@ -26,7 +27,7 @@ def run_validation(spark: SparkSession, entries: str, out: str) -> Store:
     """
     store = Store(spark, out)
     with store.commit("check") as commit:
-        commit.write_all(_sort_new_entries(store, entries))
+        _write_new_entries(commit, entries)
     return store
 
 
@@ -51,7 +52,7 @@ def run_producer(
     if archive:
         taken = taken.unionByName(Log(archive, topic).read(spark))
     with store.commit("queue") as commit:
-        accepted, _ = commit.write_all(_sort_new_entries(store, entries))
+        accepted = _write_new_entries(commit, entries)
         commit.write(OUTBOX, next_records(accepted, taken, topic, partitions))
 
     unsent = store.read(OUTBOX).join(store.read(RECEIPTS), "seq", "left_anti")
@@ -61,7 +62,10 @@ def run_producer(
     return store
 
 
-def _sort_new_entries(store: Store, entries: str) -> dict[Table, DataFrame]:
+def _write_new_entries(commit: Commit, entries: str) -> DataFrame:
+    store = commit.store
     seen = store.read(ACCEPTED).select("seq").union(store.read(REJECTED).select("seq"))
     checked = check_entries(read_parquet(store.spark, entries, schemas.RAW_COMMANDS).join(seen, "seq", "left_anti"))
-    return {ACCEPTED: checked.where("error IS NULL"), REJECTED: checked.where("error IS NOT NULL")}
+    with cached(checked):
+        sorted_out = {ACCEPTED: checked.where("error IS NULL"), REJECTED: checked.where("error IS NOT NULL")}
+        return commit.write_all(sorted_out)[0]

@@ -16,7 +16,9 @@ from passbook.sources.store import Store, Table
 from passbook.sources.tables import read_parquet, write_new
 
 EVENTS = Table("events", schemas.EVENTS)
-PERIODIC = Table("periodic", "account_no string, journal_seq bigint, seq_no bigint, balance double, ts timestamp, kind string")
+PERIODIC = Table(
+    "periodic", "account_no string, journal_seq bigint, seq_no bigint, balance double, ts timestamp, kind string"
+)
 
 SNAPSHOTS = Table("snapshots", f"{schemas.STATES}, saved_at timestamp")
 HISTORIES = Table("histories", "account_no string, history_pos bigint, ts timestamp, kind string, amount double")
@@ -83,23 +85,23 @@ def _retain(store: Store, commands: str, journal: DataFrame, saved: DataFrame, e
     taken = snapshot_points(events, every).withColumnRenamed("ts", "saved_at")
     candidates = saved.select(*SNAPSHOTS.columns).union(taken.select(*SNAPSHOTS.columns))
     extended = journal.unionByName(events.select(*JOURNAL.columns))
-    accounts = replay.by_position(extended)
-
-    def mark_covered(snapshots: DataFrame) -> DataFrame:
-        joined = accounts.lookup(extended, snapshots.selectExpr("account_no", "journal_seq AS covered_to"))
-        return joined.selectExpr(*extended.columns, "coalesce(journal_seq <= covered_to, false) AS covered")
 
-    if not store.has("snapshot"):
+    if store.has("snapshot"):
+        marked = _mark_covered(extended, store.read(SNAPSHOTS))
+    else:
         with store.commit("snapshot") as commit:
-            covered = mark_covered(commit.write(SNAPSHOTS, replay.latest_snapshots(candidates))).where("covered")
-            commit.write(HISTORIES, history.recover_histories(covered, saved, entries))
-
-    marked = mark_covered(store.read(SNAPSHOTS))
+            marked = _mark_covered(extended, commit.write(SNAPSHOTS, replay.latest_snapshots(candidates)))
+            commit.write(HISTORIES, history.recover_histories(marked.where("covered"), saved, entries))
     with store.commit("trim") as commit:
         commit.write_all({JOURNAL: marked.where("NOT covered"), REPORT: _report(marked, candidates)})
     return store
 
 
+def _mark_covered(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    joined = replay.by_position(events).lookup(events, replay.coverage(snapshots))
+    return materialize(joined.selectExpr(*events.columns, "(journal_seq <= covered_to) IS TRUE AS covered"), "marked")
+
+
 def _report(marked: DataFrame, candidates: DataFrame) -> DataFrame:
     counts = marked.groupBy("account_no").agg(
         F.expr("count_if(NOT covered) AS kept"), F.expr("count_if(covered) AS deleted")

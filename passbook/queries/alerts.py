@@ -69,7 +69,8 @@ def peak_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_ACTIVE_ACCOUNTS_SQL = f"""
 WITH RECURSIVE {_WINDOWS},
-moments AS (SELECT window_start AS moment FROM windows UNION SELECT time_bucket(INTERVAL 1 HOUR, window_end) FROM windows),
+moments AS (
+    SELECT window_start AS moment FROM windows UNION SELECT time_bucket(INTERVAL 1 HOUR, window_end) FROM windows),
 counted AS (
     SELECT moment, count(*) AS active, count(*) FILTER (window_start = moment) AS opened
     FROM moments JOIN windows ON moment >= window_start AND moment < window_end GROUP BY moment)

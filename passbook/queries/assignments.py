@@ -40,7 +40,9 @@ _BY_RUN_AND_TYPE = zipped(
     on="run_id, entity_type, place",
     per="run_id,",
 )
-_SAME_ENTITY = "a.entity_type = e.entity_type AND a.entity_id = e.entity_id AND a.entity_name IS NOT DISTINCT FROM e.entity_name"
+_SAME_ENTITY = (
+    "a.entity_type = e.entity_type AND a.entity_id = e.entity_id AND a.entity_name IS NOT DISTINCT FROM e.entity_name"
+)
 _FIRST_LISTINGS = "(SELECT entity_type, entity_id, entity_name, min(pos) AS pos FROM entities GROUP BY ALL)"
 
 
@@ -51,7 +53,8 @@ def concat_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONCAT_ORDERED_SQL = """
-SELECT pos, entity_type, entity_id, entity_name, row_number() OVER (PARTITION BY entity_type ORDER BY pos) - 1 AS type_pos,
+SELECT pos, entity_type, entity_id, entity_name,
+       row_number() OVER (PARTITION BY entity_type ORDER BY pos) - 1 AS type_pos,
        row_number() OVER (ORDER BY entity_type, pos) - 1 AS list_pos
 FROM entities"""
 
@@ -72,7 +75,8 @@ def assign_ids_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 _BY_TYPE = zipped(
     "assigned",
     "SELECT *, row_number() OVER (PARTITION BY entity_type ORDER BY pos) AS place FROM entities",
-    "SELECT *, id_type AS entity_type, row_number() OVER (PARTITION BY id_type ORDER BY pos) AS place FROM reserved_ids",
+    """SELECT *, id_type AS entity_type, row_number() OVER (PARTITION BY id_type ORDER BY pos) AS place
+       FROM reserved_ids""",
     on="entity_type, place",
 )
 ASSIGN_IDS_BY_TYPE_SQL = f"""

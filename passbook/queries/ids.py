@@ -20,7 +20,8 @@ def plan_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAN_ID_BATCHES_SQL = """
-SELECT request_no, (first_pos // 8)::INTEGER AS batch_no, id_type, first_pos, least(8, n - first_pos)::INTEGER AS batch_size
+SELECT request_no, (first_pos // 8)::INTEGER AS batch_no, id_type, first_pos,
+       least(8, n - first_pos)::INTEGER AS batch_size
 FROM (SELECT *, unnest(range(0, n, 8)) AS first_pos FROM id_requests)"""
 
 

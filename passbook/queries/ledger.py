@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from passbook.operators import deposit_only, history
 from passbook.operators.ledger import apply_commands
 from passbook.plans import deposit_only as deposit_only_job
-from passbook.plans import snapshots
+from passbook.plans import inquiries, snapshots
 from passbook.queries import inputs
 from passbook.queries.shared_sql import LEDGER, USABLE, decided
 from passbook.sources.scratch import scratch_folder
@@ -50,8 +50,9 @@ FROM ledger WHERE kind IN ('debited', 'declined')"""
 
 
 def ledger_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every balance inquiry. ``history_len`` is the key to its whole history in ``history_at``."""
-    return history.answer_inquiries(inputs.commands(spark, data_dir))
+    """The answer to every balance inquiry. ``answered_histories`` gives their whole histories."""
+    events = inquiries.run_inquiries(spark, table_path(data_dir, "commands"), scratch_folder(spark, "inquiries"))
+    return inquiries.answers(events)
 
 
 LEDGER_INQUIRIES_SQL = f"""

@@ -91,7 +91,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_commands(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """The command in every log record, or the reason why it has none."""
-    translated = records.translate_records(drop_copies(read_table(spark, data_dir, "command_log").drop("record_key")), fail_fast)
+    distinct = drop_copies(read_table(spark, data_dir, "command_log").drop("record_key"))
+    translated = records.translate_records(distinct, fail_fast)
     return translated.select(*RECORD_KEY, "ts", "account_no", "command", "amount", "error")
 
 

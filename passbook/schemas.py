@@ -60,7 +60,9 @@ BY_TABLE = {
 STATES = "account_no string, balance double, seq_no bigint, journal_seq bigint"
 
 # Decided events with the state after each, identified by their command's ``seq`` or by their log record.
-_DECIDED = "account_no string, ts timestamp, kind string, amount double, balance double, seq_no bigint, journal_seq bigint"
+_DECIDED = (
+    "account_no string, ts timestamp, kind string, amount double, balance double, seq_no bigint, journal_seq bigint"
+)
 EVENTS = f"seq bigint, {_DECIDED}"
 LOG_EVENTS = f"topic string, log_partition int, log_offset bigint, {_DECIDED}"
 

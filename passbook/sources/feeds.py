@@ -1,17 +1,23 @@
-"""Streams of Parquet files, and feeding a stored table to a streaming job."""
+"""Streams of Parquet files, and feeding a stored table to a streaming job.
+
+The files of one write appear in no particular order. A stream whose order matters must see all of them or none,
+so rows are added to a folder as *segments*: subfolders that are written elsewhere and then renamed into place.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from passbook.sources import files
 from passbook.sources.scratch import scratch_folder
 
-# The most input that one micro-batch takes from a folder, so that a backlog is worked off in steps.
+# The most input that one micro-batch of an unordered stream takes, so that a backlog is worked off in steps.
 BATCH_BYTES_SETTING = "spark.passbook.maxBytesPerBatch"
 _BATCH_BYTES = 64 * 2**30
 
@@ -21,21 +27,31 @@ PARTS = 3
 Result = TypeVar("Result")
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first, with a declared schema."""
-    limit = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(folder)
+def stream_folder(spark: SparkSession, folder: str, schema: str, ordered: bool = False) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, or a single file, with a declared schema.
+
+    A micro-batch of an ``ordered`` stream takes all that has arrived, since a limit could cut through a segment.
+    """
+    reader = spark.readStream.schema(f"{schema}, segment string")
+    if not ordered:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    # Spark streams a single file only through a pattern.
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]" if files.is_file(spark, folder) else folder).drop("segment")
+
+
+def append_segment(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a folder so that a running stream sees each partition's share all at once."""
+    staged = f"{folder}/_staged/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(staged)
+    _move_in(rows.sparkSession, staged, folder, partition_by)
 
 
 def split_in_order(rows: DataFrame, column: str, parts: int = PARTS) -> list[DataFrame]:
     """Split a table into consecutive ranges of a whole-number or timestamp column, of about equal size."""
-    place = F.unix_micros(column) if isinstance(rows.schema[column].dataType, TimestampType) else F.col(column)
-    shares = [part / parts for part in range(1, parts + 1)]
-    cuts = rows.select(F.percentile_approx(place, shares, 100)).first()[0] or [0] * parts
     pieces = []
-    for cut in cuts[:-1]:
-        pieces.append(rows.where(place <= cut))
-        rows = rows.where(place > cut)
+    for beyond_cut in _beyond_cuts(rows, column, parts):
+        pieces.append(rows.where(~beyond_cut))
+        rows = rows.where(beyond_cut)
     return [*pieces, rows]
 
 
@@ -43,21 +59,39 @@ class Feed:
     """A new folder that receives a stored table part by part, in the order of one column."""
 
     def __init__(self, rows: DataFrame, order: str, partition_by: Sequence[str] = (), parts: int = PARTS):
-        self.folder = scratch_folder(rows.sparkSession, "feed")
-        self.parts = split_in_order(rows, order, parts)
-        self.partition_by = partition_by
+        self.spark, self.partition_by, self.parts = rows.sparkSession, partition_by, parts
+        self.folder = scratch_folder(self.spark, "feed")
+        part = sum((beyond_cut.cast("int") for beyond_cut in _beyond_cuts(rows, order, parts)), F.lit(0))
+        rows.withColumn("part", part).write.partitionBy("part", *partition_by).parquet(f"{self.folder}-staged")
+        files.create_folder(self.spark, self.folder)
 
-    def deliver(self) -> None:
-        """Append the next part, if there is one."""
-        if self.parts:
-            self.parts.pop(0).write.mode("append").partitionBy(*self.partition_by).parquet(self.folder)
+    def deliver(self, part: int) -> None:
+        """Move one part, counted from 0, into the folder."""
+        _move_in(self.spark, f"{self.folder}-staged/part={part}", self.folder, self.partition_by)
 
 
 def run_on_feeds(job: Callable[..., Result], *feeds: Feed) -> Result:
     """Backfill a streaming job: after each delivery, start it on the feeds' folders and let it catch up and stop."""
-    while True:
+    for part in range(max(feed.parts for feed in feeds)):
         for feed in feeds:
-            feed.deliver()
+            feed.deliver(part)
         result = job(*[feed.folder for feed in feeds])
-        if not any(feed.parts for feed in feeds):
-            return result
+    return result
+
+
+def _beyond_cuts(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """For each boundary between two parts, the condition that a row lies after it."""
+    place = F.unix_micros(column) if isinstance(rows.schema[column].dataType, TimestampType) else F.col(column)
+    shares = [part / parts for part in range(1, parts + 1)]
+    cuts = rows.select(F.percentile_approx(place, shares, 100)).first()[0] or [0] * parts
+    return [place > cut for cut in cuts[:-1]]
+
+
+def _move_in(spark: SparkSession, staged: str, folder: str, partition_by: Sequence[str]) -> None:
+    names = files.list_names(spark, staged)
+    if partition_by:
+        for name in names:
+            if name.startswith(f"{partition_by[0]}="):
+                _move_in(spark, f"{staged}/{name}", f"{folder}/{name}", partition_by[1:])
+    elif names:
+        files.move_folder(spark, staged, f"{folder}/segment={uuid.uuid4()}")

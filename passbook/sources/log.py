@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.sources import files
-from passbook.sources.feeds import stream_folder
+from passbook.sources.feeds import append_segment, stream_folder
 from passbook.sources.tables import empty_table, read_parquet
 
 _KAFKA = "kafka://"
+_KAFKA_BATCH_RECORDS = 1_000_000_000
 
 # The Kafka connector's column names and ours.
 _KAFKA_COLUMNS = {
@@ -46,7 +47,7 @@ class Log:
         """All records, from the earliest."""
         if self.is_kafka:
             return from_kafka(spark.read.format("kafka").options(**self.kafka_options()).load())
-        return self.select(read_parquet(spark, self.location, schemas.COMMAND_LOG))
+        return self.select(read_parquet(spark, self.location, schemas.COMMAND_LOG).drop("segment"))
 
     def read_if_present(self, spark: SparkSession) -> DataFrame:
         """Like :meth:`read`, but a folder that nothing has written yet is an empty log."""
@@ -57,8 +58,9 @@ class Log:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest or from where the query's checkpoint left off."""
         if self.is_kafka:
-            return from_kafka(spark.readStream.format("kafka").options(**self.kafka_options()).load())
-        return self.select(stream_folder(spark, self.location, schemas.COMMAND_LOG))
+            reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _KAFKA_BATCH_RECORDS)
+            return from_kafka(reader.options(**self.kafka_options()).load())
+        return self.select(stream_folder(spark, self.location, schemas.COMMAND_LOG, ordered=True))
 
     def select(self, records: DataFrame) -> DataFrame:
         """Keep the records of this topic and these partitions. In a folder, the others' files are never opened."""
@@ -94,4 +96,4 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 def append_records(records: DataFrame, folder: str) -> None:
     """Append records to a log folder, laid out by topic and partition."""
-    records.select(*_KAFKA_COLUMNS.values()).write.mode("append").partitionBy(*schemas.PARTITION_KEY).parquet(folder)
+    append_segment(records.select(*_KAFKA_COLUMNS.values()), folder, schemas.PARTITION_KEY)

@@ -29,20 +29,21 @@ def run_balance_view(spark: SparkSession, journal: str, snapshots: str, out: str
         states = replay.snapshot_states(read_parquet(spark, snapshots, schemas.SNAPSHOTS))
         with store.commit("start") as commit:
             commit.write(BALANCES, states.selectExpr("*", "0L AS applied", "0L AS waiting"))
-    return run_stream(stream_folder(spark, journal, schemas.JOURNAL).select(*WAITING.columns), store, _advance, interval)
+    events = stream_folder(spark, journal, schemas.JOURNAL).select(*WAITING.columns)
+    return run_stream(events, store, _advance, interval)
 
 
 def _advance(batch: DataFrame, commit: Commit) -> None:
     store = commit.store
-    with cached(batch) as arrived:
-        touched = arrived.select("account_no").distinct().join(store.read(BALANCES), "account_no", "left").fillna(0)
-        with cached(touched) as states:
-            events = arrived.unionByName(store.read(WAITING).join(states, "account_no", "left_semi"))
-            replayed = replay.replay(replay.by_position(events), events, states).selectExpr(
-                *WAITING.columns, "balance", "seq_no", "journal_seq = opening.journal_seq + event_no AS is_next"
-            )
-            with cached(replayed) as marked:
-                commit.write_all({BALANCES: _moved_on(states, marked), WAITING: marked.where("NOT is_next")})
+    events = batch.unionByName(store.read(WAITING))
+    accounts = replay.by_position(events)
+    touched = batch.select("account_no").distinct().join(store.read(BALANCES), "account_no", "left").fillna(0)
+    with cached(touched) as states:
+        replayed = replay.replay(accounts, accounts.lookup(events, states, "left_semi"), states).selectExpr(
+            *WAITING.columns, "balance", "seq_no", "journal_seq = opening.journal_seq + event_no AS is_next"
+        )
+        with cached(replayed) as marked:
+            commit.write_all({BALANCES: _moved_on(states, marked), WAITING: marked.where("NOT is_next")})
 
 
 def _moved_on(states: DataFrame, marked: DataFrame) -> DataFrame:

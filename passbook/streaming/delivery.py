@@ -14,6 +14,7 @@ from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
+from passbook.streaming.repeats import first_of_each
 from passbook.streaming.runner import run_stream
 
 RECORDS = Table("records", schemas.COMMAND_LOG)
@@ -44,18 +45,10 @@ def run_subscription(
 
 def run_publisher(spark: SparkSession, journal: str, out: str, interval: str | None = None) -> Store:
     """Send every event that arrives in a journal folder to ``published`` once, in whatever order it comes."""
-    events = stream_events(spark, journal)
+    events = first_of_each(stream_folder(spark, journal, schemas.JOURNAL), schemas.EVENT_KEY)
     return run_stream(events, Store(spark, out), lambda batch, commit: commit.write(PUBLISHED, batch), interval)
 
 
-def stream_events(spark: SparkSession, journal: str, kind: str | None = None) -> DataFrame:
-    """A journal folder, or its events of one kind, as a stream in which no position repeats, however much later."""
-    events = stream_folder(spark, journal, schemas.JOURNAL)
-    if kind:
-        events = events.where(F.col("kind") == kind)
-    return events.dropDuplicates(list(schemas.EVENT_KEY))
-
-
 def _deliver(batch: DataFrame, commit: Commit) -> None:
     delivered = commit.write(RECORDS, drop_copies(records_from(batch, commit.store.read(POSITIONS))))
     commit.write(POSITIONS, delivered.groupBy(*schemas.PARTITION_KEY).agg(F.expr("max(log_offset) + 1 AS next_offset")))

@@ -15,7 +15,7 @@ from passbook.sources.tables import read_parquet
 from passbook.streaming.runner import run_stream
 
 EVENTS = Table("events", schemas.EVENTS)
-STALE = Table("stale", f"{schemas.COMMANDS}, last_seq bigint")
+STALE = Table("stale", f"{schemas.COMMANDS}, copies bigint")
 STATES = Table("states", f"{schemas.STATES}, last_seq bigint", key=("account_no",))
 
 
@@ -25,24 +25,25 @@ def run_ledger_stream(
     """Append one row to ``events`` per command that arrives in a folder, keeping ``states`` for ever.
 
     A new output folder starts from the table at ``states``, if one is given. A command at or below its account's
-    last applied ``seq`` is a repeat or came too late: it is reported in ``stale`` and never applied.
+    last applied ``seq`` is a repeat or came too late: it is never applied, and ``stale`` reports how many
+    ``copies`` of it each batch skipped.
     """
     store = Store(spark, out)
     if not store.has("start"):
         with store.commit("start") as commit:
             if states:
                 commit.write(STATES, read_parquet(spark, states, STATES.schema))
-    return run_stream(usable_commands(stream_folder(spark, commands, schemas.COMMANDS)), store, _decide, interval)
+    arriving = usable_commands(stream_folder(spark, commands, schemas.COMMANDS, ordered=True))
+    return run_stream(arriving, store, _decide, interval)
 
 
 def _decide(batch: DataFrame, commit: Commit) -> None:
-    with cached(batch) as commands, cached(commit.store.read(STATES)) as states:
-        accounts = ledger.by_account(commands)
-        stale = ledger.with_opening(accounts, commands, states).where(ledger.is_stale())
-        events, _ = commit.write_all(
-            {
-                EVENTS: ledger.apply_new_commands(commands, states, accounts),
-                STALE: stale.withColumn("last_seq", F.col("opening.last_seq")),
-            }
-        )
+    counted = batch.groupBy("seq", "account_no", "ts", "command").agg(
+        F.first("amount").alias("amount"), F.count("*").alias("copies")
+    )
+    with cached(counted) as commands:
+        accounts, states = ledger.by_account(commands), commit.store.read(STATES)
+        skipped = ledger.with_opening(accounts, commands, states)
+        skipped = skipped.withColumn("copies", F.col("copies") - (~ledger.is_stale()).cast("int")).where("copies > 0")
+        events, _ = commit.write_all({EVENTS: ledger.apply_new_commands(commands, states, accounts), STALE: skipped})
     commit.write(STATES, ledger.closing_states(events, F.max("seq").alias("last_seq")))

@@ -12,7 +12,7 @@ from passbook.operators.offsets import match_acks
 from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
 from passbook.sources.store import Store, Table
-from passbook.streaming.delivery import stream_events
+from passbook.streaming.repeats import first_of_each
 from passbook.streaming.runner import run_stream
 
 HOURLY_TOTALS = Table(
@@ -47,7 +47,7 @@ def run_hourly_totals(spark: SparkSession, journal: str, out: str, interval: str
         money.finite("amount").alias("amount"),
     )
     totals = (
-        facts.dropDuplicates(["hour_start", "kind", "account_no", "position"])
+        first_of_each(facts, ["hour_start", "kind", "account_no", "position"])
         .groupBy("hour_start", "kind")
         .agg(
             F.count("position").alias("event_count"),
@@ -68,8 +68,9 @@ def run_decline_bursts(
     interval: str | None = None,
 ) -> Store:
     """Keep one row in ``decline_bursts`` per account and sliding window that holds at least so many ``declines``."""
+    declined = stream_folder(spark, journal, schemas.JOURNAL).where("kind = 'declined'")
     counts = (
-        stream_events(spark, journal, "declined")
+        first_of_each(declined.select(*schemas.EVENT_KEY, "ts"), schemas.EVENT_KEY)
         .groupBy("account_no", F.window("ts", window, slide))
         .agg(
             F.count("*").alias("declines"),
@@ -90,7 +91,7 @@ def run_publish_watch(
     timeout_seconds: float = defaults.PUBLISH_TIMEOUT_SECONDS,
     interval: str | None = None,
 ) -> Store:
-    """Keep each record's row in ``publish_outcomes``: ``unpublished`` until acknowledged, then ``slow`` or ``on_time``."""
+    """Keep each record's row in ``publish_outcomes``: ``unpublished`` at first, then ``slow`` or ``on_time``."""
     source = Log(log, topic)
     matched = match_acks(source.stream(spark), source.select(stream_folder(spark, acks, schemas.PUBLISH_ACKS)))
     outcome = (

@@ -130,16 +130,18 @@ def _snapshots(dice):
         entries = [(dice.choice([None, at(0)]), dice.choice([*KINDS, None]), _amount(dice)) for _ in range(9)]
         return entries[: dice.randrange(10)]
 
+    balances = [0.0, 1.1, -2.0]
     owners = ["hot", "hot", "a", "a", "a", "", "😀", "only-saved", "7", "7"]
     return [
-        (owner, dice.choice([20, 20, 30]), at((n - 19) * DAY), dice.randrange(6), dice.choice([0.0, 1.1, -2.0]), history())
+        (owner, dice.choice([20, 20, 30]), at((n - 19) * DAY), dice.randrange(6), dice.choice(balances), history())
         for n, owner in enumerate(owners)
     ] + [("c", 5, at(-20 * DAY), 0, math.nan, []), ("A", 10**6, at(-20 * DAY), 1, 0.3, [(None, "credited", 0.3)] * 300)]
 
 
 def _entities(dice):
+    names = [None, "", "x"]
     return [
-        (5 * n - 20, _often(dice, 1, range(2, 16)), dice.randrange(90), dice.choice([None, "", "x"]), dice.choice(TYPES))
+        (5 * n - 20, _often(dice, 1, range(2, 16)), dice.randrange(90), dice.choice(names), dice.choice(TYPES))
         for n in range(700)
     ]
 

@@ -6,10 +6,11 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from passbook import schemas
 from passbook.operators import history, replay
-from passbook.plans import deposit_only, journal, log_replay, producer, reports, snapshots, state_table
+from passbook.plans import deposit_only, inquiries, journal, log_replay, producer, reports, snapshots, state_table
 from passbook.queries.inputs import paths, tables
 from passbook.sources.log import Log
 from passbook.sources.store import Store
@@ -22,7 +23,8 @@ DAY = 86_400
 
 def test_produced_entries_reach_the_consumer_once_despite_crashes_and_reruns(spark, tmp_path, monkeypatch):
     log, out = str(tmp_path / "log"), str(tmp_path / "out")
-    entries = put(tmp_path / "entries", schemas.RAW_COMMANDS, [(1, at(0), "1", "acc-1", "10"), (2, at(1), "2", "acc-1", "ten")])
+    typed = [(1, at(0), "1", "acc-1", "10"), (2, at(1), "2", "acc-1", "ten")]
+    entries = put(tmp_path / "entries", schemas.RAW_COMMANDS, typed)
     with crash_at_commit(monkeypatch, "queue", after_marker=True):
         producer.run_producer(spark, entries, log, out)
     put(tmp_path / "entries", schemas.RAW_COMMANDS, [(3, at(2), "2", "acc-1", " 4 ")])
@@ -41,13 +43,14 @@ def test_replay_publishes_nothing_and_refuses_a_used_folder(spark, awkward_dir,
     (log,) = paths(awkward_dir, "command_log")
     store = log_replay.run_replay(spark, log, str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == {"_commits", "journal", "quarantine", "states"}
-    assert rows(store.read(log_replay.QUARANTINE).select("error").distinct()) == [("bad_amount",), ("bad_bytes",), ("no_payload",)]
+    assert set(rows(store.read(log_replay.QUARANTINE), "error")) == {("bad_amount",), ("bad_bytes",), ("no_payload",)}
     with pytest.raises(FileExistsError):
         log_replay.run_replay(spark, log, str(tmp_path))
 
 
 def test_the_deposit_only_ledger_recovers_from_credits_alone(spark, tmp_path):
-    values = [(1, "37488374", at(0), "deposit", 30.0), (2, "37488374", at(1), "withdraw", 1.0), (3, None, at(2), None, None)]
+    values = [(1, "37488374", at(0), "deposit", 30.0), (2, "37488374", at(1), "withdraw", 1.0)]
+    values += [(3, None, at(2), None, None)]
     commands = put(tmp_path / "commands", schemas.COMMANDS, [*values, (4, "37488374", at(3), "get_balance", None)])
     for stop_after in (2, None, None):
         store = deposit_only.run_deposit_only(spark, commands, str(tmp_path / "out"), stop_after)
@@ -88,6 +91,14 @@ def test_every_periodic_snapshot_has_its_history(spark, awkward_dir, tmp_path):
     assert rows(lengths) == rows(store.read(snapshots.PERIODIC).where("seq_no > 0"), *schemas.EVENT_KEY, "seq_no")
 
 
+def test_every_answer_has_its_history(spark, awkward_dir, tmp_path):
+    events = inquiries.run_inquiries(spark, *paths(awkward_dir, "commands"), str(tmp_path / "out"))
+    summaries = inquiries.answered_histories(events).groupBy("seq")
+    summaries = summaries.agg(F.count("*").alias("length"), F.min_by("entry.kind", "history_pos").alias("newest"))
+    answers = inquiries.answers(events).where("history_len > 0")
+    assert rows(summaries) == rows(answers, "seq", "history_len", "newest_kind")
+
+
 def test_retention_loses_no_state_or_history_across_a_crash_and_two_cycles(spark, awkward_dir, tmp_path, monkeypatch):
     commands, saved = tables(spark, awkward_dir, "commands", "snapshots")
     early, late, first, second = (str(tmp_path / name) for name in ("early", "late", "first", "second"))
@@ -116,7 +127,8 @@ def test_merging_an_increment_twice_or_half_changes_nothing(spark, tmp_path, mon
         state_table.run_state_merge(spark, *stored)
     assert rows(Store(spark, stored[-1]).read(state_table.STATES)) == [("old", 5.0, 1, 1, None, "unchanged")]
     for _ in range(2):
-        assert rows(state_table.run_state_merge(spark, *stored).read(state_table.STATES)) == [("old", 7.0, 2, 2, 1, "updated")]
+        store = state_table.run_state_merge(spark, *stored)
+        assert rows(store.read(state_table.STATES)) == [("old", 7.0, 2, 2, 1, "updated")]
 
 
 def test_rewriting_a_day_of_statements_replaces_only_that_day(spark, tmp_path):

@@ -24,11 +24,13 @@ def test_options_follow_the_parameters_of_the_job():
 
 def test_a_query_is_written_to_a_folder(spark, small_dir, tmp_path):
     cli.main(["query", "--name", "closing_balances", "--data-dir", small_dir, "--out", str(tmp_path / "out")])
-    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(cli.find_queries()["closing_balances"](spark, small_dir))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(written) == rows(cli.find_queries()["closing_balances"](spark, small_dir))
 
 
 def test_a_generator_is_named_by_its_import_path(spark, tmp_path):
     requests = put(tmp_path / "requests", schemas.ID_REQUESTS, [(1, 1, "market", 9, at(0))])
     generator = "passbook.functions.generators:digest_ids"
     cli.main(["reserve-ids", "--requests", requests, "--out", str(tmp_path), "--generator", generator])
-    assert rows(Store(spark, str(tmp_path)).read(BATCHES).selectExpr("batch_no", "size(ids) AS ids")) == [(0, 8), (1, 1)]
+    stored = Store(spark, str(tmp_path)).read(BATCHES)
+    assert rows(stored.selectExpr("batch_no", "size(ids) AS ids")) == [(0, 8), (1, 1)]

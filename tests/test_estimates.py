@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passbook import schemas
+from passbook.defaults import TOPIC
 from passbook.functions.clock import instant, to_micros
 from passbook.models import anomalies, decline_risk, forecast, segments
 from passbook.queries import estimates, inputs
@@ -60,7 +61,8 @@ def test_amount_quantiles(spark, large_dir):
 
 def test_publish_latency(spark, large_dir):
     acks = plain.grouped(load(large_dir, "publish_acks"), plain.coordinates)
-    published = [row for row in plain.distinct_records(load(large_dir, "command_log")) if plain.coordinates(row) in acks]
+    records = plain.distinct_records(load(large_dir, "command_log"))
+    published = [row for row in records if plain.coordinates(row) in acks]
     days = plain.grouped(published, lambda row: (row["topic"], row["log_partition"], row["record_ts"].date()))
 
     def latency(row):
@@ -126,7 +128,8 @@ def test_decline_risk_ranks_the_held_out_week_and_never_looks_into_it(spark, lar
     assert area >= 0.65
     assert spark.read.parquet(str(tmp_path / "whole/quality")).first().area_under_roc == pytest.approx(area, abs=0.01)
 
-    spark.read.parquet(journal).where(F.col("ts") < instant(cutoff)).repartition(3).write.parquet(str(tmp_path / "past"))
+    earlier = spark.read.parquet(journal).where(F.col("ts") < instant(cutoff))
+    earlier.repartition(3).write.parquet(str(tmp_path / "past"))
     blind = decline_risk.run_decline_risk(spark, str(tmp_path / "past"), str(tmp_path / "blind"), cutoff)
     assert rows(blind, "account_no", "risk") == [(row[0], row[3]) for row in risks]
 
@@ -134,9 +137,10 @@ def test_decline_risk_ranks_the_held_out_week_and_never_looks_into_it(spark, lar
 def test_the_forecast_beats_the_mean_and_never_looks_ahead(spark, large_dir, tmp_path):
     (log,), cutoff = inputs.paths(large_dir, "command_log"), estimates.FORECAST_CUTOFF
     found = rows(forecast.run_forecast(spark, log, str(tmp_path / "whole"), cutoff))
-    records = [row for row in plain.distinct_records(load(large_dir, "command_log")) if row["topic"] == "account-commands"]
+    records = [row for row in plain.distinct_records(load(large_dir, "command_log")) if row["topic"] == TOPIC]
     counts = Counter((row["log_partition"], (row["record_ts"] - cutoff) // timedelta(hours=1)) for row in records)
-    assert [row[:3] for row in found] == [(p, cutoff + timedelta(hours=h), counts[p, h]) for p in range(5) for h in range(168)]
+    actual = [(p, cutoff + timedelta(hours=hour), counts[p, hour]) for p in range(5) for hour in range(168)]
+    assert [row[:3] for row in found] == actual
     means = [sum(counts[partition, hour] for hour in range(-504, 0)) / 504 for partition in range(5)]
     ratio = sum(abs(row[2] - row[3]) for row in found) / sum(abs(row[2] - means[row[0]]) for row in found)
     assert ratio <= 0.7

@@ -35,9 +35,13 @@ def test_batches_hold_eight_with_the_remainder_last(spark):
 def test_random_ids_are_repeatable_and_even(spark, data_root):
     drawn = rows(ids.random_ids(spark, f"{data_root}/sf0.01"))
     wanted = load(f"{data_root}/sf0.01", "id_requests")
-    assert [row[:3] for row in drawn] == sorted((r["request_no"], n, r["id_type"]) for r in wanted for n in range(r["n"]))
-    assert drawn == rows(ids.random_ids(spark, f"{data_root}/sf0.01")) != rows(ids.random_ids(spark, f"{data_root}/sf0.01", 1))
-    for tenths in (Counter((row[3] + 2**31) * 10 >> 32 for row in drawn), Counter((row[4] - 1) // 3000 for row in drawn)):
+    places = [(request["request_no"], n, request["id_type"]) for request in wanted for n in range(request["n"])]
+    assert [row[:3] for row in drawn] == sorted(places)
+    assert drawn == rows(ids.random_ids(spark, f"{data_root}/sf0.01"))
+    assert drawn != rows(ids.random_ids(spark, f"{data_root}/sf0.01", seed=1))
+    wide = Counter((row[3] + 2**31) * 10 >> 32 for row in drawn)
+    narrow = Counter((row[4] - 1) // 3000 for row in drawn)
+    for tenths in (wide, narrow):
         assert sorted(tenths) == list(range(10))
         assert all(0.07 <= count / len(drawn) <= 0.13 for count in tenths.values())
 
@@ -53,8 +57,9 @@ def test_a_failed_batch_moves_later_ids_up_and_nothing_is_asked_twice(spark, tmp
 
     requests = put(tmp_path / "requests", schemas.ID_REQUESTS, requests_for(18))
     for _ in range(2):
-        answers = id_reservation.run_reservation(spark, requests, str(tmp_path / "out"), generator).read(id_reservation.BATCHES)
-        assert rows(id_batches.ids_by_request(answers), "request_pos", "id_value") == list(enumerate([*range(8), 200, 201]))
+        store = id_reservation.run_reservation(spark, requests, str(tmp_path / "out"), generator)
+        reserved = id_batches.ids_by_request(store.read(id_reservation.BATCHES))
+        assert rows(reserved, "request_pos", "id_value") == list(enumerate([*range(8), 200, 201]))
     assert calls.value == 3
 
 
@@ -73,7 +78,7 @@ def test_the_service_client_speaks_http_and_stores_what_it_hears(spark, tmp_path
             status, body = (b"503 Busy", b"later") if count == b"3" else (b"200 OK", b"7\n" * int(count))
             self.reply = b"HTTP/1.1 %b\r\nContent-Length: %d\r\n\r\n%b" % (status, len(body), body)
 
-    service = IdService("http://ids.invalid/integers/", connections=1, connect=lambda url, timeout: Scripted("ids.invalid"))
+    service = IdService("http://ids.invalid/integers/", connections=1, connect=lambda *_: Scripted("ids.invalid"))
     requests = put(tmp_path / "requests", schemas.ID_REQUESTS, requests_for(10, 3, 1))
     for _ in range(2):
         store = id_reservation.run_service_reservation(spark, requests, str(tmp_path / "out"), service)
@@ -87,12 +92,14 @@ def test_the_service_client_speaks_http_and_stores_what_it_hears(spark, tmp_path
 
 def test_the_url_decides_the_kind_of_connection():
     connection = open_connection("https://ids.invalid:8443/integers/", 2)
-    assert (type(connection), connection.host, connection.port, connection.timeout) == (HTTPSConnection, "ids.invalid", 8443, 2)
+    assert isinstance(connection, HTTPSConnection)
+    assert (connection.host, connection.port, connection.timeout) == ("ids.invalid", 8443, 2)
 
 
 def test_parsing_can_stop_on_a_bad_line_but_not_on_a_bad_status(spark):
     def parse(*answers):
-        responses = table(spark, schemas.ID_RESPONSES, [(1, "market", n, *answer, at(0)) for n, answer in enumerate(answers)])
+        values = [(1, "market", n, *answer, at(0)) for n, answer in enumerate(answers)]
+        responses = table(spark, schemas.ID_RESPONSES, values)
         return rows(id_batches.ids_by_request(id_batches.read_responses(responses, fail_fast=True)), "id_value")
 
     assert parse((200, "5\n7\n"), (503, "busy"), (200, "")) == [(5,), (7,)]
@@ -100,6 +107,15 @@ def test_parsing_can_stop_on_a_bad_line_but_not_on_a_bad_status(spark):
         parse((200, "5\n"), (200, "5\nx\n"))
 
 
+def test_every_failed_batch_has_its_reason(spark):
+    heard = [(200, "1"), (None, None), (500, "1"), (200, ""), (200, "1\r")]
+    responses = table(spark, schemas.ID_RESPONSES, [(0, "market", n, *reply, at(0)) for n, reply in enumerate(heard)])
+    requests = table(spark, schemas.ID_REQUESTS, requests_for(48))
+    failed = id_batches.failed_batches(requests, id_batches.answers_by_run(requests, responses))
+    reasons = ["broken_call", "bad_status", "empty_body", "bad_line", "missing"]
+    assert rows(failed, "batch_no", "failure") == list(enumerate(reasons, 1))
+
+
 def test_a_repeated_entity_keeps_its_last_id(spark):
     entities = table(spark, schemas.ENTITIES, [(pos, 1, 1, name, "market") for pos, name in enumerate("abab")])
     reserved = table(spark, schemas.RESERVED_IDS, [(10 * value, value, "market") for value in (1, 2, 3)])
@@ -147,7 +163,8 @@ def test_a_missed_deadline_takes_all_ids_of_its_run(spark, tmp_path):
     inputs, outcomes = one_run(tmp_path, 1), []
     for deadline in (1, 0.999):
         store = id_assignment.run_strict_assignment(spark, *inputs, str(tmp_path / "out"), deadline)
-        outcomes.append((*rows(store.read(id_assignment.OUTCOMES))[0], store.read(id_assignment.ASSIGNMENTS_BY_ID).count()))
+        (outcome,) = rows(store.read(id_assignment.OUTCOMES))
+        outcomes.append((*outcome, store.read(id_assignment.ASSIGNMENTS_BY_ID).count()))
     assert outcomes == [(1, "ok", None, 42, 2, 42), (1, "timed_out", "late_batch", 0, 0, 0)]
 
 
@@ -156,7 +173,8 @@ def test_the_registry_takes_runs_in_any_order_and_only_once(spark, tmp_path):
     for runs in ([5], [1, 5], [3], [3]):
         values = [(run, run, "market", 1, None, 10 * run, "market") for run in runs]
         id_assignment.merge_runs(store, table(spark, id_assignment.ASSIGNMENTS.schema, values))
-    assert rows(store.read(id_assignment.REGISTRY), "run_id", "id_value", "previous_value", "versions") == [(5, 50, 30, 3)]
+    registry = store.read(id_assignment.REGISTRY)
+    assert rows(registry, "run_id", "id_value", "previous_value", "versions") == [(5, 50, 30, 3)]
 
 
 def test_repair_keeps_first_holders_and_leaves_no_collision(spark, awkward_dir):

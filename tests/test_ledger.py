@@ -54,8 +54,8 @@ def test_deposits_inquiries_and_withdrawals(spark):
         (8, "declined", 17.0, 4, 8),
         (9, "balance", 17.0, 4, 9),
     ]
-    last_answer = history.answer_inquiries(commands_of(spark, moves)).where("seq = 9")
-    assert rows(history.history_at(last_answer, events, "history_len").select("history_pos", "entry.kind", "entry.amount")) == [
+    last_history = history.history_at(events.where("seq = 9"), events)
+    assert rows(last_history, "history_pos", "entry.kind", "entry.amount") == [
         (0, "declined", 50.0),
         (1, "debited", 5.0),
         (2, "credited", 12.0),
@@ -87,7 +87,8 @@ def test_inquiries_at_a_multiple_of_ten_also_take_snapshots(spark):
 
 def test_the_deposit_only_ledger_does_not_journal_inquiries(spark):
     replies = deposit_only.reply_to(commands_of(spark, [deposit(30.0), withdraw(1.0), INQUIRY]))
-    assert rows(replies, "seq", "kind", "balance", "journal_seq") == [(1, "credited", 30.0, 1), (3, "balance", 30.0, None)]
+    expected = [(1, "credited", 30.0, 1), (3, "balance", 30.0, None)]
+    assert rows(replies, "seq", "kind", "balance", "journal_seq") == expected
 
 
 amounts = st.sampled_from([0.1, 0.2, 0.3, 1.0]) | st.floats(allow_nan=False, allow_infinity=False)
@@ -154,7 +155,8 @@ def test_cents_stay_exact_beyond_the_precision_of_doubles(spark):
 
 
 def test_totals_survive_amounts_that_no_decimal_holds(spark):
-    totals = statements.account_totals(apply_commands(commands_of(spark, [deposit(1e300), deposit(0.1), withdraw(0.1)])))
+    commands = commands_of(spark, [deposit(1e300), deposit(0.1), withdraw(0.1)])
+    totals = statements.account_totals(apply_commands(commands))
     assert rows(totals, "credited_total", "debited_total") == [(1e300, 0.1)]
 
 

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from passbook import schemas
 from passbook.defaults import TOPIC
 from passbook.sources.feeds import BATCH_BYTES_SETTING
+from passbook.sources.log import append_records
 from passbook.sources.store import Store
 from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, monitors
 from tests import plain
-from tests.support import at, crash_at_commit, put, rows, settings
+from tests.support import at, crash_at_commit, load, put, rows, settings, table
 
 
 def record(offset, command="get_balance", amount=None, seconds=0, account="acc-1"):
@@ -45,7 +46,8 @@ def test_the_consumer_applies_each_record_once_across_a_crash(spark, tmp_path, o
 
     expected = [(0, "balance", 0.0), (2, "credited", 10.0), (7, "debited", 6.0)]
     assert rows(store.read(consumer.PUBLISHED), "log_offset", "kind", "balance") == expected
-    assert rows(store.read(consumer.JOURNAL), "persistence_id", "journal_seq") == [("classic-acc-acc-1", n) for n in (1, 2, 3)]
+    journaled = rows(store.read(consumer.JOURNAL), "persistence_id", "journal_seq")
+    assert journaled == [("classic-acc-acc-1", n) for n in (1, 2, 3)]
     assert rows(store.read(consumer.SNAPSHOTS), "journal_seq", "seq_no", "balance") == [(1, 0, 0.0), (3, 2, 6.0)]
     assert rows(store.read(consumer.QUARANTINE)) == [(*GARBAGE, "bad_bytes")]
     assert rows(store.read(consumer.POSITIONS)) == [("ledger-main", TOPIC, 0, 8)]
@@ -60,7 +62,8 @@ def test_a_fail_fast_consumer_stops_before_it_publishes(spark, tmp_path, out):
 
 
 def test_a_subscription_resumes_after_what_it_delivered(spark, tmp_path, out):
-    commits = put(tmp_path / "commits", schemas.OFFSET_COMMITS, [(1, "g", TOPIC, 0, 9, at(0)), (2, "g", TOPIC, 0, 1, at(0))])
+    rewound = [(1, "g", TOPIC, 0, 9, at(0)), (2, "g", TOPIC, 0, 1, at(0))]
+    commits = put(tmp_path / "commits", schemas.OFFSET_COMMITS, rewound)
     for offsets in ([0, 1, 1], [1, 4]):
         log = put(tmp_path / "log", schemas.COMMAND_LOG, map(record, offsets))
         store = delivery.run_subscription(spark, log, commits, "g", out)
@@ -68,11 +71,11 @@ def test_a_subscription_resumes_after_what_it_delivered(spark, tmp_path, out):
 
 
 def test_stale_commands_are_reported_and_never_applied(spark, tmp_path, out):
-    for seqs in ([5, 5], [3, 5, 6]):
+    for seqs in ([5, 5, 5], [3, 5, 6]):
         commands = put(tmp_path / "in", schemas.COMMANDS, [(seq, "a", at(-seq), "deposit", 1.0) for seq in seqs])
         store = ledger.run_ledger_stream(spark, commands, out)
     assert rows(store.read(ledger.EVENTS), "seq", "balance") == [(5, 1.0), (6, 2.0)]
-    assert rows(store.read(ledger.STALE), "seq", "last_seq") == [(3, 5), (5, 5)]
+    assert rows(store.read(ledger.STALE), "seq", "copies") == [(3, 1), (5, 1), (5, 2)]
 
 
 def test_a_batch_written_but_not_acknowledged_is_published_once(spark, tmp_path, out, monkeypatch):
@@ -92,19 +95,35 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out):
     assert store.has("batch-1") and store.read(delivery.PUBLISHED).count() == 2
 
 
-def test_a_job_with_an_interval_keeps_running(spark, tmp_path, out):
-    journal, deadline = put(tmp_path / "in", schemas.JOURNAL, [event(1)]), time.monotonic() + 120
+def test_an_ordered_stream_never_cuts_through_a_segment(spark, tmp_path, out):
+    records = table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 1.0) for offset in range(40)])
+    append_records(records.repartition(8), str(tmp_path / "log"))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        store = consumer.run_consumer(spark, str(tmp_path / "log"), out)
+    assert rows(store.read(consumer.PUBLISHED), "log_offset", "balance") == [(n, n + 1.0) for n in range(40)]
+
+
+def test_a_single_file_can_be_streamed(spark, awkward_dir, out):
+    store = delivery.run_publisher(spark, f"{awkward_dir}/journal.parquet", out)
+    positions = {(row["account_no"], row["journal_seq"]) for row in load(awkward_dir, "journal")}
+    assert store.read(delivery.PUBLISHED).count() == len(positions)
+
+
+def test_a_consumer_with_an_interval_follows_a_log_that_starts_empty(spark, tmp_path, out):
+    log, deadline = tmp_path / "log", time.monotonic() + 120
+    log.mkdir()
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(delivery.run_publisher, spark, journal, out, "100 milliseconds")
-        while not Store(spark, out).has("batch-0") and time.monotonic() < deadline and not running.done():
+        running = pool.submit(consumer.run_consumer, spark, str(log), out, interval="100 milliseconds")
+        while not spark.streams.active and time.monotonic() < deadline and not running.done():
             time.sleep(0.2)
         (query,) = spark.streams.active
         try:
-            put(tmp_path / "in", schemas.JOURNAL, [event(2)])
-            query.processAllAvailable()
+            for offset in (0, 1):
+                append_records(table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 2.0)]), str(log))
+                query.processAllAvailable()
         finally:
             query.stop()
-    assert rows(running.result().read(delivery.PUBLISHED)) == [event(1), event(2)]
+    assert rows(running.result().read(consumer.PUBLISHED), "log_offset", "balance") == [(0, 2.0), (1, 4.0)]
 
 
 def test_events_wait_behind_a_gap_until_it_closes(spark, tmp_path, out):
@@ -118,7 +137,8 @@ def test_events_wait_behind_a_gap_until_it_closes(spark, tmp_path, out):
 
 
 def test_a_late_event_corrects_its_hour_and_repeats_do_not(spark, tmp_path, out):
-    for events in ([event(1), event(9, seconds=10**7)], [event(1), event(2, amount=0.5), event(1, account="b", amount=None)]):
+    late = [event(1), event(2, amount=0.5), event(1, account="b", amount=None)]
+    for events in ([event(1), event(9, seconds=10**7)], late):
         store = monitors.run_hourly_totals(spark, put(tmp_path / "in", schemas.JOURNAL, events), out)
     assert rows(store.read(monitors.HOURLY_TOTALS))[0] == (at(0), "credited", 3, 2, 1.5)
 
@@ -148,7 +168,8 @@ def test_a_request_is_released_once_and_in_batch_order(spark, tmp_path, out):
     arrivals = [([], [answer(1, "7\n")]), ([(1, 1, "market", 9, at(0))], [answer(2, "8")])]
     for asked, answered in [*arrivals, ([], [answer(0, "5\n6")]), ([], [answer(0, "5\n6"), answer(3, "9")])]:
         requests = put(tmp_path / "requests", schemas.ID_REQUESTS, asked)
-        store = id_requests.run_request_tracker(spark, requests, put(tmp_path / "in", schemas.ID_RESPONSES, answered), out)
+        responses = put(tmp_path / "responses", schemas.ID_RESPONSES, answered)
+        store = id_requests.run_request_tracker(spark, requests, responses, out)
         released.append(rows(store.read(id_requests.RELEASED), "request_pos", "id_value"))
     assert released == [[], [], *[[(0, 5), (1, 6), (2, 7)]] * 2]
     assert rows(store.read(id_requests.REQUESTS)) == [(1, 2, 2, 3, at(10))]

@@ -42,7 +42,7 @@ def test_encoding_equals_the_protobuf_library_and_decodes_back(spark, values):
 def test_damaged_and_unusual_messages_decode_as_in_the_protobuf_library(spark):
     dice = random.Random(11)
     whole = [plain.encode(name, kind, size) for name in ("", "aé") for kind in plain.COMMANDS for size in (0.0, 2.5)]
-    extras = ["0801", "7d00000000", "5b08015c", "5b", "1200", "1001", "0a01ff", "0a03eda080", "12040a021001", "12022200"]
+    extras = "0801 7d00000000 5b08015c 5b 1200 1001 0a01ff 0a03eda080 12040a021001 12022200".split()
     values = [None, b""]
     for _ in range(20_000):
         value = bytearray(b"".join(dice.choices(whole + [*map(bytes.fromhex, extras)], k=dice.randint(1, 3))))

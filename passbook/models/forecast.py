@@ -33,8 +33,11 @@ def hourly_counts(records: DataFrame, cutoff: datetime) -> DataFrame:
 def forecast_week(counts: DataFrame, weeks: int = 3) -> DataFrame:
     """The ``forecast`` for hours 0 to 167 of every partition that has a past, from the last ``weeks`` of it.
 
-    ``level`` is the partition's hourly mean. The factors are smoothed towards 1 by one record per bin.
+    ``level`` is the partition's hourly mean. The factors are smoothed towards 1 by one record per bin. A younger
+    topic is learned from its whole weeks, so that the time before it existed does not count as quiet.
     """
+    days = -((counts.agg(F.min("hour")).first()[0] or 0) // 24)
+    weeks = max(1, min(weeks, days // 7))
     # Older hours keep their partition in the result but teach nothing.
     past = counts.where("hour < 0").withColumn("records", F.expr(f"if(hour >= {-weeks * _WEEK}, records, 0)"))
     past = past.selectExpr("*", f"pmod(hour, {_WEEK}) div 24 AS day_of_week", "pmod(hour, 24) AS hour_of_day")

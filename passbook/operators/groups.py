@@ -131,7 +131,7 @@ class OrderedGroups:
             return rows
         if self.piled_copies:
             # No cut can part the copies of one row, so they are merged on the map side first.
-            rows = rows.dropDuplicates([*self.keys, *self.order])
+            rows = materialize(drop_copies(rows), "distinct")
         found = count_at_most(self._with_cuts(rows), "_cuts", F.struct(*self.order), self.most_slices - 1, "_passed")
         return found.select(*rows.columns, F.expr("coalesce(_first_slice + _passed, 0)").alias(self.slice))
 

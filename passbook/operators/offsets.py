@@ -9,6 +9,9 @@ from passbook.operators.groups import OrderedGroups, running_count, running_max
 from passbook.operators.ranks import count_dominating
 from passbook.schemas import PARTITION_KEY, RECORD_KEY
 
+# Positions are broadcast for up to this many log partitions, which keeps a busy partition out of a shuffle.
+_BROADCAST_POSITIONS = 100_000
+
 
 def saved_positions(commits: DataFrame, group: str) -> DataFrame:
     """A group's ``next_offset`` per partition: that of its last commit, even if an earlier one went further."""
@@ -16,10 +19,14 @@ def saved_positions(commits: DataFrame, group: str) -> DataFrame:
     return own.groupBy(*PARTITION_KEY).agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
 
 
-def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or above their partition's position; all of a partition that has none. Works on streams."""
-    joined = records.join(positions.select(*PARTITION_KEY, "next_offset"), list(PARTITION_KEY), "left")
-    return joined.where("next_offset IS NULL OR log_offset >= next_offset").select(*records.columns)
+def mark_new(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether a record is at or above its partition's position, or the partition has none."""
+    positions = positions.select(*PARTITION_KEY, "next_offset")
+    few = positions.limit(_BROADCAST_POSITIONS + 1).toArrow()
+    if few.num_rows <= _BROADCAST_POSITIONS:
+        positions = F.broadcast(records.sparkSession.createDataFrame(few))
+    joined = records.join(positions, list(PARTITION_KEY), "left")
+    return joined.selectExpr(*records.columns, "next_offset IS NULL OR log_offset >= next_offset AS is_new")
 
 
 def trace_acks(acks: DataFrame, per_record: DataFrame, how: str = "left") -> DataFrame:
@@ -28,6 +35,30 @@ def trace_acks(acks: DataFrame, per_record: DataFrame, how: str = "left") -> Dat
     return records.lookup(records.scan(acks, attempt=running_count()), per_record, how).drop(records.slice)
 
 
+def ownership_spells(acks: DataFrame) -> DataFrame:
+    """The stretches in which one worker published a partition, and how many records it published again.
+
+    ``redone`` counts acknowledgements at or below an offset that the partition had reached before, which is what a
+    handover or crash costs under at-least-once processing. Acknowledgements without a worker end no spell.
+    """
+    partitions = OrderedGroups.profile(acks, PARTITION_KEY, ["ack_id"])
+    compared = partitions.scan(
+        acks,
+        owner=running_max(F.expr("if(worker IS NULL, NULL, struct(ack_id, worker))")).before(),
+        reached=running_max(F.col("log_offset")).before(),
+    )
+    takeover = "if(worker IS NULL OR worker = owner.worker, NULL, struct(ack_id, worker, owner.worker AS previous))"
+    owned = partitions.scan(compared, spell=running_max(F.expr(takeover)))
+    spells = owned.groupBy(*PARTITION_KEY, "spell").agg(
+        F.min("ack_id").alias("first_ack_id"),
+        F.min("acked_at").alias("started_at"),
+        F.max("acked_at").alias("ended_at"),
+        F.count("*").alias("acks"),
+        F.expr("count_if(log_offset <= reached) AS redone"),
+    )
+    return spells.selectExpr("* EXCEPT (spell)", "spell.worker", "spell.previous AS previous_worker")
+
+
 def match_acks(records: DataFrame, acks: DataFrame) -> DataFrame:
     """One row per record with its ``record_ts`` and ``first_acked_at``, null if it was never acknowledged.
 

@@ -120,3 +120,15 @@ def growth_plan(records: DataFrame, old_partitions: int, new_partitions: int) ->
         keys.log_partition(F.col("key_hash"), old_partitions).alias("old_partition"),
         keys.log_partition(F.col("key_hash"), new_partitions).alias("new_partition"),
     ).agg(F.count("*").alias("accounts"), F.sum("count").alias("record_count"), F.max("count").alias("busiest_count"))
+
+
+def load_by_bucket(commands: DataFrame, buckets: int = defaults.ACCOUNT_BUCKETS) -> DataFrame:
+    """The accounts and commands in each account bucket. Of equally busy accounts, the higher number is named."""
+    accounts = drop_copies(commands.select("seq", "account_no")).groupBy("account_no").count()
+    bucketed = accounts.withColumn("bucket", keys.account_bucket(keys.key_hash("account_no"), buckets))
+    return bucketed.groupBy("bucket").agg(
+        F.count("*").alias("accounts"),
+        F.sum("count").alias("command_count"),
+        F.max_by("account_no", F.struct("count", "account_no")).alias("busiest_account"),
+        F.max("count").alias("busiest_count"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passbook import defaults, schemas
 from passbook.operators.commands import check_entries
 from passbook.operators.records import next_records
-from passbook.sources.log import Log, append_records
+from passbook.sources.log import Log
 from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
@@ -40,14 +40,16 @@ def run_producer(
     partitions: int = defaults.LOG_PARTITIONS,
     archive: str | None = None,
 ) -> Store:
-    """Append the valid entries to a log folder, and write a receipt for each and a reason for every other.
+    """Append the valid entries to the log, and write a receipt for each and a reason for every other.
 
-    Offsets continue after the highest one in the log, or in ``archive`` if older records are kept there.
+    Offsets continue after the highest one in the log, or in ``archive`` if older records are kept there. The job
+    must be the topic's only producer.
 
     Records first get their offsets in the ``outbox``, then reach the log, then get ``receipts``. Wherever a run
     stops, the next one appends exactly what the log still lacks, at the offsets it was promised.
     """
-    store, written = Store(spark, out), Log(log, topic=None).read_if_present(spark)
+    store, destination = Store(spark, out), Log(log, topic=None)
+    written = destination.read_if_present(spark)
     taken = written.unionByName(store.read(OUTBOX).drop("seq"))
     if archive:
         taken = taken.unionByName(Log(archive, topic).read(spark))
@@ -56,7 +58,7 @@ def run_producer(
         commit.write(OUTBOX, next_records(accepted, taken, topic, partitions))
 
     unsent = store.read(OUTBOX).join(store.read(RECEIPTS), "seq", "left_anti")
-    append_records(unsent.join(written, list(schemas.RECORD_KEY), "left_anti"), log)
+    destination.append(unsent.join(written, list(schemas.RECORD_KEY), "left_anti"))
     with store.commit("sent") as commit:
         commit.write(RECEIPTS, unsent)
     return store

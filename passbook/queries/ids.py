@@ -43,6 +43,23 @@ SELECT request_no, batch_no, line_no, id_type, id_value,
 FROM parsed_ids"""
 
 
+def failed_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch that gave no IDs because its call broke, its answer was unusable or no answer came."""
+    requests, responses = inputs.tables(spark, data_dir, "id_requests", "id_responses")
+    failed = id_batches.failed_batches(requests, id_batches.answers_by_run(requests, responses))
+    return failed.select("run_id", "request_no", "batch_no", "http_status", "failure")
+
+
+FAILED_ID_BATCHES_SQL = f"""
+WITH {PARSED_IDS}
+SELECT run_id, request_no, batch_no, http_status,
+       CASE WHEN received_at IS NULL THEN 'missing' WHEN http_status IS NULL THEN 'broken_call'
+            WHEN http_status != 200 THEN 'bad_status' WHEN coalesce(body, '') = '' THEN 'empty_body'
+            WHEN has_bad_line THEN 'bad_line' END AS failure
+FROM answers FULL JOIN ({PLAN_ID_BATCHES_SQL}) USING (request_no, batch_no) JOIN id_requests USING (request_no)
+WHERE failure IS NOT NULL"""
+
+
 def id_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The further batches needed to make up for IDs that were not delivered."""
     return id_batches.plan_retries(*inputs.tables(spark, data_dir, "id_requests", "id_responses"))

@@ -11,7 +11,7 @@ from passbook.plans import producer
 from passbook.queries import inputs
 from passbook.queries.shared_sql import USABLE, key_hash
 from passbook.schemas import RECORD_KEY
-from passbook.sources.log import Log, append_records
+from passbook.sources.log import Log
 from passbook.sources.scratch import materialize, scratch_folder
 from passbook.sources.tables import read_table, table_path
 
@@ -60,6 +60,18 @@ SELECT DISTINCT seq, account_no, {key_hash("account_no")} AS key_hash,
 FROM commands WHERE account_no IS NOT NULL"""
 
 
+def bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the commands spread over the signed account buckets, and the busiest account of each."""
+    return records.load_by_bucket(inputs.commands(spark, data_dir))
+
+
+BUCKET_LOAD_SQL = f"""
+WITH {USABLE}, per_account AS (SELECT account_no, count(*) AS own FROM usable GROUP BY account_no)
+SELECT {key_hash("account_no")} % 30 AS bucket, count(*) AS accounts, sum(own)::BIGINT AS command_count,
+       last(account_no ORDER BY own, account_no) AS busiest_account, max(own) AS busiest_count
+FROM per_account GROUP BY 1"""
+
+
 def command_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the producer appends for the typed entries, read back from its log with their receipts."""
     log, (entries, archive) = scratch_folder(spark, "log"), inputs.paths(data_dir, "raw_commands", "command_log")
@@ -72,7 +84,7 @@ def sink_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded commands to a new log, and read them back from it with the place where each landed."""
     log = Log(scratch_folder(spark, "log"))
     commands = materialize(drop_copies(inputs.commands(spark, data_dir)), "commands")
-    append_records(records.next_records(commands, log.read_if_present(spark)), log.location)
+    log.append(records.next_records(commands, log.read_if_present(spark)))
     return records.commands_in(log.read(spark))
 
 

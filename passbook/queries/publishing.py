@@ -13,6 +13,7 @@ from passbook.queries import inputs
 from passbook.queries.consumers import source_replay
 from passbook.schemas import RECORD_KEY
 from passbook.sources.scratch import materialize, scratch_folder
+from passbook.sources.tables import read_table
 
 
 def event_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,23 @@ SELECT commit_id, group_id, c.topic, c.log_partition, count(log_offset) AS remai
 FROM commits c LEFT JOIN records r
     ON r.topic = c.topic AND r.log_partition = c.log_partition AND log_offset >= next_offset
 GROUP BY ALL"""
+
+
+def partition_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which worker published each partition when, whom it took over from, and how many records it did again."""
+    return offsets.ownership_spells(read_table(spark, data_dir, "publish_acks"))
+
+
+PARTITION_HANDOVERS_SQL = """
+WITH filled AS (
+    SELECT *, last_value(worker IGNORE NULLS) OVER w AS owner,
+           max(log_offset) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+    FROM publish_acks WINDOW w AS (PARTITION BY topic, log_partition ORDER BY ack_id)),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, log_partition ORDER BY ack_id)
+              - row_number() OVER (PARTITION BY topic, log_partition, owner ORDER BY ack_id) AS island
+    FROM filled)
+SELECT topic, log_partition, min(ack_id) AS first_ack_id, min(acked_at) AS started_at, max(acked_at) AS ended_at,
+       count(*) AS acks, count(*) FILTER (log_offset <= reached) AS redone, owner AS worker,
+       lag(owner) OVER (PARTITION BY topic, log_partition ORDER BY min(ack_id)) AS previous_worker
+FROM islands GROUP BY topic, log_partition, owner, island"""

@@ -62,6 +62,18 @@ class Log:
             return from_kafka(reader.options(**self.kafka_options()).load())
         return self.select(stream_folder(spark, self.location, schemas.COMMAND_LOG, ordered=True))
 
+    def append(self, records: DataFrame) -> None:
+        """Append records, each to its own topic and partition.
+
+        Kafka assigns offsets as records arrive, so there each partition is sent by one task, in order. A retried
+        task sends its records again.
+        """
+        if self.is_kafka:
+            in_order = records.repartition(*schemas.PARTITION_KEY).sortWithinPartitions("log_offset")
+            to_kafka(in_order).write.format("kafka").options(**self._kafka_servers()).save()
+        else:
+            append_segment(records.select(*_KAFKA_COLUMNS.values()), self.location, schemas.PARTITION_KEY)
+
     def select(self, records: DataFrame) -> DataFrame:
         """Keep the records of this topic and these partitions. In a folder, the others' files are never opened."""
         if self.topic is not None:
@@ -76,13 +88,16 @@ class Log:
 
     def kafka_options(self) -> dict[str, str]:
         """The connector options that read the same records from Kafka."""
-        options = {"kafka.bootstrap.servers": self.location.removeprefix(_KAFKA), "startingOffsets": "earliest"}
+        options = self._kafka_servers() | {"startingOffsets": "earliest"}
         if self.topic is None:
             return options | {"subscribePattern": ".*"}
         if self.partitions is None:
             return options | {"subscribe": self.topic}
         return options | {"assign": json.dumps({self.topic: list(self.partitions)})}
 
+    def _kafka_servers(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.location.removeprefix(_KAFKA)}
+
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as log records."""
@@ -92,8 +107,3 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Log records as rows for the Kafka sink, which keeps their partition. The broker assigns offsets and times."""
     return records.select(*[F.col(_KAFKA_COLUMNS[name]).alias(name) for name in ("key", "value", "topic", "partition")])
-
-
-def append_records(records: DataFrame, folder: str) -> None:
-    """Append records to a log folder, laid out by topic and partition."""
-    append_segment(records.select(*_KAFKA_COLUMNS.values()), folder, schemas.PARTITION_KEY)

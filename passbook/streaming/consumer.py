@@ -18,7 +18,7 @@ from passbook.functions import keys
 from passbook.functions.events import count_kind
 from passbook.operators import ledger
 from passbook.operators.groups import drop_copies
-from passbook.operators.offsets import saved_positions
+from passbook.operators.offsets import mark_new, saved_positions
 from passbook.operators.records import fail_on_errors, shed_bytes, translate_records
 from passbook.operators.replay import recover_states
 from passbook.sources.log import Log
@@ -103,9 +103,7 @@ def _write_start(store: Store, group: str, commits: str | None, journal: str | N
 
 def _consume(batch: DataFrame, commit: Commit, group: str, snapshot_every: int, fail_fast: bool) -> None:
     store = commit.store
-    marked = batch.join(store.read(POSITIONS), list(schemas.PARTITION_KEY), "left").selectExpr(
-        *batch.columns, "next_offset IS NULL OR log_offset >= next_offset AS is_new"
-    )
+    marked = mark_new(batch, store.read(POSITIONS))
     # Rows from before the position are only counted, so their bytes need not be decoded.
     marked = marked.withColumn("record_value", F.expr("if(is_new, record_value, NULL)"))
     with cached(shed_bytes(translate_records(marked))) as rows:

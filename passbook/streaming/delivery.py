@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passbook import schemas
 from passbook.operators.groups import drop_copies
-from passbook.operators.offsets import records_from, saved_positions
+from passbook.operators.offsets import mark_new, saved_positions
 from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
 from passbook.sources.store import Commit, Store, Table
@@ -50,5 +50,5 @@ def run_publisher(spark: SparkSession, journal: str, out: str, interval: str | N
 
 
 def _deliver(batch: DataFrame, commit: Commit) -> None:
-    delivered = commit.write(RECORDS, drop_copies(records_from(batch, commit.store.read(POSITIONS))))
+    delivered = commit.write(RECORDS, drop_copies(mark_new(batch, commit.store.read(POSITIONS)).where("is_new")))
     commit.write(POSITIONS, delivered.groupBy(*schemas.PARTITION_KEY).agg(F.expr("max(log_offset) + 1 AS next_offset")))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,8 +102,9 @@ def _log(dice):
 def _acks(dice, log):
     stuck = next(row for row in log if plain.decode(row[2])["payload_case"] == 3)
     acked = [_often(dice, stuck, log[:600]) for _ in range(800)] + [(1, None, None, at(0), TOPIC, 9)]
+    delays = [timedelta(seconds=seconds) for seconds in (-2, 0.0005, 5, 9)]
     return [
-        (7 * n, topic, partition, offset, at((sent - at(0)).total_seconds() + dice.choice([-2, 0.0005, 5, 9])), None)
+        (7 * n, topic, partition, offset, sent + dice.choice(delays), f"node-{n // 150 % 3}" if n % 4 else None)
         for n, (offset, _, _, sent, topic, partition) in enumerate(acked)
     ]
 

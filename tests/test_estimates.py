@@ -151,6 +151,11 @@ def test_the_forecast_beats_the_mean_and_never_looks_ahead(spark, large_dir, tmp
     assert [row[3] for row in blind] == [row[3] for row in found]
 
 
+def test_a_young_topic_is_not_taken_for_a_quiet_one(spark):
+    counts = table(spark, "log_partition int, hour bigint, records bigint", [(0, hour, 10) for hour in range(-240, 0)])
+    assert set(rows(forecast.forecast_week(counts), "forecast")) == {(10.0,)}
+
+
 def test_a_day_is_unusual_for_its_own_account_not_for_being_large(spark):
     def amount(account, day):
         return 9000.0 if account == "large" or (account, day) == ("small-3", 11) else 10.0 + day % 3

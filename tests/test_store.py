@@ -69,7 +69,7 @@ def test_splitting_in_order_loses_no_row(spark, count):
 
 def test_assigned_partitions_prune_folders(spark, tmp_path):
     records = [(0, b"k", b"v", at(0), topic, partition) for topic in ("t", "u") for partition in (0, 1)]
-    log.append_records(table(spark, schemas.COMMAND_LOG, records), str(tmp_path))
+    log.Log(str(tmp_path)).append(table(spark, schemas.COMMAND_LOG, records))
     assigned = log.Log(str(tmp_path), "t", [1]).read(spark)
     assert rows(assigned) == [(0, b"k", b"v", at(0), "t", 1)]
     assert "DataFilters: []" in physical_plan(assigned)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from passbook import schemas
 from passbook.defaults import TOPIC
 from passbook.sources.feeds import BATCH_BYTES_SETTING
-from passbook.sources.log import append_records
+from passbook.sources.log import Log
 from passbook.sources.store import Store
 from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, monitors
 from tests import plain
@@ -97,7 +97,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out):
 
 def test_an_ordered_stream_never_cuts_through_a_segment(spark, tmp_path, out):
     records = table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 1.0) for offset in range(40)])
-    append_records(records.repartition(8), str(tmp_path / "log"))
+    Log(str(tmp_path / "log")).append(records.repartition(8))
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         store = consumer.run_consumer(spark, str(tmp_path / "log"), out)
     assert rows(store.read(consumer.PUBLISHED), "log_offset", "balance") == [(n, n + 1.0) for n in range(40)]
@@ -119,7 +119,7 @@ def test_a_consumer_with_an_interval_follows_a_log_that_starts_empty(spark, tmp_
         (query,) = spark.streams.active
         try:
             for offset in (0, 1):
-                append_records(table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 2.0)]), str(log))
+                Log(str(log)).append(table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 2.0)]))
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from passbook.operators.joins import estimated_bytes
 from passbook.operators.search import count_at_most
 from passbook.sources.scratch import materialize
 
@@ -76,7 +77,14 @@ def running_max(value: Column) -> Running:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``. Rows that agree in both are taken to be copies.
 
-    One profile serves every DataFrame with these columns, and successive steps share one shuffle and sort.
+    One profile serves every DataFrame with these columns, and successive steps share one shuffle and sort::
+
+        accounts = OrderedGroups.profile(journal, ["account_no"], ["journal_seq"])
+        numbered = accounts.scan(accounts.distinct(journal), event_no=running_count())
+
+    ``cuts`` has one row per hot group, or is None if there is none. ``most_slices`` is the slice count of the
+    largest group and ``slice_rows`` the typical size of a slice. ``piled_copies`` says that the copies of a single
+    row fill a slice. ``slice`` names the helper column that tagged rows carry.
     """
 
     keys: tuple[str, ...]
@@ -94,21 +102,20 @@ class OrderedGroups:
         Without keys the whole table is one group, which is always hot.
         """
         keys, order = tuple(keys), tuple(order)
-        if keys and _estimated_bytes(rows) < _LEAST_ROW_BYTES * _min_hot_rows(rows):
+        if keys and estimated_bytes(rows) < _LEAST_ROW_BYTES * _min_hot_rows(rows):
             return cls(keys, order)
         hot = _fetch(_hot_groups(rows, keys, order))
         if not hot.num_rows:
             return cls(keys, order)
-        counts = pc.list_value_length(hot["_cuts"])
         first_slices = pa.array([SLICE_STRIDE * (k + 1) for k in range(hot.num_rows)], pa.int64())
-        cuts = hot.drop_columns(["picks", "rate"]).append_column("_first_slice", first_slices)
+        cuts = hot.drop_columns(["piled", "rate"]).append_column("_first_slice", first_slices)
         return cls(
             keys,
             order,
             cuts=rows.sparkSession.createDataFrame(cuts),
-            most_slices=pc.max(counts).as_py() + 1,
+            most_slices=pc.max(pc.list_value_length(hot["_cuts"])).as_py() + 1,
             slice_rows=round(_SAMPLES_PER_SLICE / (pc.max(hot["rate"]).as_py() or 1)),
-            piled_copies=pc.any(pc.less(counts, hot["picks"])).as_py(),
+            piled_copies=pc.any(hot["piled"]).as_py(),
         )
 
     @property
@@ -206,7 +213,7 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per hot group: its distinct ``_cuts``, how many ``picks`` gave them, and the sampling ``rate``.
+    """Per hot group: its sorted ``_cuts``, the sampling ``rate``, and whether two cuts are ``piled`` on one place.
 
     The sample has a fixed number of rows per shuffle partition at most, so a group with more than that number is
     larger than a partition. Every row draws a lot and a ticket, and each lot keeps its lowest tickets.
@@ -223,22 +230,17 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
     in_order = f"sort_array(collect_list(struct({', '.join(order)})))"
     groups = sample.groupBy([_group_of(keys).alias("_group")] if keys else []).agg(
-        F.expr(f"filter({in_order}, (place, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS picked"),
+        F.expr(f"filter({in_order}, (place, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS _cuts"),
         F.expr("max(_ticket) AS rate"),
     )
-    groups = groups.selectExpr("* EXCEPT (picked)", "array_distinct(picked) AS _cuts", "size(picked) AS picks")
-    return groups.where(f"picks >= {_SLICES_PER_PARTITION}") if keys else groups
+    groups = groups.selectExpr("*", "size(filter(_cuts, (cut, i) -> cut <=> get(_cuts, i - 1))) > 0 AS piled")
+    return groups.where(f"size(_cuts) >= {_SLICES_PER_PARTITION}") if keys else groups
 
 
 def _min_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which it also uses to choose joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _fetch(bounded: DataFrame) -> pa.Table:
     """Collect a table with a row per hot group or slice. Arrow needs the fields of a null struct to be nullable."""
     return bounded.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in bounded.dtypes]).toArrow()

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.operators.groups import OrderedGroups, running_count, running_max
+from passbook.operators.joins import broadcast_if_small
 from passbook.operators.ranks import count_dominating
 from passbook.schemas import PARTITION_KEY, RECORD_KEY
 
-# Positions are broadcast for up to this many log partitions, which keeps a busy partition out of a shuffle.
-_BROADCAST_POSITIONS = 100_000
-
 
 def saved_positions(commits: DataFrame, group: str) -> DataFrame:
     """A group's ``next_offset`` per partition: that of its last commit, even if an earlier one went further."""
@@ -21,10 +19,7 @@ def saved_positions(commits: DataFrame, group: str) -> DataFrame:
 
 def mark_new(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``is_new``: whether a record is at or above its partition's position, or the partition has none."""
-    positions = positions.select(*PARTITION_KEY, "next_offset")
-    few = positions.limit(_BROADCAST_POSITIONS + 1).toArrow()
-    if few.num_rows <= _BROADCAST_POSITIONS:
-        positions = F.broadcast(records.sparkSession.createDataFrame(few))
+    positions = broadcast_if_small(positions.select(*PARTITION_KEY, "next_offset"))
     joined = records.join(positions, list(PARTITION_KEY), "left")
     return joined.selectExpr(*records.columns, "next_offset IS NULL OR log_offset >= next_offset AS is_new")
 

@@ -95,10 +95,9 @@ def run_registry_merge(spark: SparkSession, assigned: str, out: str) -> Store:
 def merge_runs(store: Store, assignments: DataFrame) -> None:
     """Upsert the assignments of whole runs, in any order, into the registry. Runs merged before are skipped."""
     new = assignments.join(store.read(MERGED_RUNS), "run_id", "left_anti")
+    merged = merge_assignments(store.read_for(REGISTRY, new, "entity_id"), new)
     with store.commit("merge") as commit:
-        commit.write_all(
-            {REGISTRY: merge_assignments(store.read(REGISTRY), new), MERGED_RUNS: new.select("run_id").distinct()}
-        )
+        commit.write_all({REGISTRY: merged, MERGED_RUNS: new.select("run_id").distinct()})
 
 
 def _read(spark: SparkSession, entities: str, requests: str, responses: str) -> tuple[DataFrame, DataFrame, DataFrame]:

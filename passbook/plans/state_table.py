@@ -37,7 +37,8 @@ def start_states(spark: SparkSession, journal: str, snapshots: str, out: str) ->
 
 def merge_commands(store: Store, commands: DataFrame) -> None:
     """Upsert the accounts that an increment changes. Commands that were merged before are skipped."""
-    events = apply_new_commands(usable_commands(commands), store.read(STATES))
+    usable = usable_commands(commands)
+    events = apply_new_commands(usable, store.read_for(STATES, usable, "account_no"))
     changed = closing_states(
         events,
         F.max("seq").alias("last_seq"),

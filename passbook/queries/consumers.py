@@ -38,7 +38,7 @@ def ledger_assigned_partition_job(
 def ledger_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final states of a ledger that recovered its accounts and continued from the committed offsets."""
     commits, journal, snapshots = inputs.paths(data_dir, "offset_commits", "journal", "snapshots")
-    return _consume(spark, data_dir, commits=commits, journal=journal, snapshots=snapshots).read(consumer.STATES)
+    return consumer.current_states(_consume(spark, data_dir, commits=commits, journal=journal, snapshots=snapshots))
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

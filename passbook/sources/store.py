@@ -13,7 +13,7 @@ to a folder at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passbook.operators.joins import narrow
 from passbook.sources import files
 from passbook.sources.tables import empty_table, read_parquet, restore_empty_text
 
@@ -75,6 +76,11 @@ class Store:
         """The table as of the last complete commit. Later commits do not change the returned DataFrame."""
         return self._current(table, self._versions(table)).select(*table.columns)
 
+    def read_for(self, table: Table, increment: DataFrame, key: str) -> DataFrame:
+        """Like :meth:`read`, but free to leave out rows whose ``key`` the increment lacks, before any are merged."""
+        rows = self._current(table, self._versions(table), lambda stored: narrow(stored, increment, key))
+        return rows.select(*table.columns)
+
     def unused_folders(self, table: Table) -> list[str]:
         """Folders that no new reader needs: failed attempts, and upserts that a whole copy covers.
 
@@ -102,18 +108,21 @@ class Store:
                 versions = [version]
         return versions
 
-    def _current(self, table: Table, versions: list[str]) -> DataFrame:
+    def _current(
+        self, table: Table, versions: list[str], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows of ``versions`` that nothing has replaced, each with the ``commit`` that wrote it."""
         schema = f"{table.schema}, _written_by string, commit string"
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
         rows = reader.parquet(*[self._path(table, version) for version in versions])
-        rows = restore_empty_text(rows, table.partition_by)
+        rows = wanted(restore_empty_text(rows, table.partition_by))
         if table.index:
-            index = self._current(table.index, self._versions(table.index))
+            index = self._current(table.index, self._versions(table.index), wanted)
             return rows.join(index, [*table.index.key, "commit"], "left_semi")
         if table.key:
+            # A whole copy remembers each row's own commit, which tables indexed by this one rely on.
             rows = rows.withColumn("commit", F.coalesce("_written_by", "commit"))
         if table.key and len(versions) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))

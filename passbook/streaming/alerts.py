@@ -17,6 +17,7 @@ from passbook.functions import keys
 from passbook.functions.clock import plus_seconds
 from passbook.operators.activity import deliver_alerts, find_windows
 from passbook.operators.groups import OrderedGroups
+from passbook.operators.joins import narrow
 from passbook.operators.records import commands_in
 from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
@@ -64,8 +65,11 @@ def _broadcast(batch: DataFrame, commit: Commit, seconds: float) -> None:
         activity, alerts = commit.write_all(
             {ACTIVITY: rows.where("alert_id IS NULL"), ALERTS: rows.where("alert_id IS NOT NULL")}
         )
-    standing = store.read(WINDOWS).where("stands")
-    changed = _write_changed_windows(commit, standing, activity, seconds)
+        earliest = F.timestamp_micros(F.lit(rows.select(F.min(F.unix_micros("ts"))).first()[0] or 0))
+    # Nothing that ended before the batch's earliest row can matter to it, so older row groups are skipped.
+    standing = store.read(WINDOWS).where(F.col("stands") & (F.col("window_start") > plus_seconds(earliest, -seconds)))
+    earlier = narrow(store.read(ACTIVITY).where(F.col("ts") >= earliest), activity, "account_no")
+    changed = _write_changed_windows(commit, standing, earlier, activity, seconds)
     kept = standing.join(changed, list(WINDOWS.key), "left_anti")
 
     # A new alert meets every window that stands now; an earlier one only those that changed.
@@ -76,16 +80,16 @@ def _broadcast(batch: DataFrame, commit: Commit, seconds: float) -> None:
     commit.write(DELIVERIES, deliveries.withColumn("persistence_id", keys.persistence_id()))
 
 
-def _write_changed_windows(commit: Commit, standing: DataFrame, activity: DataFrame, seconds: float) -> DataFrame:
-    # Nothing that ended before the batch's earliest command can change, so older row groups are skipped.
-    earliest = F.timestamp_micros(F.lit(activity.select(F.min(F.unix_micros("ts"))).first()[0] or 0))
+def _write_changed_windows(
+    commit: Commit, standing: DataFrame, earlier: DataFrame, activity: DataFrame, seconds: float
+) -> DataFrame:
+    """Work out each account's windows from its first new command on, and write those that appear or disappear."""
     firsts = activity.groupBy("account_no").agg(F.min("ts").alias("first_ts"))
-    recent = standing.where(F.col("window_start") > plus_seconds(earliest, -seconds))
-    with cached(firsts) as firsts, cached(recent.join(firsts, "account_no")) as recent:
+    with cached(firsts) as firsts, cached(standing.join(firsts, "account_no")) as recent:
         open_before = recent.where("window_start < first_ts").groupBy("account_no")
         resumed = firsts.join(open_before.agg(F.max("window_start").alias("open_since")), "account_no", "left")
 
-        commands = commit.store.read(ACTIVITY).where(F.col("ts") >= earliest).unionByName(activity)
+        commands = earlier.unionByName(activity)
         accounts = OrderedGroups.profile(commands, ["account_no"], ["ts"])
         commands = accounts.lookup(commands, resumed, "inner").where("ts >= first_ts")
         windows = find_windows(commands, seconds, accounts, F.col("open_since"))

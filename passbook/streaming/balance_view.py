@@ -34,10 +34,10 @@ def run_balance_view(spark: SparkSession, journal: str, snapshots: str, out: str
 
 
 def _advance(batch: DataFrame, commit: Commit) -> None:
-    store = commit.store
-    events = batch.unionByName(store.read(WAITING))
+    balances, waiting = (commit.store.read_for(table, batch, "account_no") for table in (BALANCES, WAITING))
+    events = batch.unionByName(waiting)
     accounts = replay.by_position(events)
-    touched = batch.select("account_no").distinct().join(store.read(BALANCES), "account_no", "left").fillna(0)
+    touched = batch.select("account_no").distinct().join(balances, "account_no", "left").fillna(0)
     with cached(touched) as states:
         replayed = replay.replay(accounts, accounts.lookup(events, states, "left_semi"), states).selectExpr(
             *WAITING.columns, "balance", "seq_no", "journal_seq = opening.journal_seq + event_no AS is_next"

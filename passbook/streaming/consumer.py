@@ -31,7 +31,8 @@ JOURNAL = Table("journal", f"persistence_id string, {schemas.LOG_EVENTS}")
 PUBLISHED = Table("published", schemas.LOG_EVENTS)
 QUARANTINE = Table("quarantine", f"{schemas.COMMAND_LOG}, error string")
 SNAPSHOTS = Table("snapshots", f"{schemas.STATES}, saved_at timestamp")
-STATES = Table("states", f"{schemas.STATES}, applied bigint", key=("account_no",))
+STATES = Table("states", schemas.STATES, key=("account_no",))
+RECOVERED = Table("recovered", schemas.STATES)
 POSITIONS = Table(
     "positions", "group_id string, topic string, log_partition int, next_offset bigint", key=schemas.PARTITION_KEY
 )
@@ -56,7 +57,7 @@ def run_consumer(
     fail_fast: bool = False,
     interval: str | None = None,
 ) -> Store:
-    """Consume a topic, or only some of its ``partitions``, into the tables of this module.
+    """Consume a topic, or only some of its ``partitions``: decide, journal, snapshot, publish and commit.
 
     On an empty output folder the consumer starts at the positions that ``group`` saved in ``commits``, else at the
     earliest records, and with the accounts recovered from ``journal`` and ``snapshots``, else with none. Later runs
@@ -73,6 +74,13 @@ def run_consumer(
     return run_stream(Log(log, topic, partitions).stream(spark), store, consume, interval)
 
 
+def current_states(store: Store) -> DataFrame:
+    """A consumer's states, each with the number of commands it has ``applied`` on top of what it recovered."""
+    recovered = store.read(RECOVERED).selectExpr("account_no", "journal_seq AS recovered_seq")
+    states = store.read(STATES).join(recovered, "account_no", "left")
+    return states.selectExpr(*STATES.columns, "journal_seq - coalesce(recovered_seq, 0) AS applied")
+
+
 def partition_totals(store: Store) -> DataFrame:
     """What has passed each stage of a consumer, per partition. It can be read while the consumer runs."""
     counts = ["rejected", "credited", "debited", "declined", "inquiries"]
@@ -90,15 +98,14 @@ def partition_totals(store: Store) -> DataFrame:
 
 
 def _write_start(store: Store, group: str, commits: str | None, journal: str | None, snapshots: str | None) -> None:
-    read, start = partial(read_parquet, store.spark), {}
-    if commits:
-        positions = saved_positions(read(commits, schemas.OFFSET_COMMITS), group)
-        start[POSITIONS] = positions.withColumn("group_id", F.lit(group))
-    if journal:
-        states = recover_states(read(journal, schemas.JOURNAL), read(snapshots, schemas.SNAPSHOTS))
-        start[STATES] = states.selectExpr("*", "0L AS applied")
+    read = partial(read_parquet, store.spark)
     with store.commit("start") as commit:
-        commit.write_all(start)
+        if commits:
+            positions = saved_positions(read(commits, schemas.OFFSET_COMMITS), group)
+            commit.write(POSITIONS, positions.withColumn("group_id", F.lit(group)))
+        if journal:
+            states = recover_states(read(journal, schemas.JOURNAL), read(snapshots, schemas.SNAPSHOTS))
+            commit.write(STATES, commit.write(RECOVERED, states))
 
 
 def _consume(batch: DataFrame, commit: Commit, group: str, snapshot_every: int, fail_fast: bool) -> None:
@@ -110,14 +117,15 @@ def _consume(batch: DataFrame, commit: Commit, group: str, snapshot_every: int,
         commands, rejects = rows.where("is_new AND error IS NULL"), rows.where("is_new AND error IS NOT NULL")
         if fail_fast:
             fail_on_errors(rejects).first()
-        events = ledger.apply_commands(commands, store.read(STATES), ledger.by_account(commands, ledger.LOG_ORDER))
+        states = store.read_for(STATES, commands, "account_no")
+        events = ledger.apply_commands(commands, states, ledger.by_account(commands, ledger.LOG_ORDER))
         events, rejects = commit.write_all(
             {JOURNAL: events.withColumn("persistence_id", keys.persistence_id()), QUARANTINE: drop_copies(rejects)}
         )
         *_, figures = commit.write_all(
             {
                 SNAPSHOTS: ledger.snapshot_points(events, snapshot_every).withColumnRenamed("ts", "saved_at"),
-                STATES: _changed_states(store.read(STATES), events),
+                STATES: ledger.closing_states(events),
                 PUBLISHED: events,
                 BATCH_FIGURES: _figures(rows, events, rejects).withColumn("batch", F.lit(commit.label)),
             }
@@ -126,12 +134,6 @@ def _consume(batch: DataFrame, commit: Commit, group: str, snapshot_every: int,
     commit.write(POSITIONS, moved.withColumn("group_id", F.lit(group)))
 
 
-def _changed_states(states: DataFrame, events: DataFrame) -> DataFrame:
-    changed = ledger.closing_states(events, F.count("*").alias("added"))
-    counted = changed.join(states.select("account_no", "applied"), "account_no", "left")
-    return counted.withColumn("applied", F.expr("coalesce(applied, 0) + added"))
-
-
 def _figures(rows: DataFrame, events: DataFrame, rejects: DataFrame) -> DataFrame:
     stages = (
         rows.selectExpr(*schemas.PARTITION_KEY, "bigint(NULL) AS log_offset", "'read' AS kind")

@@ -35,13 +35,14 @@ def run_request_tracker(
 
 def _track(batch: DataFrame, commit: Commit) -> None:
     store = commit.store
-    earlier = store.read(ANSWERS)
+    named = batch.selectExpr("coalesce(request.request_no, response.request_no) AS request_no")
+    known, earlier = (store.read_for(table, named, "request_no") for table in (REQUESTS, ANSWERS))
     arrived = read_responses(batch.where("response IS NOT NULL").select("response.*"))
     arrived = commit.write(ANSWERS, arrived.join(earlier, ["request_no", "batch_no"], "left_anti"))
 
     new = batch.where("request IS NOT NULL").select("request.*")
     new = new.select("request_no", batch_count().alias("expected"), "requested_at")
-    still_open = store.read(REQUESTS).where("completed_at IS NULL").select("request_no", "expected")
+    still_open = known.where("completed_at IS NULL").select("request_no", "expected")
     touched = new.unionByName(still_open.join(arrived, "request_no", "left_semi"), allowMissingColumns=True)
     with cached(touched) as touched:
         answers = earlier.unionByName(arrived).join(touched, "request_no").where("batch_no BETWEEN 0 AND expected - 1")

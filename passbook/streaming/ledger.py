@@ -42,7 +42,7 @@ def _decide(batch: DataFrame, commit: Commit) -> None:
         F.first("amount").alias("amount"), F.count("*").alias("copies")
     )
     with cached(counted) as commands:
-        accounts, states = ledger.by_account(commands), commit.store.read(STATES)
+        accounts, states = ledger.by_account(commands), commit.store.read_for(STATES, commands, "account_no")
         skipped = ledger.with_opening(accounts, commands, states)
         skipped = skipped.withColumn("copies", F.col("copies") - (~ledger.is_stale()).cast("int")).where("copies > 0")
         events, _ = commit.write_all({EVENTS: ledger.apply_new_commands(commands, states, accounts), STALE: skipped})

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passbook.sources.store import Commit, Store
 
-# No job drops rows as late, so state only grows and must live on disk rather than on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # No job drops rows as late, so state only grows and must live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets a small micro-batch be cached, and written, in few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -39,12 +41,12 @@ def run_stream(
             # Stateful operators upstream save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with Store(batch.sparkSession, store.folder).commit(label) as commit:
             write_batch(batch, commit)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         query = writer.foreachBatch(commit_once).start()
     try:
         query.awaitTermination()
@@ -54,11 +56,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Settings that the user chose are left alone."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from passbook.operators import joins
 from passbook.session import build_session
 from tests import awkward
 from tests.support import SLICED, settings
@@ -22,8 +23,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def sliced(spark):
-    """A session on which even small groups are hot, and span several Arrow batches."""
+def sliced(spark, monkeypatch):
+    """A session that treats small tables as large: groups are hot and span Arrow batches, stored rows are narrowed."""
+    monkeypatch.setattr(joins, "WORTH_NARROWING_BYTES", 1)
     with settings(spark, SLICED):
         yield spark
 

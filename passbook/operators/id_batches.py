@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +15,6 @@ from passbook.sources.scratch import materialize
 _BLOCK = 4096
 
 
-class Batch(NamedTuple):
-    """One call to an ID generator."""
-
-    request_no: int
-    batch_no: int
-    id_type: str
-    batch_size: int
-
-
-# Any picklable function from a batch to its IDs. Raising an exception fails that batch alone.
-IdGenerator = Callable[[Batch], Iterable[int]]
-
-
 def batch_count(wanted: str = "n", batch_size: int = defaults.ID_BATCH_SIZE) -> Column:
     """How many batches it takes to get a number of IDs; none if that number is not positive."""
     return F.expr(f"greatest(bigint({wanted}) + {batch_size - 1}, 0) div {batch_size}")
@@ -73,30 +57,6 @@ def draw_ids(requests: DataFrame, seed: int = defaults.SEED) -> DataFrame:
     )
 
 
-def call_generator(batches: DataFrame, generator: IdGenerator) -> DataFrame:
-    """Call the generator once per batch. Gives the batch's ``ids``, or none and a ``failure``.
-
-    Spark may compute a DataFrame more than once, so store the result before using it.
-    """
-
-    def call(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            answers, failures = [], []
-            for batch in map(Batch._make, zip(*[column.to_pylist() for column in chunk.columns])):
-                try:
-                    answers.append(list(generator(batch)))
-                    failures.append(None)
-                except Exception as error:
-                    logging.getLogger(__name__).debug("%s failed", batch, exc_info=True)
-                    answers.append([])
-                    failures.append(repr(error))
-            chunk = chunk.append_column("ids", pa.array(answers, pa.list_(pa.int32())))
-            yield chunk.append_column("failure", pa.array(failures, pa.string()))
-
-    schema = "request_no bigint, batch_no int, id_type string, batch_size int, ids array<int>, failure string"
-    return batches.select(*Batch._fields).mapInArrow(call, schema)
-
-
 def read_responses(responses: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Replace each distinct response's body by its ``ids``, or by none and the reason as ``failure``.
 
@@ -116,14 +76,14 @@ def read_responses(responses: DataFrame, fail_fast: bool = False) -> DataFrame:
     return answers.withColumn("ids", F.expr("coalesce(if(failure IS NULL, ids, NULL), array())")).drop("body")
 
 
-def list_ids(answers: DataFrame, keys: Iterable[str], order: Iterable[str], name: str) -> DataFrame:
+def list_ids(answers: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Join up each group's batches in order: one row per ID with ``line_no``, ``id_value`` and its place from 0.
 
     A failed batch leaves no gap, so later IDs move up. Batches are numbered before they are expanded, which
     shuffles an eighth of the rows.
     """
     filled = answers.where("size(ids) > 0")
-    lists = OrderedGroups.profile(filled, list(keys), list(order))
+    lists = OrderedGroups.profile(filled, keys, order)
     lines = lists.scan(filled, _end=running_sum(F.size("ids"))).selectExpr(
         "* EXCEPT (ids)", "_end - size(ids) AS _start", "posexplode(ids) AS (line_no, id_value)"
     )

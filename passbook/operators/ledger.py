@@ -20,8 +20,12 @@ from passbook.operators.groups import OrderedGroups
 # The order of commands that come from the log.
 LOG_ORDER = ("log_offset", "log_partition")
 
+# The columns that deciding a command adds.
 DECISION = "balance_before double, balance double, seq_no bigint, journal_seq bigint"
 
+# A busy account's commands are tried as a running sum in blocks of this many.
+_BLOCK = 256
+
 
 def by_account(commands: DataFrame, order: Sequence[str] = ("seq",)) -> OrderedGroups:
     """Profile commands for ordered work per account."""
@@ -104,17 +108,10 @@ def balances_before(starts: np.ndarray, opening: np.ndarray, sign: np.ndarray, a
     change = sign * amount
     needed = np.where(sign < 0, amount, -np.inf)
     if len(starts) == 1:
-        # A busy account rarely declines. If this batch has no decline, its balances are a running sum.
-        hopeful = np.append(opening, change[:-1]).cumsum()
-        if (needed <= hopeful).all():
-            return hopeful
-
-    changes, needs, before = change.tolist(), needed.tolist(), []
+        return _balances_of_busy_account(opening, needed, change)[:-1]
+    needs, changes, before = needed.tolist(), change.tolist(), []
     for start, stop, balance in zip(starts.tolist(), [*starts[1:].tolist(), len(changes)], opening.tolist()):
-        for need, difference in zip(needs[start:stop], changes[start:stop]):
-            before.append(balance)
-            if need <= balance:
-                balance += difference
+        before += _balances(balance, needs[start : stop - 1], changes[start : stop - 1])
     return np.array(before, amount.dtype)
 
 
@@ -130,6 +127,27 @@ def decide(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.nda
     return outputs, {name: outputs[name][-1] for name in ("balance", "seq_no", "journal_seq")}
 
 
+def _balances(balance: float, needs: list[float], changes: list[float]) -> list[float]:
+    """The opening balance and the balance after each command, which applies only if the balance meets its need."""
+    balances = [balance]
+    for need, change in zip(needs, changes):
+        if need <= balance:
+            balance += change
+        balances.append(balance)
+    return balances
+
+
+def _balances_of_busy_account(opening: np.ndarray, needed: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """The same as :func:`_balances`. Declines come in clusters, so most blocks are just a running sum."""
+    balances = np.append(opening, change)
+    for start in range(0, len(change), _BLOCK):
+        commands, block = slice(start, start + _BLOCK), balances[start : start + _BLOCK + 1]
+        np.add.accumulate(block, out=block)
+        if (needed[commands] > block[:-1]).any():
+            block[:] = _balances(block.item(0), needed[commands].tolist(), change[commands].tolist())
+    return balances
+
+
 def _decide_rows(accounts: OrderedGroups, commands: DataFrame, opening: dict[str, Column]) -> DataFrame:
     decided = fold(accounts, commands, decide, moves(), opening, DECISION)
     return decided.withColumn("kind", event_kind()).drop(accounts.slice)

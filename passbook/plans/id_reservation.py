@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passbook import defaults, schemas
 from passbook.operators.collisions import redraw_collisions
-from passbook.operators.id_batches import IdGenerator, call_generator, plan_batches
+from passbook.operators.id_batches import plan_batches
+from passbook.sources.id_generators import IdGenerator, call_generator
 from passbook.sources.id_service import IdService
 from passbook.sources.store import Store, Table
 from passbook.sources.tables import read_parquet, write_new

@@ -81,8 +81,13 @@ class Store:
         rows = self._current(table, self._versions(table), lambda stored: narrow(stored, increment, key))
         return rows.select(*table.columns)
 
+    def compact(self, table: Table) -> None:
+        """Merge a table's many small commits into one whole copy. Run it while the table's job is stopped."""
+        with self.commit("compact") as commit:
+            self._copy_whole(table, self._versions(table), commit.name)
+
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that no new reader needs: failed attempts, and upserts that a whole copy covers.
+        """Folders that no new reader needs: failed attempts, and commits that a whole copy covers.
 
         An operator may delete them while the job is stopped.
         """
@@ -96,6 +101,10 @@ class Store:
     def _path(self, table: Table, version: str) -> str:
         return f"{self.folder}/{table.name}/commit={version}"
 
+    def _copy_whole(self, table: Table, versions: list[str], commit: str) -> None:
+        whole = self._current(table, versions).selectExpr(*table.columns, "commit AS _written_by")
+        whole.write.partitionBy(*table.partition_by).parquet(self._path(table, commit + _WHOLE))
+
     def _versions(self, table: Table) -> list[str]:
         """The table's committed subfolders, from its last whole copy on."""
         commits = set(self._commits())
@@ -118,12 +127,11 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
         rows = reader.parquet(*[self._path(table, version) for version in versions])
         rows = wanted(restore_empty_text(rows, table.partition_by))
+        # A whole copy remembers each row's own commit, by which a table is matched with its index.
+        rows = rows.withColumn("commit", F.coalesce("_written_by", "commit"))
         if table.index:
             index = self._current(table.index, self._versions(table.index), wanted)
             return rows.join(index, [*table.index.key, "commit"], "left_semi")
-        if table.key:
-            # A whole copy remembers each row's own commit, which tables indexed by this one rely on.
-            rows = rows.withColumn("commit", F.coalesce("_written_by", "commit"))
         if table.key and len(versions) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -143,8 +151,7 @@ class Commit:
         store, path = self.store, self.store._path(table, self.name)
         rows.select(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
         if table.key and len(earlier := store._versions(table)) >= UPSERTS_PER_COPY:
-            whole = store._current(table, [*earlier, self.name]).selectExpr(*table.columns, "commit AS _written_by")
-            whole.write.partitionBy(*table.partition_by).parquet(path + _WHOLE)
+            store._copy_whole(table, [*earlier, self.name], self.name)
         return restore_empty_text(read_parquet(store.spark, path, table.schema), table.partition_by)
 
     def write_all(self, writes: Mapping[Table, DataFrame]) -> list[DataFrame]:

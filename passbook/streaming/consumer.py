@@ -18,6 +18,7 @@ from passbook.functions import keys
 from passbook.functions.events import count_kind
 from passbook.operators import ledger
 from passbook.operators.groups import drop_copies
+from passbook.operators.joins import broadcast_if_small
 from passbook.operators.offsets import mark_new, saved_positions
 from passbook.operators.records import fail_on_errors, shed_bytes, translate_records
 from passbook.operators.replay import recover_states
@@ -97,6 +98,16 @@ def partition_totals(store: Store) -> DataFrame:
     )
 
 
+def missed_records(store: Store, log: str) -> DataFrame:
+    """An audit: the records that reached the log out of order, after the consumer had passed their offset."""
+    spans = partition_totals(store).select(*schemas.PARTITION_KEY, "first_offset", "last_offset")
+    records = Log(log, topic=None).read(store.spark)
+    passed = records.join(broadcast_if_small(spans), list(schemas.PARTITION_KEY))
+    passed = drop_copies(passed.where("log_offset BETWEEN first_offset AND last_offset"))
+    handled = store.read(JOURNAL).select(*schemas.RECORD_KEY).union(store.read(QUARANTINE).select(*schemas.RECORD_KEY))
+    return passed.join(handled, list(schemas.RECORD_KEY), "left_anti").select(*records.columns)
+
+
 def _write_start(store: Store, group: str, commits: str | None, journal: str | None, snapshots: str | None) -> None:
     read = partial(read_parquet, store.spark)
     with store.commit("start") as commit:

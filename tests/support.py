@@ -66,25 +66,29 @@ def rows(frame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(frame, expected: list[dict]) -> None:
-    """Compare exactly, in any order, on the DataFrame's columns. NaN equals NaN."""
+    assert_same_records(frame.toArrow(), expected)
+
+
+def assert_same_records(result: pa.Table, expected: list[dict]) -> None:
+    """Compare exactly, in any order, on the result's columns. NaN equals NaN."""
 
     def counted(records):
         return Counter(tuple("NaN" if row[name] != row[name] else row[name] for name in names) for row in records)
 
-    names = frame.columns
-    found, wanted = counted(frame.toArrow().to_pylist()), counted(expected)
+    names = result.column_names
+    found, wanted = counted(result.to_pylist()), counted(expected)
     assert found == wanted, f"{names}\nunexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> int:
     """Compare with DuckDB's result over the same tables, and return the number of rows."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in schemas.BY_TABLE:
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(sql).to_arrow_table()
-    assert frame.columns == expected.column_names
-    assert_same_rows(frame, expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert_same_records(result, expected.to_pylist())
     return expected.num_rows
 
 

@@ -30,7 +30,7 @@ def test_a_query_is_written_to_a_folder(spark, small_dir, tmp_path):
 
 def test_a_generator_is_named_by_its_import_path(spark, tmp_path):
     requests = put(tmp_path / "requests", schemas.ID_REQUESTS, [(1, 1, "market", 9, at(0))])
-    generator = "passbook.functions.generators:digest_ids"
+    generator = "passbook.sources.id_generators:digest_ids"
     cli.main(["reserve-ids", "--requests", requests, "--out", str(tmp_path), "--generator", generator])
     stored = Store(spark, str(tmp_path)).read(BATCHES)
     assert rows(stored.selectExpr("batch_no", "size(ids) AS ids")) == [(0, 8), (1, 1)]

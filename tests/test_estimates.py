@@ -28,6 +28,11 @@ def large_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_is_quantile(values, count, pct, value, slack):
     values = sorted(values)
     below, at_most = bisect_left(values, value), bisect_right(values, value)
@@ -39,9 +44,7 @@ def distinct_events(data_dir):
     return list({(row["account_no"], row["journal_seq"]): row for row in load(data_dir, "journal")}.values())
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
-def test_active_accounts(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_active_accounts(spark, data_dir):
     days = plain.grouped(inputs.commands(spark, data_dir).toArrow().to_pylist(), lambda row: row["ts"].date())
     found = rows(estimates.approx_active_accounts(spark, data_dir))
     assert [row[:2] for row in found] == sorted((day, len({row["seq"] for row in own})) for day, own in days.items())
@@ -51,17 +54,17 @@ def test_active_accounts(spark, request, folder):
             assert abs(guess - exact) <= 0.05 * exact
 
 
-def test_amount_quantiles(spark, large_dir):
-    usable = [row for row in distinct_events(large_dir) if row["amount"] is not None and math.isfinite(row["amount"])]
-    kinds, found = plain.grouped(usable, itemgetter("kind")), rows(estimates.approx_amount_quantiles(spark, large_dir))
+def test_amount_quantiles(spark, data_dir):
+    usable = [row for row in distinct_events(data_dir) if row["amount"] is not None and math.isfinite(row["amount"])]
+    kinds, found = plain.grouped(usable, itemgetter("kind")), rows(estimates.approx_amount_quantiles(spark, data_dir))
     assert len(found) == 18
     for kind, pct, count, amount in found:
         assert_is_quantile([row["amount"] for row in kinds[kind]], count, pct, amount, 0.002)
 
 
-def test_publish_latency(spark, large_dir):
-    acks = plain.grouped(load(large_dir, "publish_acks"), plain.coordinates)
-    records = plain.distinct_records(load(large_dir, "command_log"))
+def test_publish_latency(spark, data_dir):
+    acks = plain.grouped(load(data_dir, "publish_acks"), plain.coordinates)
+    records = plain.distinct_records(load(data_dir, "command_log"))
     published = [row for row in records if plain.coordinates(row) in acks]
     days = plain.grouped(published, lambda row: (row["topic"], row["log_partition"], row["record_ts"].date()))
 
@@ -69,15 +72,13 @@ def test_publish_latency(spark, large_dir):
         acked_at = min(ack["acked_at"] for ack in acks[plain.coordinates(row)])
         return to_micros(acked_at) // 1000 - to_micros(row["record_ts"]) // 1000
 
-    found = rows(estimates.approx_publish_latency(spark, large_dir))
+    found = rows(estimates.approx_publish_latency(spark, data_dir))
     assert len(found) == 3 * len(days)
     for *day, pct, count, value in found:
         assert_is_quantile(map(latency, days[tuple(day)]), count, pct, value, 0.005)
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
-def test_hot_keys(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_hot_keys(spark, data_dir):
     keyed = [row for row in load(data_dir, "command_log") if row["record_key"] is not None]
     found = {row[:3]: row[3:] for row in rows(estimates.approx_hot_keys(spark, data_dir))}
     for partition, own in plain.grouped(keyed, itemgetter("topic", "log_partition")).items():
@@ -166,3 +167,32 @@ def test_a_day_is_unusual_for_its_own_account_not_for_being_large(spark):
     assert [row[0] for row in ranked] == list(range(1, len(events) + 1))
     assert (ranked[0][1], ranked[0][2], ranked[0][4]) == ("small-3", date(2025, 3, 12), "money_out")
     assert ranked[0][3] > 5 * ranked[1][3]
+
+
+def test_scores_of_unusual_days_equal_a_plain_calculation(spark, awkward_dir):
+    def measures(events):
+        kinds = [row["kind"] for row in events]
+        sizes = [(row["kind"], abs(row["amount"] or 0)) for row in events if math.isfinite(row["amount"] or 0)]
+        moved = [sum(size for kind, size in sizes if kind == wanted) for wanted in ("credited", "debited")]
+        return np.log1p([len(events), kinds.count("declined"), *moved])
+
+    days = plain.grouped(distinct_events(awkward_dir), lambda row: (row["account_no"], row["ts"].date()))
+    days = {day: measures(events) for day, events in days.items()}
+    expected = {}
+    for day, own in days.items():
+        weights = [2 / len(days) + (other[0] == day[0] and other != day) for other in days]
+        mean = np.average(list(days.values()), 0, weights)
+        variance = np.average((list(days.values()) - mean) ** 2, 0, weights)
+        expected[day] = np.linalg.norm(np.maximum(own - mean, 0) / np.sqrt(np.maximum(variance, 0.05)))
+    ranked = rows(estimates.unusual_account_activity(spark, awkward_dir))
+    assert {row[1:3]: row[3] for row in ranked} == pytest.approx(expected, abs=1e-5)
+    assert [row[3] for row in ranked] == sorted((row[3] for row in ranked), reverse=True)
+
+
+def test_models_cope_with_awkward_tables(spark, awkward_dir):
+    risks = rows(estimates.decline_risk_model(spark, awkward_dir), "risk")
+    assert len(risks) == len({row["account_no"] for row in load(awkward_dir, "journal")})
+    assert all(0 <= risk <= 1 for (risk,) in risks)
+    assert set(rows(estimates.account_segments(spark, awkward_dir), "segment")) == {(0,), (1,), (2,), (3,)}
+    forecasts = rows(estimates.command_volume_forecast(spark, awkward_dir), "forecast")
+    assert len(forecasts) == 5 * 168 and all(0 <= value < math.inf for (value,) in forecasts)

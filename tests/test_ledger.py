@@ -116,6 +116,12 @@ def test_hot_accounts_are_exact_however_the_relay_is_cut(sliced, deposit_share,
         assert_equals_a_loop(commands)
 
 
+def test_an_account_longer_than_an_arrow_batch(spark):
+    dice = random.Random(9)
+    moves = [dice.choice([deposit, withdraw])(dice.randrange(5000) / 100) for _ in range(25_000)]
+    assert_equals_a_loop(commands_of(spark, moves))
+
+
 def test_replaying_the_events_gives_the_same_balances(sliced):
     events = apply_commands(busy_commands(sliced, 3000, 0.5))
     journal = events.select("account_no", "journal_seq", "kind", "amount")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from passbook.cli import find_queries
-from tests.support import assert_matches_sql, settings
+from passbook.operators import joins
+from tests.support import SLICED, assert_matches_sql
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -17,12 +19,37 @@ STATEMENTS = {
 }
 
 
+def run_selected(request, spark, data_dir: str, settings: dict[str, str]) -> dict[str, Future]:
+    """Run the queries of the selected tests side by side, since one query on tiny tables leaves most cores idle."""
+
+    def run(name):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir, {})
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "WORTH_NARROWING_BYTES", 1)
+        return run_selected(request, spark, awkward_dir, SLICED | {"spark.sql.session.timeZone": "Asia/Kathmandu"})
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def test_on_sample_tables(sample_results, small_dir, name):
+    assert_matches_sql(sample_results[name].result(), STATEMENTS[name], small_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_hot_groups_in_an_odd_time_zone(sliced, awkward_dir, name):
-    with settings(sliced, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert assert_matches_sql(QUERIES[name](sliced, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+def test_on_awkward_tables_with_hot_groups_in_an_odd_time_zone(awkward_results, awkward_dir, name):
+    assert assert_matches_sql(awkward_results[name].result(), STATEMENTS[name], awkward_dir) > 0

@@ -54,6 +54,18 @@ def test_groups_are_replaced_also_across_whole_copies_of_their_index(spark, tmp_
     assert len(store.read(OWNERS).inputFiles()) <= 2
 
 
+def test_compacting_changes_no_table_and_frees_the_earlier_folders(spark, tmp_path):
+    store, tables = Store(spark, str(tmp_path)), (NOTES, OWNED, OWNERS)
+    write(store, "one", [("a", 1), ("b", 1)], *tables)
+    write(store, "two", [("b", 2)], *tables)
+    for each in tables:
+        store.compact(each)
+        assert len(store.unused_folders(each)) == 2
+    write(store, "three", [("c", 3)], *tables)
+    assert rows(store.read(NOTES)) == [("a", 1), ("b", 1), ("b", 2), ("c", 3)]
+    assert rows(store.read(OWNED)) == rows(store.read(OWNERS)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from passbook import schemas
 from passbook.defaults import TOPIC
+from passbook.operators.replay import recover_states
 from passbook.sources.feeds import BATCH_BYTES_SETTING
 from passbook.sources.log import Log
 from passbook.sources.store import Store
@@ -53,6 +54,18 @@ def test_the_consumer_applies_each_record_once_across_a_crash(spark, tmp_path, o
     assert rows(store.read(consumer.POSITIONS)) == [("ledger-main", TOPIC, 0, 8)]
     assert rows(consumer.partition_totals(store)) == [(TOPIC, 0, 7, 4, 0, 7, 1, 1, 1, 0, 1)]
 
+    recovered = recover_states(store.read(consumer.JOURNAL), store.read(consumer.SNAPSHOTS))
+    assert rows(recovered, *consumer.STATES.columns) == rows(store.read(consumer.STATES))
+    downstream = delivery.run_publisher(spark, f"{out}/journal", str(tmp_path / "downstream"))
+    assert rows(downstream.read(delivery.PUBLISHED), "journal_seq") == [(1,), (2,), (3,)]
+
+
+def test_a_record_that_breaks_the_order_of_the_log_is_found_by_the_audit(spark, tmp_path, out):
+    for records in ([record(0), GARBAGE, record(7)], [record(0), record(5), record(8)]):
+        log = put(tmp_path / "log", schemas.COMMAND_LOG, records)
+        store = consumer.run_consumer(spark, log, out)
+    assert rows(consumer.missed_records(store, log)) == [record(5)]
+
 
 def test_a_fail_fast_consumer_stops_before_it_publishes(spark, tmp_path, out):
     log = put(tmp_path / "log", schemas.COMMAND_LOG, [record(0), GARBAGE])

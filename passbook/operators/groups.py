@@ -139,7 +139,8 @@ class OrderedGroups:
         if self.piled_copies:
             # No cut can part the copies of one row, so they are merged on the map side first.
             rows = materialize(drop_copies(rows), "distinct")
-        found = count_at_most(self._with_cuts(rows), "_cuts", F.struct(*self.order), self.most_slices - 1, "_passed")
+        place = F.expr(_place(self.order))
+        found = count_at_most(self._with_cuts(rows), "_cuts", place, self.most_slices - 1, "_passed")
         return found.select(*rows.columns, F.expr("coalesce(_first_slice + _passed, 0)").alias(self.slice))
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ class OrderedGroups:
 
     def distinct(self, rows: DataFrame, descending: bool = False, mark_first: str | None = None) -> DataFrame:
         """Drop copies during the sort that later steps need anyway; optionally mark each slice's first row."""
-        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        place = F.expr(_place(self.order))
         rows = self.tag(rows).withColumn("_previous", F.lag(place).over(self.window(descending)))
         rows = rows.where(~place.eqNullSafe(F.col("_previous")))
         return (rows.withColumn(mark_first, F.isnull("_previous")) if mark_first else rows).drop("_previous")
@@ -194,7 +195,8 @@ class OrderedGroups:
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if self.keys:
-            return rows.join(F.broadcast(self.cuts), _group_of(self.keys) == F.col("_group"), "left")
+            same_group = F.expr(" AND ".join(f"{key} <=> _group.{key}" for key in self.keys))
+            return rows.join(F.broadcast(self.cuts), same_group, "left")
         return rows.withColumns({"_cuts": self.cuts.select("_cuts").scalar(), "_first_slice": F.lit(SLICE_STRIDE)})
 
 
@@ -228,8 +230,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .selectExpr("*", "row_number() OVER (PARTITION BY _lot ORDER BY _ticket) AS _drawn")
         .where(f"_drawn <= {per_partition}")
     )
-    in_order = f"sort_array(collect_list(struct({', '.join(order)})))"
-    groups = sample.groupBy([_group_of(keys).alias("_group")] if keys else []).agg(
+    in_order = f"sort_array(collect_list({_place(order)}))"
+    groups = sample.groupBy([F.struct(*keys).alias("_group")] if keys else []).agg(
         F.expr(f"filter({in_order}, (place, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS _cuts"),
         F.expr("max(_ticket) AS rate"),
     )
@@ -246,6 +248,6 @@ def _fetch(bounded: DataFrame) -> pa.Table:
     return bounded.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in bounded.dtypes]).toArrow()
 
 
-def _group_of(keys: Sequence[str]) -> Column:
-    """One value per group that is never null and compares equal even where keys are null."""
-    return F.struct(*keys)
+def _place(order: Sequence[str]) -> str:
+    """One value that sorts like the order columns. A single column is compared faster without a struct."""
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"

@@ -82,9 +82,8 @@ def list_ids(answers: DataFrame, keys: Sequence[str], order: Sequence[str], name
     A failed batch leaves no gap, so later IDs move up. Batches are numbered before they are expanded, which
     shuffles an eighth of the rows.
     """
-    filled = answers.where("size(ids) > 0")
-    lists = OrderedGroups.profile(filled, keys, order)
-    lines = lists.scan(filled, _end=running_sum(F.size("ids"))).selectExpr(
+    lists = OrderedGroups.profile(answers, keys, order)
+    lines = lists.scan(answers, _end=running_sum(F.size("ids"))).selectExpr(
         "* EXCEPT (ids)", "_end - size(ids) AS _start", "posexplode(ids) AS (line_no, id_value)"
     )
     return lines.withColumn(name, F.expr("_start + line_no")).drop("_start", "_end", lists.slice)

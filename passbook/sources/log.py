@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from passbook import defaults, schemas
 from passbook.sources import files
 from passbook.sources.feeds import append_segment, stream_folder
-from passbook.sources.tables import empty_table, read_parquet
+from passbook.sources.tables import empty_table, read_parquet, restore_empty_text
 
 _KAFKA = "kafka://"
 _KAFKA_BATCH_RECORDS = 1_000_000_000
@@ -76,8 +76,9 @@ class Log:
 
     def select(self, records: DataFrame) -> DataFrame:
         """Keep the records of this topic and these partitions. In a folder, the others' files are never opened."""
-        if self.topic is not None:
-            records = records.where(F.col("topic") == self.topic)
+        if self.topic is None:
+            return restore_empty_text(records, ["topic"])
+        records = records.where(F.col("topic") == self.topic)
         if self.partitions is not None:
             records = records.where(F.col("log_partition").isin(list(self.partitions)))
         return records

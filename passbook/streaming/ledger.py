@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passbook import schemas
 from passbook.operators import ledger
 from passbook.operators.commands import usable_commands
+from passbook.operators.groups import OrderedGroups
 from passbook.sources.feeds import stream_folder
 from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
@@ -43,7 +44,15 @@ def _decide(batch: DataFrame, commit: Commit) -> None:
     )
     with cached(counted) as commands:
         accounts, states = ledger.by_account(commands), commit.store.read_for(STATES, commands, "account_no")
-        skipped = ledger.with_opening(accounts, commands, states)
-        skipped = skipped.withColumn("copies", F.col("copies") - (~ledger.is_stale()).cast("int")).where("copies > 0")
-        events, _ = commit.write_all({EVENTS: ledger.apply_new_commands(commands, states, accounts), STALE: skipped})
+        events, _ = commit.write_all(
+            {EVENTS: ledger.apply_new_commands(commands, states, accounts), STALE: _skipped(accounts, commands, states)}
+        )
     commit.write(STATES, ledger.closing_states(events, F.max("seq").alias("last_seq")))
+
+
+def _skipped(accounts: OrderedGroups, commands: DataFrame, states: DataFrame) -> DataFrame:
+    # A single row above every account's last ``seq`` cannot be stale, which spares nearly all rows the join.
+    suspects = commands.where((F.col("copies") > 1) | (F.col("seq") <= states.agg(F.max("last_seq")).scalar()))
+    applied = (~ledger.is_stale()).cast("int")
+    counted = ledger.with_opening(accounts, suspects, states).withColumn("copies", F.col("copies") - applied)
+    return counted.where("copies > 0")

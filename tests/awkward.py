@@ -21,6 +21,7 @@ ACCOUNTS = ["", " ", "a", "A", "a ", "007", "7", "é", "é", "😀", "polygenel
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -40.0, -0.3, 0.005, 1.005, 2.675]
 KINDS = ["credited", "credited", "debited", "declined", "declined", "balance", "adjusted"]
 TYPES = ["market", "selection", "selection", "selection", ""]
+ODD_TOPICS = ["account-legacy", "", "a/b=%41, c"]
 DAY = 86_400
 
 
@@ -94,7 +95,7 @@ def _log(dice):
             value = dice.choice([None, b"", value[:-1], b"\x0a\x01\xff", b"{}", b"\x78\x05" + value, merged])
         key = dice.choice([None, b"", b"\xff"]) if dice.random() < 0.05 else account.encode()
         partition = dice.randrange(5) if dice.random() < 0.05 else abs(plain.string_hash(account)) % 5
-        topic, partition = ("account-legacy", 0) if n % 20 == 0 else (TOPIC, partition)
+        topic, partition = (ODD_TOPICS[n % 3], 0) if n % 20 == 0 else (TOPIC, partition)
         records.append((n // 2 * 3, key, value, _time(dice, 6 * n), topic, partition))
     return _with_copies(dice, list({(row[0], *row[4:]): row for row in records}.values()))
 

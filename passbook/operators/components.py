@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.operators.groups import OrderedGroups
-from passbook.sources.scratch import materialize
+from passbook.sources.scratch import Generations
 
 # The most edges that a task holds in memory at a time.
 EDGES_IN_MEMORY = 1_000_000
@@ -38,12 +38,15 @@ def label_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -
         if held:
             yield from _stars(pa.Table.from_batches(held), edges_in_memory)
 
-    edges = edges.where("high != low").select("high", "low").distinct()
+    passes = Generations("edges")
+    edges = passes.advance(edges.where("high != low").select("high", "low"))
+    # The fuller the tasks, the more paths each can shorten. No pass adds edges, so one count serves them all.
+    tasks = edges.count() // EDGES_IN_MEMORY + 1
     while True:
-        edges = materialize(edges.mapInArrow(shorten, "high bigint, low bigint"), "edges")
+        edges = passes.advance(edges.repartition(tasks).mapInArrow(shorten, "high bigint, low bigint"))
         if _is_star_forest(edges):
             return edges.selectExpr("high AS node", "low AS component").distinct()
-        edges = _small_star(materialize(_large_star(edges), "edges"))
+        edges = _small_star(passes.advance(_large_star(edges)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

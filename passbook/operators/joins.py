@@ -1,4 +1,4 @@
-"""Broadcasts behind a check of their size."""
+"""Broadcasts behind a check of their size, and joins that stand hot keys."""
 
 from __future__ import annotations
 
@@ -36,3 +36,14 @@ def narrow(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     if increment.agg(F.approx_count_distinct(key)).first()[0] > BROADCAST_ROWS:
         return stored
     return stored.join(broadcast_if_small(increment.select(key).distinct()), key, "left_semi").select(*stored.columns)
+
+
+def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per ``key`` to rows of which one key may have most. ``rows`` are read twice.
+
+    Rows are salted by the column ``spread_by``, and each key's row is repeated for just the salts that its rows have.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    repeated = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

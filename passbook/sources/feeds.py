@@ -94,4 +94,4 @@ def _move_in(spark: SparkSession, staged: str, folder: str, partition_by: Sequen
             if name.startswith(f"{partition_by[0]}="):
                 _move_in(spark, f"{staged}/{name}", f"{folder}/{name}", partition_by[1:])
     elif names:
-        files.move_folder(spark, staged, f"{folder}/segment={uuid.uuid4()}")
+        files.move(spark, staged, f"{folder}/segment={uuid.uuid4()}")

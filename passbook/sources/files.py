@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
@@ -20,31 +20,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file rather than a folder or nothing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new, unused path on the same file system."""
-    file_system, location = _locate(spark, target)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    file_system, location = locate(spark, target)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its form of the path."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

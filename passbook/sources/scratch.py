@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passbook.session import changed_settings
+from passbook.sources import files
 from passbook.sources.tables import write_new
 
 
@@ -17,7 +20,8 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    # Only where all tasks run in this one JVM is a temporary folder a shared one.
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="passbook-"))
     return context.getCheckpointDir()
@@ -31,9 +35,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage.
 
-    Unlike a cache, the table survives the loss of an executor, and each later pass reads only its own columns.
+    Unlike a cache, the table survives the loss of an executor, and each later pass reads only its own columns. The
+    shuffle files that led to it are released at once, not whenever the JVM next collects its garbage.
     """
-    return write_new(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_new(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+class Generations:
+    """The successive versions of one table of an iteration, of which only the latest is kept."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose, self._folder = purpose, None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the last, and then remove the last."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, self._purpose)
+        table = write_new(rows, folder)
+        if self._folder:
+            file_system, location = files.locate(spark, self._folder)
+            file_system.delete(location, True)
+        self._folder = folder
+        return table
 
 
 @contextmanager

@@ -28,7 +28,8 @@ def write_new(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Write a table to a location that must not exist yet, and return it as read back from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return restore_empty_text(written, partition_by).select(*rows.columns)
+    # Reading puts the folder columns last.
+    return restore_empty_text(written, partition_by).select(*rows.columns) if partition_by else written
 
 
 def restore_empty_text(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:

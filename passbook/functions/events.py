@@ -18,9 +18,9 @@ def count_kind(kind: str) -> Column:
     return F.count_if(F.col("kind") == kind)
 
 
-def amount_if(kind: str) -> Column:
-    """The amount of an event of one kind, null for all others."""
-    return F.when(F.col("kind") == kind, F.col("amount"))
+def amount_if(kind: str) -> str:
+    """SQL for the amount of an event of one kind, null for all others."""
+    return f"if(kind = '{kind}', amount, NULL)"
 
 
 def balance_change(kind: Column, amount: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Totals add amounts below this size as decimals; a trillion of them still fit decimal(38, 14).
-_EXACT_BELOW = 1e12
+# Totals split every amount at these powers of two and add the pieces as decimals. Ten trillion pieces fit one sum.
+_PIECE_UNITS = [2.0**exponent for exponent in range(40, 1024, 82)]
 _TOTAL_DECIMALS = 6
 
 
@@ -25,29 +25,38 @@ def finite_or_zero(amount: str) -> Column:
     return F.coalesce(finite(amount), F.lit(0.0))
 
 
-def subtotal(amount: Column) -> Column:
-    """Aggregate: an unrounded sum that :func:`total_of_subtotals` can add to others."""
-    exact = F.abs(amount) < _EXACT_BELOW
-    return F.struct(
-        F.sum(F.when(exact, amount).cast("decimal(38, 14)")).alias("exact"),
-        F.sum(F.when(~exact, amount)).alias("oversized"),
-    )
+def subtotal(amount: str) -> Column:
+    """Aggregate: the unrounded sum of an SQL expression, which :func:`total_of_subtotals` can add to others."""
+    return F.expr(f"struct({', '.join(f'sum({piece})' for piece in _pieces(amount))})")
 
 
-def total(amount: Column) -> Column:
-    """Aggregate: the sum rounded to 6 decimals, 0.0 if there is nothing to add.
+def total(amount: str) -> Column:
+    """Aggregate: the sum of an SQL expression rounded to 6 decimals, 0.0 if there is nothing to add.
 
-    A sum of doubles depends on the order in which a shuffle delivers them. This one adds decimals, so it does not.
+    A sum of doubles depends on the order in which a shuffle delivers them. This one adds decimals, whatever the size
+    of the amounts, so it does not.
     """
-    parts = subtotal(amount)
-    return _rounded(parts["exact"], parts["oversized"])
+    return _joined(_pieces(amount))
 
 
 def total_of_subtotals(column: str) -> Column:
     """Aggregate: the :func:`total` of the amounts behind a column of subtotals."""
-    return _rounded(F.sum(f"{column}.exact"), F.sum(f"{column}.oversized"))
+    return _joined([f"{column}.col{number + 1}" for number in range(len(_PIECE_UNITS) + 2)])
 
 
-def _rounded(exact: Column, oversized: Column) -> Column:
-    zero = F.lit(0.0)
-    return F.coalesce(F.round(exact, _TOTAL_DECIMALS).cast("double"), zero) + F.coalesce(oversized, zero)
+def _pieces(amount: str) -> list[str]:
+    """The amount's part below the first unit, its whole multiples of each unit, and itself if it is not finite."""
+    x, first = f"({amount})", f"{_PIECE_UNITS[0]!r}D"
+    pieces = [f"try_cast(if(abs{x} < {first}, {x}, {x} % {first}) AS decimal(38, 13))"]
+    for unit, above in zip(_PIECE_UNITS, [*_PIECE_UNITS[1:], None]):
+        within = f"{x} % {above!r}D" if above else x
+        multiples = f"({within} - {x} % {unit!r}D) / {unit!r}D"
+        pieces.append(f"if(abs{x} >= {unit!r}D, try_cast({multiples} AS decimal(28, 0)), NULL)")
+    return [*pieces, f"if(abs{x} < double('inf'), NULL, {x})"]
+
+
+def _joined(pieces: list[str]) -> Column:
+    lowest, *multiples, not_finite = pieces
+    terms = [f"double(sum({piece})) * {unit!r}D" for piece, unit in zip(multiples, _PIECE_UNITS)]
+    terms = [f"sum({not_finite})", *reversed(terms), f"double(round(sum({lowest}), {_TOTAL_DECIMALS}))"]
+    return F.expr(" + ".join(f"coalesce({term}, 0D)" for term in terms))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from passbook import schemas
 from passbook.functions import money
 from passbook.functions.clock import utc_day
-from passbook.functions.events import count_kind
+from passbook.functions.events import amount_if, count_kind
 from passbook.operators.groups import drop_copies, number_rows
 from passbook.sources.scratch import materialize
 
@@ -29,12 +29,12 @@ _MIN_VARIANCE = 0.05
 def daily_activity(journal: DataFrame) -> DataFrame:
     """The measures of each account and UTC day with an event."""
     events = drop_copies(journal.select(*schemas.EVENT_KEY, utc_day("ts").alias("event_day"), "kind", "amount"))
-    size = F.abs(money.finite("amount"))
+    events = events.withColumn("amount", F.abs(money.finite("amount")))
     return events.groupBy("account_no", "event_day").agg(
         F.count("*").alias("events"),
         count_kind("declined").alias("declines"),
-        money.total(F.when(F.col("kind") == "credited", size)).alias("money_in"),
-        money.total(F.when(F.col("kind") == "debited", size)).alias("money_out"),
+        money.total(amount_if("credited")).alias("money_in"),
+        money.total(amount_if("debited")).alias("money_out"),
     )
 
 
@@ -42,10 +42,11 @@ def rank_unusual_days(journal: DataFrame) -> DataFrame:
     """Every account-day with its ``place`` in the review queue, from 1.
 
     ``score`` is the length of the vector of standard deviations by which the measures exceed their normal, and
-    ``reason`` names the measure that exceeds it most, null if none does.
+    ``reason`` names the measure that exceeds it most, null if none does. A day whose money overflows a double scores
+    infinity, and that measure counts as zero in the other days' normal.
     """
     days = materialize(daily_activity(journal), "activity")
-    logs = days.selectExpr("*", *[f"log1p(least({name}, 1e300)) AS log_{name}" for name in MEASURES])
+    logs = days.withColumns({f"log_{name}": F.log1p(money.finite_or_zero(name)) for name in MEASURES})
     moments = [f"avg(log_{name}) AS mean_{name}, var_pop(log_{name}) AS variance_{name}" for name in MEASURES]
     population = logs.selectExpr(f"struct({', '.join(moments)})").scalar()
 
@@ -73,4 +74,4 @@ def _excess(name: str) -> str:
     mean = f"(sum_{name} + {_PRIOR_DAYS} * everyone.mean_{name}) / {weight}"
     square = f"(squares_{name} + {_PRIOR_DAYS} * (everyone.variance_{name} + pow(everyone.mean_{name}, 2))) / {weight}"
     deviation = f"sqrt(greatest({square} - pow({mean}, 2), {_MIN_VARIANCE}D))"
-    return f"greatest((log_{name} - {mean}) / {deviation}, 0D) AS excess_{name}"
+    return f"if({name} = double('inf'), {name}, greatest((log_{name} - {mean}) / {deviation}, 0D)) AS excess_{name}"

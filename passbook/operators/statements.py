@@ -62,8 +62,8 @@ def funds_by_day(commands: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("accounts"),
             F.expr("count_if(closing < 0) AS overdrawn"),
-            money.subtotal(F.expr("if(closing > 0, closing, NULL)")).alias("held"),
-            money.subtotal(F.expr("if(closing < 0, closing, NULL)")).alias("owed"),
+            money.subtotal("if(closing > 0, closing, NULL)").alias("held"),
+            money.subtotal("if(closing < 0, closing, NULL)").alias("owed"),
         )
     )
     last_day = commands.select(utc_day(F.max("ts"))).scalar()
@@ -85,7 +85,7 @@ def top_movers(journal: DataFrame, places: int = 10) -> DataFrame:
     moves = journal.where(F.col("kind").isin("credited", "debited") & money.is_finite("amount"))
     moves = drop_copies(moves.select("account_no", "journal_seq", utc_day("ts").alias("event_day"), "amount"))
     days = moves.groupBy("event_day", "account_no").agg(
-        money.total(F.abs("amount")).alias("turnover"), F.count("*").alias("movements")
+        money.total("abs(amount)").alias("turnover"), F.count("*").alias("movements")
     )
     # Spark applies the limit on the map side as well, so a day's accounts never meet in one task.
     ranking = Window.partitionBy("event_day").orderBy(F.desc("turnover"), "account_no")

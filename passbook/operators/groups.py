@@ -141,7 +141,11 @@ class OrderedGroups:
             rows = materialize(drop_copies(rows), "distinct")
         place = F.expr(_place(self.order))
         found = count_at_most(self._with_cuts(rows), "_cuts", place, self.most_slices - 1, "_passed")
-        return found.select(*rows.columns, F.expr("coalesce(_first_slice + _passed, 0)").alias(self.slice))
+        # Rows that an earlier step shuffled by the keys alone would satisfy a window over keys and slice, and Spark
+        # would leave each hot group in its one task. Out of a generator, the keys are new columns of unknown layout.
+        tags = ", ".join([*self.keys, f"coalesce(_first_slice + _passed, 0) AS {self.slice}"])
+        others = [name for name in rows.columns if name not in self.keys]
+        return found.selectExpr(*others, f"inline(array(struct({tags})))").select(*rows.columns, self.slice)
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The tagged rows of hot groups."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever broadcast.
@@ -12,6 +12,11 @@ BROADCAST_BYTES = 64 * 2**20
 # Shuffling a table smaller than this costs less than finding out which part of it is needed.
 WORTH_NARROWING_BYTES = 256 * 2**20
 
+# Up to this many keys are looked up by a filter that reaches the files.
+LOOKUP_KEYS = 200
+
+_MIN_SALTS = 64
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size, which it also uses to choose joins."""
@@ -19,31 +24,44 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The table marked for broadcast if it proves small, else unchanged, which leaves its join to a shuffle."""
-    few = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if few.num_rows > BROADCAST_ROWS or few.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(few))
+    """The table marked for broadcast if it proves small, else unchanged, which leaves its join to a shuffle.
+
+    Rows and bytes are counted on the executors, so nothing is fetched to find out.
+    """
+    sizes = [f"coalesce(octet_length({name}), 0L)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * len(rows.columns)}L", *sizes])
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return F.broadcast(rows) if count <= BROADCAST_ROWS and size <= BROADCAST_BYTES else rows
 
 
 def narrow(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     """A part of ``stored`` that has at least all rows whose ``key``, never null, occurs in ``increment``.
 
-    A small increment then costs a scan of a large stored table instead of a shuffle of it.
+    A small increment then costs a scan of a large stored table instead of a shuffle of it, and a very small one
+    only the pages that may hold its keys.
     """
     if estimated_bytes(stored) < WORTH_NARROWING_BYTES:
         return stored
-    if increment.agg(F.approx_count_distinct(key)).first()[0] > BROADCAST_ROWS:
+    count, keys = increment.agg(F.approx_count_distinct(key)).first()[0], increment.select(key).distinct()
+    if count > BROADCAST_ROWS or (few := broadcast_if_small(keys)) is keys:
         return stored
-    return stored.join(broadcast_if_small(increment.select(key).distinct()), key, "left_semi").select(*stored.columns)
+    if count <= LOOKUP_KEYS:
+        return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    return stored.join(few, key, "left_semi").select(*stored.columns)
 
 
-def join_skewed(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per ``key`` to rows of which one key may have most. ``rows`` are read twice.
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join a table with one row per ``key`` to rows of which one key may have most.
 
-    Rows are salted by the column ``spread_by``, and each key's row is repeated for just the salts that its rows have.
+    Unless Spark is going to broadcast that table, rows are salted by ``spread_by`` and each key's row is repeated for
+    just the salts that its rows have, which reads ``rows`` twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    spark = rows.sparkSession
+    if estimated_bytes(per_key) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(per_key, key, how)
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(max(salts, _MIN_SALTS))))
     repeated = salted.select(key, "_salt").distinct().join(per_key, key)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from passbook import defaults, schemas
 from passbook.operators import assignment
 from passbook.operators.id_batches import answers_by_run, failed_batches
+from passbook.operators.joins import join_skewed
 from passbook.operators.registry import merge_assignments
 from passbook.sources.scratch import materialize
 from passbook.sources.store import Store, Table
@@ -70,8 +71,10 @@ def run_strict_assignment(
     """
     listed, asked, answers = _read(spark, entities, requests, responses)
     verdicts = materialize(assignment.judge_runs(asked, answers, deadline_seconds), "verdicts")
-    good = verdicts.where("outcome = 'ok'")
-    pairs = assignment.zip_runs(listed.join(good, "run_id", "left_semi"), answers.join(good, "run_id", "left_semi"))
+    good = verdicts.where("outcome = 'ok'").select("run_id")
+    listed = join_skewed(listed, good, "run_id", "pos", "left_semi")
+    answers = join_skewed(answers, good, "run_id", F.struct("request_no", "batch_no"), "left_semi")
+    pairs = assignment.zip_runs(listed, answers)
     id_key = ["id_type", "id_value"]
     by_id = assignment.served(pairs).hint("rebalance", *id_key).sortWithinPartitions(*id_key)
 
@@ -94,7 +97,7 @@ def run_registry_merge(spark: SparkSession, assigned: str, out: str) -> Store:
 
 def merge_runs(store: Store, assignments: DataFrame) -> None:
     """Upsert the assignments of whole runs, in any order, into the registry. Runs merged before are skipped."""
-    new = assignments.join(store.read(MERGED_RUNS), "run_id", "left_anti")
+    new = join_skewed(assignments, store.read(MERGED_RUNS), "run_id", "entity_pos", "left_anti")
     merged = merge_assignments(store.read_for(REGISTRY, new, "entity_id"), new)
     with store.commit("merge") as commit:
         commit.write_all({REGISTRY: merged, MERGED_RUNS: new.select("run_id").distinct()})

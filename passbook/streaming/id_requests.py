@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passbook import schemas
 from passbook.operators.id_batches import batch_count, ids_by_request, read_responses
+from passbook.operators.joins import join_skewed
 from passbook.sources.feeds import stream_folder
 from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
@@ -43,11 +44,14 @@ def _track(batch: DataFrame, commit: Commit) -> None:
     new = batch.where("request IS NOT NULL").select("request.*")
     new = new.select("request_no", batch_count().alias("expected"), "requested_at")
     still_open = known.where("completed_at IS NULL").select("request_no", "expected")
-    touched = new.unionByName(still_open.join(arrived, "request_no", "left_semi"), allowMissingColumns=True)
+    heard = arrived.select("request_no").distinct()
+    touched = new.unionByName(still_open.join(heard, "request_no", "left_semi"), allowMissingColumns=True)
     with cached(touched) as touched:
-        answers = earlier.unionByName(arrived).join(touched, "request_no").where("batch_no BETWEEN 0 AND expected - 1")
-        complete = commit.write(REQUESTS, _progress(touched, answers)).where("completed_at IS NOT NULL")
-        commit.write(RELEASED, ids_by_request(answers.join(complete, "request_no", "left_semi")))
+        answers = join_skewed(earlier.unionByName(arrived), touched, "request_no", "batch_no")
+        with cached(answers.where("batch_no BETWEEN 0 AND expected - 1")) as answers:
+            complete = commit.write(REQUESTS, _progress(touched, answers)).where("completed_at IS NOT NULL")
+            released = join_skewed(answers, complete.select("request_no"), "request_no", "batch_no", "left_semi")
+            commit.write(RELEASED, ids_by_request(released))
 
 
 def _progress(requests: DataFrame, answers: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from passbook.operators import joins
-from passbook.session import build_session
+from passbook.session import build_session, changed_settings
 from tests import awkward
-from tests.support import SLICED, settings
+from tests.support import SLICED
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +26,14 @@ def spark(tmp_path_factory):
 def sliced(spark, monkeypatch):
     """A session that treats small tables as large: groups are hot and span Arrow batches, stored rows are narrowed."""
     monkeypatch.setattr(joins, "WORTH_NARROWING_BYTES", 1)
-    with settings(spark, SLICED):
+    with changed_settings(spark, SLICED):
         yield spark
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

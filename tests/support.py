@@ -15,10 +15,14 @@ import pyarrow.parquet as pq
 
 from passbook import schemas
 from passbook.operators.groups import MIN_HOT_ROWS_SETTING
+from passbook.session import changed_settings
 from passbook.sources import files
 
 SLICED = {MIN_HOT_ROWS_SETTING: "64", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
 
+# Settings under which small tables are joined and shuffled like large ones.
+NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 _TIMESTAMP = pa.timestamp("us", "UTC")
@@ -96,19 +100,30 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def pushed_filters(frame) -> str:
+    """All that the plan hands to its Parquet scans."""
+    with changed_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "100000"}):
+        return " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", physical_plan(frame.select("*"))))
+
+
+def largest_task(frame) -> int:
+    """The most rows that one task of the last stage produces."""
+    return max(Counter(frame.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist()).values())
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+
+    def so_far() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        empty, no_quantiles = spark._jvm.java.util.ArrayList(), spark._sc._gateway.new_array(spark._jvm.double, 0)
+        newest = context.statusStore().stageList(empty, False, False, no_quantiles, empty).take(150)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(newest.apply, range(newest.size()))}
+
+    last_before = max(so_far(), default=-1)
+    action()
+    return sum(count for stage, count in so_far().items() if stage > last_before)
 
 
 @contextmanager

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from passbook.operators.groups import OrderedGroups, number_rows, running_count, running_max, running_sum
 from passbook.operators.ranks import count_dominating
 from passbook.operators.search import count_at_most
-from tests.support import physical_plan, rows, table
+from passbook.session import changed_settings
+from tests.support import NO_SHORTCUTS, largest_task, physical_plan, rows, table
 
 
 def skewed(spark, count):
@@ -61,6 +62,14 @@ def test_lookup_gives_every_row_its_group_once(sliced):
     assert rows(joined, "place", "name") == rows(data.join(names, "key", "left"), "place", "name")
 
 
+def test_an_earlier_shuffle_by_the_keys_does_not_undo_the_slicing(sliced):
+    data = sliced.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 500) AS key", "id AS place")
+    with changed_settings(sliced, NO_SHORTCUTS):
+        joined = data.join(sliced.range(500).selectExpr("id AS key"), "key", "left_semi")
+        assert largest_task(joined) > 10_000
+        assert largest_task(number_rows(joined, ["key"], ["place"], "number")) < 5000
+
+
 def test_a_pile_of_copies_is_merged_before_the_shuffle(sliced):
     data = sliced.range(3000).selectExpr("'a' AS key", "if(id % 3 = 0, 3, id) AS place")
     groups = OrderedGroups.profile(data, ["key"], ["place"])

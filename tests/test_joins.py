@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from passbook.operators import joins
+from passbook.session import changed_settings
 from passbook.sources.store import Store, Table
-from tests.support import physical_plan, rows, settings
+from tests.support import NO_SHORTCUTS, largest_task, physical_plan, pushed_filters, rows
 
 STATES = Table("states", "id bigint, version int", key=("id",))
 
@@ -27,8 +28,22 @@ def test_a_keyed_table_is_narrowed_before_its_versions_are_merged(spark, tmp_pat
     assert store.read_for(STATES, spark.range(2), "id").count() == 100
 
     monkeypatch.setattr(joins, "WORTH_NARROWING_BYTES", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    looked_up = store.read_for(STATES, spark.range(2), "id")
+    assert rows(looked_up) == [(0, 2), (1, 2)] and "In(id" in pushed_filters(looked_up)
+
+    monkeypatch.setattr(joins, "LOOKUP_KEYS", 1)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         narrowed = store.read_for(STATES, spark.range(2), "id")
         plan = physical_plan(narrowed)
     assert rows(narrowed) == [(0, 2), (1, 2)]
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_gives_the_same_rows(spark, how):
+    many = spark.range(20_000).selectExpr(f"if(id % 2 = 0, {int(how == 'left_anti')}, id % 500) AS key", "id")
+    one = spark.range(0, 500, 3).selectExpr("id AS key", "-id AS value")
+    with changed_settings(spark, NO_SHORTCUTS):
+        joined = joins.join_skewed(many, one, "key", "id", how)
+        assert largest_task(joined) < 5000
+        assert rows(joined) == rows(many.join(one, "key", how))

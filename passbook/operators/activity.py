@@ -2,21 +2,26 @@
 
 A command wakes its account for a fixed time. Commands inside that window do not extend it, which is what sets it
 apart from a session window; the first command at or after its end opens the next. Only active accounts get alerts.
+
+Where a window starts depends on all earlier ones, but a slice of a hot account can be entered in few ways: at one of
+the commands in its first window length. Nearly all of those lead to the same last window, and after a pause of one
+window length all do. So each slice works out its *exit* for every entry in parallel, and only these are chained.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passbook import defaults
 from passbook.functions import clock
 from passbook.operators.folds import Arrays, Folded, fold
-from passbook.operators.groups import OrderedGroups, running_sum
+from passbook.operators.groups import SLICE_STRIDE, OrderedGroups, running_sum
 from passbook.sources.scratch import materialize
 
 _NEVER = -(2**62)
@@ -34,14 +39,42 @@ def find_windows(
     """
     accounts = accounts or OrderedGroups.profile(commands, ["account_no"], ["ts", "seq"])
     opened = F.lit(_NEVER) if open_since is None else F.coalesce(F.unix_micros(open_since), F.lit(_NEVER))
-    step = partial(_open_windows, _length(seconds))
-    placed = fold(accounts, commands, step, {"at": F.unix_micros("ts")}, {"opened": opened}, "opened bigint")
+    length, relayed = _length(seconds), None
+    if accounts.is_split:
+        exits = slice_exits(accounts, commands, seconds, opened).repartition(F.expr(f"slice div {SLICE_STRIDE}"))
+        schema = f"{accounts.slice} bigint, _relayed struct<opened: bigint>"
+        relayed = exits.sortWithinPartitions("slice").mapInArrow(partial(_chain_exits, length), schema)
+    inputs, opening = {"at": F.unix_micros("ts")}, {"opened": opened}
+    placed = fold(accounts, commands, partial(_open_windows, length), inputs, opening, "opened bigint", relayed)
     windows = placed.groupBy("account_no", F.timestamp_micros("opened").alias("window_start"))
     windows = windows.agg(F.count("*").alias("command_count"), F.max("ts").alias("last_ts"))
     window_end = clock.plus_seconds("window_start", seconds).alias("window_end")
     return windows.select("account_no", "window_start", window_end, "command_count", "last_ts")
 
 
+def slice_exits(
+    accounts: OrderedGroups, commands: DataFrame, seconds: float = defaults.ACTIVE_SECONDS, opened: Column | None = None
+) -> DataFrame:
+    """Per hot ``slice``, the start of its last window, as ``exits``, if it is entered no later than at ``entries``."""
+    length = _length(seconds)
+
+    def summarise(rows: pa.Table) -> pa.Table:
+        times = np.sort(rows["at"].to_numpy())
+        following = times.searchsorted(times + length)
+        last = np.where(following < len(times), following, np.arange(len(times)))
+        while (last != (further := last[last])).any():
+            last = further
+        exits = times[last[: following[0] + 1]]
+        latest = np.flatnonzero(np.diff(exits, append=_NEVER))
+        summary = rows.select(["slice", "opened"])[:1].append_column("entries", pa.array([times[latest]]))
+        return summary.append_column("exits", pa.array([exits[latest]]))
+
+    opened = F.lit(_NEVER) if opened is None else opened
+    timed = accounts.hot_rows(commands).select(accounts.slice, F.unix_micros("ts"), opened)
+    schema = "slice bigint, opened bigint, entries array<bigint>, exits array<bigint>"
+    return timed.toDF("slice", "at", "opened").groupBy("slice").applyInArrow(summarise, schema)
+
+
 def deliver_alerts(windows: DataFrame, alerts: DataFrame, seconds: float = defaults.ACTIVE_SECONDS) -> DataFrame:
     """One row per alert and window that holds it: the window's columns, ``alert_id``, ``alert_ts`` and ``msg``.
 
@@ -107,14 +140,32 @@ def _length(seconds: float) -> int:
     return micros
 
 
+def _chain_exits(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, in order, the start of the last window before it."""
+    reached: dict[int, int] = {}
+    for batch in batches:
+        openings = []
+        for number, opened, entries, exits in zip(*batch.columns):
+            account = number.as_py() // SLICE_STRIDE
+            openings.append({"opened": reached.setdefault(account, opened.as_py())})
+            entry = entries.values.to_numpy().searchsorted(reached[account] + length)
+            if entry < len(exits):
+                reached[account] = exits[entry].as_py()
+        yield pa.record_batch({"slice": batch["slice"], "opening": pa.array(openings)})
+
+
 def _open_windows(length: int, starts: np.ndarray, opening: Arrays, at: np.ndarray) -> Folded:
-    """Jump from window to window by binary search, so the work follows the windows and not the commands."""
-    times, firsts, opened = at.tolist(), [], []
-    for row, stop, since in zip(starts.tolist(), [*starts[1:].tolist(), len(times)], opening["opened"].tolist()):
-        while row < stop:
-            if times[row] >= since + length:
-                since = times[row]
-            firsts.append(row)
-            opened.append(since)
-            row = bisect_left(times, since + length, row, stop)
-    return {"opened": np.repeat(opened, np.diff(firsts, append=len(times)))}, {"opened": opened[-1]}
+    """Find the windows of all accounts together, by following the chain from each burst's start in doubling hops."""
+    account = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+    opened = opening["opened"][account]
+    free = np.flatnonzero(at >= opened + length)
+    times = at[free]
+    # On a clock where every long pause and every change of account takes one window length, one search serves all.
+    pauses = np.where(np.diff(account[free], prepend=-1), length, np.minimum(np.diff(times, prepend=0), length))
+    ticks = np.cumsum(pauses)
+    hop, opens = np.append(ticks.searchsorted(ticks + length), len(free)), np.append(pauses == length, True)
+    while not opens[hop[opens]].all():
+        opens[hop[opens]] = True
+        hop = hop[hop]
+    opened[free] = times[np.maximum.accumulate(np.where(opens[:-1], np.arange(len(free)), 0))]
+    return {"opened": opened}, {"opened": opened[-1]}

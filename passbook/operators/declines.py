@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +15,7 @@ from passbook.operators.folds import running_totals
 from passbook.operators.groups import SLICE_STRIDE, OrderedGroups, running_count, running_max
 from passbook.operators.ledger import apply_commands, by_account
 from passbook.operators.replay import by_position
+from passbook.operators.search import nearest_at_least
 
 
 def streaks(journal: DataFrame, shortest: int = 3) -> DataFrame:
@@ -105,24 +105,45 @@ def _cover_within_slices(accounts: OrderedGroups, events: DataFrame) -> DataFram
 
 
 def _find_covers(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Walk backwards, keeping the later rows that set a new high; only those can be the first to cover anything."""
-    depths: list[float] = []
-    places: list[tuple] = []
+    """Rows come last first. Each looks for its cover in its own batch, and failing that in the batches before."""
+    highs = _Highs()
     for is_last, balances, amounts, place in batches:
-        covers = []
-        rows = zip(*[column.to_numpy().tolist() for column in place.flatten()])
-        for restart, balance, amount, row in zip(is_last.to_pylist(), balances.to_pylist(), amounts.to_pylist(), rows):
-            if restart:
-                del depths[:], places[:]
-            # Balances are negated so that the list ascends from the highest and latest one.
-            enough = 0 if amount is None else bisect_right(depths, -amount)
-            covers.append(places[enough - 1] if enough else None)
-            if balance is not None:
-                while depths and depths[-1] >= -balance:
-                    del depths[-1], places[-1]
-                depths.append(-balance)
-                places.append(row)
-        yield pa.array(covers, place.type)
+        balance, amount = balances.fill_null(-np.inf).to_numpy(), amounts.fill_null(np.nan).to_numpy()
+        places, rows = np.column_stack([column.to_numpy() for column in place.flatten()]), np.arange(len(balance))
+        slice_start = np.maximum.accumulate(np.where(is_last.to_numpy(zero_copy_only=False), rows, -1))
+
+        asking = np.flatnonzero(~np.isnan(amount))
+        nearest = nearest_at_least(balance, asking, amount[asking])
+        covers, is_covered = np.zeros_like(places), np.zeros(len(rows), bool)
+        covers[asking], is_covered[asking] = places[nearest], nearest >= np.maximum(slice_start[asking], 0)
+        continuing = asking[~is_covered[asking] & (slice_start[asking] < 0)]
+        covers[continuing], is_covered[continuing] = highs.nearest_at_least(amount[continuing])
+
+        if slice_start[-1] >= 0:
+            highs, balance, places = _Highs(), balance[slice_start[-1] :], places[slice_start[-1] :]
+        highs.extend(balance, places)
+        yield pa.StructArray.from_arrays(list(covers.T), fields=list(place.type), mask=pa.array(~is_covered))
+
+
+class _Highs:
+    """Of a slice's rows so far, those whose balance no nearer row reaches. No other can be the first to cover."""
+
+    def __init__(self) -> None:
+        # Balances are negated, so that they ascend from the highest and farthest one.
+        self.depths, self.places, self.count = np.zeros(1), np.zeros((1, 3), np.int64), 0
+
+    def nearest_at_least(self, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        enough = self.depths[: self.count].searchsorted(-amounts, "right")
+        return self.places[enough - 1], enough > 0
+
+    def extend(self, balances: np.ndarray, places: np.ndarray) -> None:
+        is_high = balances > np.append(np.maximum.accumulate(balances[:0:-1])[::-1], -np.inf)
+        kept = self.depths[: self.count].searchsorted(-balances.max())
+        self.count = kept + np.count_nonzero(is_high)
+        if self.count > len(self.depths):
+            self.depths = np.resize(self.depths, 2 * self.count)
+            self.places = np.resize(self.places, (2 * self.count, 3))
+        self.depths[kept : self.count], self.places[kept : self.count] = -balances[is_high], places[is_high]
 
 
 def _with_covering_slice(accounts: OrderedGroups, declines: DataFrame, events: DataFrame) -> DataFrame:

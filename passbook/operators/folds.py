@@ -44,10 +44,12 @@ def fold(
     inputs: Mapping[str, Column],
     opening: Mapping[str, Column],
     outputs: str,
+    relayed: DataFrame | None = None,
 ) -> DataFrame:
     """Drop copies, run ``step`` over every group in order and add the columns that ``outputs`` declares.
 
     ``opening`` is the state before a group's first row. Only ``inputs``, which must not be null, go to Python.
+    A fold that can find each hot slice's opening state without the relay passes it as ``_relayed`` in ``relayed``.
     """
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -64,7 +66,7 @@ def fold(
     # The window behind ``_opening`` fixes the order of the rows. Declaring the function nondeterministic keeps
     # the optimizer from moving a later filter below it, which would hide rows from the fold.
     folded = F.arrow_udf(run, outputs).asNondeterministic()("_opening", "_inputs")
-    opened = _open_slices(groups, rows, step, inputs, opening).withColumn("_folded", folded)
+    opened = _open_slices(groups, rows, step, inputs, opening, relayed).withColumn("_folded", folded)
     return opened.selectExpr("* EXCEPT (_opening, _inputs, _folded)", "_folded.*")
 
 
@@ -105,13 +107,18 @@ def _add_up(starts: np.ndarray, opening: Arrays, **changes: np.ndarray) -> Folde
 
 
 def _open_slices(
-    groups: OrderedGroups, rows: DataFrame, step: Step, inputs: Mapping[str, Column], opening: Mapping[str, Column]
+    groups: OrderedGroups,
+    rows: DataFrame,
+    step: Step,
+    inputs: Mapping[str, Column],
+    opening: Mapping[str, Column],
+    relayed: DataFrame | None = None,
 ) -> DataFrame:
     """Sorted distinct rows with ``_inputs``, and ``_opening``: the state before a slice on its first row, else null."""
     rows = groups.distinct(rows, mark_first="_first")
     rows = rows.withColumns({"_inputs": _struct(inputs), "_opening": F.when(F.col("_first"), _struct(opening))})
     if groups.is_split:
-        rows = groups.join_slices(rows, _relay(groups, rows, step))
+        rows = groups.join_slices(rows, _relay(groups, rows, step) if relayed is None else relayed)
         rows = rows.withColumn("_opening", F.expr("if(_first, coalesce(_relayed, _opening), NULL)"))
     return rows.drop("_first", "_relayed")
 

@@ -26,6 +26,9 @@ DECISION = "balance_before double, balance double, seq_no bigint, journal_seq bi
 # A busy account's commands are tried as a running sum in blocks of this many.
 _BLOCK = 256
 
+# Accounts advance together, a command each per step, while at least this many have commands left.
+_TOGETHER = 48
+
 
 def by_account(commands: DataFrame, order: Sequence[str] = ("seq",)) -> OrderedGroups:
     """Profile commands for ordered work per account."""
@@ -107,12 +110,20 @@ def balances_before(starts: np.ndarray, opening: np.ndarray, sign: np.ndarray, a
     """The balance that each command of a batch meets. Amounts may be doubles or exact Python integers."""
     change = sign * amount
     needed = np.where(sign < 0, amount, -np.inf)
-    if len(starts) == 1:
-        return _balances_of_busy_account(opening, needed, change)[:-1]
-    needs, changes, before = needed.tolist(), change.tolist(), []
-    for start, stop, balance in zip(starts.tolist(), [*starts[1:].tolist(), len(changes)], opening.tolist()):
-        before += _balances(balance, needs[start : stop - 1], changes[start : stop - 1])
-    return np.array(before, amount.dtype)
+    before, stops = np.empty_like(change), np.append(starts[1:], len(change))
+    longest_first = np.argsort(starts - stops, kind="stable")
+    rows, stops, balances = starts[longest_first], stops[longest_first], opening[longest_first].astype(amount.dtype)
+    lengths = stops - rows
+    steps = lengths[_TOGETHER - 1] if len(lengths) >= _TOGETHER else 0
+    for active in np.searchsorted(-lengths, -np.arange(steps)).tolist():
+        at, balance = rows[:active], balances[:active]
+        before[at] = balance
+        np.add(balance, change[at], out=balance, where=needed[at] <= balance)
+        at += 1
+    for account in np.flatnonzero(lengths > steps):
+        rest, reached = slice(rows[account], stops[account]), balances[account : account + 1]
+        before[rest] = _balances_of_busy_account(reached, needed[rest], change[rest])[:-1]
+    return before
 
 
 def decide(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:

@@ -1,7 +1,8 @@
-"""Binary search in a sorted array column."""
+"""Searches in logarithmic time: in a sorted array column, and backwards through a batch's values."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,22 @@ def count_at_most(rows: DataFrame, array: str, value: Column, longest: int, name
     return rows.drop("_sought")
 
 
+def nearest_at_least(values: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each position in ``before``, the nearest lower one whose value is at least the ``wanted`` one, or -1.
+
+    All searches skip aligned blocks whose maximum is too low, first ever larger ones and then ever smaller ones.
+    """
+    levels = [values]
+    while len(levels[-1]) > 1:
+        levels.append(np.maximum(levels[-1][0:-1:2], levels[-1][1::2]))
+    end = before.copy()
+    for level, highest in enumerate(levels):
+        end -= ((end & (2 << level) - 1 == 1 << level) & (highest[(end >> level) - 1] < wanted)) << level
+    for level, highest in reversed(list(enumerate(levels))):
+        end -= ((end > 0) & (end & (1 << level) - 1 == 0) & (highest[(end >> level) - 1] < wanted)) << level
+    return end - 1
+
+
 def _narrow(array: str, count: str, added: int, bits: range) -> str:
     if not bits:
         return f"{count} + {added}"

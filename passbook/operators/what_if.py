@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,19 +66,26 @@ def redelivery_damage(deliveries: DataFrame) -> DataFrame:
 
 
 def _decide_both_ways(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:
-    cents = _whole_cents(amount)
+    opening_cents, cents = _exact_cents(opening["cents"], amount)
     before = balances_before(starts, opening["balance"], sign, amount)
-    cents_before = balances_before(starts, np.array([int(text) for text in opening["cents"]], object), sign, cents)
+    cents_before = balances_before(starts, opening_cents, sign, cents)
     paid, paid_in_cents = (sign > 0) | (amount <= before), (sign > 0) | (cents <= cents_before)
     closing = {
         "balance": before[-1] + sign[-1] * amount[-1] * paid[-1],
-        "cents": str(cents_before[-1] + int(sign[-1]) * cents[-1] * bool(paid_in_cents[-1])),
+        "cents": str(int(cents_before[-1]) + int(sign[-1]) * int(cents[-1]) * bool(paid_in_cents[-1])),
     }
     return {"balance_before": before, "paid": paid, "paid_in_cents": paid_in_cents}, closing
 
 
-def _whole_cents(amount: np.ndarray) -> np.ndarray:
-    """Each amount times 100, rounded half away from zero, as Python integers."""
+def _exact_cents(opening: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The opening balances, and each amount times 100, rounded half away from zero.
+
+    They are doubles if no sum of the batch can leave the whole numbers that doubles hold, else integers of any size.
+    """
     with np.errstate(over="ignore"):
-        fraction, whole = np.modf(np.clip(amount * 100, -sys.float_info.max, sys.float_info.max))
-    return np.array([int(cents) for cents in (whole + np.trunc(2 * fraction)).tolist()], object)
+        fraction, whole = np.modf(amount * 100)
+        balances, cents = opening.astype(np.float64), whole + np.trunc(2 * fraction)
+        if np.abs(balances).max() + np.abs(cents).sum() < 2**52:
+            return balances, cents
+    exact = [int(rounded) if np.isfinite(rounded) else 100 * int(huge) for rounded, huge in zip(cents, amount)]
+    return np.array([int(text) for text in opening], object), np.array(exact, object)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings as search, strategies as st
 from pyspark.sql import functions as F
 
 from passbook import schemas
-from passbook.operators import declines, deposit_only, history, replay, statements, what_if
+from passbook.functions import money
+from passbook.operators import activity, declines, deposit_only, history, replay, statements, what_if
 from passbook.operators.commands import usable_commands
 from passbook.operators.folds import LEG_ROWS_SETTING
-from passbook.operators.ledger import apply_commands, by_account, snapshot_points
+from passbook.operators.ledger import apply_commands, balances_before, by_account, snapshot_points
+from passbook.session import changed_settings
 from tests import plain
-from tests.support import assert_same_rows, at, physical_plan, rows, settings, table
+from tests.support import assert_same_rows, at, physical_plan, rows, table
 
 INQUIRY = ("get_balance", None)
 STATE = ("seq", "kind", "balance", "seq_no", "journal_seq")
@@ -112,7 +116,7 @@ def busy_commands(spark, count, deposit_share, seed=5):
 def test_hot_accounts_are_exact_however_the_relay_is_cut(sliced, deposit_share, leg_rows):
     commands = busy_commands(sliced, 4000, deposit_share)
     assert by_account(commands).is_split
-    with settings(sliced, {LEG_ROWS_SETTING: leg_rows}):
+    with changed_settings(sliced, {LEG_ROWS_SETTING: leg_rows}):
         assert_equals_a_loop(commands)
 
 
@@ -170,3 +174,39 @@ def test_funds_are_reported_for_quiet_days_too(spark):
     commands = commands_of(spark, [deposit(5.0), deposit(-2.0)], ["a", "b"])
     funds = statements.funds_by_day(commands.withColumn("ts", F.expr("ts + seq * INTERVAL 2 DAYS")))
     assert [row[1:] for row in rows(funds)] == [(1, 0, 5.0, 0.0), (1, 0, 5.0, 0.0), (2, 1, 5.0, -2.0)]
+
+
+def test_totals_of_any_size_do_not_depend_on_the_order(spark):
+    terms = [1e30, 1e12, -1e30, 0.25, 1.7e308, -1.7e308]
+    orders = [(number, term) for number, order in enumerate(itertools.permutations(terms)) for term in order]
+    amounts = table(spark, "number int, amount double", [*orders, (-1, math.inf), (-1, 1.0), (-2, None)])
+    found = rows(amounts.groupBy("number").agg(money.total("amount").alias("total")))
+    assert found == [(-2, 0.0), (-1, math.inf), *[(number, 1e12 + 0.25) for number in range(720)]]
+
+
+def test_cents_beyond_the_largest_double_are_not_clipped(spark):
+    moves = [deposit(1.0e308), withdraw(1.5e308), withdraw(0.5e308), withdraw(0.25e308)]
+    assert what_if.differences_in_cents(commands_of(spark, moves)).isEmpty()
+
+
+@pytest.mark.parametrize("accounts", [1, 47, 48, 400])
+def test_accounts_that_advance_together_meet_the_balances_of_a_loop(accounts):
+    dice = np.random.default_rng(accounts)
+    owner = np.repeat(np.arange(accounts), dice.zipf(1.6, accounts).clip(max=700))
+    sign, amount = dice.integers(-1, 2, len(owner)), dice.integers(0, 9, len(owner)) / 10
+    named = zip(owner, np.array(["get_balance", "deposit", "withdraw"])[sign], amount)
+    events = plain.ledger([dict(zip(("account_no", "command", "amount"), command)) for command in named])
+    starts, expected = owner.searchsorted(np.arange(accounts)), np.roll([event["balance"] for event in events], 1)
+    expected[starts] = 0
+    assert (balances_before(starts, np.zeros(accounts), sign, amount) == expected).all()
+
+
+@pytest.mark.parametrize("pauses", [[7], [0, 1, 2, 9], [1, 1, 1, 3, 60]])
+def test_a_hot_account_that_never_rests_chains_only_its_slices_exits(sliced, pauses):
+    times = list(itertools.accumulate(random.Random(1).choices(pauses, k=30_000)))
+    commands = table(sliced, schemas.COMMANDS, [(n, "hot", at(time), *INQUIRY) for n, time in enumerate(times)])
+    starts = sorted(set(itertools.accumulate(times, lambda opened, time: opened if time < opened + 60 else time)))
+    with changed_settings(sliced, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        assert rows(activity.find_windows(commands), "window_start") == [(at(start),) for start in starts]
+    exits = activity.slice_exits(by_account(commands, ["ts", "seq"]), commands)
+    assert 0 < exits.agg(F.sum(F.size("exits"))).first()[0] < len(times) / 20

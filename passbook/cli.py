@@ -24,13 +24,16 @@ from passbook.plans import (
     journal,
     log_replay,
     producer,
+    repartition,
     reports,
+    round_trip,
     snapshots,
     state_table,
 )
 from passbook.session import build_session
 from passbook.sources.id_service import IdService
-from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, monitors
+from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, ledger_storage, monitors
+from passbook.streaming.ordered import Pace
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -61,7 +64,11 @@ JOBS: dict[str, Callable] = {
     "validate": producer.run_validation,
     "produce": producer.run_producer,
     "consume": consumer.run_consumer,
+    "retain-consumer": ledger_storage.run_consumer_retention,
+    "round-trip": round_trip.run_round_trip,
     "subscribe": delivery.run_subscription,
+    "catch-up": delivery.run_catch_up,
+    "repartition": repartition.run_repartition,
     "replay": log_replay.run_replay,
     "stream-ledger": ledger.run_ledger_stream,
     "deposit-only": deposit_only.run_deposit_only,
@@ -83,6 +90,7 @@ JOBS: dict[str, Callable] = {
     "decline-bursts": monitors.run_decline_bursts,
     "watch-publishing": monitors.run_publish_watch,
     "broadcast-alerts": alerts.run_alert_broadcast,
+    "deliver-alerts": alerts.run_alert_delivery,
     "reserve-ids": id_reservation.run_reservation,
     "fetch-ids": id_reservation.run_service_reservation,
     "track-requests": id_requests.run_request_tracker,
@@ -107,6 +115,8 @@ _OPTION_TYPES = {
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+", "metavar": "ISO_DATE"},
     "IdGenerator": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
     "IdService": {"type": IdService, "metavar": "URL"},
+    "Pace": {"type": lambda rows: Pace(int(rows)), "metavar": "MAX_ROWS_PER_BATCH"},
+    "Sequence[Subscription]": {"type": delivery.Subscription.parse, "nargs": "+", "metavar": "GROUP:TOPIC:PARTITIONS"},
 }
 
 

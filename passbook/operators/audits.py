@@ -42,17 +42,18 @@ def audit_journal(journal: DataFrame, snapshots: DataFrame, tolerance: float = T
 
 
 def audit_snapshots(snapshots: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Whether each snapshot's count and balance agree with its own history. Needs no shuffle."""
+    """Whether each snapshot's count and balance agree with its own history; without one, neither does."""
     replayed = F.aggregate(
         F.reverse("history"), F.lit(0.0), lambda balance, entry: balance + balance_change(entry.kind, entry.amount)
     )
     checked = snapshots.withColumns({"history_len": F.size("history").cast("bigint"), "replayed_balance": replayed})
+    agrees = is_finite("balance") & (F.expr("abs(balance - replayed_balance)") <= tolerance)
     return checked.select(
         "account_no",
         "journal_seq",
         "saved_at",
         "history_len",
         "replayed_balance",
-        F.expr("history_len = seq_no AS count_ok"),
-        (is_finite("balance") & (F.expr("abs(balance - replayed_balance)") <= tolerance)).alias("balance_ok"),
+        F.expr("history_len <=> seq_no AS count_ok"),
+        agrees.eqNullSafe(True).alias("balance_ok"),
     )

@@ -15,11 +15,13 @@ from passbook.functions.events import is_transaction
 from passbook.operators.folds import Arrays, Folded, count_from, fold, latest_from
 from passbook.operators.groups import OrderedGroups, running_count, running_max
 from passbook.operators.ledger import DECISION, apply_commands, by_account, decide, event_kind, moves, zero_state
-from passbook.operators.replay import by_position, coverage, latest_snapshots
+from passbook.operators.replay import by_position, coverage, latest_snapshots, recover_states
 
 # Histories are joined in pages of this many transactions, which spreads a long one over many tasks.
 _PAGE = 256
 
+_ENTRY = ("ts", "kind", "amount")
+
 
 def apply_and_summarise(commands: DataFrame) -> DataFrame:
     """Decided events, each with a summary of the history up to it, which for an inquiry is its answer.
@@ -53,9 +55,14 @@ def history_at(points: DataFrame, events: DataFrame, length: str = "seq_no") ->
     ``length`` names the column of ``points`` with the transaction count. Each point is repeated per entry, with
     ``history_pos`` and the struct ``entry`` of ``ts``, ``kind`` and ``amount``.
     """
+    return entries_up_to(points, length, events.where(is_transaction()).withColumnRenamed("seq_no", "entry_no"))
+
+
+def entries_up_to(points: DataFrame, length: str, entries: DataFrame) -> DataFrame:
+    """Like :func:`history_at`, from ``entries`` that are numbered by ``entry_no``, from 1 for the oldest."""
     pages = points.where(f"{length} > 0").withColumn("_page", F.expr(f"explode(sequence(0, {length} div {_PAGE}))"))
-    entries = events.where(is_transaction()).selectExpr(
-        "account_no", f"seq_no div {_PAGE} AS _page", "seq_no AS _entry_no", "struct(ts, kind, amount) AS entry"
+    entries = entries.selectExpr(
+        "account_no", f"entry_no div {_PAGE} AS _page", "entry_no AS _entry_no", "struct(ts, kind, amount) AS entry"
     )
     joined = pages.join(entries, ["account_no", "_page"]).where(f"_entry_no <= {length}")
     return joined.selectExpr(*points.columns, f"{length} - _entry_no AS history_pos", "entry")
@@ -87,28 +94,58 @@ def stored_histories(journal: DataFrame) -> DataFrame:
     return counted.selectExpr("account_no", "place - 1 AS history_pos", "journal_seq", "ts", "kind", "amount")
 
 
+def with_histories(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that carry a history. One whose ``history`` is null is only a state, and stands for no entries."""
+    return snapshots.where("history IS NOT NULL") if "history" in snapshots.columns else snapshots
+
+
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:
-    """The ``history`` array of each account's latest snapshot, as rows."""
-    entries = latest_snapshots(snapshots).selectExpr("account_no", "posexplode(history) AS (place, entry)")
+    """The ``history`` array of each account's latest snapshot that has one, as rows."""
+    entries = latest_snapshots(with_histories(snapshots))
+    entries = entries.selectExpr("account_no", "posexplode(history) AS (place, entry)")
     return entries.selectExpr("account_no", "bigint(place) AS history_pos", "entry.*")
 
 
 def recover_histories(journal: DataFrame, snapshots: DataFrame, saved_entries: DataFrame | None = None) -> DataFrame:
-    """Whole histories: the transactions after each account's latest snapshot, then that snapshot's own entries.
+    """Whole histories: the transactions after each account's latest snapshot with a history, then its own entries.
 
     ``saved_entries`` holds the latter when they are stored as rows instead of in ``snapshots``.
     """
-    saved = snapshot_entries(snapshots) if saved_entries is None else saved_entries
-    entry = ["account_no", "ts", "kind", "amount"]
-    entries = journal.where(is_transaction()).selectExpr(*entry, "true AS journaled", "journal_seq AS place")
-    entries = entries.union(saved.selectExpr(*entry, "false", "-history_pos"))
+    return _count_entries(journal, snapshots, saved_entries, newest_first=True).selectExpr(
+        "account_no", "count - 1 AS history_pos", "if(journaled, 'journal', 'snapshot') AS origin", *_ENTRY
+    )
+
+
+def number_histories(journal: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The entries of :func:`recover_histories` with ``entry_no``, from 1 for the oldest, which later ones continue."""
+    return _count_entries(journal, snapshots, None, newest_first=False).selectExpr(
+        "account_no", "count AS entry_no", *_ENTRY
+    )
+
+
+def require_whole_histories(journal: DataFrame, snapshots: DataFrame) -> None:
+    """Fail if an account's latest snapshot has no history and too few transactions are left to rebuild it."""
+    if snapshots.where("history IS NULL").isEmpty():
+        return
+    bare = latest_snapshots(snapshots).where("history IS NULL")
+    counts = number_histories(journal, snapshots).groupBy("account_no").count()
+    states = recover_states(journal, snapshots).join(bare, "account_no", "left_semi").join(counts, "account_no", "left")
+    if short := states.where("coalesce(count, 0) < seq_no").first():
+        raise ValueError(
+            f"Account {short.account_no!r} has {short.seq_no} transactions, but its snapshot holds no history and "
+            f"only {short['count'] or 0} of them are stored."
+        )
+
+
+def _count_entries(journal: DataFrame, snapshots: DataFrame, saved: DataFrame | None, newest_first: bool) -> DataFrame:
+    saved = snapshot_entries(snapshots) if saved is None else saved
+    entries = journal.where(is_transaction())
+    entries = entries.selectExpr("account_no", *_ENTRY, "true AS journaled", "journal_seq AS place")
+    entries = entries.union(saved.selectExpr("account_no", *_ENTRY, "false", "-history_pos"))
     accounts = OrderedGroups.profile(entries, ["account_no"], ["journaled", "place"])
-    entries = accounts.lookup(entries, coverage(snapshots))
+    entries = accounts.lookup(entries, coverage(with_histories(snapshots)))
     uncovered = entries.where("NOT journaled OR covered_to IS NULL OR place > covered_to")
-    counted = accounts.scan(accounts.distinct(uncovered, descending=True), descending=True, newer=running_count())
-    return counted.selectExpr(
-        "account_no", "newer - 1 AS history_pos", "if(journaled, 'journal', 'snapshot') AS origin", *entry[1:]
-    )
+    return accounts.scan(accounts.distinct(uncovered, newest_first), newest_first, count=running_count())
 
 
 def _decide_and_summarise(starts: np.ndarray, opening: Arrays, sign: np.ndarray, amount: np.ndarray) -> Folded:

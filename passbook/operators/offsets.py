@@ -6,24 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.operators.groups import OrderedGroups, running_count, running_max
-from passbook.operators.joins import broadcast_if_small
 from passbook.operators.ranks import count_dominating
 from passbook.schemas import PARTITION_KEY, RECORD_KEY
 
 
-def saved_positions(commits: DataFrame, group: str) -> DataFrame:
-    """A group's ``next_offset`` per partition: that of its last commit, even if an earlier one went further."""
-    own = commits.where(F.col("group_id") == group)
-    return own.groupBy(*PARTITION_KEY).agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
-
-
-def mark_new(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether a record is at or above its partition's position, or the partition has none."""
-    positions = broadcast_if_small(positions.select(*PARTITION_KEY, "next_offset"))
-    joined = records.join(positions, list(PARTITION_KEY), "left")
-    return joined.selectExpr(*records.columns, "next_offset IS NULL OR log_offset >= next_offset AS is_new")
-
-
 def trace_acks(acks: DataFrame, per_record: DataFrame, how: str = "left") -> DataFrame:
     """Number each record's acknowledgements as ``attempt``, from 1, and join a table with one row per record."""
     records = OrderedGroups.profile(acks, RECORD_KEY, ["ack_id"])
@@ -57,8 +43,7 @@ def ownership_spells(acks: DataFrame) -> DataFrame:
 def match_acks(records: DataFrame, acks: DataFrame) -> DataFrame:
     """One row per record with its ``record_ts`` and ``first_acked_at``, null if it was never acknowledged.
 
-    This is one aggregate rather than a join, so repeats merge on the map side and it also works on streams,
-    whichever side comes first.
+    This is one aggregate rather than a join, so repeats merge on the map side.
     """
     both = records.select(*RECORD_KEY, "record_ts").unionByName(
         acks.select(*RECORD_KEY, "acked_at"), allowMissingColumns=True

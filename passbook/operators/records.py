@@ -27,13 +27,17 @@ def route(rows: DataFrame, partitions: int = defaults.LOG_PARTITIONS) -> DataFra
 def next_records(
     commands: DataFrame, log: DataFrame, topic: str = defaults.TOPIC, partitions: int = defaults.LOG_PARTITIONS
 ) -> DataFrame:
-    """Distinct usable commands as the records that continue a log's topic, in ``seq`` order within each partition."""
+    """Distinct usable commands as the records that continue a log's topic, in ``seq`` order within each partition.
+
+    ``segment`` is the first new offset of the record's partition.
+    """
     ends = log.where(F.col("topic") == topic).groupBy("log_partition").agg(F.max("log_offset").alias("_last"))
     routed = route(commands, partitions)
     queues = OrderedGroups.profile(routed, ["log_partition"], ["seq"])
     queued = queues.lookup(queues.scan(routed, _turn=running_count()), ends)
     position = {"topic": F.lit(topic), "log_offset": F.expr("coalesce(_last, -1) + _turn"), "record_ts": F.col("ts")}
-    return encode_records(queued.withColumns(position).drop("_last", "_turn", queues.slice))
+    placed = queued.withColumns(position | {"segment": F.expr("coalesce(_last, -1) + 1")})
+    return encode_records(placed.drop("_last", "_turn", queues.slice))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -9,38 +9,37 @@ from passbook import defaults, schemas
 from passbook.functions import keys
 from passbook.operators.commands import usable_commands
 from passbook.operators.groups import drop_copies
-from passbook.operators.ledger import apply_new_commands
+from passbook.operators.ledger import apply_new_commands, closing_states
 from passbook.operators.replay import recover_states, uncovered_events
-from passbook.sources.scratch import materialize
-from passbook.sources.store import Store, Table
+from passbook.sources.store import Store, Table, read_input
 from passbook.sources.tables import read_parquet, write_new
 
 # Imported events have no ``seq``, ``seq_no`` or ``balance``.
 JOURNAL = Table("journal", f"persistence_id string, {schemas.JOURNAL}, seq bigint, seq_no bigint, balance double")
+STATES = Table("states", f"{schemas.STATES}, last_seq bigint", key=("account_no",))
 
 
 def run_journal_append(spark: SparkSession, commands: str, journal: str, snapshots: str, out: str) -> Store:
     """Apply commands on top of the recovered states, and append their events at the accounts' next positions.
 
-    The first run imports ``journal`` into the output folder. Stored events are never rewritten, and a command at
-    or below its account's last journaled ``seq`` is skipped, so repeating an append adds nothing.
+    The first run imports ``journal`` into the output folder and recovers the ``states``, which every append then
+    keeps current, so stored events are never read or written again. A command at or below its account's last
+    journaled ``seq`` is skipped, so repeating an append adds nothing.
     """
     store = Store(spark, out)
     if not store.has("import"):
-        imported = drop_copies(read_parquet(spark, journal, schemas.JOURNAL)).selectExpr(
-            "*", "bigint(NULL) AS seq", "bigint(NULL) AS seq_no", "double(NULL) AS balance"
-        )
+        stored = read_input(spark, journal, schemas.JOURNAL)
+        imported = drop_copies(stored).withColumn("persistence_id", keys.persistence_id())
+        imported = imported.selectExpr("*", "bigint(NULL) AS seq", "bigint(NULL) AS seq_no", "double(NULL) AS balance")
+        states = recover_states(stored, read_input(spark, snapshots, schemas.SNAPSHOTS))
         with store.commit("import") as commit:
-            commit.write(JOURNAL, imported.withColumn("persistence_id", keys.persistence_id()))
+            commit.write_all({JOURNAL: imported, STATES: states.selectExpr("*", "bigint(NULL) AS last_seq")})
 
-    stored = store.read(JOURNAL)
-    applied = stored.where("seq IS NOT NULL").groupBy("account_no").agg(F.max("seq").alias("last_seq"))
-    states = recover_states(stored, read_parquet(spark, snapshots, schemas.SNAPSHOTS))
-    states = states.join(applied, "account_no", "left")
     new = usable_commands(read_parquet(spark, commands, schemas.COMMANDS))
-    events = with_stated_balance(apply_new_commands(new, materialize(states, "states")))
+    events = with_stated_balance(apply_new_commands(new, store.read_for(STATES, new, "account_no")))
     with store.commit("append") as commit:
-        commit.write(JOURNAL, events.withColumn("persistence_id", keys.persistence_id()))
+        events = commit.write(JOURNAL, events.withColumn("persistence_id", keys.persistence_id()))
+        commit.write(STATES, closing_states(events, F.max("seq").alias("last_seq")))
     return store
 
 
@@ -51,13 +50,13 @@ def with_stated_balance(events: DataFrame) -> DataFrame:
 
 def run_compaction(spark: SparkSession, journal: str, snapshots: str, out: str) -> DataFrame:
     """Write the events that no snapshot covers to a new location. The inputs stay as they are."""
-    saved = read_parquet(spark, snapshots, schemas.SNAPSHOTS)
-    return write_new(uncovered_events(read_parquet(spark, journal, schemas.JOURNAL), saved), out)
+    saved = read_input(spark, snapshots, schemas.SNAPSHOTS)
+    return write_new(uncovered_events(read_input(spark, journal, schemas.JOURNAL), saved), out)
 
 
 def run_bucketing(spark: SparkSession, journal: str, out: str, buckets: int = defaults.ACCOUNT_BUCKETS) -> DataFrame:
     """Write the journal to a new location in one folder per account bucket, sorted by account within each file."""
-    events = drop_copies(read_parquet(spark, journal, schemas.JOURNAL))
+    events = drop_copies(read_input(spark, journal, schemas.JOURNAL))
     bucketed = events.withColumn("bucket", keys.account_bucket(keys.key_hash("account_no"), buckets))
     # Rebalancing gives a large bucket several writers and lets small ones share one.
     laid_out = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *schemas.EVENT_KEY)

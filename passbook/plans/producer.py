@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.operators.commands import check_entries
@@ -10,14 +13,19 @@ from passbook.operators.records import next_records
 from passbook.sources.log import Log
 from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
-from passbook.sources.tables import read_parquet
+from passbook.sources.tables import local_table, read_parquet
 
 ACCEPTED = Table("accepted", schemas.COMMANDS)
 REJECTED = Table(
     "rejected", "seq bigint, ts timestamp, typed_option string, typed_account string, typed_amount string, error string"
 )
-OUTBOX = Table("outbox", f"seq bigint, {schemas.COMMAND_LOG}")
-RECEIPTS = Table("receipts", "seq bigint, topic string, log_partition int, log_offset bigint")
+RECEIPTS = Table("receipts", "seq bigint, topic string, log_partition int, log_offset bigint, record_ts timestamp")
+
+# Each partition's last record when the producer last finished. Nothing before it need be read again.
+ENDS = Table("ends", "topic string, log_partition int, log_offset bigint")
+
+# So often is an append tried when other producers keep taking its offsets.
+_ATTEMPTS = 10
 
 
 def run_validation(spark: SparkSession, entries: str, out: str) -> Store:
@@ -27,7 +35,7 @@ def run_validation(spark: SparkSession, entries: str, out: str) -> Store:
     """
     store = Store(spark, out)
     with store.commit("check") as commit:
-        _write_new_entries(commit, entries)
+        _write_new_entries(commit, read_parquet(spark, entries, schemas.RAW_COMMANDS))
     return store
 
 
@@ -42,32 +50,72 @@ def run_producer(
 ) -> Store:
     """Append the valid entries to the log, and write a receipt for each and a reason for every other.
 
-    Offsets continue after the highest one in the log, or in ``archive`` if older records are kept there. The job
-    must be the topic's only producer.
+    Offsets continue after the highest one in the log, or in ``archive`` if older records are kept there.
 
-    Records first get their offsets in the ``outbox``, then reach the log, then get ``receipts``. Wherever a run
-    stops, the next one appends exactly what the log still lacks, at the offsets it was promised.
+    Records are signed, and ``receipts`` are read back from the log, so they are true whoever else appends to it.
+    Wherever a run stops, the next one appends exactly what the log still lacks.
     """
-    store, destination = Store(spark, out), Log(log, topic=None)
-    written = destination.read_if_present(spark)
-    taken = written.unionByName(store.read(OUTBOX).drop("seq"))
-    if archive:
-        taken = taken.unionByName(Log(archive, topic).read(spark))
+    store = Store(spark, out)
+    produce(store, read_parquet(spark, entries, schemas.RAW_COMMANDS), log, topic, partitions, archive)
+    return store
+
+
+def produce(
+    store: Store, entries: DataFrame, log: str, topic: str, partitions: int, archive: str | None = None
+) -> None:
+    """One run of the producer on a table of entries."""
+    spark = store.spark
     with store.commit("queue") as commit:
-        accepted = _write_new_entries(commit, entries)
-        commit.write(OUTBOX, next_records(accepted, taken, topic, partitions))
+        _write_new_entries(commit, entries)
+    queued, sender = store.read(ACCEPTED, since="sent"), uuid.uuid5(uuid.NAMESPACE_URL, store.first_commit()).hex
+
+    def last_records(records: DataFrame) -> list:
+        return records.groupBy(*schemas.PARTITION_KEY).agg(F.max("log_offset").alias("log_offset")).collect()
+
+    if store.is_written(ENDS):
+        ends = store.read(ENDS).collect()
+    else:
+        ends = last_records(Log(archive, topic).read(spark)) if archive else []
+    tail = Log(log, topic, start={(end.topic, end.log_partition): end.log_offset + 1 for end in ends})
+
+    def read_tail() -> tuple[DataFrame, DataFrame]:
+        """This producer's records since it last finished, and enough places to find the partitions' ends."""
+        records = tail.read_if_present(spark, signed=True)
+        places = local_table(spark, ENDS.schema, ends).union(records.select(*ENDS.columns))
+        return records.where(F.col("sender") == sender), places
 
-    unsent = store.read(OUTBOX).join(store.read(RECEIPTS), "seq", "left_anti")
-    destination.append(unsent.join(written, list(schemas.RECORD_KEY), "left_anti"))
+    for attempts_left in reversed(range(_ATTEMPTS)):
+        landed, places = read_tail()
+        records = next_records(queued.join(landed, "seq", "left_anti"), places, topic, partitions)
+        try:
+            tail.append(records.withColumn("sender", F.lit(sender)))
+            break
+        except FileExistsError:
+            if not attempts_left:
+                raise
+
+    landed, places = read_tail()
+    # Kafka holds a record twice if its task was retried; the receipt names the first.
+    first = F.min(F.struct("log_offset", "topic", "log_partition", "record_ts")).alias("first")
     with store.commit("sent") as commit:
-        commit.write(RECEIPTS, unsent)
-    return store
+        commit.write(RECEIPTS, landed.groupBy("seq").agg(first).select("seq", "first.*") if tail.is_kafka else landed)
+        commit.replace(ENDS, places.groupBy(*schemas.PARTITION_KEY).agg(F.max("log_offset").alias("log_offset")))
+
+
+def _write_new_entries(commit: Commit, entries: DataFrame) -> None:
+    with cached(check_entries(_unseen(commit.store, entries))) as checked:
+        commit.write_all({ACCEPTED: checked.where("error IS NULL"), REJECTED: checked.where("error IS NOT NULL")})
 
 
-def _write_new_entries(commit: Commit, entries: str) -> DataFrame:
-    store = commit.store
-    seen = store.read(ACCEPTED).select("seq").union(store.read(REJECTED).select("seq"))
-    checked = check_entries(read_parquet(store.spark, entries, schemas.RAW_COMMANDS).join(seen, "seq", "left_anti"))
-    with cached(checked):
-        sorted_out = {ACCEPTED: checked.where("error IS NULL"), REJECTED: checked.where("error IS NOT NULL")}
-        return commit.write_all(sorted_out)[0]
+def _unseen(store: Store, entries: DataFrame) -> DataFrame:
+    """The entries that no earlier run has checked. Earlier ones are only joined if a straggler lies among them."""
+    if not store.is_written(ACCEPTED):
+        return entries
+    lowest = entries.agg(F.min("seq")).first()[0]
+    seen = store.read(ACCEPTED).select("seq").union(store.read(REJECTED).select("seq")).where(F.col("seq") >= lowest)
+    summary = F.max("seq"), F.count("*"), F.bit_xor(F.xxhash64("seq"))
+    known = seen.agg(*summary).first()
+    if known[0] is None:
+        return entries
+    newer, older = entries.where(F.col("seq") > known[0]), entries.where(F.col("seq") <= known[0])
+    return newer if older.agg(*summary).first() == known else newer.union(older.join(seen, "seq", "left_anti"))

@@ -13,7 +13,7 @@ from passbook.operators import offsets, sketches, statements
 from passbook.operators.commands import usable_commands
 from passbook.sources.log import Log
 from passbook.sources.store import Store, Table
-from passbook.sources.tables import read_parquet
+from passbook.sources.tables import local_table, read_parquet
 
 STATEMENT_DAYS = Table("statement_days", "booking_day date, accounts bigint", key=("booking_day",))
 STATEMENTS = Table(
@@ -40,7 +40,10 @@ def run_statements(spark: SparkSession, commands: str, out: str, days: Sequence[
     store = Store(spark, out)
     with store.commit("statements") as commit:
         written = commit.write(STATEMENTS, statements.statements_by_day(booked).hint("rebalance", "booking_day"))
-        commit.write(STATEMENT_DAYS, written.groupBy("booking_day").agg(F.count("*").alias("accounts")))
+        # A day that was asked for is replaced even if it has no statements any more.
+        asked = local_table(spark, "booking_day date, account_no string", [(day, None) for day in days or ()])
+        listed = written.select(*asked.columns).union(asked).groupBy("booking_day")
+        commit.write(STATEMENT_DAYS, listed.agg(F.count("account_no").alias("accounts")))
     return store
 
 

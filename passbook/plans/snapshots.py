@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from passbook import defaults, schemas
 from passbook.operators import history, replay
 from passbook.operators.commands import usable_commands
-from passbook.operators.groups import drop_copies
 from passbook.operators.ledger import apply_commands, snapshot_points
 from passbook.plans.journal import with_stated_balance
 from passbook.sources.scratch import materialize
-from passbook.sources.store import Store, Table
+from passbook.sources.store import Store, Table, read_input
 from passbook.sources.tables import read_parquet, write_new
 
 EVENTS = Table("events", schemas.EVENTS)
@@ -48,7 +47,7 @@ def periodic_histories(store: Store) -> DataFrame:
 
 def run_snapshot_pruning(spark: SparkSession, snapshots: str, out: str) -> DataFrame:
     """Write each account's latest snapshot, with its whole history, to a new location."""
-    return write_new(replay.latest_snapshots(read_parquet(spark, snapshots, schemas.SNAPSHOTS)), out)
+    return write_new(replay.latest_snapshots(read_input(spark, snapshots, schemas.SNAPSHOTS)), out)
 
 
 def run_retention(
@@ -59,9 +58,13 @@ def run_retention(
     Writes each account's latest snapshot to ``snapshots``, its whole history as rows to ``histories``, the later
     events to ``journal`` and the counts to ``report``. The inputs stay as they are. The trimmed journal is derived
     from the snapshots as stored, so no event goes before its snapshot is safe; a rerun finishes a stopped run.
+
+    The history of a snapshot that carries none, such as a consumer's, is rebuilt from the events that it covers. If
+    some of those are gone, the job refuses to run.
     """
-    saved = read_parquet(spark, snapshots, schemas.SNAPSHOTS)
-    stored = drop_copies(read_parquet(spark, journal, schemas.JOURNAL))
+    saved = read_input(spark, snapshots, schemas.SNAPSHOTS)
+    stored = read_input(spark, journal, schemas.JOURNAL)
+    history.require_whole_histories(stored, saved)
     return _retain(Store(spark, out), commands, stored, saved, history.snapshot_entries(saved), every)
 
 
@@ -79,7 +82,6 @@ def _retain(store: Store, commands: str, journal: DataFrame, saved: DataFrame, e
     if store.has("trim"):
         return store
     new = usable_commands(read_parquet(store.spark, commands, schemas.COMMANDS))
-    journal = materialize(journal, "journal")
     events = with_stated_balance(apply_commands(new, materialize(replay.recover_states(journal, saved), "states")))
     events = materialize(events.select(*JOURNAL.columns, "seq_no", "balance"), "events")
     taken = snapshot_points(events, every).withColumnRenamed("ts", "saved_at")
@@ -98,8 +100,11 @@ def _retain(store: Store, commands: str, journal: DataFrame, saved: DataFrame, e
 
 
 def _mark_covered(events: DataFrame, snapshots: DataFrame) -> DataFrame:
-    joined = replay.by_position(events).lookup(events, replay.coverage(snapshots))
-    return materialize(joined.selectExpr(*events.columns, "(journal_seq <= covered_to) IS TRUE AS covered"), "marked")
+    """The distinct events, stored once with the ``covered`` ones apart, so that each later step reads only its own."""
+    accounts = replay.by_position(events)
+    joined = accounts.distinct(accounts.lookup(events, replay.coverage(snapshots)))
+    marked = joined.selectExpr(*events.columns, "(journal_seq <= covered_to) IS TRUE AS covered")
+    return materialize(marked, "marked", partition_by=["covered"])
 
 
 def _report(marked: DataFrame, candidates: DataFrame) -> DataFrame:

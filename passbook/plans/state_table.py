@@ -9,7 +9,7 @@ from passbook import schemas
 from passbook.operators.commands import usable_commands
 from passbook.operators.ledger import apply_new_commands, closing_states
 from passbook.operators.replay import recover_states
-from passbook.sources.store import Store, Table
+from passbook.sources.store import Store, Table, read_input
 from passbook.sources.tables import read_parquet
 
 # ``change_kind`` compares a row with the starting table: inserted, updated or unchanged.
@@ -28,7 +28,7 @@ def start_states(spark: SparkSession, journal: str, snapshots: str, out: str) ->
     store = Store(spark, out)
     if not store.has("start"):
         states = recover_states(
-            read_parquet(spark, journal, schemas.JOURNAL), read_parquet(spark, snapshots, schemas.SNAPSHOTS)
+            read_input(spark, journal, schemas.JOURNAL), read_input(spark, snapshots, schemas.SNAPSHOTS)
         )
         with store.commit("start") as commit:
             commit.write(STATES, states.selectExpr("*", "bigint(NULL) AS last_seq", "'unchanged' AS change_kind"))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import activity
 from passbook.queries import inputs
 from passbook.queries.shared_sql import USABLE
-from passbook.sources.feeds import run_on_feeds
 from passbook.sources.scratch import scratch_folder
 from passbook.sources.tables import read_table
 from passbook.streaming import alerts
@@ -81,6 +78,6 @@ FROM counted GROUP BY 1"""
 
 def alert_broadcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of the streaming alert job, once the command topic and the alerts have both ended."""
-    job = partial(alerts.run_alert_broadcast, spark, out=scratch_folder(spark, "alerts"))
-    store = run_on_feeds(job, inputs.log_feed(spark, data_dir), inputs.feed(spark, data_dir, "alerts", "ts"))
-    return alerts.standing_deliveries(store)
+    streams = inputs.paths(data_dir, "command_log", "alerts")
+    store = alerts.run_alert_broadcast(spark, *streams, scratch_folder(spark, "alerts"), close=True)
+    return store.read(alerts.DELIVERIES)

@@ -1,4 +1,4 @@
-"""Queries that consume the log. The streaming ones are stopped and resumed after every part of their input."""
+"""Queries that consume the log. The streaming ones read it in place, in several ranges of offsets."""
 
 from __future__ import annotations
 
@@ -14,16 +14,23 @@ from passbook.plans import log_replay
 from passbook.queries import inputs
 from passbook.queries.messages import AS_HEX
 from passbook.schemas import RECORD_KEY
-from passbook.sources.feeds import run_on_feeds
+from passbook.sources.feeds import PARTS
 from passbook.sources.scratch import materialize, scratch_folder
 from passbook.sources.store import Store
-from passbook.sources.tables import table_path
-from passbook.streaming import consumer, delivery
+from passbook.sources.tables import read_table, table_path
+from passbook.streaming import consumer, delivery, ledger_storage
+from passbook.streaming.ordered import Pace
+
+_TO_THE_END = Pace(min_batches=PARTS)
+_STOP_MIDWAY = Pace(min_batches=PARTS, stop_after=1)
+
+# The groups that read only some partitions, which were assigned to them by hand.
+ASSIGNED = (delivery.Subscription("ledger-manual", defaults.TOPIC, (0,)),)
 
 
 def ledger_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the main consumer publishes for the whole command topic."""
-    return _consume(spark, data_dir).read(consumer.PUBLISHED).drop("topic")
+    return _consume(spark, data_dir).read(consumer.PUBLISHED).drop("topic", "history_len")
 
 
 def ledger_assigned_partition_job(
@@ -32,13 +39,40 @@ def ledger_assigned_partition_job(
     """The events of a separate ledger that reads one partition from its own group's saved position."""
     commits = table_path(data_dir, "offset_commits")
     store = _consume(spark, data_dir, partitions=[partition], group=group, commits=commits)
-    return store.read(consumer.PUBLISHED).drop("topic", "log_partition")
+    return store.read(consumer.PUBLISHED).drop("topic", "log_partition", "history_len")
 
 
 def ledger_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final states of a ledger that recovered its accounts and continued from the committed offsets."""
-    commits, journal, snapshots = inputs.paths(data_dir, "offset_commits", "journal", "snapshots")
-    return consumer.current_states(_consume(spark, data_dir, commits=commits, journal=journal, snapshots=snapshots))
+    return consumer.current_states(_restart(spark, data_dir))
+
+
+def inquiry_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restarted ledger's answers, each with its newest history entry and all that no earlier answer held."""
+    return ledger_storage.answered_entries(_restart(spark, data_dir)).select(
+        "log_partition", "log_offset", "history_pos", "account_no", "balance", "history_len", "ts", "kind", "amount"
+    )
+
+
+def consumer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer finally stores if it trims its storage, stops, recovers from the rest and goes on."""
+    log, out = table_path(data_dir, "command_log"), scratch_folder(spark, "consumer")
+    job = partial(consumer.run_consumer, spark, log, out, retain_every=PARTS)
+    job(pace=_STOP_MIDWAY)
+    return ledger_storage.stored_items(job(recover=True))
+
+
+def consumer_catch_up_job(
+    spark: SparkSession, data_dir: str, assigned: Sequence[delivery.Subscription] = ASSIGNED
+) -> DataFrame:
+    """How far every group had to go to the log's end. Unless assigned, a group reads the topics it has committed."""
+    committed = read_table(spark, data_dir, "offset_commits").select("group_id", "topic").distinct().collect()
+    by_hand = {subscription.group for subscription in assigned}
+    subscriptions = [*assigned, *(delivery.Subscription(*row) for row in sorted(committed) if row[0] not in by_hand)]
+    log, commits = inputs.paths(data_dir, "command_log", "offset_commits")
+    job = partial(delivery.run_catch_up, spark, log, commits, subscriptions, scratch_folder(spark, "catch-up"))
+    job(_STOP_MIDWAY)
+    return delivery.catch_up_report(job(), log, subscriptions)
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +123,19 @@ SOURCE_PARTITIONS_SQL = _unread_sql("ledger-manual", "topic = 'account-commands'
 
 
 def _consume(spark: SparkSession, data_dir: str, **options) -> Store:
-    job = partial(consumer.run_consumer, spark, out=scratch_folder(spark, "consumer"), **options)
-    return run_on_feeds(job, inputs.log_feed(spark, data_dir))
+    log, out = table_path(data_dir, "command_log"), scratch_folder(spark, "consumer")
+    return consumer.run_consumer(spark, log, out, **({"pace": _TO_THE_END} | options))
+
+
+def _restart(spark: SparkSession, data_dir: str) -> Store:
+    """A consumer that recovers from the stored tables, is stopped midway and is resumed."""
+    log, commits, journal, snapshots = inputs.paths(data_dir, "command_log", "offset_commits", "journal", "snapshots")
+    stopped = _consume(spark, data_dir, commits=commits, journal=journal, snapshots=snapshots, pace=_STOP_MIDWAY)
+    return consumer.run_consumer(spark, log, stopped.folder)
 
 
 def _subscribe(spark: SparkSession, data_dir: str, group: str, **options) -> DataFrame:
-    commits, out = table_path(data_dir, "offset_commits"), scratch_folder(spark, "subscription")
-    job = partial(delivery.run_subscription, spark, commits=commits, group=group, out=out, **options)
-    delivered = run_on_feeds(job, inputs.log_feed(spark, data_dir)).read(delivery.RECORDS)
-    return delivered.selectExpr(*RECORD_KEY, "record_ts", *AS_HEX)
+    log, commits = inputs.paths(data_dir, "command_log", "offset_commits")
+    out = scratch_folder(spark, "subscription")
+    store = delivery.run_subscription(spark, log, commits, group, out, pace=_TO_THE_END, **options)
+    return store.read(delivery.RECORDS).selectExpr(*RECORD_KEY, "record_ts", *AS_HEX)

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passbook import schemas
 from passbook.operators.commands import usable_commands
-from passbook.sources.feeds import Feed
 from passbook.sources.log import Log
 from passbook.sources.tables import read_table, table_path
 
@@ -29,13 +27,3 @@ def commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the command topic."""
     return Log(table_path(data_dir, "command_log")).read(spark)
-
-
-def feed(spark: SparkSession, data_dir: str, name: str, order: str) -> Feed:
-    """A table as the feed of a streaming job."""
-    return Feed(read_table(spark, data_dir, name), order)
-
-
-def log_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The log as a feed, in offset order and laid out by topic and partition."""
-    return Feed(read_table(spark, data_dir, "command_log"), "log_offset", partition_by=schemas.PARTITION_KEY)

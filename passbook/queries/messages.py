@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from passbook import defaults
 from passbook.operators import records
 from passbook.operators.groups import drop_copies
-from passbook.plans import producer
+from passbook.plans import producer, repartition, round_trip
 from passbook.queries import inputs
 from passbook.queries.shared_sql import USABLE, key_hash
 from passbook.schemas import RECORD_KEY
+from passbook.sources.feeds import PARTS
 from passbook.sources.log import Log
 from passbook.sources.scratch import materialize, scratch_folder
 from passbook.sources.tables import read_table, table_path
@@ -76,10 +77,18 @@ def command_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the producer appends for the typed entries, read back from its log with their receipts."""
     log, (entries, archive) = scratch_folder(spark, "log"), inputs.paths(data_dir, "raw_commands", "command_log")
     store = producer.run_producer(spark, entries, log, scratch_folder(spark, "producer"), archive=archive)
-    landed = Log(log).read(spark).join(store.read(producer.RECEIPTS), list(RECORD_KEY))
+    landed = Log(log).read(spark).join(store.read(producer.RECEIPTS).drop("record_ts"), list(RECORD_KEY))
     return landed.selectExpr("seq", *RECORD_KEY, "record_ts", *AS_HEX)
 
 
+def command_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each typed entry on its way through a working copy of the log and the running ledger."""
+    log, ledger, out = (scratch_folder(spark, purpose) for purpose in ("log", "consumer", "producer"))
+    Log(log).append(inputs.topic_records(spark, data_dir))
+    store = round_trip.run_round_trip(spark, table_path(data_dir, "raw_commands"), log, ledger, out, increments=PARTS)
+    return store.read(round_trip.OUTCOMES)
+
+
 def sink_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded commands to a new log, and read them back from it with the place where each landed."""
     log = Log(scratch_folder(spark, "log"))
@@ -116,3 +125,12 @@ def misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_growth_plan(spark: SparkSession, data_dir: str, new_partitions: int = 8) -> DataFrame:
     """How accounts and load would move if the topic grew to more partitions."""
     return records.growth_plan(inputs.topic_records(spark, data_dir), defaults.LOG_PARTITIONS, new_partitions)
+
+
+def topic_repartition_job(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """The records of the command topic after a move to more partitions, each with its old and its new place."""
+    log, new_log = table_path(data_dir, "command_log"), scratch_folder(spark, "log")
+    store = repartition.run_repartition(spark, log, new_log, scratch_folder(spark, "repartition"), partitions)
+    moved = Log(new_log).read(spark).withColumnsRenamed({"log_partition": "new_partition", "log_offset": "new_offset"})
+    mapped = store.read(repartition.MOVES).join(moved, ["new_partition", "new_offset"])
+    return mapped.selectExpr(*repartition.MOVES.columns, "record_ts", *AS_HEX)

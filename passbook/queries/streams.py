@@ -1,4 +1,4 @@
-"""Queries that feed tables to the streaming jobs, which are stopped and resumed after every part."""
+"""Queries that run the streaming jobs over stored tables, in several batches."""
 
 from __future__ import annotations
 
@@ -12,16 +12,20 @@ from passbook.queries import inputs
 from passbook.queries.ledger import LEDGER_APPLY_SQL
 from passbook.queries.shared_sql import LATER, PARSED_IDS, STORED, replayed, total
 from passbook.queries.storage import STATE_TABLE_MERGE_SQL
-from passbook.sources.feeds import Feed, run_on_feeds
+from passbook.session import changed_settings
+from passbook.sources import files
+from passbook.sources.feeds import BATCH_BYTES_SETTING, PARTS, Feed, max_batch_bytes, run_on_feeds
 from passbook.sources.scratch import scratch_folder
 from passbook.sources.store import Store
-from passbook.sources.tables import table_path, write_new
+from passbook.sources.tables import read_table, table_path, write_new
 from passbook.streaming import balance_view, delivery, id_requests, ledger, monitors
+from passbook.streaming.ordered import Pace
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the streaming ledger appends for the decoded commands."""
-    return _run(spark, ledger.run_ledger_stream, inputs.feed(spark, data_dir, "commands", "seq")).read(ledger.EVENTS)
+    commands, out = table_path(data_dir, "commands"), scratch_folder(spark, "stream")
+    return ledger.run_ledger_stream(spark, commands, out, pace=Pace(min_batches=PARTS)).read(ledger.EVENTS)
 
 
 STREAM_LEDGER_SQL = LEDGER_APPLY_SQL
@@ -31,8 +35,9 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final states of a streaming ledger that starts from the recovered states instead of from zeros."""
     states = scratch_folder(spark, "recovered")
     write_new(recover_states(*inputs.tables(spark, data_dir, "journal", "snapshots")), states)
-    job = partial(ledger.run_ledger_stream, states=states)
-    return _run(spark, job, inputs.feed(spark, data_dir, "commands", "seq")).read(ledger.STATES)
+    job = partial(ledger.run_ledger_stream, spark, table_path(data_dir, "commands"), scratch_folder(spark, "stream"))
+    job(states, Pace(min_batches=PARTS, stop_after=1))
+    return job().read(ledger.STATES)
 
 
 STREAM_RESUME_SQL = f"SELECT * EXCLUDE (change_kind) FROM ({STATE_TABLE_MERGE_SQL})"
@@ -40,7 +45,7 @@ STREAM_RESUME_SQL = f"SELECT * EXCLUDE (change_kind) FROM ({STATE_TABLE_MERGE_SQ
 
 def sink_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every journaled event as it was published downstream: unchanged and once."""
-    return _run(spark, delivery.run_publisher, inputs.feed(spark, data_dir, "journal", "ts")).read(delivery.PUBLISHED)
+    return _run(spark, delivery.run_publisher, data_dir, journal="ts").read(delivery.PUBLISHED)
 
 
 SINK_PUBLISH_SQL = f"WITH {STORED} SELECT account_no, journal_seq, ts, kind, amount, stated_balance FROM stored"
@@ -49,7 +54,7 @@ SINK_PUBLISH_SQL = f"WITH {STORED} SELECT account_no, journal_seq, ts, kind, amo
 def stream_balance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downstream balance table once the whole journal has arrived, with the events still held back by gaps."""
     job = partial(balance_view.run_balance_view, snapshots=table_path(data_dir, "snapshots"))
-    return _run(spark, job, inputs.feed(spark, data_dir, "journal", "ts")).read(balance_view.BALANCES).drop("seq_no")
+    return _run(spark, job, data_dir, journal="ts").read(balance_view.BALANCES).drop("seq_no")
 
 
 STREAM_BALANCE_VIEW_SQL = f"""
@@ -67,7 +72,7 @@ FROM marked GROUP BY account_no, first_balance, first_seq"""
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts and sums of each kind of event, late ones included."""
-    store = _run(spark, monitors.run_hourly_totals, inputs.feed(spark, data_dir, "journal", "journal_seq"))
+    store = _run(spark, monitors.run_hourly_totals, data_dir, journal="journal_seq")
     return store.read(monitors.HOURLY_TOTALS)
 
 
@@ -80,7 +85,7 @@ FROM stored GROUP BY 1, 2"""
 
 def stream_decline_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with three or more declined withdrawals inside a sliding ten-minute window."""
-    store = _run(spark, monitors.run_decline_bursts, inputs.feed(spark, data_dir, "journal", "journal_seq"))
+    store = _run(spark, monitors.run_decline_bursts, data_dir, journal="journal_seq")
     return store.read(monitors.DECLINE_BURSTS)
 
 
@@ -95,8 +100,9 @@ FROM placed GROUP BY ALL HAVING count(*) >= 3"""
 
 def stream_publish_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were not published within five seconds, once both streams have ended."""
-    feeds = inputs.log_feed(spark, data_dir), inputs.feed(spark, data_dir, "publish_acks", "ack_id")
-    return monitors.overdue_records(_run(spark, monitors.run_publish_watch, *feeds)).drop("topic")
+    log, acks = inputs.paths(data_dir, "command_log", "publish_acks")
+    store = monitors.run_publish_watch(spark, log, acks, scratch_folder(spark, "stream"))
+    return monitors.overdue_records(store).drop("topic")
 
 
 STREAM_PUBLISH_TIMEOUTS_SQL = """
@@ -109,9 +115,8 @@ HAVING coalesce(first_acked_at > record_ts + INTERVAL 5 SECONDS, true)"""
 
 def stream_id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ID request's progress and time of completion, once both streams have ended."""
-    requests = inputs.feed(spark, data_dir, "id_requests", "requested_at")
-    responses = inputs.feed(spark, data_dir, "id_responses", "received_at")
-    return _run(spark, id_requests.run_request_tracker, requests, responses).read(id_requests.REQUESTS)
+    arrival = {"id_requests": "requested_at", "id_responses": "received_at"}
+    return _run(spark, id_requests.run_request_tracker, data_dir, **arrival).read(id_requests.REQUESTS)
 
 
 STREAM_ID_REQUESTS_SQL = f"""
@@ -123,5 +128,11 @@ FROM asked r LEFT JOIN answers a ON a.request_no = r.request_no AND batch_no >=
 GROUP BY r.request_no, expected, requested_at"""
 
 
-def _run(spark: SparkSession, job: Callable[..., Store], *feeds: Feed) -> Store:
-    return run_on_feeds(partial(job, spark, out=scratch_folder(spark, "stream")), *feeds)
+def _run(spark: SparkSession, job: Callable[..., Store], data_dir: str, **arrival: str) -> Store:
+    """Run a job on the named tables: in place if they are folders, else fed in the order of their given columns."""
+    job, paths = partial(job, spark, out=scratch_folder(spark, "stream")), inputs.paths(data_dir, *arrival)
+    if all(files.is_file(spark, path) for path in paths):
+        return run_on_feeds(job, *[Feed(read_table(spark, data_dir, name), order) for name, order in arrival.items()])
+    share = max(files.total_bytes(spark, path) for path in paths) // PARTS + 1
+    with changed_settings(spark, {BATCH_BYTES_SETTING: str(min(share, max_batch_bytes(spark)))}):
+        return job(*paths)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql.types import TimestampType
 
 from passbook.sources import files
 from passbook.sources.scratch import scratch_folder
+from passbook.sources.tables import column_names
 
-# The most input that one micro-batch of an unordered stream takes, so that a backlog is worked off in steps.
+# The most input that one batch of a stream takes, so that a backlog is worked off in steps.
 BATCH_BYTES_SETTING = "spark.passbook.maxBytesPerBatch"
 _BATCH_BYTES = 64 * 2**30
 
@@ -27,23 +29,51 @@ PARTS = 3
 Result = TypeVar("Result")
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: str, ordered: bool = False) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file, with a declared schema.
+@dataclass(frozen=True)
+class Folder:
+    """The Parquet files that arrive in a folder, or a single file, with a declared schema."""
 
-    A micro-batch of an ``ordered`` stream takes all that has arrived, since a limit could cut through a segment.
-    """
-    reader = spark.readStream.schema(f"{schema}, segment string")
-    if not ordered:
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
-    # Spark streams a single file only through a pattern.
-    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]" if files.is_file(spark, folder) else folder).drop("segment")
+    location: str
+    schema: str
+    is_kafka = False
+
+    def read(self, spark: SparkSession, located: bool = False) -> DataFrame:
+        """All rows so far; if ``located``, each with its ``file`` and that file's size as ``file_bytes``."""
+        return self._declared(spark.read.schema(f"{self.schema}, segment string").parquet(self.location), located)
+
+    def stream(self, spark: SparkSession, located: bool = False) -> DataFrame:
+        """The rows as a stream of bounded micro-batches. A ``located`` stream leaves the bounding to its reader."""
+        reader, path = spark.readStream.schema(f"{self.schema}, segment string"), self.location
+        if not located:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes(spark))
+        # Spark streams a single file only through a pattern.
+        pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
+        return self._declared(reader.parquet(pattern), located)
+
+    def _declared(self, rows: DataFrame, located: bool) -> DataFrame:
+        place = ["_metadata.file_path AS file", "_metadata.file_size AS file_bytes"] * located
+        return rows.selectExpr(*column_names(self.schema), *place)
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The session's bound on the input of one batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+
+
+def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream a folder whose order does not matter, in bounded micro-batches."""
+    return Folder(folder, schema).stream(spark)
 
 
 def append_segment(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a folder so that a running stream sees each partition's share all at once."""
+    """Add rows to a folder so that a running stream sees each partition's share all at once.
+
+    A ``segment`` column names each share, which must not exist yet. Without one, a new name is made up.
+    """
     staged = f"{folder}/_staged/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(staged)
-    _move_in(rows.sparkSession, staged, folder, partition_by)
+    named = rows if "segment" in rows.columns else rows.withColumn("segment", F.lit(str(uuid.uuid4())))
+    named.write.partitionBy(*partition_by, "segment").parquet(staged)
+    _move_in(rows.sparkSession, staged, folder, [*partition_by, "segment"])
 
 
 def split_in_order(rows: DataFrame, column: str, parts: int = PARTS) -> list[DataFrame]:
@@ -56,18 +86,22 @@ def split_in_order(rows: DataFrame, column: str, parts: int = PARTS) -> list[Dat
 
 
 class Feed:
-    """A new folder that receives a stored table part by part, in the order of one column."""
+    """A new folder that receives a stored table part by part, in the order of one column.
+
+    A stream cannot cut a file, so this is how a table that is a single file becomes several micro-batches.
+    """
 
-    def __init__(self, rows: DataFrame, order: str, partition_by: Sequence[str] = (), parts: int = PARTS):
-        self.spark, self.partition_by, self.parts = rows.sparkSession, partition_by, parts
+    def __init__(self, rows: DataFrame, order: str, parts: int = PARTS):
+        self.spark, self.parts = rows.sparkSession, parts
         self.folder = scratch_folder(self.spark, "feed")
         part = sum((beyond_cut.cast("int") for beyond_cut in _beyond_cuts(rows, order, parts)), F.lit(0))
-        rows.withColumn("part", part).write.partitionBy("part", *partition_by).parquet(f"{self.folder}-staged")
+        parted = rows.withColumns({"part": part, "segment": part})
+        parted.write.partitionBy("part", "segment").parquet(f"{self.folder}-staged")
         files.create_folder(self.spark, self.folder)
 
     def deliver(self, part: int) -> None:
         """Move one part, counted from 0, into the folder."""
-        _move_in(self.spark, f"{self.folder}-staged/part={part}", self.folder, self.partition_by)
+        _move_in(self.spark, f"{self.folder}-staged/part={part}", self.folder, ["segment"])
 
 
 def run_on_feeds(job: Callable[..., Result], *feeds: Feed) -> Result:
@@ -87,11 +121,10 @@ def _beyond_cuts(rows: DataFrame, column: str, parts: int) -> list[Column]:
     return [place > cut for cut in cuts[:-1]]
 
 
-def _move_in(spark: SparkSession, staged: str, folder: str, partition_by: Sequence[str]) -> None:
-    names = files.list_names(spark, staged)
-    if partition_by:
-        for name in names:
-            if name.startswith(f"{partition_by[0]}="):
-                _move_in(spark, f"{staged}/{name}", f"{folder}/{name}", partition_by[1:])
-    elif names:
-        files.move(spark, staged, f"{folder}/segment={uuid.uuid4()}")
+def _move_in(spark: SparkSession, staged: str, folder: str, levels: Sequence[str]) -> None:
+    if not levels:
+        files.move(spark, staged, folder)
+        return
+    for name in files.list_names(spark, staged):
+        if name.startswith(f"{levels[0]}="):
+            _move_in(spark, f"{staged}/{name}", f"{folder}/{name}", levels[1:])

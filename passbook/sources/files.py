@@ -24,6 +24,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder rather than a file or nothing."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = locate(spark, path)
@@ -40,7 +52,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused path on the same file system."""
     file_system, location = locate(spark, target)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} exists already.")
+    if not file_system.rename(locate(spark, source)[1], location):
         raise OSError(f"Could not move {source} to {target}.")
 
 

@@ -7,18 +7,29 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.sources import files
-from passbook.sources.feeds import append_segment, stream_folder
-from passbook.sources.tables import empty_table, read_parquet, restore_empty_text
+from passbook.sources.feeds import Folder, append_segment
+from passbook.sources.tables import empty_table, restore_empty_text
+
+# An offset for each topic and partition.
+Offsets = dict[tuple[str, int], int]
+
+# What a producer may sign its records with, to find them again: its own name and its number for the record.
+SIGNATURE = "sender string, seq bigint"
+
+# In a folder laid out by partition, up to this many partitions get a scan of their own that starts at their offset.
+_MAX_SEPARATE_SCANS = 100
 
 _KAFKA = "kafka://"
-_KAFKA_BATCH_RECORDS = 1_000_000_000
+_KAFKA_BATCH_RECORDS = 500_000_000
+_KAFKA_EARLIEST = -2
 
 # The Kafka connector's column names and ours.
 _KAFKA_COLUMNS = {
@@ -33,78 +44,169 @@ _KAFKA_COLUMNS = {
 
 @dataclass(frozen=True)
 class Log:
-    """A log, or one ``topic`` of it, or only some ``partitions`` of that topic."""
+    """A log, or one ``topic`` of it, or only some ``partitions`` of that topic.
+
+    A partition is read from its offset in ``start``, or else from its earliest record.
+    """
 
     location: str
     topic: str | None = defaults.TOPIC
     partitions: Sequence[int] | None = None
+    start: Offsets = field(default_factory=dict)
 
     def __post_init__(self):
         if self.partitions is not None and self.topic is None:
             raise ValueError("Partitions can only be assigned within a topic.")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records, from the earliest."""
+    @classmethod
+    def covering(cls, location: str, views: Sequence[Log]) -> Log:
+        """The narrowest view of a log that holds all records of the given ones."""
+        topics = {view.topic for view in views}
+        topic = topics.pop() if len(topics) == 1 else None
+        assigned = topic is not None and all(view.partitions is not None for view in views)
+        partitions = sorted({number for view in views for number in view.partitions}) if assigned else None
+        start = {}
+        for partition in {partition for view in views for partition in view._start}:
+            offsets = [view.start.get(partition) for view in views if view._includes(*partition)]
+            if None not in offsets:
+                start[partition] = min(offsets)
+        return cls(location, topic, partitions, start)
+
+    def read(self, spark: SparkSession, located: bool = False, signed: bool = False) -> DataFrame:
+        """All records; if ``located``, each with its file, and if ``signed``, with its :data:`SIGNATURE`."""
         if self.is_kafka:
-            return from_kafka(spark.read.format("kafka").options(**self.kafka_options()).load())
-        return self.select(read_parquet(spark, self.location, schemas.COMMAND_LOG).drop("segment"))
-
-    def read_if_present(self, spark: SparkSession) -> DataFrame:
-        """Like :meth:`read`, but a folder that nothing has written yet is an empty log."""
-        if self.is_kafka or files.list_names(spark, self.location):
-            return self.read(spark)
-        return empty_table(spark, schemas.COMMAND_LOG)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream, from the earliest or from where the query's checkpoint left off."""
+            return from_kafka(spark.read.format("kafka").options(**self.kafka_options()).load(), signed)
+        schema = f"{SIGNATURE}, {schemas.COMMAND_LOG}" if signed else schemas.COMMAND_LOG
+        records = Folder(self.location, schema).read(spark, located)
+        if 0 < len(self._start) <= _MAX_SEPARATE_SCANS and self._is_laid_out(spark):
+            # A condition that mixes folder columns with the offset would reach neither the listing nor the files.
+            scans = [records.where(condition) for condition in _conditions(self._start)]
+            records = reduce(lambda left, right: left.union(right), scans)
+        return self.select(records)
+
+    def exists(self, spark: SparkSession) -> bool:
+        """False for a folder that nothing has written yet."""
+        return self.is_kafka or bool(files.list_names(spark, self.location))
+
+    def read_if_present(self, spark: SparkSession, signed: bool = False) -> DataFrame:
+        """Like :meth:`read`, but a log that does not exist yet is empty."""
+        if self.exists(spark):
+            return self.read(spark, signed=signed)
+        return empty_table(spark, f"{SIGNATURE}, {schemas.COMMAND_LOG}" if signed else schemas.COMMAND_LOG)
+
+    def stream(self, spark: SparkSession, max_rows: int = _KAFKA_BATCH_RECORDS, located: bool = False) -> DataFrame:
+        """The records as a stream, from the start or from where the query's checkpoint left off."""
         if self.is_kafka:
-            reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _KAFKA_BATCH_RECORDS)
+            reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", max_rows)
             return from_kafka(reader.options(**self.kafka_options()).load())
-        return self.select(stream_folder(spark, self.location, schemas.COMMAND_LOG, ordered=True))
+        return self.select(Folder(self.location, schemas.COMMAND_LOG).stream(spark, located))
 
     def append(self, records: DataFrame) -> None:
-        """Append records, each to its own topic and partition.
+        """Append records, each to its own topic and partition, and signed if they have a ``sender``.
 
-        Kafka assigns offsets as records arrive, so there each partition is sent by one task, in order. A retried
-        task sends its records again.
+        In a folder, records that name their ``segment`` after its first offset are refused with ``FileExistsError``
+        if another producer got there first. Kafka assigns offsets as records arrive, so there each partition is sent
+        by one task, in order, and a retried task sends its records again.
         """
         if self.is_kafka:
             in_order = records.repartition(*schemas.PARTITION_KEY).sortWithinPartitions("log_offset")
             to_kafka(in_order).write.format("kafka").options(**self._kafka_servers()).save()
         else:
-            append_segment(records.select(*_KAFKA_COLUMNS.values()), self.location, schemas.PARTITION_KEY)
+            extras = ["sender", "seq"] * ("sender" in records.columns) + ["segment"] * ("segment" in records.columns)
+            append_segment(records.select(*_KAFKA_COLUMNS.values(), *extras), self.location, schemas.PARTITION_KEY)
+
+    def holds(self) -> Column:
+        """Whether a record belongs to this topic and these partitions, at or beyond their start."""
+        condition = at_or_beyond(self._start)
+        if self.topic is not None:
+            condition &= _is_topic(self.topic)
+        if self.partitions is not None:
+            condition &= F.col("log_partition").isin(list(self.partitions))
+        return condition
 
     def select(self, records: DataFrame) -> DataFrame:
-        """Keep the records of this topic and these partitions. In a folder, the others' files are never opened."""
-        if self.topic is None:
-            return restore_empty_text(records, ["topic"])
-        records = records.where(F.col("topic") == self.topic)
-        if self.partitions is not None:
-            records = records.where(F.col("log_partition").isin(list(self.partitions)))
-        return records
+        """Keep the records that this view holds. The condition reaches the scan, which skips the others' files."""
+        return restore_empty_text(records.where(self.holds()), [] if self.topic else ["topic"])
 
     @property
     def is_kafka(self) -> bool:
         return self.location.startswith(_KAFKA)
 
     def kafka_options(self) -> dict[str, str]:
-        """The connector options that read the same records from Kafka."""
-        options = self._kafka_servers() | {"startingOffsets": "earliest"}
+        """The connector options that read the same records from Kafka.
+
+        The connector wants a start for every partition or for none. Unless ``partitions`` names them, those up to
+        the highest with a saved offset are listed, and the connector refuses to start if there are more.
+        """
+        offsets: dict[str, dict[int, int]] = {}
+        for topic, highest in sorted(self._start):
+            listed = range(highest + 1) if self.partitions is None else self.partitions
+            offsets[topic] = {number: self.start.get((topic, number), _KAFKA_EARLIEST) for number in listed}
+        start = json.dumps(offsets) if offsets else "earliest"
+        options = self._kafka_servers() | {"startingOffsets": start, "includeHeaders": "true"}
         if self.topic is None:
             return options | {"subscribePattern": ".*"}
         if self.partitions is None:
             return options | {"subscribe": self.topic}
         return options | {"assign": json.dumps({self.topic: list(self.partitions)})}
 
+    @property
+    def _start(self) -> Offsets:
+        return {partition: offset for partition, offset in self.start.items() if self._includes(*partition)}
+
+    def _includes(self, topic: str, partition: int) -> bool:
+        return self.topic in (None, topic) and (self.partitions is None or partition in self.partitions)
+
+    def _is_laid_out(self, spark: SparkSession) -> bool:
+        return any(name.startswith("topic=") for name in files.list_names(spark, self.location))
+
     def _kafka_servers(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.location.removeprefix(_KAFKA)}
 
 
-def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as log records."""
-    return rows.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
+def at_or_beyond(offsets: Offsets) -> Column:
+    """Whether a record is at or above its partition's offset, or the partition has none."""
+    return any_of(_conditions(offsets))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds. They are joined as a balanced tree, so thousands do not overflow the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
+
+
+def from_kafka(rows: DataFrame, signed: bool = False) -> DataFrame:
+    """Rows of the Kafka source as log records. The sender's clock, where a header has it, overrides the broker's."""
+
+    def header(name: str) -> Column:
+        found = f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
+        return F.expr(found if "headers" in rows.columns else "string(NULL)")
+
+    sent = F.coalesce(F.timestamp_micros(header("record_ts").try_cast("bigint")), "timestamp")
+    signature = [header("sender").alias("sender"), header("seq").try_cast("bigint").alias("seq")] * signed
+    return rows.withColumn("timestamp", sent).select(*signature, *_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Log records as rows for the Kafka sink, which keeps their partition. The broker assigns offsets and times."""
-    return records.select(*[F.col(_KAFKA_COLUMNS[name]).alias(name) for name in ("key", "value", "topic", "partition")])
+    """Log records as rows for the Kafka sink, which keeps their partition. Time and signature travel as headers."""
+    values = {"record_ts": F.unix_micros("record_ts")}
+    if "sender" in records.columns:
+        values |= {"sender": F.col("sender"), "seq": F.col("seq")}
+    headers = [F.struct(F.lit(name), value.cast("string").cast("binary")) for name, value in values.items()]
+    return records.select(
+        *[F.col(_KAFKA_COLUMNS[name]).alias(name) for name in ("key", "value", "topic", "partition")],
+        F.array(*headers).cast("array<struct<key: string, value: binary>>").alias("headers"),
+    )
+
+
+def _conditions(offsets: Offsets) -> list[Column]:
+    """For each partition with an offset, that a record is in it and far enough; last, that it is in none of them."""
+    inside = [_is_topic(topic) & F.expr(f"log_partition = {number}") for topic, number in offsets]
+    reached = [partition & F.expr(f"log_offset >= {offset}L") for partition, offset in zip(inside, offsets.values())]
+    return [*reached, ~any_of(inside)]
+
+
+def _is_topic(topic: str) -> Column:
+    """Never null, although Spark reads the folder of the empty topic as null."""
+    return F.col("topic").eqNullSafe(topic) if topic else F.expr("topic IS NULL OR topic = ''")

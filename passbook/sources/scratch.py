@@ -63,7 +63,10 @@ class Generations:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block that reads them several times. A lost executor's share is recomputed."""
+    # This lets a small table be cached, and later written, in few partitions.
+    with changed_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -6,8 +6,9 @@ Each commit writes to new subfolders and then leaves one empty marker file::
     <folder>/_commits/<number>_<label>_<attempt>
 
 Readers take only the subfolders that have a marker. A job that dies half way therefore leaves the last complete
-version readable, and a retried batch cannot double its rows. Nothing is overwritten or deleted. One job writes
-to a folder at a time.
+version readable, and a retried batch cannot double its rows. Nothing is overwritten: a subfolder whose name goes on
+with ``_since<number>`` takes the place of the table's subfolders from that commit on. One job writes to a folder at
+a time.
 """
 
 from __future__ import annotations
@@ -16,21 +17,19 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from passbook.operators.joins import narrow
+from passbook.operators.joins import join_skewed, narrow
 from passbook.sources import files
-from passbook.sources.tables import empty_table, read_parquet, restore_empty_text
+from passbook.sources.tables import column_names, empty_table, read_parquet, restore_empty_text
 
-# After this many upserts a keyed table is also written whole, which bounds the versions a reader merges.
-UPSERTS_PER_COPY = 16
-_WHOLE = "_whole"
+# When a table that replaces rows has this many subfolders, the newest ones are merged.
+MAX_VERSIONS = 16
+_SINCE = "_since"
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,9 @@ class Table:
     index: Table | None = None
     partition_by: tuple[str, ...] = ()
 
-    @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return column_names(self.schema)
 
 
 class Store:
@@ -58,23 +57,49 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._made: set[str] = set()
+
+    def labels(self) -> set[str]:
+        """The labels of all completed commits."""
+        return {_label(name) for name in self._commits()}
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has completed."""
-        return any(name.split("_")[1] == label for name in self._commits())
+        return label in self.labels()
+
+    def first_commit(self) -> str:
+        """The name of the first commit, which tells this store from others wherever its folder is moved."""
+        return self._commits()[0]
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Open a commit, which becomes visible if the block ends without an error."""
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A commit label holds only letters, digits and hyphens, not {label!r}.")
-        commit = Commit(self, label, f"{len(self._commits()):010d}_{label}_{uuid.uuid4().hex[:8]}")
+        commit = Commit(self, label, f"{len(self._commits()):010d}_{label}_{uuid.uuid4().hex[:12]}")
         yield commit
         files.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
+        for table in commit.upserted:
+            if _number(commit.name) + 1 >= MAX_VERSIONS and len(versions := self._versions(table)) >= MAX_VERSIONS:
+                self._merge(table, self._worth_merging(table, versions))
+
+    def is_written(self, table: Table, since: str | None = None) -> bool:
+        """Whether any commit wrote to the table, or any after the last one labelled ``since``."""
+        return any(_number(version) > self._last(since) for version in self._versions(table)[-1:])
+
+    def read(self, table: Table, since: str | None = None) -> DataFrame:
+        """The table as of the last complete commit. Later commits do not change the returned DataFrame.
+
+        With ``since``, only the rows written after the last commit with that label; older subfolders stay closed.
+        """
+        last = self._last(since)
+        rows = self._current(table, [version for version in self._versions(table) if _number(version) > last])
+        return (rows if last < 0 else rows.where(f"commit >= '{last + 1:010d}'")).select(*table.columns)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last complete commit. Later commits do not change the returned DataFrame."""
-        return self._current(table, self._versions(table)).select(*table.columns)
+    def read_labelled(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, each row with the ``label`` of the commit that wrote it."""
+        rows = self._current(table, self._versions(table))
+        return rows.selectExpr(*table.columns, "split_part(commit, '_', 2) AS label")
 
     def read_for(self, table: Table, increment: DataFrame, key: str) -> DataFrame:
         """Like :meth:`read`, but free to leave out rows whose ``key`` the increment lacks, before any are merged."""
@@ -83,11 +108,11 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Merge a table's many small commits into one whole copy. Run it while the table's job is stopped."""
-        with self.commit("compact") as commit:
-            self._copy_whole(table, self._versions(table), commit.name)
+        if versions := self._versions(table):
+            self._merge(table, versions)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders that no new reader needs: failed attempts, and commits that a whole copy covers.
+        """Folders that no new reader needs: failed attempts, and commits that a later one stands for.
 
         An operator may delete them while the job is stopped.
         """
@@ -95,26 +120,55 @@ class Store:
         root = f"{self.folder}/{table.name}"
         return [f"{root}/{name}" for name in files.list_names(self.spark, root) if name not in needed]
 
+    def release(self, *tables: Table) -> None:
+        """Delete those unused folders of the tables that this very object wrote. Earlier runs' folders stay."""
+        for path in self._made & {path for table in tables for path in self.unused_folders(table)}:
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+
     def _commits(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/_commits")
 
+    def _last(self, label: str | None) -> int:
+        return max((_number(name) for name in self._commits() if _label(name) == label), default=-1) if label else -1
+
     def _path(self, table: Table, version: str) -> str:
         return f"{self.folder}/{table.name}/commit={version}"
 
-    def _copy_whole(self, table: Table, versions: list[str], commit: str) -> None:
-        whole = self._current(table, versions).selectExpr(*table.columns, "commit AS _written_by")
-        whole.write.partitionBy(*table.partition_by).parquet(self._path(table, commit + _WHOLE))
+    def _write(self, table: Table, version: str, rows: DataFrame) -> DataFrame:
+        path = self._path(table, version)
+        # In key order, a lookup of a few keys skips nearly all pages of a file.
+        in_order = rows.sortWithinPartitions(*table.key) if table.key else rows
+        in_order.write.partitionBy(*table.partition_by).parquet(path)
+        self._made.add(path)
+        return restore_empty_text(read_parquet(self.spark, path, table.schema), table.partition_by)
+
+    def _worth_merging(self, table: Table, versions: list[str]) -> list[str]:
+        """The newest versions, as far back as none is much larger than the later ones together.
+
+        A large old version is thus rewritten only once comparably much has been added, not every few commits.
+        """
+        sizes = [files.total_bytes(self.spark, self._path(table, version)) for version in versions]
+        first = len(versions) - max(len(versions) // 4, 2)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return versions[first:]
+
+    def _merge(self, table: Table, versions: list[str]) -> None:
+        merged = self._current(table, versions).selectExpr(*table.columns, "commit AS _written_by")
+        with self.commit("compact") as commit:
+            self._write(table, f"{commit.name}{_SINCE}{_first_covered(versions[0])}", merged)
 
     def _versions(self, table: Table) -> list[str]:
-        """The table's committed subfolders, from its last whole copy on."""
+        """The table's committed subfolders that no later one stands for, oldest first."""
         commits = set(self._commits())
         versions: list[str] = []
         for name in files.list_names(self.spark, f"{self.folder}/{table.name}"):
             version = name.removeprefix("commit=")
-            if version in commits:
+            if version.partition(_SINCE)[0] in commits:
+                while versions and _number(versions[-1]) >= _first_covered(version):
+                    versions.pop()
                 versions.append(version)
-            elif version.removesuffix(_WHOLE) in commits:
-                versions = [version]
         return versions
 
     def _current(
@@ -127,11 +181,12 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
         rows = reader.parquet(*[self._path(table, version) for version in versions])
         rows = wanted(restore_empty_text(rows, table.partition_by))
-        # A whole copy remembers each row's own commit, by which a table is matched with its index.
+        # A merged version remembers each row's own commit, by which a table is matched with its index.
         rows = rows.withColumn("commit", F.coalesce("_written_by", "commit"))
-        if table.index:
-            index = self._current(table.index, self._versions(table.index), wanted)
-            return rows.join(index, [*table.index.key, "commit"], "left_semi")
+        if table.index and (indexed := self._versions(table.index)) != versions[:1]:
+            owner = F.struct(*table.index.key, "commit").alias("_owner")
+            index = self._current(table.index, indexed, wanted).select(owner)
+            return join_skewed(rows.select("*", owner), index, "_owner", F.struct(*table.columns), "left_semi")
         if table.key and len(versions) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -145,14 +200,17 @@ class Commit:
     store: Store
     label: str
     name: str
+    upserted: list[Table] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as read back from their files."""
-        store, path = self.store, self.store._path(table, self.name)
-        rows.select(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
-        if table.key and len(earlier := store._versions(table)) >= UPSERTS_PER_COPY:
-            store._copy_whole(table, [*earlier, self.name], self.name)
-        return restore_empty_text(read_parquet(store.spark, path, table.schema), table.partition_by)
+        if table.key or table.index:
+            self.upserted.append(table)
+        return self.store._write(table, self.name, rows.select(*table.columns))
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`write`, but ``rows`` take the place of all that a table without an index holds."""
+        return self.store._write(table, f"{self.name}{_SINCE}0", rows.select(*table.columns))
 
     def write_all(self, writes: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Run independent writes side by side, so that small ones do not leave the cluster idle in turn."""
@@ -162,3 +220,26 @@ class Commit:
                 for table, rows in writes.items()
             ]
             return [write.result() for write in running]
+
+
+def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a plain Parquet table or, if the path is one in another job's output folder, its committed rows."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    store, table = Store(spark, folder), Table(name, schema)
+    is_output = files.is_folder(spark, f"{folder}/_commits") and not files.is_file(spark, path)
+    if is_output and all(entry.startswith("commit=") for entry in files.list_names(spark, path)):
+        return store.read(table)
+    return read_parquet(spark, path, schema)
+
+
+def _number(name: str) -> int:
+    return int(name.split("_")[0])
+
+
+def _label(name: str) -> str:
+    return name.split("_")[1]
+
+
+def _first_covered(version: str) -> int:
+    """The number of the first commit that a subfolder stands for."""
+    return int(version.partition(_SINCE)[2] or _number(version))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from passbook import schemas
 
@@ -15,8 +19,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a Parquet file or folder with a declared schema. Folder names add no columns beyond it."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if tuple(rows.columns) == column_names(schema) else rows.select(*column_names(schema))
+
+
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns that a schema declares."""
+    return tuple(_parsed(schema).fieldNames())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +50,14 @@ def restore_empty_text(rows: DataFrame, folder_columns: Sequence[str]) -> DataFr
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def local_table(spark: SparkSession, schema: str, values: Sequence[tuple]) -> DataFrame:
+    """A few rows, such as one per log partition, as a table in one task that needs no Python worker."""
+    records = [dict(zip(column_names(schema), row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(_parsed(schema)))).coalesce(1)
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

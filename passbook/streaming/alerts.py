@@ -2,11 +2,13 @@
 
 Senders' clocks run days out of order, and one late command can shift all of its account's later windows. So no
 watermark closes a window. Each micro-batch works out its accounts' windows again from their earliest new command,
-and writes only the windows and deliveries that differ from before.
+and writes only the windows and matches that differ from before. Matches are provisional. They become deliveries,
+each written once and never changed, when the caller closes their period.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.functions import keys
-from passbook.functions.clock import plus_seconds
+from passbook.functions.clock import instant, plus_seconds
 from passbook.operators.activity import deliver_alerts, find_windows
 from passbook.operators.groups import OrderedGroups
 from passbook.operators.joins import narrow
@@ -28,15 +30,13 @@ from passbook.streaming.runner import run_stream
 ACTIVITY = Table("activity", "account_no string, ts timestamp")
 ALERTS = Table("alerts", schemas.ALERTS)
 
-# ``stands`` is false for a window or delivery that a late command has withdrawn.
+# ``stands`` is false for a window or match that a late command has withdrawn.
 WINDOWS = Table(
     "windows", "account_no string, window_start timestamp, stands boolean", key=("account_no", "window_start")
 )
-DELIVERIES = Table(
-    "deliveries",
-    "alert_id bigint, persistence_id string, alert_ts timestamp, window_start timestamp, msg string, stands boolean",
-    key=("alert_id", "persistence_id"),
-)
+_DELIVERY = "alert_id bigint, persistence_id string, alert_ts timestamp, window_start timestamp, msg string"
+MATCHES = Table("matches", f"{_DELIVERY}, stands boolean", key=("alert_id", "persistence_id"))
+DELIVERIES = Table("deliveries", _DELIVERY)
 
 
 def run_alert_broadcast(
@@ -46,17 +46,36 @@ def run_alert_broadcast(
     out: str,
     topic: str = defaults.TOPIC,
     active_seconds: float = defaults.ACTIVE_SECONDS,
+    close: bool = False,
     interval: str | None = None,
 ) -> Store:
-    """Keep one row in ``deliveries`` per alert and account that is active at the alert's time."""
+    """Keep one row in ``matches`` per alert and account that is active at the alert's time.
+
+    With ``close``, both streams are taken to have ended when the job stops, and all matches are delivered.
+    """
     commands = commands_in(Log(log, topic).stream(spark)).select(*ACTIVITY.columns)
     both = commands.unionByName(stream_folder(spark, alerts, schemas.ALERTS), allowMissingColumns=True)
-    return run_stream(both, Store(spark, out), partial(_broadcast, seconds=active_seconds), interval)
+    store = run_stream(both, Store(spark, out), partial(_broadcast, seconds=active_seconds), interval)
+    return run_alert_delivery(spark, out) if close else store
+
+
+def run_alert_delivery(spark: SparkSession, out: str, before: datetime | None = None) -> Store:
+    """Close a period: append to ``deliveries`` the matches of the alerts raised ``before`` a time, or of all.
+
+    Run it between runs of the broadcast. No alert reaches an account twice, however often a period is closed.
+    """
+    store = Store(spark, out)
+    due = standing_matches(store)
+    if before is not None:
+        due = due.where(F.col("alert_ts") < instant(before))
+    with store.commit("deliver") as commit:
+        commit.write(DELIVERIES, due.join(store.read(DELIVERIES), list(MATCHES.key), "left_anti"))
+    return store
 
 
-def standing_deliveries(store: Store) -> DataFrame:
-    """The deliveries that hold given all commands and alerts so far."""
-    return store.read(DELIVERIES).where("stands").drop("stands")
+def standing_matches(store: Store) -> DataFrame:
+    """The matches that hold given all commands and alerts so far."""
+    return store.read(MATCHES).where("stands").drop("stands")
 
 
 def _broadcast(batch: DataFrame, commit: Commit, seconds: float) -> None:
@@ -76,8 +95,8 @@ def _broadcast(batch: DataFrame, commit: Commit, seconds: float) -> None:
     news = deliver_alerts(kept.unionByName(changed.where("stands")), alerts, seconds)
     corrections = deliver_alerts(changed, store.read(ALERTS), seconds).groupBy("alert_id", "account_no")
     corrections = corrections.agg(F.expr("max(struct(stands, window_start, alert_ts, msg)) AS best"))
-    deliveries = news.unionByName(corrections.select("alert_id", "account_no", "best.*"))
-    commit.write(DELIVERIES, deliveries.withColumn("persistence_id", keys.persistence_id()))
+    matches = news.unionByName(corrections.select("alert_id", "account_no", "best.*"))
+    commit.write(MATCHES, matches.withColumn("persistence_id", keys.persistence_id()))
 
 
 def _write_changed_windows(

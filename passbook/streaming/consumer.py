@@ -1,46 +1,41 @@
 """The ledger consumer: reads the command topic, decides, journals, snapshots, publishes and saves its position.
 
 Account states live in a table rather than in Spark's keyed state, which would hand all of a busy account's
-commands to one task. Each micro-batch runs the same sliced fold as the batch jobs, and all its tables are
-committed together, so no record is applied twice or lost.
+commands to one task. Each batch is a bounded range of offsets and runs the same sliced fold as the batch jobs. All
+its tables are committed together, so no record is applied twice or lost.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.functions import keys
 from passbook.functions.events import count_kind
-from passbook.operators import ledger
-from passbook.operators.groups import drop_copies
-from passbook.operators.joins import broadcast_if_small
-from passbook.operators.offsets import mark_new, saved_positions
+from passbook.operators import history, ledger, replay
+from passbook.operators.groups import drop_copies, running_max
 from passbook.operators.records import fail_on_errors, shed_bytes, translate_records
-from passbook.operators.replay import recover_states
-from passbook.sources.log import Log
+from passbook.sources.log import Log, at_or_beyond
 from passbook.sources.scratch import cached
-from passbook.sources.store import Commit, Store, Table
-from passbook.sources.tables import read_parquet
-from passbook.streaming.runner import run_stream
+from passbook.sources.store import Commit, Store, Table, read_input
+from passbook.streaming import ledger_storage
+from passbook.streaming.ledger_storage import HISTORY, JOURNAL, PUBLISHED, SNAPSHOTS, STATES
+from passbook.streaming.ordered import Pace, run_in_order
+from passbook.streaming.positions import Positions, copy_commits
 
-JOURNAL = Table("journal", f"persistence_id string, {schemas.LOG_EVENTS}")
-PUBLISHED = Table("published", schemas.LOG_EVENTS)
 QUARANTINE = Table("quarantine", f"{schemas.COMMAND_LOG}, error string")
-SNAPSHOTS = Table("snapshots", f"{schemas.STATES}, saved_at timestamp")
-STATES = Table("states", schemas.STATES, key=("account_no",))
-RECOVERED = Table("recovered", schemas.STATES)
-POSITIONS = Table(
-    "positions", "group_id string, topic string, log_partition int, next_offset bigint", key=schemas.PARTITION_KEY
-)
+LATE = Table("late", schemas.COMMAND_LOG)
+RECOVERED = Table("recovered", STATES.schema)
 BATCH_FIGURES = Table(
     "batch_figures",
     "batch string, topic string, log_partition int, rows_read bigint, record_count bigint, first_offset bigint, "
-    "last_offset bigint, rejected bigint, credited bigint, debited bigint, declined bigint, inquiries bigint",
+    "last_offset bigint, rejected bigint, credited bigint, debited bigint, declined bigint, inquiries bigint, "
+    "first_passed bigint, last_passed bigint",
 )
 
 
@@ -55,31 +50,55 @@ def run_consumer(
     journal: str | None = None,
     snapshots: str | None = None,
     snapshot_every: int = defaults.SNAPSHOT_EVERY,
+    retain_every: int | None = None,
+    recover: bool = False,
     fail_fast: bool = False,
+    pace: Pace = Pace(),
     interval: str | None = None,
 ) -> Store:
     """Consume a topic, or only some of its ``partitions``: decide, journal, snapshot, publish and commit.
 
     On an empty output folder the consumer starts at the positions that ``group`` saved in ``commits``, else at the
-    earliest records, and with the accounts recovered from ``journal`` and ``snapshots``, else with none. Later runs
-    continue from the folder. Each partition's records must arrive in offset order; repeats may come at any time.
+    earliest records, and with the accounts and histories recovered from ``journal`` and ``snapshots``, else with
+    none. Later runs continue from the folder; with ``recover`` they rebuild the states from its snapshots and events.
+
+    With ``retain_every``, covered events and older snapshots go after every so many batches and at the end.
 
     Bad records go to ``quarantine``, or stop the job before their batch writes anything if ``fail_fast`` is set.
+    Repeats may come at any time. A record that first arrives after its partition has moved on goes to ``late``.
     """
     if (journal is None) != (snapshots is None):
         raise ValueError("Recovery needs both the journal and the snapshots.")
     store = Store(spark, out)
     if not store.has("start"):
-        _write_start(store, group, commits, journal, snapshots)
-    consume = partial(_consume, group=group, snapshot_every=snapshot_every, fail_fast=fail_fast)
-    return run_stream(Log(log, topic, partitions).stream(spark), store, consume, interval)
+        with store.commit("start") as commit:
+            if commits:
+                copy_commits(commit, commits)
+            if journal:
+                _write_recovered(commit, journal, snapshots)
+    elif recover:
+        ledger_storage.recover(store)
+
+    batches = itertools.count(1)
+
+    def trim(now: bool = False) -> None:
+        if retain_every and (now or next(batches) % retain_every == 0):
+            ledger_storage.retain(store)
+            store.release(JOURNAL, SNAPSHOTS)
+
+    positions = Positions(store, [group])
+    source = Log(log, topic, partitions, positions.start[group])
+    consume = _Consumer(group, positions, snapshot_every, fail_fast)
+    run_in_order(source, "log_offset", store, consume, pace, interval, trim)
+    trim(now=True)
+    return store
 
 
 def current_states(store: Store) -> DataFrame:
     """A consumer's states, each with the number of commands it has ``applied`` on top of what it recovered."""
     recovered = store.read(RECOVERED).selectExpr("account_no", "journal_seq AS recovered_seq")
-    states = store.read(STATES).join(recovered, "account_no", "left")
-    return states.selectExpr(*STATES.columns, "journal_seq - coalesce(recovered_seq, 0) AS applied")
+    states = store.read(STATES).drop("history_len").join(recovered, "account_no", "left")
+    return states.selectExpr("* EXCEPT (recovered_seq)", "journal_seq - coalesce(recovered_seq, 0) AS applied")
 
 
 def partition_totals(store: Store) -> DataFrame:
@@ -98,58 +117,95 @@ def partition_totals(store: Store) -> DataFrame:
     )
 
 
-def missed_records(store: Store, log: str) -> DataFrame:
-    """An audit: the records that reached the log out of order, after the consumer had passed their offset."""
-    spans = partition_totals(store).select(*schemas.PARTITION_KEY, "first_offset", "last_offset")
-    records = Log(log, topic=None).read(store.spark)
-    passed = records.join(broadcast_if_small(spans), list(schemas.PARTITION_KEY))
-    passed = drop_copies(passed.where("log_offset BETWEEN first_offset AND last_offset"))
-    handled = store.read(JOURNAL).select(*schemas.RECORD_KEY).union(store.read(QUARANTINE).select(*schemas.RECORD_KEY))
+def missed_records(store: Store, log: str, topic: str = defaults.TOPIC, group: str = defaults.GROUP) -> DataFrame:
+    """An audit: the records between a consumer's start and its position that it neither applied nor quarantined."""
+    positions = Positions(store, [group])
+    records = Log(log, topic, start=positions.start[group]).read(store.spark)
+    passed = drop_copies(records.where(~at_or_beyond(positions.next[group])))
+    handled = _record_keys(store, PUBLISHED, QUARANTINE)
     return passed.join(handled, list(schemas.RECORD_KEY), "left_anti").select(*records.columns)
 
 
-def _write_start(store: Store, group: str, commits: str | None, journal: str | None, snapshots: str | None) -> None:
-    read = partial(read_parquet, store.spark)
-    with store.commit("start") as commit:
-        if commits:
-            positions = saved_positions(read(commits, schemas.OFFSET_COMMITS), group)
-            commit.write(POSITIONS, positions.withColumn("group_id", F.lit(group)))
-        if journal:
-            states = recover_states(read(journal, schemas.JOURNAL), read(snapshots, schemas.SNAPSHOTS))
-            commit.write(STATES, commit.write(RECOVERED, states))
-
+def overtaken_events(store: Store) -> DataFrame:
+    """An audit: the events applied after one that comes later in the log, which is named as ``overtaken_by``.
 
-def _consume(batch: DataFrame, commit: Commit, group: str, snapshot_every: int, fail_fast: bool) -> None:
-    store = commit.store
-    marked = mark_new(batch, store.read(POSITIONS))
-    # Rows from before the position are only counted, so their bytes need not be decoded.
-    marked = marked.withColumn("record_value", F.expr("if(is_new, record_value, NULL)"))
-    with cached(shed_bytes(translate_records(marked))) as rows:
+    Whatever is in the log is applied in its order. This can only happen to an account with records in several
+    partitions, when one is written to a shorter partition after the consumer has gone further in a longer one.
+    """
+    events, place = store.read(PUBLISHED), F.struct(*ledger.LOG_ORDER)
+    accounts = replay.by_position(events)
+    compared = accounts.scan(events, overtaken_by=running_max(place).before())
+    return compared.where(place < F.col("overtaken_by")).select(*events.columns, "overtaken_by")
+
+
+def _write_recovered(commit: Commit, journal: str, snapshots: str) -> None:
+    spark = commit.store.spark
+    events, saved = read_input(spark, journal, schemas.JOURNAL), read_input(spark, snapshots, schemas.SNAPSHOTS)
+    history.require_whole_histories(events, saved)
+    entries = history.number_histories(events, saved).withColumnRenamed("entry_no", "history_len")
+    lengths = commit.write(HISTORY, entries).groupBy("account_no").agg(F.max("history_len").alias("history_len"))
+    states = replay.recover_states(events, saved).join(lengths, "account_no", "left").fillna(0, ["history_len"])
+    states = commit.write(RECOVERED, states)
+    commit.write_all({STATES: states, SNAPSHOTS: states.withColumn("saved_at", F.current_timestamp())})
+
+
+@dataclass(frozen=True)
+class _Consumer:
+    """Handles one batch of records."""
+
+    group: str
+    positions: Positions
+    snapshot_every: int
+    fail_fast: bool
+
+    def __call__(self, batch: DataFrame, commit: Commit) -> None:
+        is_new = at_or_beyond(self.positions.next[self.group])
+        # Rows from before the position are only counted, so their bytes need not be decoded.
+        marked = batch.withColumn("is_new", is_new).withColumn("record_value", F.expr("if(is_new, record_value, NULL)"))
+        with cached(shed_bytes(translate_records(marked))) as rows:
+            figures = self._apply(rows, commit).collect()
+        if passed := [row for row in figures if row.first_passed is not None]:
+            commit.write(LATE, _never_seen(commit.store, batch.where(~is_new), passed))
+        moved = [(self.group, row.topic, row.log_partition, row.last_offset + 1) for row in figures if row.record_count]
+        self.positions.save(commit, moved)
+
+    def _apply(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        """Write what the new records bring about, and return the batch's figures."""
         commands, rejects = rows.where("is_new AND error IS NULL"), rows.where("is_new AND error IS NOT NULL")
-        if fail_fast:
+        if self.fail_fast:
             fail_on_errors(rejects).first()
-        states = store.read_for(STATES, commands, "account_no")
+        states = commit.store.read_for(STATES, commands, "account_no")
         events = ledger.apply_commands(commands, states, ledger.by_account(commands, ledger.LOG_ORDER))
-        events, rejects = commit.write_all(
-            {JOURNAL: events.withColumn("persistence_id", keys.persistence_id()), QUARANTINE: drop_copies(rejects)}
-        )
-        *_, figures = commit.write_all(
+        history_len = F.expr("seq_no + coalesce(opening.history_len - opening.seq_no, 0)")
+        events = events.withColumns({"persistence_id": keys.persistence_id(), "history_len": history_len})
+        events, rejects = commit.write_all({JOURNAL: events, QUARANTINE: drop_copies(rejects)})
+        return commit.write_all(
             {
-                SNAPSHOTS: ledger.snapshot_points(events, snapshot_every).withColumnRenamed("ts", "saved_at"),
-                STATES: ledger.closing_states(events),
+                SNAPSHOTS: ledger.snapshot_points(events, self.snapshot_every).withColumnRenamed("ts", "saved_at"),
+                STATES: ledger_storage.last_states(events),
                 PUBLISHED: events,
                 BATCH_FIGURES: _figures(rows, events, rejects).withColumn("batch", F.lit(commit.label)),
             }
-        )
-    moved = figures.where("record_count > 0").selectExpr("*", "last_offset + 1 AS next_offset")
-    commit.write(POSITIONS, moved.withColumn("group_id", F.lit(group)))
+        )[-1]
+
+
+def _record_keys(store: Store, first: Table, *more: Table) -> DataFrame:
+    places = store.read(first).select(*schemas.RECORD_KEY)
+    return places.union(_record_keys(store, *more)) if more else places
+
+
+def _never_seen(store: Store, records: DataFrame, passed: list[Row]) -> DataFrame:
+    """Those of the records from before the position that are no repeats. Only their range of offsets is looked up."""
+    low, high = min(row.first_passed for row in passed), max(row.last_passed for row in passed)
+    seen = _record_keys(store, PUBLISHED, QUARANTINE, LATE).where(F.col("log_offset").between(low, high))
+    return drop_copies(records).join(seen, list(schemas.RECORD_KEY), "left_anti")
 
 
 def _figures(rows: DataFrame, events: DataFrame, rejects: DataFrame) -> DataFrame:
     stages = (
-        rows.selectExpr(*schemas.PARTITION_KEY, "bigint(NULL) AS log_offset", "'read' AS kind")
-        .union(events.select(*schemas.RECORD_KEY, "kind"))
-        .union(rejects.selectExpr(*schemas.RECORD_KEY, "'rejected'"))
+        events.selectExpr(*schemas.RECORD_KEY, "kind", "bigint(NULL) AS passed")
+        .union(rejects.selectExpr(*schemas.RECORD_KEY, "'rejected'", "NULL"))
+        .union(rows.selectExpr(*schemas.PARTITION_KEY, "NULL", "'read'", "if(is_new, NULL, log_offset)"))
     )
     return stages.groupBy(*schemas.PARTITION_KEY).agg(
         count_kind("read").alias("rows_read"),
@@ -158,4 +214,6 @@ def _figures(rows: DataFrame, events: DataFrame, rejects: DataFrame) -> DataFram
         F.max("log_offset").alias("last_offset"),
         *[count_kind(kind).alias(kind) for kind in ("rejected", "credited", "debited", "declined")],
         count_kind("balance").alias("inquiries"),
+        F.min("passed").alias("first_passed"),
+        F.max("passed").alias("last_passed"),
     )

@@ -3,25 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook import schemas
 from passbook.operators.groups import drop_copies
-from passbook.operators.offsets import mark_new, saved_positions
+from passbook.operators.offsets import lag_at_commits
 from passbook.sources.feeds import stream_folder
-from passbook.sources.log import Log
+from passbook.sources.log import Log, Offsets, any_of
 from passbook.sources.store import Commit, Store, Table
-from passbook.sources.tables import read_parquet
+from passbook.streaming.ordered import Pace, run_in_order
+from passbook.streaming.positions import COMMITS, Positions, copy_commits, progress_of_groups
 from passbook.streaming.repeats import first_of_each
 from passbook.streaming.runner import run_stream
 
-RECORDS = Table("records", schemas.COMMAND_LOG)
-POSITIONS = Table("positions", "topic string, log_partition int, next_offset bigint", key=schemas.PARTITION_KEY)
+RECORDS = Table("records", f"group_id string, {schemas.COMMAND_LOG}")
+LAG = Table(
+    "lag",
+    "commit_id bigint, group_id string, topic string, log_partition int, remaining bigint, backlog bigint, "
+    "reread bigint",
+)
 PUBLISHED = Table("published", schemas.JOURNAL)
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """What a group reads: all topics, one ``topic``, or some ``partitions`` of it. A group may have several."""
+
+    group: str
+    topic: str | None = None
+    partitions: Sequence[int] | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Subscription:
+        """Read ``GROUP[:TOPIC[:PARTITION,...]]``."""
+        group, topic, partitions = [*text.split(":", 2), None, None][:3]
+        return cls(group, topic, None if partitions is None else [int(number) for number in partitions.split(",")])
+
+
 def run_subscription(
     spark: SparkSession,
     log: str,
@@ -30,17 +51,40 @@ def run_subscription(
     out: str,
     topic: str | None = None,
     partitions: Sequence[int] | None = None,
+    pace: Pace = Pace(),
     interval: str | None = None,
 ) -> Store:
     """Deliver a log to ``records`` from a group's saved positions, or else from each partition's earliest record.
 
     A log is read in offset order, so one position per partition is all it takes to recognise a repeat.
     """
-    store = Store(spark, out)
-    if not store.has("start"):
-        with store.commit("start") as commit:
-            commit.write(POSITIONS, saved_positions(read_parquet(spark, commits, schemas.OFFSET_COMMITS), group))
-    return run_stream(Log(log, topic, partitions).stream(spark), store, _deliver, interval)
+    return _deliver(Store(spark, out), log, commits, [Subscription(group, topic, partitions)], pace, interval)
+
+
+def run_catch_up(
+    spark: SparkSession, log: str, commits: str, subscriptions: Sequence[Subscription], out: str, pace: Pace = Pace()
+) -> Store:
+    """Bring several groups from their saved positions to the end of the log, which is read once for all of them.
+
+    Each group's records go to ``records``. ``commits`` in the output folder is a copy of the given table with new
+    commits after every batch, and ``lag`` reports on all of them unless the job was told to stop early. An output
+    folder keeps its subscriptions; for others, start a new one from its ``commits``.
+    """
+    store = _deliver(Store(spark, out), log, commits, subscriptions, pace, None)
+    if pace.stop_after is None:
+        with store.commit("lag") as commit:
+            commit.replace(LAG, lag_at_commits(store.read(COMMITS), Log(log, topic=None).read(spark)))
+    return store
+
+
+def catch_up_report(store: Store, log: str, subscriptions: Sequence[Subscription]) -> DataFrame:
+    """Per group and partition of the log that it reads: where it started, what was delivered and its last commit."""
+    reader = ["group_id", *schemas.PARTITION_KEY]
+    partitions = Log(log, topic=None).read(store.spark).select(*schemas.PARTITION_KEY).distinct()
+    subscribed = partitions.select(_each_group(log, subscriptions, {}), "*")
+    counts = store.read(RECORDS).groupBy(reader).count()
+    report = subscribed.join(progress_of_groups(store), reader, "left").join(counts, reader, "left")
+    return report.selectExpr(*reader, "start_offset", "coalesce(count, 0) AS delivered", "commit_id", "next_offset")
 
 
 def run_publisher(spark: SparkSession, journal: str, out: str, interval: str | None = None) -> Store:
@@ -49,6 +93,31 @@ def run_publisher(spark: SparkSession, journal: str, out: str, interval: str | N
     return run_stream(events, Store(spark, out), lambda batch, commit: commit.write(PUBLISHED, batch), interval)
 
 
-def _deliver(batch: DataFrame, commit: Commit) -> None:
-    delivered = commit.write(RECORDS, drop_copies(mark_new(batch, commit.store.read(POSITIONS)).where("is_new")))
-    commit.write(POSITIONS, delivered.groupBy(*schemas.PARTITION_KEY).agg(F.expr("max(log_offset) + 1 AS next_offset")))
+def _deliver(
+    store: Store, log: str, commits: str, subscriptions: Sequence[Subscription], pace: Pace, interval: str | None
+) -> Store:
+    if not store.has("start"):
+        with store.commit("start") as commit:
+            copy_commits(commit, commits)
+    positions = Positions(store, [subscription.group for subscription in subscriptions])
+
+    def write_batch(batch: DataFrame, commit: Commit) -> None:
+        addressed = drop_copies(batch).select(_each_group(log, subscriptions, positions.next), "*")
+        reached = commit.write(RECORDS, addressed).groupBy("group_id", *schemas.PARTITION_KEY)
+        positions.save(commit, reached.agg(F.max("log_offset") + 1).collect())
+
+    source = Log.covering(log, [_view(log, subscription, positions.start) for subscription in subscriptions])
+    return run_in_order(source, "log_offset", store, write_batch, pace, interval)
+
+
+def _view(log: str, subscription: Subscription, offsets: dict[str, Offsets]) -> Log:
+    return Log(log, subscription.topic, subscription.partitions, offsets.get(subscription.group, {}))
+
+
+def _each_group(log: str, subscriptions: Sequence[Subscription], offsets: dict[str, Offsets]) -> Column:
+    """Repeats a record for each ``group_id`` that reads it from the given offsets on."""
+    wanted: dict[str, list[Column]] = {}
+    for subscription in subscriptions:
+        wanted.setdefault(subscription.group, []).append(_view(log, subscription, offsets).holds())
+    groups = F.array(*[F.when(any_of(conditions), group) for group, conditions in wanted.items()])
+    return F.explode(F.array_compact(groups.cast("array<string>"))).alias("group_id")

@@ -9,11 +9,11 @@ from passbook import schemas
 from passbook.operators import ledger
 from passbook.operators.commands import usable_commands
 from passbook.operators.groups import OrderedGroups
-from passbook.sources.feeds import stream_folder
+from passbook.sources.feeds import Folder
 from passbook.sources.scratch import cached
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import read_parquet
-from passbook.streaming.runner import run_stream
+from passbook.streaming.ordered import Pace, run_in_order
 
 EVENTS = Table("events", schemas.EVENTS)
 STALE = Table("stale", f"{schemas.COMMANDS}, copies bigint")
@@ -21,7 +21,12 @@ STATES = Table("states", f"{schemas.STATES}, last_seq bigint", key=("account_no"
 
 
 def run_ledger_stream(
-    spark: SparkSession, commands: str, out: str, states: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    commands: str,
+    out: str,
+    states: str | None = None,
+    pace: Pace = Pace(),
+    interval: str | None = None,
 ) -> Store:
     """Append one row to ``events`` per command that arrives in a folder, keeping ``states`` for ever.
 
@@ -34,12 +39,11 @@ def run_ledger_stream(
         with store.commit("start") as commit:
             if states:
                 commit.write(STATES, read_parquet(spark, states, STATES.schema))
-    arriving = usable_commands(stream_folder(spark, commands, schemas.COMMANDS, ordered=True))
-    return run_stream(arriving, store, _decide, interval)
+    return run_in_order(Folder(commands, schemas.COMMANDS), "seq", store, _decide, pace, interval)
 
 
 def _decide(batch: DataFrame, commit: Commit) -> None:
-    counted = batch.groupBy("seq", "account_no", "ts", "command").agg(
+    counted = usable_commands(batch).groupBy("seq", "account_no", "ts", "command").agg(
         F.first("amount").alias("amount"), F.count("*").alias("copies")
     )
     with cached(counted) as commands:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.functions import money
 from passbook.functions.clock import plus_seconds, utc_hour
-from passbook.operators.offsets import match_acks
 from passbook.sources.feeds import stream_folder
 from passbook.sources.log import Log
-from passbook.sources.store import Store, Table
+from passbook.sources.scratch import cached
+from passbook.sources.store import Commit, Store, Table
 from passbook.streaming.repeats import first_of_each
 from passbook.streaming.runner import run_stream
 
@@ -25,10 +27,16 @@ DECLINE_BURSTS = Table(
     "account_no string, window_start timestamp, declines bigint, first_seq bigint, last_seq bigint",
     key=("account_no", "window_start"),
 )
-PUBLISH_OUTCOMES = Table(
-    "publish_outcomes",
-    "topic string, log_partition int, log_offset bigint, record_ts timestamp, first_acked_at timestamp, outcome string",
-    key=schemas.RECORD_KEY,
+
+# A record that was published on time is remembered as one bit of its block of 64 offsets. Only the others have rows,
+# and so have acknowledgements that came before their record.
+ON_TIME = Table(
+    "on_time", "block bigint, topic string, log_partition int, bits bigint", key=("block", *schemas.PARTITION_KEY)
+)
+UNSETTLED = Table(
+    "unsettled",
+    "block bigint, topic string, log_partition int, log_offset bigint, record_ts timestamp, first_acked_at timestamp",
+    index=ON_TIME,
 )
 
 
@@ -52,7 +60,7 @@ def run_hourly_totals(spark: SparkSession, journal: str, out: str, interval: str
         .agg(
             F.count("position").alias("event_count"),
             F.expr("count_if(position IS NULL) AS accounts"),
-            money.total(F.expr("if(position IS NULL, NULL, amount)")).alias("total"),
+            money.total("if(position IS NULL, NULL, amount)").alias("total"),
         )
     )
     return _keep_current(totals, HOURLY_TOTALS, out, interval)
@@ -91,20 +99,38 @@ def run_publish_watch(
     timeout_seconds: float = defaults.PUBLISH_TIMEOUT_SECONDS,
     interval: str | None = None,
 ) -> Store:
-    """Keep each record's row in ``publish_outcomes``: ``unpublished`` at first, then ``slow`` or ``on_time``."""
+    """Keep each record in ``unsettled`` until an acknowledgement shows that it was published within the timeout."""
     source = Log(log, topic)
-    matched = match_acks(source.stream(spark), source.select(stream_folder(spark, acks, schemas.PUBLISH_ACKS)))
-    outcome = (
-        F.when(F.isnull("first_acked_at"), "unpublished")
-        .when(F.col("first_acked_at") > plus_seconds("record_ts", timeout_seconds), "slow")
-        .otherwise("on_time")
-    )
-    return _keep_current(matched.withColumn("outcome", outcome), PUBLISH_OUTCOMES, out, interval)
+    records = source.stream(spark).select(*schemas.RECORD_KEY, "record_ts")
+    acknowledged = source.select(stream_folder(spark, acks, schemas.PUBLISH_ACKS))
+    acknowledged = acknowledged.selectExpr(*schemas.RECORD_KEY, "acked_at AS first_acked_at")
+    both = records.unionByName(acknowledged, allowMissingColumns=True)
+    both = both.withColumn("block", F.shiftright("log_offset", 6))
+    return run_stream(both, Store(spark, out), partial(_settle, timeout_seconds=timeout_seconds), interval)
 
 
 def overdue_records(store: Store) -> DataFrame:
-    """The records that a publish watch currently holds to be slow or unpublished."""
-    return store.read(PUBLISH_OUTCOMES).where("outcome != 'on_time'")
+    """The records that a publish watch currently holds to be ``slow`` or ``unpublished``."""
+    records = store.read(UNSETTLED).where("record_ts IS NOT NULL").drop("block")
+    return records.withColumn("outcome", F.expr("if(first_acked_at IS NULL, 'unpublished', 'slow')"))
+
+
+def _settle(batch: DataFrame, commit: Commit, timeout_seconds: float) -> None:
+    """Rewrite the blocks that a batch of records and acknowledgements touches."""
+    block, bit = list(ON_TIME.key), "shiftleft(1L, int(log_offset & 63))"
+
+    def merged(rows: DataFrame) -> DataFrame:
+        earliest = [F.min(name).alias(name) for name in ("record_ts", "first_acked_at")]
+        return rows.groupBy(*block, "log_offset").agg(*earliest)
+
+    with cached(merged(batch)) as news:
+        masks, unsettled = (commit.store.read_for(table, news, "block") for table in (ON_TIME, UNSETTLED))
+        known = merged(news.unionByName(unsettled.join(news, block, "left_semi"))).join(masks, block, "left")
+        in_time = F.col("first_acked_at") <= plus_seconds("record_ts", timeout_seconds)
+        settled = (in_time | F.expr(f"bits & {bit} != 0")).eqNullSafe(True)
+        with cached(known.withColumn("settled", settled)) as judged:
+            bits = judged.groupBy(block).agg(F.expr(f"bit_or(coalesce(bits, 0) | if(settled, {bit}, 0)) AS bits"))
+            commit.write_all({ON_TIME: bits, UNSETTLED: judged.where("NOT settled")})
 
 
 def _keep_current(aggregate: DataFrame, table: Table, out: str, interval: str | None) -> Store:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passbook.session import changed_settings
 from passbook.sources.store import Commit, Store
 
 _STREAM_SETTINGS = {
@@ -16,8 +17,6 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Lets a small micro-batch be cached, and written, in few partitions.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -27,12 +26,12 @@ def run_stream(
     write_batch: Callable[[DataFrame, Commit], object],
     interval: str | None = None,
     output_mode: str = "append",
+    after_batch: Callable[[], object] = lambda: None,
 ) -> Store:
-    """Pass each micro-batch to ``write_batch`` inside one commit, keeping the checkpoint in the store's folder.
+    """Pass each micro-batch to ``write_batch`` inside one commit.
 
-    Without ``interval`` the stream works off what is there and stops. With one, such as ``"10 seconds"``, it runs
-    until it is stopped. Spark acknowledges a batch only after its commit, and delivers it again if the job dies in
-    between; such a batch is recognised by its commit and adds nothing.
+    Spark acknowledges a batch only after its commit, and delivers it again if the job dies in between; such a batch
+    is recognised by its commit and adds nothing.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -43,30 +42,39 @@ def run_stream(
             return
         with Store(batch.sparkSession, store.folder).commit(label) as commit:
             write_batch(batch, commit)
+        after_batch()
+
+    await_stream(stream, store, commit_once, interval, output_mode)
+    return store
+
+
+def await_stream(
+    stream: DataFrame,
+    store: Store,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Hand each micro-batch and its number to ``handle``, keeping the checkpoint in the store's folder.
 
+    Without ``interval`` the stream works off what is there and stops. With one, such as ``"10 seconds"``, it runs
+    until it is stopped.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _stream_settings(stream.sparkSession):
-        query = writer.foreachBatch(commit_once).start()
+        query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return store
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> AbstractContextManager:
     """A query copies the session's settings when it starts. Settings that the user chose are left alone."""
     settings = dict(_STREAM_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return changed_settings(spark, unset)

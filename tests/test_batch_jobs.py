@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from passbook import schemas
 from passbook.operators import history, replay
-from passbook.plans import deposit_only, inquiries, journal, log_replay, producer, reports, snapshots, state_table
+from passbook.plans import (
+    deposit_only,
+    inquiries,
+    journal,
+    log_replay,
+    producer,
+    repartition,
+    reports,
+    round_trip,
+    snapshots,
+    state_table,
+)
 from passbook.queries.inputs import paths, tables
+from passbook.session import changed_settings
 from passbook.sources.log import Log
 from passbook.sources.store import Store
 from passbook.streaming import consumer
-from tests.support import at, crash_at_commit, physical_plan, put, rows
+from tests.support import NO_SHORTCUTS, at, crash_at_commit, physical_plan, put, rows, shuffled_rows
 
 STATE = ("account_no", "balance", "seq_no", "journal_seq")
 DAY = 86_400
@@ -39,6 +51,75 @@ def test_produced_entries_reach_the_consumer_once_despite_crashes_and_reruns(spa
     assert rows(ledger.read(consumer.STATES), *STATE) == [("acc-1", 6.0, 2, 2)]
 
 
+def test_receipts_are_true_when_another_producer_takes_the_offsets(spark, tmp_path, monkeypatch):
+    log, append = str(tmp_path / "log"), Log.append
+    ours = put(tmp_path / "ours", schemas.RAW_COMMANDS, [(5, at(1), "1", "acc-1", "10")])
+    theirs = put(tmp_path / "theirs", schemas.RAW_COMMANDS, [(seq, at(2), "3", "acc-1", None) for seq in (5, 6)])
+
+    def overtaken(self, records):
+        monkeypatch.undo()
+        producer.run_producer(spark, theirs, log, str(tmp_path / "other"))
+        append(self, records)
+
+    monkeypatch.setattr(Log, "append", overtaken)
+    producer.run_producer(spark, ours, log, str(tmp_path / "out"))
+    put(tmp_path / "ours", schemas.RAW_COMMANDS, [(2, at(3), "3", "acc-1", None)])
+    receipts = producer.run_producer(spark, ours, log, str(tmp_path / "out")).read(producer.RECEIPTS)
+    assert rows(receipts, "seq", "log_offset", "record_ts") == [(2, 3, at(3)), (5, 2, at(1))]
+    assert rows(Log(log).read(spark), "log_offset", "record_ts") == list(enumerate(map(at, [2, 2, 1, 3])))
+
+
+def test_ten_more_entries_do_not_shuffle_those_produced_before(spark, tmp_path):
+    def produce(numbers):
+        entries = put(tmp_path / "in", schemas.RAW_COMMANDS, [(n, at(n), "1", f"acc-{n}", "1") for n in numbers])
+        producer.run_producer(spark, entries, str(tmp_path / "log"), str(tmp_path / "out"))
+
+    produce(range(20_000))
+    with changed_settings(spark, NO_SHORTCUTS):
+        assert shuffled_rows(spark, lambda: produce(range(20_000, 20_010))) < 500
+    assert Log(str(tmp_path / "log")).read(spark).count() == 20_010
+
+
+def test_ten_more_commands_neither_shuffle_nor_rewrite_the_journal(sliced, tmp_path):
+    credits = [(str(n), 1, at(0), "credited", 1.0, None) for n in range(9000)]
+    events = put(tmp_path / "journal", schemas.JOURNAL, credits)
+    stored = events, put(tmp_path / "snapshots", schemas.SNAPSHOTS, []), str(tmp_path / "out")
+
+    def append(first):
+        commands = [(first + n, str(n), at(0), "deposit", 2.0) for n in range(10)]
+        return journal.run_journal_append(sliced, put(tmp_path / str(first), schemas.COMMANDS, commands), *stored)
+
+    store = append(0)
+    before = set(store.read(journal.JOURNAL).inputFiles())
+    with changed_settings(sliced, NO_SHORTCUTS):
+        assert shuffled_rows(sliced, lambda: append(10)) < 500
+    assert before < set(store.read(journal.JOURNAL).inputFiles())
+    assert set(rows(store.read(journal.JOURNAL).where("seq >= 10"), "journal_seq", "balance")) == {(3, 5.0)}
+
+
+def test_a_round_trip_applies_and_reports_nothing_twice(spark, tmp_path, monkeypatch):
+    typed = [(1, at(0), "1", "acc-1", "10"), (2, at(1), "4", None, None), (3, at(2), "2", "acc-1", "4")]
+    folders = put(tmp_path / "in", schemas.RAW_COMMANDS, typed), *(str(tmp_path / n) for n in ("log", "ledger", "out"))
+    with crash_at_commit(monkeypatch, "outcomes"):
+        round_trip.run_round_trip(spark, *folders)
+    outcomes = round_trip.run_round_trip(spark, *folders, increments=2).read(round_trip.OUTCOMES)
+    expected = [(1, None, 0, "credited", 10.0), (2, "exit", None, None, None), (3, None, 1, "debited", 6.0)]
+    assert rows(outcomes, "seq", "error", "log_offset", "kind", "balance") == expected
+
+
+def test_a_repartitioned_topic_replays_to_the_same_states(spark, awkward_dir, tmp_path, monkeypatch):
+    (old,), new, out = paths(awkward_dir, "command_log"), str(tmp_path / "log"), str(tmp_path / "out")
+    with crash_at_commit(monkeypatch, "moved"):
+        repartition.run_repartition(spark, old, new, out, 8)
+    store = repartition.run_repartition(spark, old, new, out, 8)
+    before, after = (log_replay.run_replay(spark, log, str(tmp_path / name)) for name, log in (("a", old), ("b", new)))
+    assert rows(after.read(log_replay.STATES)) == rows(before.read(log_replay.STATES))
+    assert rows(store.read(repartition.SET_ASIDE)) == rows(before.read(log_replay.QUARANTINE))
+    assert Log(new).read(spark).count() == store.read(repartition.MOVES).count()
+    with pytest.raises(FileExistsError):
+        repartition.run_repartition(spark, old, new, str(tmp_path / "again"), 8)
+
+
 def test_replay_publishes_nothing_and_refuses_a_used_folder(spark, awkward_dir, tmp_path):
     (log,) = paths(awkward_dir, "command_log")
     store = log_replay.run_replay(spark, log, str(tmp_path))
@@ -143,6 +224,8 @@ def test_rewriting_a_day_of_statements_replaces_only_that_day(spark, tmp_path):
         (date(2025, 3, 1), "a", 1.0),
         (date(2025, 3, 2), "a", 4.0),
     ]
+    store = reports.run_statements(spark, commands("emptied", 3.0, [(0, "a")]), out, days=[date(2025, 3, 2)])
+    assert rows(store.read(reports.STATEMENTS), "booking_day", "closing") == [(date(2025, 3, 1), 1.0)]
 
 
 def test_progress_is_upserted_by_partition(spark, tmp_path):

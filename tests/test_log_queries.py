@@ -9,8 +9,9 @@ import pytest
 
 from passbook.defaults import TOPIC
 from passbook.queries import alerts, consumers, messages, publishing, recovery
+from passbook.schemas import PARTITION_KEY
 from tests import plain
-from tests.support import assert_same_rows, load
+from tests.support import assert_same_rows, load, rows
 
 by_account = itemgetter("account_no")
 
@@ -167,3 +168,77 @@ def test_redelivery_impact(sliced, data_dir):
 def test_alert_broadcast_job(sliced, awkward_dir):
     expected = plain.deliveries(plain.topic_commands(load(awkward_dir, "command_log")), load(awkward_dir, "alerts"))
     assert_same_rows(alerts.alert_broadcast_job(sliced, awkward_dir), expected)
+
+
+ENTRY = ("ts", "kind", "amount")
+
+
+def test_retention_job(sliced, awkward_dir):
+    expected = []
+    for account, events in plain.grouped(topic_events(awkward_dir), by_account).items():
+        blank = dict.fromkeys([*ENTRY, "seq_no", "balance"]) | {"account_no": account}
+        covered = max((event["journal_seq"] for event in events if event["seq_no"] % 10 == 0), default=0)
+        expected += [event | {"stored_as": "event", "place": event["journal_seq"]} for event in events[covered:]]
+        for saved in events[covered - 1 : covered] if covered else []:
+            expected.append(saved | dict.fromkeys(ENTRY) | {"stored_as": "snapshot", "place": covered})
+        for place, event in enumerate(event for event in reversed(events[:covered]) if event["kind"] != "balance"):
+            expected.append(blank | {name: event[name] for name in ENTRY} | {"stored_as": "history", "place": place})
+    assert_same_rows(consumers.consumer_retention_job(sliced, awkward_dir), expected)
+
+
+def test_inquiry_answer_job(sliced, awkward_dir):
+    recovered = recovery.recover_state(sliced, awkward_dir).toArrow().to_pylist()
+    states = {row["account_no"]: (row["balance"], row["seq_no"], row["journal_seq"]) for row in recovered}
+    stored = recovery.recover_history(sliced, awkward_dir).orderBy("history_pos").toArrow().to_pylist()
+    histories, told, expected = plain.grouped(stored, by_account), Counter(), []
+    for event in plain.ledger(unread_commands(awkward_dir, "ledger-main"), states):
+        entries = histories[event["account_no"]]
+        if event["kind"] != "balance":
+            entries.insert(0, event)
+            continue
+        for place, entry in enumerate(entries[: max(len(entries) - told[event["account_no"]], 1)] or [{}]):
+            listed = {name: entry.get(name) for name in ENTRY}
+            expected.append(event | listed | {"history_pos": place, "history_len": len(entries)})
+        told[event["account_no"]] = len(entries)
+    assert_same_rows(consumers.inquiry_answer_job(sliced, awkward_dir), expected)
+
+
+def test_catch_up_job(spark, awkward_dir):
+    commits = sorted(load(awkward_dir, "offset_commits"), key=itemgetter("commit_id"))
+    partitions = plain.grouped(plain.distinct_records(load(awkward_dir, "command_log")), itemgetter(*PARTITION_KEY))
+    last = {(row["group_id"], row["topic"], row["log_partition"]): row for row in commits}
+    found = {row[:3]: row[3:] for row in rows(consumers.consumer_catch_up_job(spark, awkward_dir))}
+    readers = [(group, TOPIC, number) for group in ("ledger-audit", "ledger-main") for number in range(5)]
+    assert list(found) == [*readers, ("ledger-manual", TOPIC, 0)]
+    for reader, (start, delivered, commit_id, next_offset) in found.items():
+        given, saved = last.get(reader, {}), plain.positions(commits, reader[0])
+        unread = [row["log_offset"] for row in plain.unread(partitions[reader[1:]], saved)]
+        assert (start, delivered) == (given.get("next_offset"), len(unread))
+        assert next_offset == (unread[-1] + 1 if unread else start)
+        assert commit_id > commits[-1]["commit_id"] if unread else commit_id == given["commit_id"]
+    assert len({commit_id for _, _, commit_id, _ in found.values()}) == len(found)
+
+
+def test_round_trip_job(spark, awkward_dir):
+    log = load(awkward_dir, "command_log")
+    last = {row["log_partition"]: row["log_offset"] for row in plain.distinct_records(log) if row["topic"] == TOPIC}
+    times = {entry["seq"]: entry["ts"] for entry in load(awkward_dir, "raw_commands")}
+    checked = messages.validate_commands(spark, awkward_dir).orderBy("seq").toArrow().to_pylist()
+    commands, result = plain.topic_commands(log), messages.command_round_trip_job(spark, awkward_dir)
+    for entry in (entry for entry in checked if not entry["error"]):
+        partition = abs(plain.string_hash(entry["account_no"])) % 5
+        last[partition] += 1
+        receipt = {"log_partition": partition, "log_offset": last[partition], "record_ts": times[entry["seq"]]}
+        commands.append(entry | receipt)
+    rejected = [dict.fromkeys(result.columns) | entry for entry in checked if entry["error"]]
+    assert_same_rows(result, rejected + [event for event in plain.ledger(commands) if "seq" in event])
+
+
+def test_repartition_job(sliced, awkward_dir):
+    filled, expected = Counter(), []
+    for row in plain.topic_commands(load(awkward_dir, "command_log")):
+        partition = abs(plain.string_hash(row["account_no"])) % 8
+        as_stored = {"key_hex": row["account_no"].encode().hex(), "value_hex": row["record_value"].hex()}
+        expected.append(row | as_stored | {"new_partition": partition, "new_offset": filled[partition]})
+        filled[partition] += 1
+    assert_same_rows(messages.topic_repartition_job(sliced, awkward_dir), expected)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
 from passbook import schemas
-from passbook.sources import log, store as stores
+from passbook.sources import files, log, store as stores
 from passbook.sources.feeds import split_in_order
-from passbook.sources.scratch import scratch_folder
+from passbook.sources.scratch import Generations, scratch_folder
 from passbook.sources.store import Store, Table
-from tests.support import at, crash_at_commit, physical_plan, rows, table
+from tests.support import at, crash_at_commit, physical_plan, pushed_filters, put, rows, table
 
 NOTES = Table("notes", "owner string, note bigint")
 OWNERS = Table("owners", "owner string, note bigint", key=("owner",))
@@ -45,7 +46,7 @@ def test_a_crash_leaves_the_last_complete_version(spark, tmp_path, monkeypatch):
 
 
 def test_groups_are_replaced_also_across_whole_copies_of_their_index(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "UPSERTS_PER_COPY", 2)
+    monkeypatch.setattr(stores, "MAX_VERSIONS", 3)
     store = Store(spark, str(tmp_path))
     write(store, "first", [("", 1), ("", 2), ("b", 1), ("b", 2)], OWNERS, OWNED)
     for note in range(3, 8):
@@ -88,10 +89,83 @@ def test_assigned_partitions_prune_folders(spark, tmp_path):
 
 
 def test_kafka_options_and_columns(spark):
-    shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest"}
+    shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest", "includeHeaders": "true"}
     assert log.Log("kafka://one:9092,two:9092", "t").kafka_options() == shared | {"subscribe": "t"}
     assert log.Log("kafka://one:9092,two:9092", "t", [0, 3]).kafka_options() == shared | {"assign": '{"t": [0, 3]}'}
     source = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = log.from_kafka(table(spark, source, [(b"k", b"v", "t", 3, 9, at(0))]))
     assert rows(records) == [(9, b"k", b"v", at(0), "t", 3)]
     assert rows(log.to_kafka(records), "key", "value", "topic", "partition") == [(b"k", b"v", "t", 3)]
+
+
+def test_kafka_starts_each_partition_at_its_saved_offset():
+    start = {("t", 0): 7, ("t", 2): 9, ("u", 0): 1}
+    for partitions, offsets in ((None, {"0": 7, "1": -2, "2": 9}), ([2, 4], {"2": 9, "4": -2})):
+        options = log.Log("kafka://one:9092", "t", partitions, start).kafka_options()
+        assert json.loads(options["startingOffsets"]) == {"t": offsets}
+
+
+def test_the_senders_clock_and_signature_survive_kafka(spark):
+    record = ("me", 5, 9, b"k", b"v", at(0.000001), "t", 3)
+    sent = log.to_kafka(table(spark, f"{log.SIGNATURE}, {schemas.COMMAND_LOG}", [record]))
+    stored = sent.selectExpr("*", "9L AS offset", "current_timestamp() AS timestamp")
+    assert rows(log.from_kafka(stored, signed=True)) == [record]
+
+
+@pytest.mark.parametrize("laid_out", [False, True])
+def test_start_offsets_reach_the_scan(spark, tmp_path, laid_out):
+    records = [(n, None, None, at(0), topic, partition) for n in (1, 5) for topic in ("t", "") for partition in (0, 1)]
+    if laid_out:
+        log.Log(str(tmp_path)).append(table(spark, schemas.COMMAND_LOG, records))
+    else:
+        put(tmp_path, schemas.COMMAND_LOG, records)
+    unread = log.Log(str(tmp_path), None, start={("t", 0): 5, ("t", 1): 6, ("", 0): 2}).read(spark)
+    assert rows(unread, *schemas.RECORD_KEY) == [("", 0, 5), ("", 1, 1), ("", 1, 5), ("t", 0, 5)]
+    assert all(f"GreaterThanOrEqual(log_offset,{offset})" in pushed_filters(unread) for offset in (2, 5, 6))
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_VERSIONS", 4)
+    store = Store(spark, str(tmp_path))
+    with store.commit("start") as commit:
+        commit.write(OWNERS, spark.range(100_000).selectExpr("string(id) AS owner", "0L AS note"))
+    large = set(store.read(OWNERS).inputFiles())
+    for note in range(1, 8):
+        write(store, "next", [(str(note % 3), note)], OWNERS)
+    assert large < set(store.read(OWNERS).inputFiles())
+    assert len(store.read(OWNERS).inputFiles()) < len(large) + 4
+    assert rows(store.read(OWNERS).where("note > 0")) == [("0", 6), ("1", 7), ("2", 5)]
+
+
+def test_reading_since_a_commit_also_after_compaction(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for note, label in enumerate(["add", "mark", "add"]):
+        write(store, label, [("a", note)], NOTES)
+    assert rows(store.read(NOTES, since="mark")) == [("a", 2)]
+    store.compact(NOTES)
+    assert rows(store.read(NOTES, since="mark")) == [("a", 2)]
+
+
+def test_another_jobs_table_is_read_without_its_failed_attempts(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    write(store, "one", [("a", 1)], NOTES)
+    with crash_at_commit(monkeypatch, "two"):
+        write(store, "two", [("a", 2)], NOTES)
+    assert rows(stores.read_input(spark, f"{tmp_path}/notes", NOTES.schema)) == [("a", 1)]
+
+
+def test_only_folders_of_the_same_run_are_released(spark, tmp_path):
+    write(Store(spark, str(tmp_path)), "earlier", [("a", 1)], NOTES)
+    store = Store(spark, str(tmp_path))
+    write(store, "own", [("a", 2)], NOTES)
+    store.compact(NOTES)
+    store.release(NOTES)
+    assert ["_earlier_" in folder for folder in store.unused_folders(NOTES)] == [True]
+    assert rows(store.read(NOTES)) == [("a", 1), ("a", 2)]
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    passes = Generations("numbers")
+    first = passes.advance(spark.range(3))
+    (file, *_), second = first.inputFiles(), passes.advance(first.where("id > 0"))
+    assert rows(second) == [(1,), (2,)] and not files.is_file(spark, file)

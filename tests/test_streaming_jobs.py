@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from passbook import schemas
-from passbook.defaults import TOPIC
+from passbook.defaults import GROUP, TOPIC
 from passbook.operators.replay import recover_states
+from passbook.session import changed_settings
 from passbook.sources.feeds import BATCH_BYTES_SETTING
 from passbook.sources.log import Log
 from passbook.sources.store import Store
 from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, monitors
+from passbook.streaming.positions import COMMITS
 from tests import plain
-from tests.support import at, crash_at_commit, load, put, rows, settings, table
+from tests.support import at, crash_at_commit, load, put, rows, table
 
 
 def record(offset, command="get_balance", amount=None, seconds=0, account="acc-1"):
@@ -41,7 +43,7 @@ def test_the_consumer_applies_each_record_once_across_a_crash(spark, tmp_path, o
     log = put(tmp_path / "log", schemas.COMMAND_LOG, [record(0), record(2, "deposit", 10.0), GARBAGE, GARBAGE])
     with crash_at_commit(monkeypatch, "batch-0", after_marker):
         consumer.run_consumer(spark, log, out, snapshot_every=2)
-    assert Store(spark, out).read(consumer.POSITIONS).count() == after_marker
+    assert Store(spark, out).read(COMMITS).count() == after_marker
     put(tmp_path / "log", schemas.COMMAND_LOG, [record(2, "deposit", 10.0), GARBAGE, record(7, "withdraw", 4.0)])
     store = consumer.run_consumer(spark, log, out, snapshot_every=2)
 
@@ -51,11 +53,12 @@ def test_the_consumer_applies_each_record_once_across_a_crash(spark, tmp_path, o
     assert journaled == [("classic-acc-acc-1", n) for n in (1, 2, 3)]
     assert rows(store.read(consumer.SNAPSHOTS), "journal_seq", "seq_no", "balance") == [(1, 0, 0.0), (3, 2, 6.0)]
     assert rows(store.read(consumer.QUARANTINE)) == [(*GARBAGE, "bad_bytes")]
-    assert rows(store.read(consumer.POSITIONS)) == [("ledger-main", TOPIC, 0, 8)]
+    assert rows(store.read(COMMITS).drop("committed_at")) == [(0, GROUP, TOPIC, 0, 4), (1, GROUP, TOPIC, 0, 8)]
     assert rows(consumer.partition_totals(store)) == [(TOPIC, 0, 7, 4, 0, 7, 1, 1, 1, 0, 1)]
 
     recovered = recover_states(store.read(consumer.JOURNAL), store.read(consumer.SNAPSHOTS))
-    assert rows(recovered, *consumer.STATES.columns) == rows(store.read(consumer.STATES))
+    states = store.read(consumer.STATES).drop("history_len")
+    assert rows(recovered, *states.columns) == rows(states)
     downstream = delivery.run_publisher(spark, f"{out}/journal", str(tmp_path / "downstream"))
     assert rows(downstream.read(delivery.PUBLISHED), "journal_seq") == [(1,), (2,), (3,)]
 
@@ -103,7 +106,7 @@ def test_a_batch_written_but_not_acknowledged_is_published_once(spark, tmp_path,
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out):
     for position in (1, 2):
         journal = put(tmp_path / "in", schemas.JOURNAL, [event(position)])
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         store = delivery.run_publisher(spark, journal, out)
     assert store.has("batch-1") and store.read(delivery.PUBLISHED).count() == 2
 
@@ -111,7 +114,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out):
 def test_an_ordered_stream_never_cuts_through_a_segment(spark, tmp_path, out):
     records = table(spark, schemas.COMMAND_LOG, [record(offset, "deposit", 1.0) for offset in range(40)])
     Log(str(tmp_path / "log")).append(records.repartition(8))
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         store = consumer.run_consumer(spark, str(tmp_path / "log"), out)
     assert rows(store.read(consumer.PUBLISHED), "log_offset", "balance") == [(n, n + 1.0) for n in range(40)]
 
@@ -165,12 +168,13 @@ def test_a_burst_has_one_current_row_per_window(spark, tmp_path, out):
 
 def test_an_acknowledgement_corrects_a_reported_record(spark, tmp_path, out):
     reports = []
-    for offsets, acked in (([0, 1], [(2, 1)]), ([2], [(0, 5), (1, 5.001)])):
+    for offsets, acked in (([0, 1], [(2, 1)]), ([2], [(0, 5), (1, 5.001)]), ([0, 2], [])):
         log = put(tmp_path / "log", schemas.COMMAND_LOG, map(record, offsets))
         acks = put(tmp_path / "acks", schemas.PUBLISH_ACKS, [(n, TOPIC, 0, n, at(delay), None) for n, delay in acked])
         overdue = monitors.overdue_records(monitors.run_publish_watch(spark, log, acks, out))
         reports.append(rows(overdue, "log_offset", "outcome"))
-    assert reports == [[(0, "unpublished"), (1, "unpublished")], [(1, "slow")]]
+    assert reports == [[(0, "unpublished"), (1, "unpublished")], [(1, "slow")], [(1, "slow")]]
+    assert Store(spark, out).read(monitors.UNSETTLED).count() == 1
 
 
 def test_a_request_is_released_once_and_in_batch_order(spark, tmp_path, out):
@@ -188,15 +192,22 @@ def test_a_request_is_released_once_and_in_batch_order(spark, tmp_path, out):
     assert rows(store.read(id_requests.REQUESTS)) == [(1, 2, 2, 3, at(10))]
 
 
-def test_a_late_command_shifts_windows_and_corrects_deliveries(spark, tmp_path, out):
+def test_a_late_command_shifts_windows_and_corrects_matches(spark, tmp_path, out):
     delivered = []
     for commands, raised in (([(0, 40), (1, 80)], [59, 60]), ([(2, 140)], [140]), ([(3, 0)], [90])):
         log = put(tmp_path / "log", schemas.COMMAND_LOG, [record(offset, seconds=sent) for offset, sent in commands])
         notices = put(tmp_path / "alerts", schemas.ALERTS, [(seconds, at(seconds), None) for seconds in raised])
         store = alerts.run_alert_broadcast(spark, log, notices, out)
-        delivered.append(rows(alerts.standing_deliveries(store), "alert_id", "window_start"))
+        delivered.append(rows(alerts.standing_matches(store), "alert_id", "window_start"))
     assert delivered == [
         [(59, at(40)), (60, at(40))],
         [(59, at(40)), (60, at(40)), (140, at(140))],
         [(59, at(0)), (90, at(80)), (140, at(140))],
     ]
+    assert store.read(alerts.DELIVERIES).isEmpty()
+
+    closed = []
+    for before in (at(90), None, None):
+        alerts.run_alert_delivery(spark, out, before)
+        closed.append(rows(spark.read.parquet(f"{out}/deliveries"), "alert_id", "window_start"))
+    assert closed == [delivered[-1][:1], delivered[-1], delivered[-1]]

@@ -2,6 +2,9 @@
 
 A forecast is the partition's mean load times a factor for the weekday and one for the hour of the day. Accounts
 are hashed to partitions, so all partitions share one rhythm, and the factors are learned from all of them.
+
+Every hour before the cutoff is learned from, weighted by how recent and how fully observed its day is. A day that
+holds only a straggler says little about that day's traffic, and a day before the topic existed says nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +21,13 @@ from passbook.sources.scratch import materialize
 from passbook.sources.tables import write_new
 
 _WEEK = 168
+_MEMORY_DAYS = 28.0
+
+# The factors are learned as if this share of evenly spread records had been seen as well.
+_PRIOR = 0.01
+
+# The forecast is judged against the mean of so many hours before the cutoff.
+_BASELINE_HOURS = 3 * _WEEK
 
 
 def hourly_counts(records: DataFrame, cutoff: datetime) -> DataFrame:
@@ -30,43 +40,55 @@ def hourly_counts(records: DataFrame, cutoff: datetime) -> DataFrame:
     return distinct.groupBy("log_partition", "hour").agg(F.count("*").alias("records"))
 
 
-def forecast_week(counts: DataFrame, weeks: int = 3) -> DataFrame:
-    """The ``forecast`` for hours 0 to 167 of every partition that has a past, from the last ``weeks`` of it.
+def forecast_week(counts: DataFrame, memory_days: float = _MEMORY_DAYS) -> DataFrame:
+    """The ``forecast`` for hours 0 to 167 of every partition that has a past.
 
-    ``level`` is the partition's hourly mean. The factors are smoothed towards 1 by one record per bin. A younger
-    topic is learned from its whole weeks, so that the time before it existed does not count as quiet.
+    A day that lies ``memory_days`` back weighs half as much as the last one. Each factor compares the records seen
+    in its bin with those that the mean would put into the hours observed there, and is drawn slightly towards 1.
     """
-    days = -((counts.agg(F.min("hour")).first()[0] or 0) // 24)
-    weeks = max(1, min(weeks, days // 7))
-    # Older hours keep their partition in the result but teach nothing.
-    past = counts.where("hour < 0").withColumn("records", F.expr(f"if(hour >= {-weeks * _WEEK}, records, 0)"))
-    past = past.selectExpr("*", f"pmod(hour, {_WEEK}) div 24 AS day_of_week", "pmod(hour, 24) AS hour_of_day")
-    levels = past.groupBy("log_partition").agg((F.sum("records") / (weeks * _WEEK)).alias("level"))
+    past = counts.where("hour < 0").selectExpr("*", "(hour - 23) div 24 AS day", "pmod(hour, 24) AS hour_of_day")
+    days = past.groupBy("day").agg(F.count_distinct("hour").alias("busy_hours"))
+    days = days.selectExpr("day", f"pow(busy_hours / 24, 3) / (1 - (day + 1) / {memory_days}D) AS weight")
+    past = past.join(days, "day").selectExpr("*", "records * weight AS seen", "pmod(day, 7) AS day_of_week")
+    past, days = materialize(past, "weighted"), days.withColumn("day_of_week", F.expr("pmod(day, 7)"))
+    seen, observed = past.agg(F.sum("seen")).scalar(), days.agg(F.sum("weight")).scalar()
+
+    levels = past.groupBy("log_partition").agg(F.sum("seen").alias("load"))
+    weekdays = past.groupBy("day_of_week").agg(F.sum("seen").alias("on_day"))
+    weekdays = weekdays.join(days.groupBy("day_of_week").agg(F.sum("weight").alias("days")), "day_of_week")
+    daytimes = past.groupBy("hour_of_day").agg(F.sum("seen").alias("at_hour"))
     hours = levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
-    hours = hours.selectExpr("*", "hour div 24 AS day_of_week", "hour % 24 AS hour_of_day", "level AS forecast")
-    total = past.agg(F.sum("records")).scalar()
-    for cycle, bins in (("day_of_week", 7), ("hour_of_day", 24)):
-        seen = past.groupBy(cycle).agg(F.sum("records").alias("seen"))
-        factor = F.expr(f"{bins}D * (coalesce(seen, 0) + 1)") / (total + bins)
-        hours = hours.join(seen, cycle, "left").withColumn("forecast", F.col("forecast") * factor).drop("seen", cycle)
-    return hours
+    hours = hours.selectExpr("*", "hour div 24 AS day_of_week", "hour % 24 AS hour_of_day")
+    hours = hours.join(weekdays, "day_of_week", "left").join(daytimes, "hour_of_day", "left").fillna(0.0)
+    by_weekday = (F.col("on_day") / seen + _PRIOR / 7) / (F.col("days") / observed + _PRIOR / 7)
+    by_daytime = (F.col("at_hour") / seen * 24 + _PRIOR) / (1 + _PRIOR)
+    forecast = F.col("load") / observed / 24 * by_weekday * by_daytime
+    return hours.select("log_partition", "hour", F.round(forecast, 9).alias("forecast"))
 
 
 def run_forecast(
-    spark: SparkSession, log: str, out: str, cutoff: datetime, topic: str = defaults.TOPIC, weeks: int = 3
+    spark: SparkSession,
+    log: str,
+    out: str,
+    cutoff: datetime,
+    topic: str = defaults.TOPIC,
+    memory_days: float = _MEMORY_DAYS,
 ) -> DataFrame:
     """Write the ``forecast`` for the week from ``cutoff``, beside the actual counts, to a new folder.
 
-    ``quality`` compares its absolute error with that of always forecasting a partition's hourly mean.
+    ``quality`` compares its absolute error with that of always forecasting a partition's three-week mean.
     """
     counts = materialize(hourly_counts(Log(log, topic).read(spark), cutoff), "hourly")
-    compared = forecast_week(counts, weeks).join(counts, ["log_partition", "hour"], "left")
+    recent = counts.where(F.col("hour").between(-_BASELINE_HOURS, -1)).groupBy("log_partition")
+    means = recent.agg((F.sum("records") / _BASELINE_HOURS).alias("level"))
+    compared = forecast_week(counts, memory_days).join(counts, ["log_partition", "hour"], "left")
+    compared = compared.join(means, "log_partition", "left")
     compared = compared.selectExpr(
         "log_partition",
         f"timestamp_micros({clock.to_micros(cutoff)}L + hour * {clock.HOUR}L) AS hour_start",
         "coalesce(records, 0) AS actual",
         "forecast",
-        "level",
+        "coalesce(level, 0) AS level",
     )
     written = write_new(compared, f"{out}/forecast")
     errors = written.selectExpr("sum(abs(actual - forecast)) AS error", "sum(abs(actual - level)) AS error_of_mean")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
@@ -13,10 +14,13 @@ from passbook.functions.events import count_kind
 from passbook.functions.money import finite
 from passbook.operators.groups import drop_copies
 from passbook.sources.scratch import materialize
-from passbook.sources.tables import read_parquet, write_new
+from passbook.sources.tables import local_table, read_parquet, write_new
 
 FEATURES = ["credit_share", "decline_share", "inquiry_share", "log_amount"]
 
+# One row: each feature's mean and standard deviation, and each segment's centre among the scaled features.
+MODEL = "means array<double>, deviations array<double>, centres array<array<double>>"
+
 # Accounts with fewer events say too little about their habits.
 MIN_EVENTS = 5
 
@@ -42,25 +46,33 @@ def run_segmentation(
 ) -> DataFrame:
     """Learn segments by k-means on features scaled to variance 1.
 
-    Writes ``model`` and ``segments`` to a new folder. If no two accounts differ, there is one segment and no model.
+    Writes ``model`` and ``segments`` to a new folder. If no two accounts differ, the model has one segment.
     """
     habits = materialize(account_habits(read_parquet(spark, journal, schemas.JOURNAL)), "habits")
-    if len(habits.select(*FEATURES).distinct().take(2)) < 2:
-        return write_new(habits.withColumn("segment", F.lit(0)), f"{out}/segments")
-    stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="habits"),
-        StandardScaler(inputCol="habits", outputCol="scaled", withMean=True),
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.005),
-    ]
-    model = Pipeline(stages=stages).fit(habits)
-    model.save(f"{out}/model")
-    return write_new(_place(model, habits), f"{out}/segments")
+    means = F.array(*[F.expr(f"coalesce(avg({name}), 0)") for name in FEATURES])
+    spreads = F.array(*[F.expr(f"if(max({name}) > min({name}), stddev({name}), 0)") for name in FEATURES])
+    means, spreads = habits.agg(means, spreads).first()
+    deviations, centres = [spread or 1.0 for spread in spreads], [[0.0] * len(FEATURES)]
+    if any(spreads):
+        points = habits.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
+        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    write_new(local_table(spark, MODEL, [(means, deviations, centres)]), f"{out}/model")
+    return write_new(_place(habits, out), f"{out}/segments")
 
 
 def place_accounts(journal: DataFrame, learned: str) -> DataFrame:
     """Put the accounts of any journal into the segments saved in the folder ``learned``."""
-    return _place(PipelineModel.load(f"{learned}/model"), account_habits(journal))
+    return _place(account_habits(journal), learned)
+
+
+def _scaled(means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
+    return [(F.col(name) - mean) / deviation for name, mean, deviation in zip(FEATURES, means, deviations)]
 
 
-def _place(model: PipelineModel, habits: DataFrame) -> DataFrame:
-    return model.transform(habits).select(*habits.columns, "segment")
+def _place(habits: DataFrame, learned: str) -> DataFrame:
+    means, deviations, centres = read_parquet(habits.sparkSession, f"{learned}/model", MODEL).first()
+    point = _scaled(means, deviations)
+    distances = [sum((own - other) ** 2 for own, other in zip(point, centre)) for centre in centres]
+    ranked = F.array(*[F.struct(distance, F.lit(number).alias("segment")) for number, distance in enumerate(distances)])
+    return habits.withColumn("segment", F.array_min(ranked)["segment"])

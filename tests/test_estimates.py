@@ -113,6 +113,8 @@ def test_identical_accounts_share_a_segment(spark, tmp_path):
     events = [(account, n, at(0), "credited", 1.7e308, None) for account in "ab" for n in range(5)]
     learned = segments.run_segmentation(spark, put(tmp_path / "in", schemas.JOURNAL, events), str(tmp_path / "out"))
     assert rows(learned, "account_no", "segment") == [("a", 0), ("b", 0)]
+    placed = segments.place_accounts(table(spark, schemas.JOURNAL, events[:5]), str(tmp_path / "out"))
+    assert rows(placed, "account_no", "segment") == [("a", 0)]
 
 
 def test_decline_risk_ranks_the_held_out_week_and_never_looks_into_it(spark, large_dir, tmp_path):
@@ -152,9 +154,28 @@ def test_the_forecast_beats_the_mean_and_never_looks_ahead(spark, large_dir, tmp
     assert [row[3] for row in blind] == [row[3] for row in found]
 
 
-def test_a_young_topic_is_not_taken_for_a_quiet_one(spark):
-    counts = table(spark, "log_partition int, hour bigint, records bigint", [(0, hour, 10) for hour in range(-240, 0)])
-    assert set(rows(forecast.forecast_week(counts), "forecast")) == {(10.0,)}
+def forecasts(spark, counts: dict[int, int]) -> list[float]:
+    hourly = table(spark, "log_partition int, hour bigint, records bigint", [(0, *count) for count in counts.items()])
+    return [value for _, value in rows(forecast.forecast_week(hourly), "hour", "forecast")]
+
+
+@pytest.mark.parametrize("days", [3, 10, 13])
+def test_a_young_topic_is_not_taken_for_a_quiet_one_even_with_a_straggler(spark, days):
+    flat = dict.fromkeys(range(-24 * days, 0), 10)
+    assert set(forecasts(spark, flat)) == {10.0}
+    assert forecasts(spark, flat | {-24 * 32: 1}) == pytest.approx([10] * 168, rel=0.03)
+
+
+def test_records_of_any_age_move_the_forecast(spark):
+    flat = dict.fromkeys(range(-24 * 60, 0), 10)
+    assert max(forecasts(spark, flat | dict.fromkeys(range(-24 * 60, -24 * 59), 1000))) > 20
+
+
+def test_a_day_whose_money_overflows_comes_first(spark):
+    events = [("a", n, at(n // 2 * DAY), "credited", 1.7e308 if n < 2 else 5.0, None) for n in range(8)]
+    ranked = anomalies.rank_unusual_days(table(spark, schemas.JOURNAL, events))
+    first, *others = rows(ranked, "place", "score", "reason")
+    assert first == (1, math.inf, "money_in") and all(math.isfinite(score) for _, score, _ in others)
 
 
 def test_a_day_is_unusual_for_its_own_account_not_for_being_large(spark):

@@ -11,7 +11,7 @@ from passbook import defaults
 from passbook.operators.components import label_components
 from passbook.operators.groups import OrderedGroups
 from passbook.schemas import ENTITY_KEY
-from passbook.sources.scratch import materialize
+from passbook.sources.scratch import Generations, materialize
 
 _HIGHEST_INT = 2**31 - 1
 
@@ -42,6 +42,12 @@ def confusable_groups(assignments: DataFrame) -> DataFrame:
     return _with_group_figures(members, ["component"], *figures).drop("component")
 
 
+def list_holders(assignments: DataFrame) -> DataFrame:
+    """Each assignment with the number of ``holders`` of its ID. More than one holder is a ``collision``."""
+    counted = _with_group_figures(assignments, ["id_type", "id_value"], F.count("*").alias("holders"))
+    return counted.withColumn("collision", F.col("holders") > 1)
+
+
 def redraw_collisions(ids: DataFrame, seed: int = defaults.SEED, highest: int = _HIGHEST_INT) -> DataFrame:
     """Make each type's values unique. The first holder of a value keeps it; others draw until they find a free one.
 
@@ -51,7 +57,8 @@ def redraw_collisions(ids: DataFrame, seed: int = defaults.SEED, highest: int =
     keepers = materialize(ids.groupBy("id_type", "id_value").agg(F.min("pos").alias("pos")), "keepers")
     settled = keepers.selectExpr("pos", "id_type", "id_value AS old_value", "false AS redrawn", "id_value AS new_value")
     waiting = ids.join(keepers, "pos", "left_anti").selectExpr("pos", "id_type", "id_value AS old_value")
-    waiting = materialize(waiting, "colliding")
+    attempts = Generations("colliding")
+    waiting = attempts.advance(waiting)
     _check_room(keepers, waiting, highest)
 
     for attempt in itertools.count():
@@ -62,7 +69,7 @@ def redraw_collisions(ids: DataFrame, seed: int = defaults.SEED, highest: int =
         winners = winners.agg(F.min("pos").alias("pos"), F.min_by("old_value", "pos").alias("old_value"))
         winners = materialize(winners.withColumn("redrawn", F.lit(True)), "redrawn")
         settled = settled.unionByName(winners)
-        waiting = materialize(waiting.join(winners, "pos", "left_anti"), "colliding")
+        waiting = attempts.advance(waiting.join(winners, "pos", "left_anti"))
 
 
 def _check_room(keepers: DataFrame, waiting: DataFrame, highest: int) -> None:

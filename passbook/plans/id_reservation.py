@@ -1,37 +1,48 @@
-"""Reserving IDs. Answers are stored as they come, so no batch is ever asked for again."""
+"""Reserving IDs. Answers are committed in chunks, so a crash repeats the calls of one chunk at most."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passbook import defaults, schemas
 from passbook.operators.collisions import redraw_collisions
 from passbook.operators.id_batches import plan_batches
 from passbook.sources.id_generators import IdGenerator, call_generator
 from passbook.sources.id_service import IdService
+from passbook.sources.scratch import materialize
 from passbook.sources.store import Store, Table
 from passbook.sources.tables import read_parquet, write_new
 
 BATCHES = Table("batches", "request_no bigint, batch_no int, id_type string, ids array<int>, failure string")
 RESPONSES = Table("responses", schemas.ID_RESPONSES)
 
+CALLS_PER_COMMIT = 100_000
+
 
 def run_reservation(
-    spark: SparkSession, requests: str, out: str, generator: IdGenerator, batch_size: int = defaults.ID_BATCH_SIZE
+    spark: SparkSession,
+    requests: str,
+    out: str,
+    generator: IdGenerator,
+    batch_size: int = defaults.ID_BATCH_SIZE,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> Store:
     """Call ``generator`` for every batch that is not in ``batches`` yet. A failed batch is not retried."""
     store = Store(spark, out)
-    with store.commit("reserve") as commit:
-        commit.write(BATCHES, call_generator(_unanswered(store, requests, BATCHES, batch_size), generator))
-    return store
+    unanswered = _unanswered(store, requests, BATCHES, batch_size)
+    return _answer(store, unanswered, BATCHES, lambda batches: call_generator(batches, generator), calls_per_commit)
 
 
-def run_service_reservation(spark: SparkSession, requests: str, out: str, service: IdService) -> Store:
+def run_service_reservation(
+    spark: SparkSession, requests: str, out: str, service: IdService, calls_per_commit: int = CALLS_PER_COMMIT
+) -> Store:
     """Call the ID service for every batch that is not in ``responses`` yet, and store its answers unchanged."""
     store = Store(spark, out)
-    with store.commit("reserve") as commit:
-        commit.write(RESPONSES, service.call(_unanswered(store, requests, RESPONSES, defaults.ID_BATCH_SIZE)))
-    return store
+    unanswered = _unanswered(store, requests, RESPONSES, defaults.ID_BATCH_SIZE)
+    return _answer(store, unanswered, RESPONSES, service.call, calls_per_commit)
 
 
 def run_collision_repair(spark: SparkSession, ids: str, out: str, seed: int = defaults.SEED) -> DataFrame:
@@ -47,3 +58,17 @@ def _unanswered(store: Store, requests: str, answers: Table, batch_size: int) ->
     wanted = read_parquet(store.spark, requests, schemas.ID_REQUESTS).select("request_no", "id_type", "n")
     planned = plan_batches(wanted, batch_size=batch_size)
     return planned.join(store.read(answers), ["request_no", "batch_no"], "left_anti")
+
+
+def _answer(
+    store: Store, batches: DataFrame, answers: Table, call: Callable[[DataFrame], DataFrame], calls_per_commit: int
+) -> Store:
+    chunks = -(-batches.count() // calls_per_commit)
+    batches = batches.withColumn("chunk", F.pmod(F.xxhash64("request_no", "batch_no"), F.lit(max(chunks, 1))))
+    if chunks > 1:
+        batches = materialize(batches.repartitionByRange("chunk", "request_no", "batch_no"), "unanswered", ["chunk"])
+    tasks = store.spark.sparkContext.defaultParallelism
+    for chunk in range(chunks):
+        with store.commit("reserve") as commit:
+            commit.write(answers, call(batches.where(F.col("chunk") == chunk).repartition(tasks)))
+    return store

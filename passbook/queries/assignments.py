@@ -110,6 +110,19 @@ SELECT id_type, id_value, count(*) AS holders, count(*) > 1 AS collision,
 FROM zipped GROUP BY id_type, id_value"""
 
 
+def id_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holders of each ID, one row per holder, so that an ID with any number of them can be listed."""
+    holders = collisions.list_holders(zip_ids(spark, data_dir))
+    return holders.select("id_type", "id_value", "entity_pos", "holders", "collision")
+
+
+ID_HOLDERS_SQL = f"""
+WITH {_ZIPPED}
+SELECT id_type, id_value, entity_pos, count(*) OVER (PARTITION BY id_type, id_value) AS holders,
+       holders > 1 AS collision
+FROM zipped"""
+
+
 def id_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments written when each run's markets and selections are paired with its IDs as one list."""
     store = id_assignment.run_assignment(spark, *inputs.paths(data_dir, *_RUN_TABLES), scratch_folder(spark, "ids"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import md5
 from typing import NamedTuple
@@ -21,7 +22,7 @@ class Batch(NamedTuple):
     batch_size: int
 
 
-# Any picklable function from a batch to its IDs. Raising an exception fails that batch alone.
+# Any picklable function from a batch to its IDs. An exception, or anything but 32-bit integers, fails that batch alone.
 IdGenerator = Callable[[Batch], Iterable[int]]
 
 
@@ -43,7 +44,7 @@ def call_generator(batches: DataFrame, generator: IdGenerator) -> DataFrame:
             answers, failures = [], []
             for batch in map(Batch._make, zip(*[column.to_pylist() for column in chunk.columns])):
                 try:
-                    answers.append(list(generator(batch)))
+                    answers.append(array("i", iter(generator(batch))).tolist())
                     failures.append(None)
                 except Exception as error:
                     answers.append([])

@@ -18,7 +18,7 @@ from passbook.plans import id_assignment, id_reservation
 from passbook.queries import ids
 from passbook.sources.id_service import IdService, open_connection
 from passbook.sources.store import Store
-from tests.support import at, load, put, rows, table
+from tests.support import at, crash_at_commit, load, put, rows, table
 
 
 def requests_for(*counts):
@@ -63,6 +63,24 @@ def test_a_failed_batch_moves_later_ids_up_and_nothing_is_asked_twice(spark, tmp
     assert calls.value == 3
 
 
+def test_a_bad_answer_fails_only_its_own_batch(spark, tmp_path):
+    answers = [[2**31 - 1], [2**31], ["7"], [None], [1.5], None]
+    requests = put(tmp_path / "requests", schemas.ID_REQUESTS, requests_for(8 * len(answers)))
+    store = id_reservation.run_reservation(spark, requests, str(tmp_path), lambda batch: answers[batch.batch_no])
+    stored = store.read(id_reservation.BATCHES).selectExpr("batch_no", "ids", "failure IS NULL AS good")
+    assert rows(stored) == [(0, [2**31 - 1], True), *[(batch_no, [], False) for batch_no in range(1, 6)]]
+
+
+def test_a_crash_keeps_the_answers_of_finished_chunks(spark, tmp_path, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    job = put(tmp_path / "requests", schemas.ID_REQUESTS, requests_for(240)), str(tmp_path / "out")
+    with crash_at_commit(monkeypatch, "reserve", after_marker=True):
+        id_reservation.run_reservation(spark, *job, lambda batch: [calls.add(1) or 1], calls_per_commit=10)
+    assert 0 < calls.value < 30
+    store = id_reservation.run_reservation(spark, *job, lambda batch: [calls.add(1) or 1], calls_per_commit=10)
+    assert calls.value == store.read(id_reservation.BATCHES).count() == 30
+
+
 def test_the_service_client_speaks_http_and_stores_what_it_hears(spark, tmp_path):
     class Scripted(HTTPConnection):
         """The real HTTP client on an in-memory socket. The replies are made up for the test."""

@@ -55,9 +55,11 @@ def test_every_window_of_items_of_any_length_is_found_in_repetitive_texts(spark,
 @BOTH_WAYS
 def test_odd_rows(spark, broadcast_bytes):
     question = " ".join(prose("question", 13))
-    items = [(10, question), (9, question), (9, question), (None, "Nameless item"), (1, None), (2, "?!"), (3, "la " * 900)]
+    items = [(10, question), (9, question), (9, question), (None, "Nameless item"), (1, None), (2, "?!")]
+    items += [(3, "la " * 900)]
     texts = [(1, f"{question} {'pad ' * 247}"), (2, f"{question} {'pad ' * 248}"), (3, question.replace(" ", "_\n-"))]
-    texts += [(4, None), (5, ""), (None, "NAMELESS, item."), (6, "la " * 100_000), (7, "clean"), (7, question), texts[0]]
+    texts += [(4, None), (5, ""), (None, "NAMELESS, item."), (6, "la " * 100_000)]
+    texts += [(7, "clean"), (7, question), texts[0]]
     given, benchmark = corpus.with_clashing_columns(documents(spark, texts)), table(spark, BENCHMARK, items)
     assert measured(given, benchmark, broadcast_bytes=broadcast_bytes) == plain_overlaps(texts, items)
     kept = drop_contaminated(given, benchmark, broadcast_bytes=broadcast_bytes)

@@ -75,8 +75,8 @@ def test_p_values_by_hand_and_on_random_tokens(spark):
     draw = random.Random(11)
     tokens = ["0f" * 8, "0123456789abcdef", *[random_key(draw, "hex", 64) for _ in range(2000)]]
     battery = randomness.run_battery(F.col("text"), randomness.infer_encoding(F.col("text")))
-    tested = documents(spark, enumerate(tokens)).select("doc_id", battery.alias("p"))
-    alternating, ascending, *drawn = tested.withColumn("all", randomness.combine(F.col("p"))).orderBy("doc_id").collect()
+    tested = documents(spark, enumerate(tokens)).select("doc_id", battery.alias("p")).orderBy("doc_id")
+    alternating, ascending, *drawn = tested.withColumn("all", randomness.combine(F.col("p"))).collect()
     assert alternating.p.runs == pytest.approx(math.erfc(math.sqrt(15 / 2)), abs=1e-6)
     assert alternating.p.symbols < 1e-9 and alternating.p.serial < 1e-9
     assert ascending.p.symbols > 0.99 and ascending.p.classes > 0.9 and ascending.p.runs < 0.001

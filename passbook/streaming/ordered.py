@@ -8,10 +8,12 @@ ranges are stored first, so a job that stops half way goes on with the same ones
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.sources.feeds import Folder, max_batch_bytes
@@ -21,7 +23,9 @@ from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import local_table
 from passbook.streaming.runner import await_stream, run_stream
 
-RANGES = Table("ranges", "arrival bigint, part bigint, low bigint, high bigint, files array<string>")
+ARRIVALS = Table(
+    "arrivals", "number bigint, highs array<bigint>, files array<struct<file: string, low: bigint, high: bigint>>"
+)
 
 # Where the ranges would read each file more often than this, the backlog is sorted into scratch space once instead.
 _MAX_READS_PER_FILE = 4
@@ -62,71 +66,95 @@ def run_in_order(
     return store
 
 
+class _Arrival(NamedTuple):
+    """One micro-batch of the stream: where each of its ranges ends, and each file with its least and greatest value."""
+
+    number: int
+    highs: list[int]
+    files: list[tuple[str, int, int]]
+
+    def label(self, part: int) -> str:
+        return f"batch-{self.number}-{part}" if part else f"batch-{self.number}"
+
+    def bounds(self, first: int, last: int) -> tuple[int, int]:
+        """The least and greatest value of the ranges from ``first`` to ``last``."""
+        return self.highs[first - 1] + 1 if first else min(low for _, low, _ in self.files), self.highs[last]
+
+    def reads_per_file(self) -> float:
+        reads = [bisect_left(self.highs, high) - bisect_left(self.highs, low) + 1 for _, low, high in self.files]
+        return sum(reads) / len(reads)
+
+
+@dataclass
 class _Backlog:
-    """The ranges that have arrived but are not committed yet, in order."""
-
-    def __init__(
-        self, source: Log | Folder, order: str, store: Store, write_batch: Callable, pace: Pace, after_batch: Callable
-    ) -> None:
-        self.source, self.order, self.store, self.pace = source, order, store, pace
-        self.write_batch, self.after_batch = write_batch, after_batch
-        self.allowed = float("inf") if pace.stop_after is None else pace.stop_after
-        done = store.labels()
-        planned = store.read(RANGES).collect() if any(label.startswith("ranges-") for label in done) else []
-        self.pending = sorted(planned_range for planned_range in planned if _label(planned_range) not in done)
-
-    def receive(self, arrived: DataFrame, arrival: int) -> None:
+    """What has arrived but is not committed yet: ``pending`` has each such arrival with its open ranges, in order."""
+
+    source: Log | Folder
+    order: str
+    store: Store
+    write_batch: Callable[[DataFrame, Commit], object]
+    pace: Pace
+    after_batch: Callable[[], object]
+
+    def __post_init__(self) -> None:
+        self.allowed = float("inf") if self.pace.stop_after is None else self.pace.stop_after
+        self.pending: list[tuple[_Arrival, list[int]]] = []
+        done = self.store.labels()
+        stored = self.store.read(ARRIVALS).collect() if self.store.is_written(ARRIVALS) else []
+        for arrival in map(_Arrival._make, sorted(stored)):
+            if parts := [part for part in range(len(arrival.highs)) if arrival.label(part) not in done]:
+                self.pending.append((arrival, parts))
+
+    def receive(self, arrived: DataFrame, number: int) -> None:
         """Cut one micro-batch of the stream into ranges, unless Spark delivers it for the second time."""
-        if {f"batch-{arrival}", f"ranges-{arrival}"} & self.store.labels():
+        if {f"batch-{number}", f"arrival-{number}"} & self.store.labels():
             return
-        ranges = self._cut(arrived, arrival)
-        self.pending += ranges
-        if ranges and (len(self.pending) > 1 or not self.allowed):
-            with self.store.commit(f"ranges-{arrival}") as commit:
-                commit.write(RANGES, local_table(self.store.spark, RANGES.schema, ranges))
-        self.work_off()
+        if arrival := self._cut(arrived, number):
+            # A single range that is committed right away needs no note.
+            if self.pending or len(arrival.highs) > min(self.allowed, 1):
+                with self.store.commit(f"arrival-{number}") as commit:
+                    commit.write(ARRIVALS, local_table(self.store.spark, ARRIVALS.schema, [arrival]))
+            self.pending.append((arrival, list(range(len(arrival.highs)))))
+            self.work_off()
 
     def work_off(self) -> None:
         """Commit pending ranges for as long as the pace allows."""
-        due = self.pending[: min(self.allowed, len(self.pending))]
-        if not due:
-            return
-        rows = self.source.read(self.store.spark, located=True)
-        files = {file for due_range in due for file in due_range.files}
-        if sum(len(due_range.files) for due_range in due) > _MAX_READS_PER_FILE * len(files):
-            rows = self._within(rows, sorted(files), due[0].low, due[-1].high)
-            rows = materialize(rows.repartitionByRange(self.order).sortWithinPartitions(self.order), "backlog")
-        for due_range in due:
-            batch = self._within(rows, due_range.files, due_range.low, due_range.high).drop("file", "file_bytes")
-            with self.store.commit(_label(due_range)) as commit:
+        while self.pending and self.allowed:
+            arrival, parts = self.pending.pop(0)
+            due = min(self.allowed, len(parts))
+            self._commit(arrival, parts[:due])
+            self.allowed -= due
+            if parts[due:]:
+                self.pending.insert(0, (arrival, parts[due:]))
+
+    def _commit(self, arrival: _Arrival, parts: list[int]) -> None:
+        rows, in_order = self.source.read(self.store.spark, located=True), None
+
+        def in_place(low: int, high: int) -> DataFrame:
+            reaching = [file for file, least, greatest in arrival.files if least <= high and low <= greatest]
+            within = F.col("file").isin(reaching) & F.col(self.order).between(low, high)
+            return rows.where(within).drop("file", "file_bytes")
+
+        if min(arrival.reads_per_file(), len(parts)) > _MAX_READS_PER_FILE:
+            ranged = in_place(*arrival.bounds(parts[0], parts[-1])).repartitionByRange(self.order)
+            in_order = materialize(ranged.sortWithinPartitions(self.order), "backlog")
+        for part in parts:
+            bounds = arrival.bounds(part, part)
+            batch = in_place(*bounds) if in_order is None else in_order.where(F.col(self.order).between(*bounds))
+            with self.store.commit(arrival.label(part)) as commit:
                 self.write_batch(batch, commit)
-            self.pending.pop(0)
-            self.allowed -= 1
             self.after_batch()
 
-    def _within(self, rows: DataFrame, files: list[str], low: int, high: int) -> DataFrame:
-        return rows.where(F.col("file").isin(files)).where(F.col(self.order).between(low, high))
-
-    def _cut(self, arrived: DataFrame, arrival: int) -> list[Row]:
+    def _cut(self, arrived: DataFrame, number: int) -> _Arrival | None:
         # One row per new file, which Spark lists in the same place anyway.
         ends = F.min(self.order).alias("low"), F.max(self.order).alias("high")
         files = arrived.groupBy("file", "file_bytes").agg(F.count("*").alias("rows"), *ends).collect()
         if not files:
-            return []
+            return None
         rows, size = sum(file.rows for file in files), sum(file.file_bytes for file in files)
         by_size = min(-(-size // max_batch_bytes(self.store.spark)), len(files))
         count = max(-(-rows // self.pace.max_rows), by_size, self.pace.min_batches)
         shares = [part / count for part in range(1, count)]
         cuts = arrived.select(F.percentile_approx(self.order, shares, 50 * count)).first()[0] if shares else []
         highs = sorted({*cuts, max(file.high for file in files)})
-        lows = [min(file.low for file in files), *(high + 1 for high in highs)]
-
-        def planned(part: int, low: int, high: int) -> Row:
-            reaching = sorted(file.file for file in files if file.low <= high and low <= file.high)
-            return Row(arrival=arrival, part=part, low=low, high=high, files=reaching)
-
-        return [planned(part, *bounds) for part, bounds in enumerate(zip(lows, highs))]
-
-
-def _label(planned: Row) -> str:
-    return f"batch-{planned.arrival}-{planned.part}" if planned.part else f"batch-{planned.arrival}"
+        return _Arrival(number, highs, [(file.file, file.low, file.high) for file in files])

@@ -2,8 +2,8 @@
 
 A message is ``{1: string account, 2: payload}``. The payload holds one of ``1: deposit {2: double amount}``,
 ``2: withdraw {2: double amount}`` and ``3: get_balance {}``. Neither direction needs a connector jar or generated
-code. Encoding stays in the JVM. Decoding locates the fields of a whole Arrow batch at once, and walks through
-a record field by field only when it is laid out unusually.
+code. Encoding stays in the JVM. Decoding locates the fields of a whole Arrow batch at once. Records that
+are laid out unusually are walked together, a field per step, and only the broken or very odd ones go one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ _VARINT, _FIXED64, _SIZED, _GROUP_START, _GROUP_END, _FIXED32 = range(6)
 _ACCOUNT, _PAYLOAD, _AMOUNT = 0x0A, 0x12, 0x11
 _DEPOSIT, _WITHDRAW, _GET_BALANCE = _BRANCHES = (0x0A, 0x12, 0x1A)
 
+# Fewer records than this are parsed faster one by one.
+_WALK_TOGETHER = 32
+
 
 def command_name(branch: Column) -> Column:
     """The command for a payload branch or menu option from 1 to 3, else null."""
@@ -92,7 +95,10 @@ def _locate_batch(values: pa.Array) -> pa.Array:
     branch = (tail[:, 2] >> 3).astype(np.int32)
     amount = np.where(has_amount, tail[:, 5:].copy().view("<f8")[:, 0], 0.0)
     malformed = values.is_null().to_numpy(zero_copy_only=False)
-    for row in np.flatnonzero(~(framed & (has_amount | (tail_size == 4))) & ~malformed):
+    unusual = np.flatnonzero(~(framed & (has_amount | (tail_size == 4))) & ~malformed)
+    *fields, finished = _walk_together(data, start[unusual], offsets[unusual + 1])
+    account_at[unusual], account_size[unusual], branch[unusual], amount[unusual] = fields
+    for row in unusual[~finished]:
         try:
             account_at[row], account_size[row], branch[row], amount[row] = _locate_unusual(values[row].as_py())
         except ValueError:
@@ -104,6 +110,51 @@ def _locate_batch(values: pa.Array) -> pa.Array:
     )
 
 
+def _walk_together(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What :func:`_locate_unusual` gives for many records, and which of them this walk could finish.
+
+    It gives up on a record with a broken field, a group or a second account, and on the last few long ones.
+    """
+    account_at, account_size, branch, depth = np.zeros((4, len(start)), np.int64)
+    amount, at, ends, rows = np.zeros(len(start)), start.copy(), np.stack([end] * 3), np.arange(len(start))
+    while len(rows) >= _WALK_TOGETHER:
+        for _ in ends:
+            depth[rows] -= at[rows] == ends[depth[rows], rows]
+            rows = rows[depth[rows] >= 0]
+        level, (tag, value_at) = depth[rows], _varints(data, at[rows])
+        wire_type, (size, body_at) = tag & 7, _varints(data, value_at)
+        stops = {_VARINT: body_at, _SIZED: body_at + size, _FIXED64: value_at + 8, _FIXED32: value_at + 4}
+        stop = np.select([wire_type == kind for kind in stops], list(stops.values()), len(data))
+        is_account = (level == 0) & (tag == _ACCOUNT)
+        sound = (stop <= ends[level, rows]) & (tag >= 8) & (tag < 2**32) & ~(is_account & (account_at[rows] > 0))
+        sound &= (wire_type != _VARINT) | (body_at - value_at <= 10)
+
+        named, chosen = sound & is_account, sound & (level == 1) & np.isin(tag, _BRANCHES)
+        account_at[rows[named]], account_size[rows[named]] = (body_at - start[rows])[named], size[named]
+        amount[rows[chosen & (tag >> 3 != branch[rows])]] = 0.0
+        branch[rows[chosen]] = tag[chosen] >> 3
+        priced = sound & (level == 2) & (tag == _AMOUNT)
+        amount[rows[priced]] = data[value_at[priced, None] + np.arange(8)].view("<f8")[:, 0]
+
+        entered = chosen | sound & (level == 0) & (tag == _PAYLOAD)
+        ends[level[entered] + 1, rows[entered]] = stop[entered]
+        at[rows], depth[rows] = np.where(entered, body_at, stop), level + entered
+        rows = rows[sound]
+    return account_at, account_size, branch, amount, depth < 0
+
+
+def _varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number at each position and the position after it. One of more than five digits reads as at least 2**35."""
+    number, after, going = np.zeros(len(at), np.int64), at.copy(), np.arange(len(at))
+    for place in range(11):
+        digit = data[after[going]].astype(np.int64)
+        number[going] |= (digit & 0x7F) << 7 * place if place < 5 else 2**35
+        after[going] += 1
+        if not len(going := going[digit >= 0x80]):
+            break
+    return number, after
+
+
 def _locate_unusual(data: bytes) -> tuple[int, int, int, float]:
     """Apply the proto3 rules: unknown fields are skipped, the last value wins and repeated messages merge."""
     account_at = account_size = branch = 0

@@ -105,11 +105,11 @@ class Log:
         """Append records, each to its own topic and partition, and signed if they have a ``sender``.
 
         In a folder, records that name their ``segment`` after its first offset are refused with ``FileExistsError``
-        if another producer got there first. Kafka assigns offsets as records arrive, so there each partition is sent
-        by one task, in order, and a retried task sends its records again.
+        if another producer got there first. Kafka assigns offsets as records arrive, so there each key's records
+        are sent by one task, in order, and a retried task sends its records again.
         """
         if self.is_kafka:
-            in_order = records.repartition(*schemas.PARTITION_KEY).sortWithinPartitions("log_offset")
+            in_order = records.repartition("record_key").sortWithinPartitions("log_offset")
             to_kafka(in_order).write.format("kafka").options(**self._kafka_servers()).save()
         else:
             extras = ["sender", "seq"] * ("sender" in records.columns) + ["segment"] * ("segment" in records.columns)

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_of_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let one row per key through, however many batches later its repeats come.
 
     Spark's streaming deduplication has no map side, so all repeats of one key would meet in one task. Each Arrow
-    batch is therefore thinned out before the shuffle.
+    batch is therefore thinned out before the shuffle, for which only the keys cross to Python.
     """
     key = list(key)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            yield batch.take(numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])[-1].to_numpy())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        numbered = pa.table([*columns, np.arange(len(columns[0]))], [*key, "_row"])
+        kept = np.zeros(len(numbered), bool)
+        kept[numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])[-1].to_numpy()] = True
+        return pa.array(kept)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*key)).dropDuplicates(key)

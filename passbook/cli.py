@@ -9,7 +9,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,12 +120,12 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "passbook") -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="passbook", description="Account ledgers and ID assignment on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs on Spark.")
     parser.add_argument("--master", help="where Spark runs, such as local[8]; leave it out under spark-submit")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -140,8 +140,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "passbook"
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master = JOBS[options.pop("job")], options.pop("master")
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, master = jobs[options.pop("job")], options.pop("master")
     job(build_session(master), **options)

@@ -29,7 +29,7 @@ _SEPARATORS = NOT_ALPHANUMERIC.translate(None, b"@$")
 _BUCKET_BITS = 22
 
 # Subwords outnumber bytes, so they are listed for less text at a time than other kernels take.
-_PORTION_BYTES = 2 * 2**20
+_PORTION_BYTES = 2**20
 
 Texts = pa.Array | pa.ChunkedArray
 

@@ -1,10 +1,13 @@
 """Scoring documents for toxicity with the subword model of :mod:`passbook.llm.subword_model`.
 
-The model is fitted on a bounded sample of whole labelled texts. Scoring reads every whole text once, with no shuffle.
+One task fits the model to a bounded sample of whole labelled texts. Scoring reads every text once, with no shuffle.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,29 +26,39 @@ def is_held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
-def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_bytes: int = 32 * 2**20
-) -> SubwordModel:
-    """Fit a model to the texts whose ``doc_id`` has a ``toxic`` label. Nothing but text and label is used.
+def draw_sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """Distinct whole texts with their label ``toxic``, in the order of their ``text_key``, up to both bounds.
 
-    The sample takes distinct texts in the order of their hash, up to ``max_texts`` and ``max_bytes``; a text above
-    an eighth of those bytes would crowd out the rest and is passed over.
-
-    Null labels and labels without a document are ignored, and a null text is empty. A text with both labels counts
-    as toxic. Without any labels every score is one third.
+    A text above an eighth of ``max_bytes`` would crowd out the rest and is passed over.
     """
     texts = documents.select("doc_id", text_key(), F.coalesce("text", F.lit("")).alias("text"))
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     labelled = texts.select("doc_id", "text_key", F.octet_length("text").alias("size")).join(verdicts, "doc_id")
     labelled = labelled.groupBy("text_key").agg(*[F.max(name).alias(name) for name in ("doc_id", "size", "toxic")])
     drawn = labelled.where(F.col("size") <= max_bytes // 8).orderBy("text_key").limit(max_texts).toArrow()
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
-    if not drawn.num_rows:
-        return subword_model.train(pa.array([], pa.string()), np.zeros(0, np.int64))
+    drawn = documents.sparkSession.createDataFrame(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes))
+    return texts.join(F.broadcast(drawn), ["doc_id", "text_key"]).select("text_key", "text", "toxic").distinct()
+
+
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_bytes: int = 32 * 2**20
+) -> SubwordModel:
+    """Fit a model to at most ``max_texts`` and ``max_bytes`` of the texts whose ``doc_id`` has a ``toxic`` label.
+
+    Nothing but text and label is used. Null labels and labels without a document are ignored, and a null text is
+    empty. A text with both labels counts as toxic. Without any labels every score is one third.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            model = subword_model.train(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
+            yield pa.record_batch({"arrays": [pickle.dumps(vars(model))]})
 
-    sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(drawn)), ["doc_id", "text_key"])
-    sample = sample.select("text_key", "text", "toxic").distinct().toArrow().sort_by("text_key")
-    return subword_model.train(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
+    sample = draw_sample(documents, labels, max_texts, max_bytes).repartition(1).sortWithinPartitions("text_key")
+    if fitted := sample.mapInArrow(fit, "arrays binary").collect():
+        return SubwordModel(**pickle.loads(fitted[0].arrays))
+    return subword_model.train(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def toxicity(text: Column | str, model: SubwordModel) -> Column:

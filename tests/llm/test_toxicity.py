@@ -10,9 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from passbook.llm import subword_model
 from passbook.llm.queries import toxicity_scores
-from passbook.llm.toxicity import drop_toxic, learn_toxicity, score_documents
+from passbook.llm.toxicity import draw_sample, drop_toxic, learn_toxicity, score_documents
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 from tests.support import load, rows, table
@@ -60,12 +59,11 @@ def test_nothing_to_learn_from_rejects_nothing(spark, labels):
     assert 0 < learned.probabilities(pa.array(["any text"]))[0] < 0.5
 
 
-def test_the_sample_keeps_its_bounds_and_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(subword_model, "train", lambda texts, labels: texts.to_pylist())
+def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
     given = documents(spark, [(number, f"{number:0100}") for number in range(100)])
     labels = table(spark, LABELS, [(number, number % 2) for number in range(100)])
-    assert list(map(len, learn_toxicity(given, labels, max_texts=7))) == [100] * 7
-    assert list(map(len, learn_toxicity(given, labels, max_bytes=950))) == [100] * 9
+    assert [len(row.text) for row in draw_sample(given, labels, 7, 10**6).collect()] == [100] * 7
+    assert [len(row.text) for row in draw_sample(given, labels, 1000, 950).collect()] == [100] * 9
 
 
 def test_held_out_accuracy(spark, data_root):

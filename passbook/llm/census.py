@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.llm.arrays import run_offsets
+from passbook.llm.kernels import bound_arrow_batches
 from passbook.llm.words import PORTION_BYTES, in_portions
 
 _PARCELS = "receiver bigint, sender bigint, records binary"
@@ -48,6 +49,7 @@ class Census(Protocol):
 
 def take_census(texts: DataFrame, census: Census) -> DataFrame:
     """Run a census over rows with ``doc_id`` and ``text``."""
+    bound_arrow_batches(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // PORTION_BYTES, 4 * texts.sparkSession.sparkContext.defaultParallelism)
 

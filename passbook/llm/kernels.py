@@ -5,13 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from passbook.llm.words import text_portions
+from passbook.llm.words import PORTION_BYTES, text_portions
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about one portion of text at a time, unless the session has chosen a size.
+
+    Its default of 64 MB is buffered several times over, outside the heap and in every Python worker. Spark reads the
+    setting only when a plan runs, so it stays in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(PORTION_BYTES * 7 // 8))
+
 
 def map_texts(text: Column | str, start: Callable[[], Kernel], result_type: str) -> Column:
     """The result for each text of a kernel that ``start`` sets up once per task and that sees bounded portions.
@@ -24,5 +36,6 @@ def map_texts(text: Column | str, start: Callable[[], Kernel], result_type: str)
         for texts in batches:
             yield from (kernel(texts[portion]) for portion in text_portions(texts))
 
+    bound_arrow_batches(SparkSession.active())
     # The kernels are pure. The mark only stops Spark from running one twice when a filter reads its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(text)

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -32,6 +33,9 @@ NO_URL = "about:blank"
 # About what the headers of a record take.
 _HEADER_BYTES = 512
 
+# Spark limits a file by its rows, so each row is a stretch of records that fills this share of an archive.
+_STRETCHES_PER_ARCHIVE = 32
+
 _URL_SAFE = "!#$%&'()*+,/:;=?@[]~"
 _RECORD_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, warc_format.REVISIT_PROFILE)
 
@@ -60,7 +64,7 @@ def write_archives(
     """Write a record per row of ``page_id``, ``url`` and binary ``payload`` to ``*.warc.gz`` files in a new folder.
 
     Of rows with equal payloads of at least ``min_payload_bytes``, that with the smallest id is the response and the
-    others revisit it. Smaller payloads are all responses. An archive holds about ``archive_bytes`` before compression.
+    others revisit it. Smaller payloads are all responses. An archive is closed at about ``archive_bytes``.
 
     A null payload is empty, a null or empty URL becomes ``about:blank``, and what may not stand in a URL is
     percent-encoded. A null id comes last. Of rows that tie on the id, or repeat, exactly one is the response, and
@@ -72,29 +76,31 @@ def write_archives(
     rows = captures.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     rows = rows.select("*", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
     rows = rows.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
-    headers = materialize(rows.drop("payload"), "headers")
-    total = headers.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0
-    archives = max(total // archive_bytes + 1, min(total // 2**20, 2 * spark.sparkContext.defaultParallelism))
-
-    originals = _originals(headers.where(F.col("size") >= min_payload_bytes))
-    dealt = rows.repartition(archives, "capture").join(originals.repartition(archives, "capture"), "capture", "left")
+    headers = materialize(rows.where(F.col("size") >= min_payload_bytes).drop("payload"), "headers")
+    dealt = rows.join(_originals(headers), "capture", "left")
     dealt = dealt.withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy("capture")))
     dealt = dealt.withColumn("original", F.expr("if(original.capture != capture OR copy > 1, original, NULL)"))
     dealt = dealt.withColumn("payload", F.expr("if(original IS NULL, payload, X'')"))
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["payload"]):
-                records = [_record(row, date, compression_level)[:-1] for row in batch[portion].to_pylist()]
-                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+        stretch = bytearray()
+        portions = (batch[portion] for batch in batches for portion in text_portions(batch["payload"]))
+        for row in (row for portion in portions for row in portion.to_pylist()):
+            stretch += _record(row, date, compression_level)
+            if len(stretch) >= archive_bytes / _STRETCHES_PER_ARCHIVE:
+                yield pa.record_batch({"records": [bytes(stretch[:-1])]})
+                stretch.clear()
+        if stretch:
+            yield pa.record_batch({"records": [bytes(stretch[:-1])]})
 
     # Spark's text writer reaches any store and commits each task's file once. It passes bytes through unchanged and
-    # ends each row with a separator, for which it is given the record's own last byte.
-    records = dealt.mapInArrow(serialise, "record binary").select(F.col("record").cast("string"))
-    records.write.text(out, compression="none", lineSep=warc_format.LAST_BYTE)
-    for name in files.list_names(spark, out):
-        if name.endswith(".txt"):
-            files.move(spark, f"{out}/{name}", f"{out}/{name.removesuffix('.txt')}.warc.gz")
+    # ends each row with a separator, for which it is given the last byte of the row's own records.
+    stretches = dealt.mapInArrow(serialise, "records binary").select(F.col("records").cast("string"))
+    writer = stretches.write.option("maxRecordsPerFile", _STRETCHES_PER_ARCHIVE)
+    writer.text(out, compression="none", lineSep=warc_format.LAST_BYTE)
+    stems = [f"{out}/{name.removesuffix('.txt')}" for name in files.list_names(spark, out) if name.endswith(".txt")]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda stem: files.move(spark, f"{stem}.txt", f"{stem}.warc.gz"), stems))
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:

@@ -60,11 +60,11 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
 
 
 def test_a_common_payload_is_stored_once_over_many_well_formed_archives(spark, tmp_path):
-    values = [(n, f"http://{n}.example/", b"common page" if n % 3 else b"%d" % n) for n in range(90)]
+    values = [(n, f"http://{n}.example/", b"common page" if n % 3 else b"%d" % n) for n in range(180)]
     warc.write_archives(table(spark, CAPTURES, values), str(tmp_path / "out"), archive_bytes=8000)
     members = gzip_members(tmp_path / "out")
     assert len(list((tmp_path / "out").glob("*.warc.gz"))) > 4
-    assert len(members) == 90
+    assert len(members) == 180
     for member in members:
         header, _, rest = member.partition(b"\r\n\r\n")
         assert header.startswith(b"WARC/1.1\r\n") and rest.endswith(b"\r\n\r\n")
@@ -72,7 +72,7 @@ def test_a_common_payload_is_stored_once_over_many_well_formed_archives(spark, t
     (original,) = (member for member in members if b"common page" in member)
     record_id = re.search(b"<urn.*>", original)[0]
     reference = b"WARC-Refers-To: %s\r\nWARC-Refers-To-Target-URI: http://1.example/" % record_id
-    assert sum(reference in member and b"WARC-Type: revisit" in member for member in members) == 59
+    assert sum(reference in member and b"WARC-Type: revisit" in member for member in members) == 119
 
 
 def test_existing_archives_are_deduplicated_with_fresh_headers(spark, tmp_path):

@@ -31,7 +31,6 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Byte ``b`` is the character U+0100 + b. None of these means anything to SentencePiece.
 _CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
-_BYTES = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
 
 # Field numbers and enum values of SentencePiece's model format.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -45,6 +44,9 @@ _BPE = 2
 _REMEMBERED_PRE_TOKENS = 500_000
 _REMEMBERED_LENGTH = 40
 
+# A list of all pre-tokens is fastest, but takes thirty times the text's memory. Longer texts are streamed.
+_LISTED_CHARACTERS = 500_000
+
 
 @dataclass(frozen=True)
 class BpeModel:
@@ -134,7 +136,15 @@ class _Encoder(dict):
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        return [b"".join(map(self.__getitem__, self._splitter.findall(text or ""))) for text in texts.to_pylist()]
+        return [self._encode_text(text or "") for text in texts.to_pylist()]
+
+    def _encode_text(self, text: str) -> bytes:
+        if len(text) <= _LISTED_CHARACTERS:
+            return b"".join(map(self.__getitem__, self._splitter.findall(text)))
+        packed = bytearray()
+        for match in self._splitter.finditer(text):
+            packed += self[match[0]]
+        return bytes(packed)
 
     def __missing__(self, pre_token: str) -> bytes:
         piece = _as_piece(pre_token.encode())
@@ -153,7 +163,7 @@ class _Decoder:
 
     def __init__(self, model: BpeModel) -> None:
         pieces = _pieces(sentencepiece.SentencePieceProcessor(model_proto=model.proto))
-        tokens = [None if piece[0] == "<" else piece.translate(_BYTES).encode("latin-1") for piece in pieces]
+        tokens = [None if piece[0] == "<" else _as_token(piece) for piece in pieces]
         self._tokens = pa.array(tokens, pa.binary())
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -177,6 +187,11 @@ def _as_piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _CHARACTERS)[0]
 
 
+def _as_token(piece: str) -> bytes:
+    """The inverse of :func:`_as_piece`: the low byte of each character."""
+    return piece.encode("utf-16-le")[::2]
+
+
 def _piece(text: str, score: float, kind: int) -> bytes:
     fields = _field(_PIECE_TEXT, text.encode()) + _field(_PIECE_SCORE, float(score)) + _field(_PIECE_TYPE, kind)
     return _field(_MODEL_PIECE, fields)

@@ -10,16 +10,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import subword_model
 from passbook.llm.columns import text_key
 from passbook.llm.kernels import map_texts
 from passbook.llm.subword_model import SubwordModel
+from passbook.sources.tables import local_table, read_parquet
 
 TOXIC_FROM = 0.5
 
+_MODEL = "subwords array<bigint>, embeddings array<array<double>>, weights array<array<double>>, bias array<double>"
+
 
 def is_held_out(folds: int = 5) -> Column:
     """Whether a row's ``doc_id`` falls in the fold that is kept out of training. A null id does not."""
@@ -61,6 +64,19 @@ def learn_toxicity(
     return subword_model.train(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
+def save_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Write a model to a new folder, as a Parquet table of one row."""
+    arrays = model.subwords.view(np.int64), model.embeddings, model.weights, model.bias
+    local_table(spark, _MODEL, [tuple(array.tolist() for array in arrays)]).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> SubwordModel:
+    """Read what :func:`save_model` wrote."""
+    subwords, embeddings, weights, bias = read_parquet(spark, path, _MODEL).first()
+    embeddings = np.array(embeddings).reshape(len(subwords), len(weights))
+    return SubwordModel(np.array(subwords, np.int64).view(np.uint64), embeddings, np.array(weights), np.array(bias))
+
+
 def toxicity(text: Column | str, model: SubwordModel) -> Column:
     """The probability, from 0 to 1, that a text is toxic. Null and empty texts score like one of harmless words."""
 

@@ -45,6 +45,15 @@ def locate(in_order: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return in_order[places] == values, places
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, by doubling the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, apart from each one's last item, add up to less than ``limit``."""
     offsets = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()

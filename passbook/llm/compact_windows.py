@@ -17,9 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from passbook.llm.arrays import locate, owners, run_offsets
+from passbook.llm.arrays import locate, owners, run_offsets, sliding_minima
 from passbook.llm.census import records
 from passbook.llm.words import Words, mix
+from passbook.operators.search import nearest_at_least
 
 _POSITION = (1 << 32) - 1
 
@@ -32,18 +33,22 @@ _WINDOW = [("min_hash", "u8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4")]
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first token, least token and end of every Cartesian tree node that spans ``least`` tokens or more.
 
-    The trees of all texts grow together, a level at a time. Tokens are ordered by the high half of their hash, and
-    then from left to right.
+    These are the tokens that are the least of some run of that length, and each spans up to the nearest lesser one on
+    either side, its ancestors. Found this way, a deep tree such as that of a repetitive text costs no more than a
+    shallow one. Tokens are ordered by the high half of their hash, and then from left to right.
     """
-    ranked = np.append(hashes & ~np.uint64(_POSITION) | np.arange(len(hashes), dtype=np.uint64), np.uint64(0))
-    # With the spans listed from right to left, ``reduceat`` spends no time on the gaps between them.
-    spans = np.column_stack([offsets[:-1], offsets[1:]])[::-1]
-    levels = [np.empty((3, 0), np.int64)]
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= least]):
-        root = (np.minimum.reduceat(ranked, spans.ravel())[::2] & np.uint64(_POSITION)).astype(np.int64)
-        levels.append(np.stack([spans[:, 0], root, spans[:, 1]]))
-        spans = np.column_stack([root + 1, spans[:, 1], spans[:, 0], root]).reshape(-1, 2)
-    return tuple(np.concatenate(levels, axis=1))
+    ranked = hashes & ~np.uint64(_POSITION) | np.arange(len(hashes), dtype=np.uint64)
+    lengths = np.diff(offsets)
+    runs = np.maximum(lengths - least + 1, 0)
+    minima = sliding_minima(ranked, least)
+    in_one_text = np.repeat(np.tile([True, False], len(runs)), np.column_stack([runs, lengths - runs]).ravel())
+    minima = minima[in_one_text[: len(minima)]]
+    nodes = minima[run_offsets(minima)[:-1]]
+    root = (nodes & np.uint64(_POSITION)).astype(np.int64)
+    text, each = offsets.searchsorted(root, "right") - 1, np.arange(len(root))
+    left = np.append(root, -1)[nearest_at_least(~nodes, each, ~nodes)]
+    right = np.append(root[::-1], len(hashes))[nearest_at_least(~nodes[::-1], each, ~nodes[::-1])][::-1]
+    return np.maximum(left + 1, offsets[text]), root, np.minimum(right, offsets[text + 1])
 
 
 def overlaps(group: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:

@@ -88,10 +88,11 @@ def test_cutting_with_odd_rows(spark):
     long, passage = " ".join(prose("long", 60_000)), " ".join(prose("passage", 55))
     both = f"é {passage} between {long} end"
     values = [(1, long), (2, passage), (3, both), (3, both), (3, "other"), (None, passage), (4, None), (5, "")]
-    given_rows = corpus.with_clashing_columns(documents(spark, [*values, (6, "la " * 900), (7, "la " * 70)]))
+    values += [(6, "la " * 200_000), (7, "la " * 70)]
+    given_rows = corpus.with_clashing_columns(documents(spark, values))
     result = cut_passages(given_rows, find_repeated_passages(given_rows))
     corpus.assert_columns_untouched(result, given_rows)
-    left = [(3, "other"), *[(3, "é  between  end")] * 2, (4, None), (5, ""), (6, "la " * 900), (7, " ")]
+    left = [(3, "other"), *[(3, "é  between  end")] * 2, (4, None), (5, ""), (6, "la " * 200_000), (7, " ")]
     assert rows(result, "doc_id", "text") == [(None, passage), (1, long), (2, passage), *left]
 
 

@@ -24,6 +24,7 @@ from passbook.llm.census import take_census
 from passbook.llm.columns import beside, text_key
 from passbook.llm.compact_windows import MAX_HASH_FUNCTIONS, WindowCensus
 from passbook.llm.words import Words, in_portions, roll
+from passbook.operators.groups import OrderedGroups
 from passbook.operators.joins import join_skewed
 from passbook.sources.scratch import materialize
 
@@ -66,7 +67,9 @@ def find_repeated_passages(
 
     sources = texts.toDF("source_doc_id", "source_text")
     excerpt = F.substring("source_text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
-    candidates = stretches.join(sources, "source_doc_id").withColumn("source_text", excerpt)
+    candidates = stretches.where("source_doc_id IS NOT NULL")
+    by_source = OrderedGroups.profile(candidates, ["source_doc_id"], ["doc_id", "source_start"])
+    candidates = by_source.lookup(candidates, sources, "inner").withColumn("source_text", excerpt)
     stretches = candidates.unionByName(stretches.where("source_doc_id IS NULL"), allowMissingColumns=True)
     stretch = F.struct("start", "end", "source_doc_id", "source_start", "source_text")
     to_verify = texts.join(stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")), "doc_id")
@@ -97,9 +100,11 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
     """Passages from the runs that an earlier document has too; runs that follow on in both documents are merged."""
-    first = F.min(F.struct("doc_id", "word_no", "start", "end")).alias("source")
-    repeated = runs.groupBy("run_hash").agg(first, F.max("doc_id").alias("last")).where("last > source.doc_id")
-    later = join_skewed(runs, repeated, "run_hash", "doc_id").where("doc_id > source.doc_id")
+    holders = runs.groupBy("run_hash").agg(F.expr("min(doc_id) < max(doc_id) AS several"))
+    repeated = materialize(holders.where("several").select("run_hash"), "repeated-runs")
+    runs = materialize(join_skewed(runs, repeated, "run_hash", "doc_id", "left_semi"), "runs")
+    firsts = runs.groupBy("run_hash").agg(F.min(F.struct("doc_id", "word_no", "start", "end")).alias("source"))
+    later = join_skewed(runs, firsts, "run_hash", "doc_id").where("doc_id > source.doc_id")
     later = later.withColumns({"source_doc_id": F.col("source.doc_id"), "shift": F.expr("word_no - source.word_no")})
     aligned = [*_DOCUMENT, "source_doc_id", "shift"]
     place = F.dense_rank().over(Window.partitionBy(aligned).orderBy("word_no"))

@@ -67,8 +67,9 @@ def consumer_catch_up_job(
 ) -> DataFrame:
     """How far every group had to go to the log's end. Unless assigned, a group reads the topics it has committed."""
     committed = read_table(spark, data_dir, "offset_commits").select("group_id", "topic").distinct().collect()
-    by_hand = {subscription.group for subscription in assigned}
-    subscriptions = [*assigned, *(delivery.Subscription(*row) for row in sorted(committed) if row[0] not in by_hand)]
+    by_hand = {subscription.group for subscription in assigned} & {group for group, _ in committed}
+    subscriptions = [subscription for subscription in assigned if subscription.group in by_hand]
+    subscriptions += [delivery.Subscription(group, topic) for group, topic in sorted(committed) if group not in by_hand]
     log, commits = inputs.paths(data_dir, "command_log", "offset_commits")
     job = partial(delivery.run_catch_up, spark, log, commits, subscriptions, scratch_folder(spark, "catch-up"))
     job(_STOP_MIDWAY)

@@ -1,4 +1,4 @@
-"""Tables that streaming aggregates keep current. There is no watermark: a late row corrects its result."""
+"""Tables that streams keep current. There is no watermark: a late row corrects its result."""
 
 from __future__ import annotations
 

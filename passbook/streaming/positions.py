@@ -58,5 +58,6 @@ class Positions:
         rows = [(number, *position, now) for number, position in enumerate(sorted(reached), self._last_id + 1)]
         if rows:
             commit.write(COMMITS, local_table(commit.store.spark, COMMITS.schema, rows))
-        for self._last_id, group, topic, partition, offset, _ in rows:
+        self._last_id += len(rows)
+        for _, group, topic, partition, offset, _ in rows:
             self.next[group][topic, partition] = offset

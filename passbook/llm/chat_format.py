@@ -20,6 +20,8 @@ PART = "struct<type: string, text: string, uri: string, width: int, height: int,
 
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
+SECTION_TURNS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -125,11 +127,16 @@ def text_parts(text: Column | str) -> Column:
     return F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART))
 
 
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    """The section that a ``turn`` falls in, which is 0 for all turns of an ordinary conversation."""
+    return F.expr(f"cast(turn AS bigint) div {section_turns}")
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """One row per ``conv_id`` and ``section``, which is a range of ``section_turns`` turn numbers.
 
@@ -146,7 +153,7 @@ def format_conversations(
     flat = turns.select(
         "conv_id",
         "turn",
-        F.expr(f"cast(turn AS bigint) div {section_turns}").alias("section"),
+        section_of_turn(section_turns).alias("section"),
         role.alias("role"),
         F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts"),
     )

@@ -19,6 +19,7 @@ from passbook.llm import (
 )
 from passbook.llm.columns import beside
 from passbook.llm.subword_model import SubwordModel
+from passbook.operators.joins import broadcast_if_small
 from passbook.sources.scratch import scratch_folder
 from passbook.sources.tables import table_path
 
@@ -64,31 +65,35 @@ QUALIFY rank <= 5
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations of plain texts, and read each one's turns and masked text back from the output.
 
-    A digest needs its whole text in one row, so this check, unlike the formatting, gathers each conversation.
+    A conversation of one section is digested where it was formatted. A digest needs its whole text in one row, so
+    this check, unlike the formatting, has to gather the sections of a longer one.
     """
     template = chat_format.ChatTemplate()
     turns = conversations.select("conv_id", "turn", "role", chat_format.text_parts("text").alias("parts"))
     sections = chat_format.format_conversations(turns, chat_format.PartVisitor(template))
+    long_ids = turns.where(~chat_format.section_of_turn().eqNullSafe(0)).selectExpr("conv_id AS long_id").distinct()
+    marks = broadcast_if_small(long_ids.withColumn("is_long", F.lit(True)))
+    sections = sections.join(marks, F.expr("conv_id <=> long_id"), "left")
     sections = sections.withColumn("turns", template.read_turns(F.col("formatted")))
-    read_back = F.struct(
-        F.isnull("section").alias("unnumbered"),
-        "section",
-        F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript"),
-        template.read_masked(F.col("formatted"), F.col("loss_spans")).alias("masked"),
-    )
+    transcript = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    masked = template.read_masked(F.col("formatted"), F.col("loss_spans"))
+    piece = F.struct(F.isnull("section"), "section", transcript.alias("transcript"), masked.alias("masked"))
     whole = sections.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("sections"),
+        F.max(F.when(F.isnull("is_long"), _chat_digest(transcript, masked))).alias("digest"),
+        F.sort_array(F.collect_list(F.when(F.col("is_long"), piece))).alias("pieces"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    masked = F.array_join("sections.masked", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("sections.transcript", ""), 256).alias("turns_sha256"),
+    of_pieces = _chat_digest(F.array_join("pieces.transcript", ""), F.array_join("pieces.masked", ""))
+    whole = whole.withColumn("digest", F.coalesce("digest", of_pieces))
+    return whole.select("conv_id", "n_turns", "digest.*", "formatted_chars")
+
+
+def _chat_digest(transcript: Column, masked: Column) -> Column:
+    return F.struct(
+        F.sha2(transcript, 256).alias("turns_sha256"),
         F.length(masked).cast("bigint").alias("loss_chars"),
         F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
 
 

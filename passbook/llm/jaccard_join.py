@@ -14,7 +14,7 @@ Equal texts are merged beforehand, and a large cell is worked on in tiles of bou
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,13 @@ from passbook.operators.components import label_components
 from passbook.operators.joins import join_skewed
 from passbook.sources.scratch import materialize
 
-# One side of a tile holds about this many words, or one longer text. Every text counts as some words more.
+# One side of a tile holds at most about this many words, or one longer text. Every text counts as some words more.
 TILE_WORDS = 500_000
 _TEXT_WORDS = 250
 
+# Tiles shrink, down to this size, until none exceeds a shuffle partition's fair share of all cells.
+_MIN_TILE_WORDS = 25_000
+
 
 def group_near_duplicates(
     documents: DataFrame, percent: int = 80, shingle_words: int = 5, tile_words: int = TILE_WORDS
@@ -51,6 +54,7 @@ def group_near_duplicates(
     join = _Join(percent, shingle_words, tile_words)
     profiles = join.profile(documents)
     originals = _originals(profiles)
+    join = join.sized_for(originals)
     members = join.fill_cells(documents, originals)
     copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS low")
     copies = join_skewed(profiles.where("size(cells) > 0"), copied, "digest", "doc_id").where("doc_id > low")
@@ -72,7 +76,9 @@ def similar_pairs(
     the better choice where near copies come in thousands, since their links are quadratic in number.
     """
     join = _Join(percent, shingle_words, tile_words)
-    members = join.fill_cells(documents, _originals(join.profile(documents)))
+    originals = _originals(join.profile(documents))
+    join = join.sized_for(originals)
+    members = join.fill_cells(documents, originals)
     roles = members.selectExpr("*", "0 AS task", "explode(if(indexed, array(true, false), array(false))) AS in_tree")
     return join.pair(join.tiles(roles)).distinct()
 
@@ -104,6 +110,12 @@ class _Join:
             raise ValueError("percent must be above 0 and at most 100.")
         return materialize(take_census(_texts(documents), _CellCensus(self.percent, self.shingle_words)), "profiles")
 
+    def sized_for(self, originals: DataFrame) -> _Join:
+        """The same join with tiles small enough to keep every task busy."""
+        partitions = int(originals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = (originals.agg(F.sum((F.col("n_words") + _TEXT_WORDS) * F.size("cells"))).first()[0] or 0) // partitions
+        return replace(self, tile_words=min(self.tile_words, max(share, _MIN_TILE_WORDS)))
+
     def fill_cells(self, documents: DataFrame, originals: DataFrame) -> DataFrame:
         """One stored row, with the text, per distinct text and cell in which it may have a partner."""
         weight = (F.col("n_words") + _TEXT_WORDS).alias("weight")

@@ -25,6 +25,12 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(PORTION_BYTES * 7 // 8))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold it while others run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(text: Column | str, start: Callable[[], Kernel], result_type: str) -> Column:
     """The result for each text of a kernel that ``start`` sets up once per task and that sees bounded portions.
 
@@ -35,6 +41,8 @@ def map_texts(text: Column | str, start: Callable[[], Kernel], result_type: str)
         kernel = start()
         for texts in batches:
             yield from (kernel(texts[portion]) for portion in text_portions(texts))
+        del kernel
+        release_memory()
 
     bound_arrow_batches(SparkSession.active())
     # The kernels are pure. The mark only stops Spark from running one twice when a filter reads its result.

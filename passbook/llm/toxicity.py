@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from passbook.llm import subword_model
 from passbook.llm.columns import text_key
-from passbook.llm.kernels import map_texts
+from passbook.llm.kernels import map_texts, release_memory
 from passbook.llm.subword_model import SubwordModel
 from passbook.sources.tables import local_table, read_parquet
 
@@ -56,6 +56,8 @@ def learn_toxicity(
         if held := list(batches):
             rows = pa.Table.from_batches(held)
             model = subword_model.train(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
+            del held, rows
+            release_memory()
             yield pa.record_batch({"arrays": [pickle.dumps(vars(model))]})
 
     sample = draw_sample(documents, labels, max_texts, max_bytes).repartition(1).sortWithinPartitions("text_key")

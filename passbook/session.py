@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes planning a micro-batch four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the 100 that Spark keeps, and would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -32,6 +32,7 @@ from passbook.plans import (
 )
 from passbook.session import build_session
 from passbook.sources.id_service import IdService
+from passbook.sources.scratch import temporary_scratch
 from passbook.streaming import alerts, balance_view, consumer, delivery, id_requests, ledger, ledger_storage, monitors
 from passbook.streaming.ordered import Pace
 
@@ -143,7 +144,9 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "passbook")
 def main(
     arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "passbook"
 ) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name, and release its intermediate results."""
     options = vars(build_parser(jobs, program).parse_args(arguments))
     job, master = jobs[options.pop("job")], options.pop("master")
-    job(build_session(master), **options)
+    spark = build_session(master)
+    with temporary_scratch(spark):
+        job(spark, **options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from passbook.session import changed_settings
 from passbook.sources import files
 from passbook.sources.tables import write_new
 
+# The property of a thread that names the folder of its innermost :func:`temporary_scratch` block.
+_BLOCK_FOLDER = "passbook.scratch"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,7 +32,26 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in this application's part of the shared folder."""
-    return f"{_shared_root(spark)}/passbook/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    application = f"{_shared_root(spark)}/passbook/{spark.sparkContext.applicationId}"
+    return f"{spark.sparkContext.getLocalProperty(_BLOCK_FOLDER) or application}/{_unused_name(purpose)}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate results of a block into a new folder, and remove that however the block ends.
+
+    Whatever is needed afterwards must be written elsewhere. Blocks may be nested. They cover the streams and
+    inheritable threads that they start, and no other threads.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "step")
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    context.setLocalProperty(_BLOCK_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BLOCK_FOLDER, outer)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +60,22 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     Unlike a cache, the table survives the loss of an executor, and each later pass reads only its own columns. The
     shuffle files that led to it are released at once, not whenever the JVM next collects its garbage.
     """
-    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return write_new(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+    return _write(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+def compute_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as stored below ``folder``, by this call or by an earlier one that finished.
+
+    Each attempt writes a subfolder of its own and is then listed in ``_finished``, so half a table is never read.
+    The intermediate results on the way are released.
+    """
+    if finished := files.list_names(spark, f"{folder}/_finished"):
+        return spark.read.parquet(f"{folder}/{finished[0]}")
+    attempt = _unused_name("attempt")
+    with temporary_scratch(spark):
+        table = _write(compute(), f"{folder}/{attempt}")
+    files.create_marker(spark, f"{folder}/_finished/{attempt}")
+    return table
 
 
 class Generations:
@@ -70,3 +106,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _unused_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_new(rows, folder, partition_by)

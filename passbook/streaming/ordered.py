@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from passbook.sources.feeds import Folder, max_batch_bytes
 from passbook.sources.log import Log
-from passbook.sources.scratch import materialize
+from passbook.sources.scratch import materialize, temporary_scratch
 from passbook.sources.store import Commit, Store, Table
 from passbook.sources.tables import local_table
 from passbook.streaming.runner import await_stream, run_stream
@@ -122,7 +122,8 @@ class _Backlog:
         while self.pending and self.allowed:
             arrival, parts = self.pending.pop(0)
             due = min(self.allowed, len(parts))
-            self._commit(arrival, parts[:due])
+            with temporary_scratch(self.store.spark):
+                self._commit(arrival, parts[:due])
             self.allowed -= due
             if parts[due:]:
                 self.pending.insert(0, (arrival, parts[due:]))
@@ -141,7 +142,7 @@ class _Backlog:
         for part in parts:
             bounds = arrival.bounds(part, part)
             batch = in_place(*bounds) if in_order is None else in_order.where(F.col(self.order).between(*bounds))
-            with self.store.commit(arrival.label(part)) as commit:
+            with temporary_scratch(self.store.spark), self.store.commit(arrival.label(part)) as commit:
                 self.write_batch(batch, commit)
             self.after_batch()
 

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.session import changed_settings
+from passbook.sources.scratch import temporary_scratch
 from passbook.sources.store import Commit, Store
 
 _STREAM_SETTINGS = {
@@ -58,12 +59,17 @@ def await_stream(
     """Hand each micro-batch and its number to ``handle``, keeping the checkpoint in the store's folder.
 
     Without ``interval`` the stream works off what is there and stops. With one, such as ``"10 seconds"``, it runs
-    until it is stopped.
+    until it is stopped. A micro-batch's intermediate results are released when it has been handled.
     """
+
+    def handle_and_release(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, number)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _stream_settings(stream.sparkSession):
-        query = writer.foreachBatch(handle).start()
+        query = writer.foreachBatch(handle_and_release).start()
     try:
         query.awaitTermination()
     finally:

@@ -17,6 +17,7 @@ from passbook import schemas
 from passbook.operators.groups import MIN_HOT_ROWS_SETTING
 from passbook.session import changed_settings
 from passbook.sources import files
+from passbook.sources.scratch import scratch_folder
 
 SLICED = {MIN_HOT_ROWS_SETTING: "64", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
 
@@ -126,6 +127,15 @@ def shuffled_rows(spark, action) -> int:
     return sum(count for stage, count in so_far().items() if stage > last_before)
 
 
+@contextmanager
+def leaving_no_scratch(spark):
+    """Fail if the block adds to the application's intermediate results."""
+    application = scratch_folder(spark, "unused").rpartition("/")[0]
+    before = files.list_names(spark, application)
+    yield
+    assert files.list_names(spark, application) == before
+
+
 @contextmanager
 def crash_at_commit(monkeypatch, label: str, after_marker: bool = False):
     """Make the commit with this label die, with all its files written, just before or just after its marker."""

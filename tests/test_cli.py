@@ -7,7 +7,7 @@ import pytest
 from passbook import cli, schemas
 from passbook.plans.id_reservation import BATCHES
 from passbook.sources.store import Store
-from tests.support import at, put, rows
+from tests.support import at, leaving_no_scratch, put, rows
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -28,6 +28,12 @@ def test_a_query_is_written_to_a_folder(spark, small_dir, tmp_path):
     assert rows(written) == rows(cli.find_queries()["closing_balances"](spark, small_dir))
 
 
+def test_a_job_leaves_its_output_and_no_scratch(spark, small_dir, tmp_path):
+    with leaving_no_scratch(spark):
+        cli.main(["query", "--name", "ledger_replay_job", "--data-dir", small_dir, "--out", str(tmp_path / "out")])
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_a_generator_is_named_by_its_import_path(spark, tmp_path):
     requests = put(tmp_path / "requests", schemas.ID_REQUESTS, [(1, 1, "market", 9, at(0))])
     generator = "passbook.sources.id_generators:digest_ids"

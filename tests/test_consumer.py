@@ -11,14 +11,16 @@ from passbook.operators.offsets import lag_at_commits
 from passbook.plans import snapshots
 from passbook.queries import consumers
 from passbook.session import changed_settings
+from passbook.sources import files
 from passbook.sources.feeds import BATCH_BYTES_SETTING, Folder
 from passbook.sources.log import Log
+from passbook.sources.scratch import materialize
 from passbook.sources.store import Store
 from passbook.streaming import consumer, delivery, ledger_storage, ordered
 from passbook.streaming.ordered import Pace
 from passbook.streaming.positions import COMMITS
 from tests import plain
-from tests.support import at, crash_at_commit, load, pushed_filters, put, rows
+from tests.support import at, crash_at_commit, leaving_no_scratch, load, pushed_filters, put, rows
 
 
 def record(offset, command="deposit", amount=1.0, partition=0):
@@ -56,6 +58,23 @@ def test_a_range_reads_only_the_files_that_reach_into_it(spark, tmp_path, out):
     assert tasks == [1, 1, 1]
 
 
+def test_a_stream_holds_the_scratch_of_one_batch_at_a_time(spark, tmp_path, out):
+    # All ranges reach into the one file, so the backlog itself goes to scratch space too.
+    source = Folder(put(tmp_path / "in", "n bigint", [(n,) for n in range(60)]), "n bigint")
+    seen, stored = [], []
+
+    def handle(batch, commit):
+        assert not any(files.is_file(spark, path) for path in stored)
+        copy = materialize(batch, "copy")
+        stored.extend(copy.inputFiles())
+        seen.extend(rows(copy))
+
+    with leaving_no_scratch(spark):
+        for pace in (Pace(10, stop_after=1), Pace(10)):
+            ordered.run_in_order(source, "n", Store(spark, out), handle, pace)
+    assert seen == [(n,) for n in range(60)]
+
+
 def test_two_partitions_apply_in_offset_order_whatever_the_cuts_and_crashes(spark, append, out, monkeypatch):
     append(record(5, "withdraw", 10.0))
     log = append(record(3, amount=10.0, partition=1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,9 @@ import pytest
 from passbook import schemas
 from passbook.sources import files, log, store as stores
 from passbook.sources.feeds import split_in_order
-from passbook.sources.scratch import Generations, scratch_folder
+from passbook.sources.scratch import Generations, compute_once, materialize, scratch_folder, temporary_scratch
 from passbook.sources.store import Store, Table
-from tests.support import at, crash_at_commit, physical_plan, pushed_filters, put, rows, table
+from tests.support import at, crash_at_commit, leaving_no_scratch, physical_plan, pushed_filters, put, rows, table
 
 NOTES = Table("notes", "owner string, note bigint")
 OWNERS = Table("owners", "owner string, note bigint", key=("owner",))
@@ -169,3 +170,30 @@ def test_an_iteration_keeps_only_its_latest_table(spark):
     first = passes.advance(spark.range(3))
     (file, *_), second = first.inputFiles(), passes.advance(first.where("id > 0"))
     assert rows(second) == [(1,), (2,)] and not files.is_file(spark, file)
+
+
+def test_a_block_releases_its_own_scratch_and_no_other(spark):
+    def stored() -> str:
+        return materialize(spark.range(3).coalesce(1), "numbers").inputFiles()[0]
+
+    def present(*paths: str) -> list[bool]:
+        return [files.is_file(spark, path) for path in paths]
+
+    earlier = stored()
+    with temporary_scratch(spark), ThreadPoolExecutor() as pool:
+        outer, of_another_thread = stored(), pool.submit(stored).result()
+        with pytest.raises(OSError, match="made-up"), temporary_scratch(spark):
+            inner = stored()
+            raise OSError("made-up crash")
+        after_inner = stored()
+        assert present(outer, inner, after_inner) == [True, False, True]
+    assert present(earlier, of_another_thread, outer, after_inner) == [True, True, False, False]
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_result_is_computed_again_only_until_one_attempt_has_finished(spark, tmp_path, count):
+    put(tmp_path / "attempt-unfinished", "id bigint", [(99,)])
+    with leaving_no_scratch(spark):
+        first = compute_once(spark, str(tmp_path), lambda: materialize(spark.range(count), "numbers"))
+    again = compute_once(spark, str(tmp_path), lambda: pytest.fail("The result was computed again."))
+    assert rows(first) == rows(again) == [(number,) for number in range(count)]

@@ -9,12 +9,14 @@ the near duplicates have gone; rows without an id stay. An empty table gives an
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import byte_bpe, decontamination, jaccard_join, line_dedup, toxicity
 from passbook.llm.queries import read_corpus_table, toxicity_model, with_token_digests
-from passbook.sources.scratch import materialize
+from passbook.sources.scratch import compute_once, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back.
+
+    Results go below ``out``, by default a new part of the shared folder. A run that is given the ``out`` of a stopped
+    one goes on after its last finished stage, so changed inputs need a new ``out``.
+    """
+    docs, out = read_corpus_table(spark, sf_dir, "documents"), out or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = compute_once(spark, f"{out}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

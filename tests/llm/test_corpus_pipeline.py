@@ -8,7 +8,7 @@ import corpus_pipeline
 from passbook.sources.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose, sha256
-from tests.support import put, rows, table
+from tests.support import leaving_no_scratch, put, rows, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -65,6 +65,21 @@ def test_the_tokens_decode_to_the_cleaned_texts(spark, data_dir):
     assert rows(result.where("doc_id >= 100"), "doc_id") == [(number,) for number in range(100, 300) if number % 4]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    working, crashing = corpus_pipeline.STAGES, [(name, crash) for name, _ in corpus_pipeline.STAGES]
+    with leaving_no_scratch(spark):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + crashing[2:])
+        with pytest.raises(OSError, match="made-up"):
+            corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + working[2:])
+        result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    expected = [(doc_id, sha256(text or "")) for doc_id, text in KEPT.items()]
+    assert rows(result.where("doc_id < 100"), "doc_id", "decoded_sha256") == expected
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table(spark, data_dir, name):
     assert materialize(dict(corpus_pipeline.STAGES)[name](spark, table(spark, DOCUMENTS, []), data_dir), name).isEmpty()

@@ -8,7 +8,8 @@ a Spark row per hash would be several times the size of the corpus. It takes two
 2. Each bucket of hashes *answers* the questions about hashes that occur more than once.
 3. Each batch *concludes* from its answers and from the notes that it sent to itself.
 
-Batches and buckets are of bounded size, and their numbers grow with the corpus.
+Batches and buckets are of bounded size, and their numbers grow with the corpus. So a batch has ever fewer records for
+each bucket: from a few terabytes on mostly one, and the shuffles are then as large as those of a row per hash.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +91,15 @@ def _pack(items: np.ndarray, receiver: np.ndarray, sender: int) -> pa.RecordBatc
     order = np.argsort(receiver, kind="stable")
     items, receiver = items.take(order), receiver[order].astype(np.int64)
     offsets = run_offsets(receiver)
-    packed = pa.array([items[low:high].tobytes() for low, high in zip(offsets[:-1], offsets[1:])], pa.binary())
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items.tobytes())]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
     senders = np.full(len(packed), sender)
     return pa.record_batch({"receiver": receiver[offsets[:-1]], "sender": senders, "records": packed})
 
 
 def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records, and the sender of each."""
-    packed = parcels["records"].to_pylist()
-    counts = np.array([len(parcel) // kind.itemsize for parcel in packed], np.int64)
-    return np.frombuffer(b"".join(packed), kind), np.repeat(parcels["sender"].to_numpy(), counts)
+    packed = parcels["records"].cast(pa.large_binary()).combine_chunks()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), pa.scalar(b"", packed.type))[0]
+    counts = pc.binary_length(packed).to_numpy() // kind.itemsize
+    return np.frombuffer(joined.as_buffer(), kind), np.repeat(parcels["sender"].to_numpy(), counts)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passbook.llm.arrays import distinct, locate, owners, run_offsets
+from passbook.llm.arrays import distinct, locate, offsets_of, owners, run_offsets
 from passbook.llm.census import take_census
 from passbook.llm.columns import beside, text_key
 from passbook.llm.compact_windows import MAX_HASH_FUNCTIONS, WindowCensus
@@ -31,10 +31,10 @@ from passbook.sources.scratch import materialize
 _DOCUMENT = ["doc_id", "text_key"]
 _PASSAGE = [*_DOCUMENT, "start", "end", "n_words", "source_doc_id", "source_start", "source_end", "similarity"]
 
-# Verified passages, and runs of words in doubt; only the latter have ``run_hash`` and ``word_no``.
+# Verified passages, and runs of words in doubt; only the latter have ``run_hash``, ``word_no`` and ``covered``.
 _VERIFIED = (
     "doc_id bigint, text_key bigint, start bigint, end bigint, n_words bigint, source_doc_id bigint, "
-    "source_start bigint, source_end bigint, similarity double, run_hash bigint, word_no bigint"
+    "source_start bigint, source_end bigint, similarity double, run_hash bigint, word_no bigint, covered boolean"
 )
 
 
@@ -53,8 +53,8 @@ def find_repeated_passages(
     ``source_start`` and ``source_end``, and the Jaccard ``similarity`` of the two sets of shingles. Passages may
     overlap.
 
-    Every row is verified. No run of ``min_words`` words stays untouched in two documents. A passage at the least
-    similarity is proposed if ``agreeing`` of the ``hash_functions`` agree, by default 99 times in 100.
+    Every row is verified, and the rows cover every word of every run of ``min_words`` words that a smaller ``doc_id``
+    holds. A passage at the least similarity is proposed if ``agreeing`` of the ``hash_functions`` agree.
 
     Null, empty and short texts, rows without ``doc_id`` and repeats within one document give no rows. Rows that
     share a ``doc_id`` are one document, whose equal passages are listed once. Other columns are ignored.
@@ -99,12 +99,15 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
-    """Passages from the runs that an earlier document has too; runs that follow on in both documents are merged."""
-    holders = runs.groupBy("run_hash").agg(F.expr("min(doc_id) < max(doc_id) AS several"))
+    """Passages from the runs that an earlier document has too; runs that follow on in both documents are merged.
+
+    A run that verified passages cover wholly needs no row of its own, but may still be the source of a later one.
+    """
+    holders = runs.groupBy("run_hash").agg(F.expr("min(doc_id) < max(if(covered, NULL, doc_id)) AS several"))
     repeated = materialize(holders.where("several").select("run_hash"), "repeated-runs")
     runs = materialize(join_skewed(runs, repeated, "run_hash", "doc_id", "left_semi"), "runs")
     firsts = runs.groupBy("run_hash").agg(F.min(F.struct("doc_id", "word_no", "start", "end")).alias("source"))
-    later = join_skewed(runs, firsts, "run_hash", "doc_id").where("doc_id > source.doc_id")
+    later = join_skewed(runs, firsts, "run_hash", "doc_id").where("doc_id > source.doc_id AND NOT covered")
     later = later.withColumns({"source_doc_id": F.col("source.doc_id"), "shift": F.expr("word_no - source.word_no")})
     aligned = [*_DOCUMENT, "source_doc_id", "shift"]
     place = F.dense_rank().over(Window.partitionBy(aligned).orderBy("word_no"))
@@ -133,7 +136,7 @@ class _Verifier:
         return self.min_words - self.shingle_words + 1
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The verified passages of each document, and its runs in doubt that touch none of them."""
+        """The verified passages of each document, and its runs in doubt with whether those cover all their words."""
         for batch in in_portions(batches):
             yield from self._verify_batch(batch).to_batches()
 
@@ -148,7 +151,8 @@ class _Verifier:
         is_doubt = stretches.field("source_doc_id").is_null().to_numpy(zero_copy_only=False)
         tail = self.shingle_words - 1
 
-        found, scores, in_doubt = [], [], np.zeros(len(start), bool)
+        found, scores = [], []
+        in_doubt, covered = np.zeros((2, len(start)), bool)
         for stretch in np.flatnonzero(is_doubt & (ends - firsts >= self.min_words)):
             in_doubt[firsts[stretch] : ends[stretch] - self.min_words + 1] = True
         for stretch in np.flatnonzero((source_words.counts > tail) & (ends - firsts >= self.min_words)):
@@ -158,7 +162,7 @@ class _Verifier:
             for low, high, source_low, source_high, score in self._passages(ours, theirs):
                 found.append((stretch, first + low, first + high, their_first + source_low, their_first + source_high))
                 scores.append(score)
-                in_doubt[max(first + low - self.min_words + 1, 0) : first + high + tail] = False
+                covered[first + low : first + high + tail] = True
 
         def spans(first: np.ndarray, last: np.ndarray) -> dict:
             document = {name: batch[name].take(row_of[first]) for name in _DOCUMENT}
@@ -172,10 +176,11 @@ class _Verifier:
             "source_end": origin + source_end[source_high + tail - 1],
             "similarity": np.array(scores, np.float64),
         }
-        run = np.flatnonzero(in_doubt)
+        run, covered_before = np.flatnonzero(in_doubt), offsets_of(covered)
         runs = spans(run, run + self.min_words - 1) | {
             "run_hash": roll(words.hashes, self.min_words)[run].view(np.int64),
             "word_no": run - words.offsets[row_of[run]],
+            "covered": covered_before[run + self.min_words] - covered_before[run] == self.min_words,
         }
         return pa.concat_tables([pa.table(passages), pa.table(runs)], promote_options="default")
 

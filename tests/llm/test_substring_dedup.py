@@ -18,7 +18,7 @@ from tests.support import load, rows
 
 
 def assert_sound_and_complete(texts: dict[int, str], passages: list, min_words: int = 50) -> None:
-    """Every passage is as similar as it says, and no run of words stays untouched in two documents."""
+    """Every passage is as similar as it says, and every word of a run that a smaller id holds is covered."""
     cut = defaultdict(list)
     for passage in passages:
         ours = texts[passage.doc_id][passage.start : passage.end]
@@ -28,10 +28,15 @@ def assert_sound_and_complete(texts: dict[int, str], passages: list, min_words:
         assert passage.similarity == len(left & right) / len(left | right) >= 0.8
         cut[passage.doc_id].append((passage.start, passage.end))
     holder = {}
-    for doc_id, text in texts.items():
+    for doc_id, text in sorted(texts.items()):
         for run in corpus.runs_of(list(re.finditer(r"[^ \t-\r]+", lowered(text))), min_words):
-            if not any(start < run[-1].end() and run[0].start() < end for start, end in cut[doc_id]):
-                assert holder.setdefault(tuple(word[0] for word in run), doc_id) == doc_id
+            if holder.setdefault(tuple(word[0] for word in run), doc_id) < doc_id:
+                assert all(any(start <= word.start() < end for start, end in cut[doc_id]) for word in run)
+
+
+def changed(words: list[str], seed: object, *places: int) -> list[str]:
+    replaced = dict(zip(places, prose(("change", seed), len(places))))
+    return [replaced.get(place, word) for place, word in enumerate(words)]
 
 
 @settings(deadline=None)
@@ -76,6 +81,18 @@ def test_edited_passages_are_found_nearly_whole(planted):
     assert near == set(range(101, 160, 2))
 
 
+def test_a_quote_from_a_near_copy_is_covered(spark):
+    texts = {}
+    for number in range(0, 90, 3):
+        texts[number] = prose(number, 300)
+        texts[number + 1] = changed(texts[number], number, 118, 136)
+        texts[number + 2] = prose(number + 1, 40) + texts[number + 1][100:155] + prose(number + 2, 40)
+    texts = {number: " ".join(words) for number, words in texts.items()}
+    passages = find_repeated_passages(documents(spark, texts.items())).collect()
+    assert len({row.doc_id for row in passages if row.doc_id % 3 == 2}) == 30
+    assert_sound_and_complete(texts, passages)
+
+
 def test_repetitive_texts_give_the_same_passages_in_any_layout(spark):
     draw, lines = random.Random(1), [prose(("line", number), 2 + number) for number in range(7)]
     texts = {number: " ".join(sum(draw.choices(lines, k=draw.randint(1, 12)), [])) for number in range(120)}

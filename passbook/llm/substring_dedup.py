@@ -5,7 +5,8 @@ both are brought together and the passages within them are verified by their exa
 
 A passage is held against the first document that has its min-hashes, so one that a million documents share yields a
 million rows and not their pairs. That first holder may have only a piece of the passage. Stretches left in doubt
-for this reason are settled exactly, by a hash of each of their runs of ``min_words`` words.
+for this reason are settled exactly, by a hash of each of their runs of ``min_words`` words. It may also have a variant
+that is too far off, so :mod:`passbook.llm.shared_stretches` holds what is still uncovered against all other holders.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from passbook.llm.arrays import distinct, locate, offsets_of, owners, run_offset
 from passbook.llm.census import take_census
 from passbook.llm.columns import beside, text_key
 from passbook.llm.compact_windows import MAX_HASH_FUNCTIONS, WindowCensus
+from passbook.llm.shared_stretches import StretchSearch, remaining_passages
 from passbook.llm.words import Words, in_portions, roll
 from passbook.operators.groups import OrderedGroups
 from passbook.operators.joins import join_skewed
-from passbook.sources.scratch import materialize
+from passbook.sources.scratch import compute_once, materialize, scratch_folder
 
 _DOCUMENT = ["doc_id", "text_key"]
 _PASSAGE = [*_DOCUMENT, "start", "end", "n_words", "source_doc_id", "source_start", "source_end", "similarity"]
@@ -54,7 +56,8 @@ def find_repeated_passages(
     overlap.
 
     Every row is verified, and the rows cover every word of every run of ``min_words`` words that a smaller ``doc_id``
-    holds. A passage at the least similarity is proposed if ``agreeing`` of the ``hash_functions`` agree.
+    holds. A near passage is tried against the first holder on which ``agreeing`` of the ``hash_functions`` agree and,
+    if repeated words stay uncovered, against every distinct earlier stretch that has ``similarity`` of its shingles.
 
     Null, empty and short texts, rows without ``doc_id`` and repeats within one document give no rows. Rows that
     share a ``doc_id`` are one document, whose equal passages are listed once. Other columns are ignored.
@@ -63,21 +66,10 @@ def find_repeated_passages(
         raise ValueError(f"Need agreeing <= hash_functions <= {MAX_HASH_FUNCTIONS} and shingle_words <= min_words.")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     census = WindowCensus(min_words, shingle_words, hash_functions, agreeing)
-    stretches = materialize(take_census(texts, census), "stretches")
-
-    sources = texts.toDF("source_doc_id", "source_text")
-    excerpt = F.substring("source_text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
-    candidates = stretches.where("source_doc_id IS NOT NULL")
-    by_source = OrderedGroups.profile(candidates, ["source_doc_id"], ["doc_id", "source_start"])
-    candidates = by_source.lookup(candidates, sources, "inner").withColumn("source_text", excerpt)
-    stretches = candidates.unionByName(stretches.where("source_doc_id IS NULL"), allowMissingColumns=True)
-    stretch = F.struct("start", "end", "source_doc_id", "source_start", "source_text")
-    to_verify = texts.join(stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")), "doc_id")
-
-    verifier = _Verifier(min_words, shingle_words, similarity)
-    verified = materialize(to_verify.select("*", text_key()).mapInArrow(verifier.verify, _VERIFIED), "passages")
-    passages = verified.where("run_hash IS NULL").select(_PASSAGE).distinct()
-    return passages.unionByName(_repeated_runs(verified.where("run_hash IS NOT NULL"), min_words))
+    verifier, spark = _Verifier(min_words, shingle_words, similarity), documents.sparkSession
+    known = compute_once(spark, scratch_folder(spark, "known"), lambda: _from_first_holders(texts, census, verifier))
+    further = remaining_passages(texts, known, StretchSearch(min_words, shingle_words, similarity, verifier.passages))
+    return known.unionByName(_outermost(further, known))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -98,6 +90,24 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return beside(documents, kept).select(F.inline(F.array(rewritten)))
 
 
+def _from_first_holders(texts: DataFrame, census: WindowCensus, verifier: _Verifier) -> DataFrame:
+    """The passages that repeat the first holder of their min-hashes, and all exact repeats that these leave."""
+    stretches = materialize(take_census(texts, census), "stretches")
+
+    sources = texts.toDF("source_doc_id", "source_text")
+    excerpt = F.substring("source_text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
+    candidates = stretches.where("source_doc_id IS NOT NULL")
+    by_source = OrderedGroups.profile(candidates, ["source_doc_id"], ["doc_id", "source_start"])
+    candidates = by_source.lookup(candidates, sources, "inner").withColumn("source_text", excerpt)
+    stretches = candidates.unionByName(stretches.where("source_doc_id IS NULL"), allowMissingColumns=True)
+    stretch = F.struct("start", "end", "source_doc_id", "source_start", "source_text")
+    to_verify = texts.join(stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")), "doc_id")
+
+    verified = materialize(to_verify.select("*", text_key()).mapInArrow(verifier.verify, _VERIFIED), "passages")
+    passages = verified.where("run_hash IS NULL").select(_PASSAGE).distinct()
+    return passages.unionByName(_repeated_runs(verified.where("run_hash IS NOT NULL"), verifier.min_words))
+
+
 def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
     """Passages from the runs that an earlier document has too; runs that follow on in both documents are merged.
 
@@ -123,6 +133,17 @@ def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
     ).select(_PASSAGE)
 
 
+def _outermost(further: DataFrame, known: DataFrame) -> DataFrame:
+    """The further passages that lie within no other passage, each with its first source."""
+    source = F.struct("source_doc_id", "source_start", "source_end", "similarity")
+    further = further.groupBy(*_DOCUMENT, "start", "end", "n_words").agg(F.min(source).alias("source"))
+    further = further.selectExpr("* EXCEPT (source)", "source.*", "true AS is_new")
+    both = further.unionByName(known.withColumn("is_new", F.lit(False)))
+    in_order = Window.partitionBy(_DOCUMENT).orderBy("start", F.desc("end"), "is_new")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return both.withColumn("reached", reached).where("is_new AND end > coalesce(reached, 0)").select(_PASSAGE)
+
+
 @dataclass(frozen=True)
 class _Verifier:
     """Finds the passages in proposed stretches. Spans are ranges of shingles, the end excluded."""
@@ -159,7 +180,7 @@ class _Verifier:
             first, their_first = firsts[stretch], source_words.offsets[stretch]
             ours = shingles[first : ends[stretch] - tail]
             theirs = source_shingles[their_first : source_words.offsets[stretch + 1] - tail]
-            for low, high, source_low, source_high, score in self._passages(ours, theirs):
+            for low, high, source_low, source_high, score in self.passages(ours, theirs):
                 found.append((stretch, first + low, first + high, their_first + source_low, their_first + source_high))
                 scores.append(score)
                 covered[first + low : first + high + tail] = True
@@ -184,7 +205,7 @@ class _Verifier:
         }
         return pa.concat_tables([pa.table(passages), pa.table(runs)], promote_options="default")
 
-    def _passages(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    def passages(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """Our span, their span and the similarity of each passage.
 
         A chain of shared shingles that is not similar enough as a whole is split at its widest gap and tried again.

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from passbook.llm.compact_windows import compact_windows
 from passbook.llm.queries import repeated_passages
+from passbook.llm.shared_stretches import dense_spans
 from passbook.llm.substring_dedup import cut_passages, find_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, lowered, prose, shingles_of, words_of
@@ -51,6 +52,15 @@ def test_every_long_subsequence_lies_in_exactly_one_window_with_its_min_hash(tex
             assert roots == [min(tokens[start:end])]
 
 
+@settings(deadline=None)
+@given(st.lists(st.booleans(), max_size=40), st.integers(1, 12))
+def test_dense_spans_equal_a_trial_of_every_span(marked, least):
+    spans = ((low, high) for low in range(len(marked)) for high in range(low + least, len(marked) + 1))
+    dense = [(a, b) for a, b in spans if marked[a] and marked[b - 1] and 5 * sum(marked[a:b]) >= 4 * (b - a)]
+    found = zip(*dense_spans(np.array(marked, bool), least, 0.8))
+    assert {place for span in found for place in range(*span)} == {place for span in dense for place in range(*span)}
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     passage, lines = prose("passage", 50), [prose(("line", number), 14) for number in range(4)]
@@ -93,6 +103,26 @@ def test_a_quote_from_a_near_copy_is_covered(spark):
     assert_sound_and_complete(texts, passages)
 
 
+def test_chains_of_variants_equal_a_comparison_of_all_pairs(spark):
+    variants = {}
+    for number in range(0, 300, 10):
+        variants[number] = prose(("chain", number), 60)
+        for step, places in enumerate([(20, 40), (30,), (10,), (50,)], number + 1):
+            variants[step] = changed(variants[step - 1], step, *places)
+    # Older documents hold nearly all shingles of these pairs, but each only a few.
+    for number in range(300, 500, 10):
+        whole = prose(("scattered", number), 60)
+        variants |= {number + piece: whole[7 * piece : 7 * piece + 11] for piece in range(8)}
+        variants |= {number + 8: whole, number + 9: changed(whole, number, 30)}
+    texts = {n: " ".join(prose(("head", n), 30) + words + prose(("tail", n), 30)) for n, words in variants.items()}
+    sets = {number: shingles_of(" ".join(words)) for number, words in variants.items()}
+    expected = {a for a in sets for b in sets if b < a and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    passages = find_repeated_passages(documents(spark, texts.items())).collect()
+    found = {row.doc_id for row in passages if texts[row.doc_id][row.start : row.end].split() == variants[row.doc_id]}
+    assert len(found) == len(expected) == 110 and found == expected
+    assert_sound_and_complete(texts, passages)
+
+
 def test_repetitive_texts_give_the_same_passages_in_any_layout(spark):
     draw, lines = random.Random(1), [prose(("line", number), 2 + number) for number in range(7)]
     texts = {number: " ".join(sum(draw.choices(lines, k=draw.randint(1, 12)), [])) for number in range(120)}

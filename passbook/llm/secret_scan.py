@@ -40,17 +40,21 @@ RULES = (
 )
 RANDOM = "random"
 
+# A token that mixes the signs of both kinds of base 64 is read in pieces: with neither kind of sign, and with each.
+_READINGS = ("[A-Za-z0-9]", "[A-Za-z0-9+/]", "[A-Za-z0-9_-]")
+
 # P-values are counted on a logarithmic grid with so many steps per factor of ten, down to 1e-20.
 _STEPS_PER_DECADE = 50
 _LAST_STEP = 20 * _STEPS_PER_DECADE
 
 
-def find_secrets(documents: DataFrame, min_token_chars: int = 20, false_dismissals: float = 0.02) -> DataFrame:
+def find_secrets(documents: DataFrame, min_token_chars: int = 16, false_dismissals: float = 0.02) -> DataFrame:
     """For each row, ``doc_id`` and its ``secrets``: ``kind``, ``start`` and ``end`` in code points, the end excluded.
 
     They are ordered by start and then by kind, as in :data:`RULES` with ``random`` last. Matches of one kind are the
     leftmost that do not overlap; those of different kinds may overlap. Tokens of ``min_token_chars`` or more are
-    tested, with ``false_dismissals`` as the false discovery rate of calling a token not random.
+    tested, with ``false_dismissals`` as the false discovery rate of calling a token not random. A token whose signs
+    fit no one encoding, such as a URL path, is tested in pieces, and random pieces that overlap make one span.
 
     A null or empty text has no secrets. Rows with a null or repeated ``doc_id`` each get their own result. An empty
     table gives no rows, and other columns are ignored.
@@ -64,7 +68,7 @@ def find_secrets(documents: DataFrame, min_token_chars: int = 20, false_dismissa
     limits = _dismissal_steps(scanned.select(F.inline("tested")), false_dismissals).collect()
     dismissed_from = F.create_map(*[F.lit(value) for limit in limits for value in limit]).cast("map<string, int>")
     random = F.filter("tested", lambda token: F.coalesce(token["step"] < dismissed_from[token["band"]], F.lit(True)))
-    spans = F.sort_array(F.concat("matched", F.transform(random, lambda token: token["span"])))
+    spans = F.sort_array(F.concat("matched", let(random, _merged_spans)))
     return scanned.select("doc_id", F.transform(spans, lambda span: span.dropFields("order")).alias("secrets"))
 
 
@@ -95,6 +99,18 @@ def _rule_spans(text: Column, order: int, rule: Rule) -> Column:
 def _tested_tokens(text: Column, min_chars: int) -> Column:
     """The ``span``, the ``band`` of encoding and length, and the p-value's ``step`` of each token in an encoding."""
 
+    def pieces(match: Column, end: Column) -> Column:
+        def placed(piece: Column, piece_end: Column) -> Column:
+            return F.struct(piece.alias("match"), piece_end.alias("end"))
+
+        def split(start: Column) -> Column:
+            patterns = [f"{reading}{{{min_chars},}}={{0,2}}" for reading in _READINGS]
+            found = [_each_match(match, pattern, lambda piece, at: placed(piece, start + at)) for pattern in patterns]
+            return F.array_distinct(F.concat(*found))
+
+        is_mixed = match.rlike("[+/]") & match.rlike("[_-]")
+        return F.when(is_mixed, let(end - F.length(match), split)).otherwise(F.array(placed(match, end)))
+
     def describe(match: Column, end: Column) -> Column:
         token = F.btrim(match, F.lit("="))
 
@@ -107,7 +123,20 @@ def _tested_tokens(text: Column, min_chars: int) -> Column:
 
         return let(randomness.infer_encoding(token), test)
 
-    return _each_match(text, rf"(?<![\w+/-])[\w+/-]{{{min_chars},}}={{0,2}}", describe)
+    tokens = F.flatten(_each_match(text, rf"(?<![\w+/-])[\w+/-]{{{min_chars},}}={{0,2}}", pieces))
+    return F.array_compact(F.transform(tokens, lambda token: describe(token["match"], token["end"])))
+
+
+def _merged_spans(tokens: Column) -> Column:
+    """The spans of random tokens, with those that overlap joined."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        firsts = F.filter(starts, lambda start, n: start >= F.coalesce(F.get(ends, n - 1), start))
+        lasts = F.filter(ends, lambda end, n: end <= F.coalesce(F.get(starts, n + 1), end))
+        return F.zip_with(firsts, lasts, lambda start, end: _span(RANDOM, len(RULES), end - start, end))
+
+    starts, ends = (F.sort_array(tokens["span"][side]) for side in ("start", "end"))
+    return let(starts, lambda lows: let(ends, lambda highs: merge(lows, highs)))
 
 
 def _dismissal_steps(tokens: DataFrame, rate: float) -> DataFrame:

@@ -71,6 +71,24 @@ def test_unannounced_keys_are_told_from_words_and_patterns(spark):
     assert len(reported) >= 0.97 * len(keys)
 
 
+def test_short_keys_and_keys_inside_paths_are_found(spark):
+    draw = random.Random(12)
+    short = [("é ({}) end", random_key(draw, "base62", size)) for size in (16, 17, 18, 19) * 10]
+    path = "é https://host.invalid/my-files/{}/raw_view end"
+    inside = [(path, random_key(draw, encoding, 40)) for encoding in ("base62", "base64url") * 15]
+    inside += [("é old_key-{}_v2/raw end", random_key(draw, "base64", 40)) for _ in range(10)]
+    tame = ["Responsibilities misunderstanding", "docs/internationalization-guide/getting_started"]
+    texts = [frame.format(key) for frame, key in short + inside] + tame
+    spans = {
+        doc_id: [(span.start, span.end) for span in secrets if span.kind == "random"]
+        for doc_id, secrets in find_secrets(documents(spark, enumerate(texts))).collect()
+    }
+    found = [any(key in texts[n][start:end] for start, end in spans[n]) for n, (_, key) in enumerate(short + inside)]
+    assert sum(found[:40]) >= 39 and sum(found[40:]) >= 39
+    assert not spans[80] and not spans[81]
+    assert all(one[1] <= other[0] for listed in spans.values() for one, other in zip(listed, listed[1:]))
+
+
 def test_p_values_by_hand_and_on_random_tokens(spark):
     draw = random.Random(11)
     tokens = ["0f" * 8, "0123456789abcdef", *[random_key(draw, "hex", 64) for _ in range(2000)]]

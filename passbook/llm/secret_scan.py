@@ -24,7 +24,7 @@ from passbook.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is the ``group`` that ends a match of ``pattern``, if it has ``min_chars`` or more characters."""
+    """A secret is a whole match of ``pattern`` whose ``group`` has ``min_chars`` or more characters."""
 
     kind: str
     pattern: str
@@ -56,6 +56,8 @@ def find_secrets(documents: DataFrame, min_token_chars: int = 16, false_dismissa
     tested, with ``false_dismissals`` as the false discovery rate of calling a token not random. A token whose signs
     fit no one encoding, such as a URL path, is tested in pieces, and random pieces that overlap make one span.
 
+    An ``assign`` span runs from the telling name to the end of its value.
+
     A null or empty text has no secrets. Rows with a null or repeated ``doc_id`` each get their own result. An empty
     table gives no rows, and other columns are ignored.
     """
@@ -91,7 +93,7 @@ def _each_match(text: Column, pattern: str, describe: Callable[[Column, Column],
 def _rule_spans(text: Column, order: int, rule: Rule) -> Column:
     def describe(match: Column, end: Column) -> Column:
         length = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
-        return F.when(length >= rule.min_chars, _span(rule.kind, order, length, end))
+        return F.when(length >= rule.min_chars, _span(rule.kind, order, F.length(match), end))
 
     return _each_match(text, rule.pattern, describe)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from passbook.llm import randomness
 from passbook.llm.queries import secret_spans
 from passbook.llm.secret_scan import find_secrets
-from tests.llm.corpus import documents, sha256, with_clashing_columns
-from tests.support import load, rows
+from tests.llm.corpus import DOCUMENTS, documents, sha256, with_clashing_columns
+from tests.support import load, put, rows
 
 PATTERNS = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -25,7 +25,7 @@ PATTERNS = [
 
 def plain_matches(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,16 @@ def test_patterns_on_odd_rows(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = ["😀 Token: '" + "f" * 16 + "'", "api_key=AKIA" + "Z" * 14, "password = 12345678901"]
+    put(tmp_path / "documents.parquet", DOCUMENTS, list(enumerate(texts)))
+    assert rows(secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (0, 1, 0, 1, sha256("assign:2:26,hex:10:26")),
+        (1, 1, 1, 0, sha256("assign:0:26,access:8:26")),
+        (2, 0, 0, 0, sha256("")),
+    ]
+
+
 def test_unannounced_keys_are_told_from_words_and_patterns(spark):
     draw = random.Random(10)
     nouns = ["account", "manager", "factory", "request", "handler", "service", "builder", "context", "default"]

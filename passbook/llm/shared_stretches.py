@@ -7,7 +7,8 @@ enough of its others. No hash function votes, and no holder is left out.
 
 Shingles with the same holders form a *crowd* and are looked up once. A stretch looks up only as many of its rarest
 crowds as it takes to meet every possible source, so a common line or passage alone does not pair its holders. Pairs
-are compared in tiles of bounded size. Their number is quadratic in a group of variants that stay uncovered.
+are compared in tiles of bounded size. Searches for the same sources form a *family* and share their tiles, so that
+few blocks need any one source. The number of pairs is quadratic in a group of variants that stay uncovered.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from passbook.llm.arrays import distinct, offsets_of, owners, ranges, run_offsets
+from passbook.llm.arrays import distinct, locate, offsets_of, owners, ranges, run_offsets
 from passbook.llm.census import take_census
 from passbook.llm.columns import text_key
+from passbook.llm.crowds import CrowdCensus
 from passbook.llm.words import PORTION_BYTES, Words, in_portions, roll
-from passbook.operators.joins import join_skewed
+from passbook.operators.joins import broadcast_if_small, join_skewed
 from passbook.sources.scratch import compute_once, materialize, scratch_folder
 
 _DOCUMENT = ["doc_id", "text_key"]
@@ -38,17 +41,25 @@ _EXCERPT = _KEYS | {"start": pa.int64(), "text": pa.string()}
 _NUMBERS, _MARKS = pa.list_(pa.int64()), pa.list_(pa.bool_())
 
 _SPANS = pa.schema(_KEYS | {"lows": _NUMBERS, "highs": _NUMBERS})
-_STRETCHES = pa.schema(_EXCERPT | {"shingles": _NUMBERS, "uncovered": _MARKS})
-_SEARCHES = pa.schema(_EXCERPT | {"crowds": _NUMBERS, "probes": _NUMBERS, "wanted": _MARKS})
+_STRETCHES = pa.schema(_EXCERPT | {"wording": pa.int64(), "uncovered": _MARKS})
+_SEARCHES = pa.schema(_EXCERPT | {"family": pa.int64(), "crowds": _NUMBERS, "probes": _NUMBERS, "wanted": _MARKS})
 _PLACES = ("start", "end", "n_words", "source_doc_id", "source_start", "source_end")
 _PASSAGES = pa.schema(_KEYS | dict.fromkeys(_PLACES, pa.int64()) | {"similarity": pa.float64()})
 
-# Each side of a tile is one block of stretches, with about this much text at most.
+# A tile has one block of searches and one block of their sources, with about this much text each.
+_SEARCH_BYTES = PORTION_BYTES
 _BLOCK_BYTES = 2 * PORTION_BYTES
 _MIN_BLOCKS = 3
 
-# Given two stretches' shingles: our span, their span and the similarity of each passage.
-Verify = Callable[[np.ndarray, np.ndarray], Iterator[tuple[int, int, int, int, float]]]
+# In a large family nearly all pairs are compared, so it gets blocks of its own with about this much text at most.
+_FAMILY_BYTES = PORTION_BYTES // 8
+
+# A search takes this many sources at first, then ever more at a time, as far as they have this many shingles in all.
+_FIRST_SOURCES = 16
+_STEP_SHINGLES = 2**18
+
+# Given two stretches' shingles and which of ours are wanted: our span, their span and the similarity of each passage.
+Verify = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[int, int, int, int, float]]]
 
 # Keeps rounding from ruling out a span that has exactly the least share.
 _SLACK = 1e-4
@@ -64,74 +75,82 @@ def remaining_passages(texts: DataFrame, known: DataFrame, search: StretchSearch
     spark, texts = texts.sparkSession, texts.select("*", text_key())
     folder = scratch_folder(spark, "distinct-stretches")
     stretches = compute_once(spark, folder, lambda: _distinct_stretches(texts, known, search))
-    shared = _shared_shingles(stretches)
-    unsettled = stretches.where("array_contains(uncovered, true)").drop("shingles")
-    unsettled = unsettled.join(shared.where("exists(shared, shingle -> shingle.earlier)").drop("doc_id"), "stretch")
+    shared = take_census(stretches.select("stretch", "doc_id", "text"), CrowdCensus(search.shingle_words))
+    shared = materialize(shared.dropDuplicates(["stretch"]), "shared-shingles")
+    later = shared.where("array_min(shared.first_doc_id) < doc_id").select("stretch", "shared")
+    unsettled = stretches.where("array_contains(uncovered, true)").join(later, "stretch")
     searches = unsettled.mapInArrow(search.plan, from_arrow_schema(_SEARCHES))
     searches = materialize(searches.withColumn("stretch", F.xxhash64(*_DOCUMENT, "start")), "searches")
+    tiles = _tiles(searches, stretches.select("stretch", *_EXCERPT), shared)
+    return tiles.applyInArrow(lambda tile: search.compare(tile), from_arrow_schema(_PASSAGES))
 
-    probed = searches.selectExpr("doc_id", "explode(crowds) AS crowd").groupBy("crowd").agg(F.max("doc_id").alias("by"))
-    held = shared.selectExpr("stretch", "doc_id", "explode(array_distinct(shared.crowd)) AS crowd")
-    held = join_skewed(held, probed, "crowd", "stretch").where(F.col("doc_id") < F.col("by"))
-    held = held.groupBy("stretch").agg(F.collect_list("crowd").alias("crowds"))
-    sources = materialize(stretches.select("stretch", *_EXCERPT).join(held, "stretch"), "sources")
-    return _tiles(searches, sources).applyInArrow(lambda tile: search.compare(tile), from_arrow_schema(_PASSAGES))
-
-
-def _tiles(searches: DataFrame, sources: DataFrame) -> GroupedData:
-    """Deal both sides into blocks, and send each stretch to the other side's blocks with one of its crowds."""
 
-    def in_blocks(side: DataFrame, name: str) -> DataFrame:
-        size = side.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return side.withColumn(name, F.pmod("stretch", F.lit(max(-(-size // _BLOCK_BYTES), _MIN_BLOCKS))))
+def _tiles(searches: DataFrame, stretches: DataFrame, shared: DataFrame) -> GroupedData:
+    """Give each block of searches its own blocks of sources, and send a search to those with one of its crowds."""
+    probing = _search_blocks(searches).withColumn("crowd", F.explode("crowds"))
+    held, count = _source_blocks(probing, shared)
+    offered = held.selectExpr("ours", "theirs", "explode(crowds) AS crowd").distinct()
+    met = probing.join(offered, ["ours", "crowd"])
 
-    def sent(side: DataFrame, other: DataFrame, name: str) -> DataFrame:
-        blocks = other.selectExpr(name, "explode(crowds) AS crowd").distinct()
-        met = side.selectExpr("stretch", "explode(crowds) AS crowd").join(blocks, "crowd")
-        met = met.groupBy("stretch").agg(F.collect_set(name).alias(name))
-        return side.join(met, "stretch").withColumn(name, F.explode(name)).drop("stretch", "crowds")
+    def sent(side: DataFrame, places: DataFrame) -> DataFrame:
+        places = places.groupBy("stretch").agg(F.collect_set(F.struct("ours", "theirs")).alias("tiles"))
+        return side.join(places, "stretch").selectExpr("* EXCEPT (stretch, tiles)", "inline(tiles)")
 
-    searches, sources = in_blocks(searches, "ours"), in_blocks(sources, "theirs")
-    both = sent(searches, sources, "theirs").unionByName(sent(sources, searches, "ours"), allowMissingColumns=True)
+    both = sent(searches.drop("family", "crowds"), met).unionByName(sent(stretches, held), allowMissingColumns=True)
     # A tile is much more work than its size suggests, so its partitions must not be coalesced.
-    partitions = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")), count)
     return both.repartition(partitions, "ours", "theirs").groupBy("ours", "theirs")
 
 
+def _search_blocks(searches: DataFrame) -> DataFrame:
+    """Each search's block, ``ours``. Small families are dealt into blocks whole, and a large one is cut."""
+    sized = searches.selectExpr("stretch", "doc_id", "family", "crowds", "octet_length(text) AS text_bytes")
+    families = materialize(sized.groupBy("family").agg(F.sum("text_bytes").alias("family_bytes")), "families")
+    size = families.agg(F.sum("family_bytes")).first()[0] or 0
+    pieces = F.ceil(F.col("family_bytes") / _FAMILY_BYTES)
+    dealt = F.pmod(F.xxhash64("family"), F.lit(max(-(-size // _SEARCH_BYTES), _MIN_BLOCKS)))
+    ours = F.when(pieces > 1, F.xxhash64("family", F.pmod("stretch", pieces))).otherwise(dealt).alias("ours")
+    blocks = join_skewed(sized, families, "family", "stretch").select("stretch", "doc_id", "crowds", ours)
+    return materialize(blocks, "search-blocks")
+
+
+def _source_blocks(probing: DataFrame, shared: DataFrame) -> tuple[DataFrame, int]:
+    """Per source and block that searches it, the ``crowds`` probed and its own block ``theirs``; and the tile count."""
+    probed = probing.groupBy("crowd", "ours").agg(F.max("doc_id").alias("by"))
+    probed = materialize(probed.groupBy("crowd").agg(F.collect_list(F.struct("ours", "by")).alias("blocks")), "probed")
+    held = shared.selectExpr("stretch", "doc_id", "text_bytes", "explode(array_distinct(shared.crowd)) AS crowd")
+    held = join_skewed(held, probed, "crowd", "stretch").select("*", F.inline("blocks"))
+    held = held.where(F.col("doc_id") < F.col("by")).groupBy("stretch", "text_bytes", "ours")
+    held = materialize(held.agg(F.collect_list("crowd").alias("crowds")), "sources")
+    needed = F.greatest(F.ceil(F.sum("text_bytes") / _BLOCK_BYTES), F.lit(_MIN_BLOCKS))
+    counts = materialize(held.groupBy("ours").agg(needed.alias("blocks")), "source-blocks")
+    held = held.join(broadcast_if_small(counts), "ours").withColumn("theirs", F.pmod("stretch", "blocks"))
+    return held, counts.agg(F.sum("blocks")).first()[0] or 0
+
+
 def _distinct_stretches(texts: DataFrame, known: DataFrame, search: StretchSearch) -> DataFrame:
     """The dense stretches that no earlier document has word for word, each with the id ``stretch``."""
     covers = known.groupBy(_DOCUMENT).agg(F.collect_list(F.array("start", "end")).alias("covers"))
     spans = materialize(take_census(texts, search).join(covers, _DOCUMENT, "left"), "dense-spans")
     stretches = texts.join(spans, _DOCUMENT).mapInArrow(search.excerpt, from_arrow_schema(_STRETCHES))
-    ids = {"stretch": F.xxhash64(*_DOCUMENT, "start"), "wording": F.xxhash64("shingles")}
-    stretches = materialize(stretches.withColumns(ids), "dense-stretches")
+    stretches = materialize(stretches.withColumn("stretch", F.xxhash64(*_DOCUMENT, "start")), "dense-stretches")
     firsts = materialize(stretches.groupBy("wording").agg(F.min("doc_id").alias("first_doc_id")), "wordings")
     stretches = join_skewed(stretches, firsts, "wording", "stretch").where("doc_id = first_doc_id")
     return stretches.drop("wording", "first_doc_id")
 
 
-def _shared_shingles(stretches: DataFrame) -> DataFrame:
-    """Per stretch, the shingles ``shared`` with others: place, crowd, number of holders and whether one is earlier."""
-    held = stretches.selectExpr("stretch", "doc_id", "explode(array_distinct(shingles)) AS shingle")
-    crowds = held.groupBy("shingle").agg(
-        F.bit_xor("stretch").alias("crowd"), F.count("*").alias("holders"), F.min("doc_id").alias("first_doc_id")
-    )
-    crowds = materialize(crowds.where("holders > 1"), "crowds")
-    placed = stretches.selectExpr("stretch", "doc_id", "posexplode(shingles) AS (place, shingle)")
-    # Salting would shuffle every shingle three times, so common shingles are left to Spark's splitting of skewed joins.
-    shared = placed.join(crowds, "shingle").groupBy("stretch", "doc_id")
-    shingles = F.expr("collect_list(struct(place, crowd, holders, first_doc_id < doc_id AS earlier)) AS shared")
-    return materialize(shared.agg(shingles), "shared-shingles")
-
-
 @dataclass(frozen=True)
 class StretchSearch:
-    """The census that finds dense stretches, and the kernels on them. Spans are ranges of shingles."""
+    """The census that finds dense stretches, and the kernels on them. Spans are ranges of shingles.
+
+    ``longest_gap`` is the most foreign shingles in a row that ``verify`` bridges in the source of a passage with gaps.
+    """
 
     min_words: int
     shingle_words: int
     similarity: float
     verify: Verify
+    longest_gap: int
 
     # 31 bits of a shingle's hash, then whether the batch repeats it. A clash can only widen a stretch.
     question = np.dtype("u4")
@@ -173,7 +192,7 @@ class StretchSearch:
         return pa.Table.from_pylist(found, _SPANS)
 
     def excerpt(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text and shingles of each span, and which of these have a word that no known passage covers."""
+        """The text of each span, a hash of its shingles, and which of these have a word that no passage covers."""
         tail = self.shingle_words - 1
         for batch in in_portions(batches):
             words, found = Words.split(batch["text"]), []
@@ -189,7 +208,7 @@ class StretchSearch:
                     stretch = {
                         "start": start[low],
                         "text": row["text"][start[low] : end[high + tail - 1]],
-                        "shingles": shingles[offsets[number] + low : offsets[number] + high].view(np.int64),
+                        "wording": xxhash.xxh3_64_intdigest(shingles[offsets[number] :][low:high]) - 2**63,
                         "uncovered": uncovered[low:high],
                     }
                     found.append(row | stretch)
@@ -202,22 +221,25 @@ class StretchSearch:
             start, end = words.code_points()
             for number, row in enumerate(batch.select(list(_EXCERPT)).to_pylist()):
                 uncovered = batch["uncovered"][number].values.to_numpy(zero_copy_only=False)
-                place, *facts = map(np.asarray, batch["shared"][number].values.flatten())
-                crowd, holders, earlier = by_place = np.zeros((len(facts), len(uncovered)), np.int64)
-                by_place[:, place] = facts
-                holders, wanted = holders * earlier, uncovered & (earlier > 0)
+                place, length, *facts = map(np.asarray, batch["shared"][number].values.flatten())
+                _, holders, first_doc_id = by_place = np.zeros((len(facts), len(uncovered)), np.int64)
+                by_place[:, ranges(place, length)] = np.repeat(facts, length, axis=1)
+                holders[first_doc_id >= row["doc_id"]] = 0
+                earlier = holders > 0
+                wanted = uncovered & earlier
                 for low, high in zip(*dense_spans(earlier, self.min_shingles, self.similarity)):
                     if wanted[low:high].any():
                         first, last = words.offsets[number] + (low, high + self.shingle_words - 2)
                         part = {"start": row["start"] + start[first], "text": row["text"][start[first] : end[last]]}
-                        found.append(row | part | self._lookups(crowd[low:high], holders[low:high], wanted[low:high]))
+                        found.append(row | part | self._lookups(*by_place[:, low:high], wanted[low:high]))
             yield pa.RecordBatch.from_pylist(found, _SEARCHES)
 
-    def _lookups(self, crowd: np.ndarray, holders: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+    def _lookups(self, crowd: np.ndarray, holders: np.ndarray, first_doc_id: np.ndarray, wanted: np.ndarray) -> dict:
         """The ``crowds`` of which every source of a span holds one, and as ``probes`` one place of each.
 
         These are the crowds of the wanted shingles or, if they have fewer holders, the rarest crowds up to where the
-        others alone leave no wanted shingle in a dense span.
+        others alone leave no wanted shingle in a dense span. The ``family`` is the document that first had most of
+        the span's shingles, weighed by their holders; it only decides where the span is compared.
         """
         held = np.flatnonzero(holders)
         crowds, first, member = np.unique(crowd[held], return_index=True, return_inverse=True)
@@ -233,7 +255,9 @@ class StretchSearch:
         needed = distinct(member[wanted[held]])
         rarest = by_size[: bisect_left(range(len(crowds)), True, key=is_enough)]
         probes = min(needed, rarest, key=lambda chosen: sizes[chosen].sum())
-        return {"crowds": crowds[probes], "probes": held[first[probes]], "wanted": wanted}
+        families, kin = np.unique(first_doc_id[held], return_inverse=True)
+        family = families[np.bincount(kin, np.minimum(holders[held], sizes[probes].max())).argmax()]
+        return {"family": family, "crowds": crowds[probes], "probes": held[first[probes]], "wanted": wanted}
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """Hold each search of a tile against its sources, oldest first, as long as they can cover a wanted shingle."""
@@ -241,15 +265,16 @@ class StretchSearch:
         searches = tile.filter(is_search)
         sources = tile.filter(pc.invert(is_search)).sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
         ours, theirs = (_Shingled.of(side, self.shingle_words) for side in (searches, sources))
-        index, source_ids, found = _Holders.of(theirs), sources["doc_id"].to_numpy(), []
+        index, source_ids, found = _Holders(theirs), sources["doc_id"].to_numpy(), []
         for number, (row, own) in enumerate(zip(searches.select(_DOCUMENT).to_pylist(), ours)):
             probes, wanted = (np.array(searches[name][number].values) for name in ("probes", "wanted"))
-            is_candidate = np.zeros(len(theirs), bool)
-            is_candidate[index.find(own.shingles[probes])[1]] = True
-            is_candidate[source_ids.searchsorted(row["doc_id"]) :] = False
-            for source, held in self._dense_matches(own.shingles, wanted, index, is_candidate):
-                other, span = theirs[source], own.shingles[held[0] : held[-1] + 1]
-                for low, high, source_low, source_high, score in self.verify(span, other.shingles):
+            numbers = index.numbers_of(own.shingles)
+            candidates = index.holders_of(numbers[probes])
+            candidates = candidates[source_ids[candidates] < row["doc_id"]]
+            for source, held in self._dense_matches(own.shingles, numbers, wanted, index, candidates):
+                other, span = theirs[source], slice(held[0], held[-1] + 1)
+                passages = self.verify(own.shingles[span], other.shingles, wanted[span])
+                for low, high, source_low, source_high, score in passages:
                     low, high = held[0] + low, held[0] + high
                     if wanted[low:high].any():
                         wanted[low:high] = False
@@ -259,21 +284,79 @@ class StretchSearch:
         return pa.Table.from_pylist(found, _PASSAGES)
 
     def _dense_matches(
-        self, shingles: np.ndarray, wanted: np.ndarray, index: _Holders, is_candidate: np.ndarray
+        self, shingles: np.ndarray, numbers: np.ndarray, wanted: np.ndarray, index: _Holders, candidates: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """The candidate and its shingles' places for each span dense in them, while one of these is still wanted."""
-        if not is_candidate.any():
-            return
-        place, source = index.find(shingles)
+        work_before, done = offsets_of(index.lengths[candidates] + len(numbers)), 0
+        (distinct_before, repeats_before), tried = map(offsets_of, _repeats(shingles)), set()
+        while done < len(candidates) and wanted.any():
+            until = min(4 * done + _FIRST_SOURCES, work_before.searchsorted(work_before[done] + _STEP_SHINGLES))
+            sources, done = candidates[done:until], until
+            found = index.places_in(sources, numbers)
+            is_held = found >= 0
+            row, place = np.nonzero(is_held & is_held[:, wanted].any(axis=1, keepdims=True))
+            there = found[row, place]
+            repeats = [repeats_before[place + side] + index.repeats_before[there + side] for side in (0, 1)]
+            matches = _Matches(row, place, there, distinct_before[place], distinct_before[place + 1], *repeats)
+            for low, high, is_tangled in zip(*self._promising(matches, wanted)):
+                held = place[low:high]
+                if not wanted[held].any():
+                    continue
+                if not is_tangled:
+                    # A source that lines up with the search just like an earlier one has no other passages.
+                    alignment = xxhash.xxh3_128_digest(np.append(held, there[low:high] - there[low]))
+                    if alignment in tried:
+                        continue
+                    tried.add(alignment)
+                yield sources[row[low]], held
+
+    def _promising(self, matches: _Matches, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The dense ranges of matches, without those where no span with a wanted shingle can be similar enough.
+
+        Two upper bounds on the similarity rule out most pairs of a group of variants before any is verified. A range
+        is marked as *tangled* if a shingle in it repeats, or its matches do not follow on in both texts.
+        """
         # The candidates' places lie on one line, so far apart that no dense span reaches from one to the next.
-        share = max(self.similarity, 1 / len(shingles))
-        stride = int(2 * len(shingles) / share) + len(shingles)
-        places = np.sort((source * stride + place)[is_candidate[source]])
-        lows, highs = (places.searchsorted(side) for side in _dense_spans(places, self.min_shingles, share))
-        source, place = np.divmod(places, stride)
-        for low, high in zip(lows.tolist(), highs.tolist()):
-            if wanted[place[low:high]].any():
-                yield source[low], place[low:high]
+        share = max(self.similarity, 1 / len(wanted))
+        stride = int(2 * len(wanted) / share) + len(wanted)
+        line, wanted_before = matches.row * stride + matches.place, offsets_of(wanted)
+        starts, ends = _dense_spans(line, self.min_shingles, share)
+        lows, highs = line.searchsorted(starts), line.searchsorted(ends)
+        if share > self.similarity or not len(starts):
+            return lows, highs, np.ones(len(lows), bool)
+
+        def stays_dense(foreign: np.ndarray) -> np.ndarray:
+            low, high = _dense_spans(line, self.min_shingles, share, offsets_of(foreign))
+            low = low[wanted_before[low % stride] < wanted_before[high % stride]]
+            return low.searchsorted(starts) < low.searchsorted(ends)
+
+        # Unless a range is tangled, the places alone give the size of every union.
+        skipped = np.diff(matches.there) - 1
+        follows = (skipped >= 0) & (skipped <= self.longest_gap * (np.diff(line) > 1))
+        jumps, last = offsets_of(~follows), highs - 1
+        is_tangled = (jumps[lows] < jumps[last]) | (matches.repeats_before[lows] < matches.repeats_after[last])
+        keep = stays_dense(skipped * follows) | is_tangled
+        if is_tangled.any():
+            # No passage bridges a gap that has too many distinct shingles even for all that the two have in common.
+            common = np.bincount(matches.row, matches.distinct_after - matches.distinct_before)[matches.row[1:]]
+            missing = matches.distinct_before[1:] - matches.distinct_after[:-1]
+            keep &= stays_dense(stride * (common + _SLACK < share * (common + missing)))
+        return lows[keep], highs[keep], is_tangled[keep]
+
+
+class _Matches(NamedTuple):
+    """The shingles of a search that candidates hold: the candidate's ``row``, our ``place`` and theirs.
+
+    Before and after each come two running counts: of our distinct shingles, and of those that either text repeats.
+    """
+
+    row: np.ndarray
+    place: np.ndarray
+    there: np.ndarray
+    distinct_before: np.ndarray
+    distinct_after: np.ndarray
+    repeats_before: np.ndarray
+    repeats_after: np.ndarray
 
 
 class _Shingled(NamedTuple):
@@ -295,29 +378,50 @@ class _Shingled(NamedTuple):
         return found
 
 
-class _Holders(NamedTuple):
-    """Sorted shingles, each once for every stretch that holds it, beside the number of that stretch."""
-
-    shingles: np.ndarray
-    holder: np.ndarray
-
-    @classmethod
-    def of(cls, stretches: list[_Shingled]) -> _Holders:
-        sets = [distinct(stretch.shingles) for stretch in stretches]
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        return cls(shingles[order], owners(offsets_of([len(held) for held in sets]))[order])
-
-    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place among ``shingles`` and the holder of every match."""
-        first = self.shingles.searchsorted(shingles)
-        counts = self.shingles.searchsorted(shingles, "right") - first
-        return owners(offsets_of(counts)), self.holder[ranges(first, counts)]
-
-
-def _dense_spans(places: np.ndarray, least: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`dense_spans` of the sorted places of the marks."""
-    surplus = np.arange(len(places)) - share * places
+class _Holders:
+    """The shingles of a tile's sources, numbered in order. One more number stands for all that no source holds."""
+
+    def __init__(self, stretches: list[_Shingled]) -> None:
+        self.lengths = np.array([len(stretch.shingles) for stretch in stretches])
+        self._offsets = offsets_of(self.lengths)
+        shingles = np.concatenate([stretch.shingles for stretch in stretches])
+        self._shingles, self._numbers = np.unique(shingles, return_inverse=True)
+        number, place = np.divmod(np.sort(self._numbers * len(shingles) + np.arange(len(shingles))), len(shingles))
+        holder, repeated = owners(self._offsets)[place], np.ones(len(shingles), bool)
+        runs = run_offsets(number, holder)
+        repeated[place[runs[:-1]]] = np.diff(runs) > 1
+        self.repeats_before, self._holder = offsets_of(repeated), holder[runs[:-1]]
+        self._first_holder = offsets_of(np.bincount(number[runs[:-1]], minlength=len(self._shingles) + 1))
+        self._column = np.zeros(len(self._shingles) + 1, np.int64)
+
+    def numbers_of(self, shingles: np.ndarray) -> np.ndarray:
+        """The number of each shingle."""
+        return np.where(*locate(self._shingles, shingles), len(self._shingles))
+
+    def holders_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The sources that hold any of the shingles, in order."""
+        first, is_holder = self._first_holder[numbers], np.zeros(len(self.lengths), bool)
+        is_holder[self._holder[ranges(first, self._first_holder[numbers + 1] - first)]] = True
+        return np.flatnonzero(is_holder)
+
+    def places_in(self, sources: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """A row for each of the sources with a place of each shingle in it, counted over all sources, or -1."""
+        width, lengths = len(numbers) + 1, self.lengths[sources]
+        places = ranges(self._offsets[sources], lengths)
+        # Column 0 takes the shingles that were not asked for.
+        self._column[numbers] = np.arange(1, width)
+        ours, theirs = self._column[numbers], self._column[self._numbers[places]]
+        self._column[numbers] = 0
+        found = np.full(len(sources) * width, -1)
+        found[np.repeat(np.arange(0, len(found), width), lengths) + theirs] = places
+        return found.reshape(-1, width).take(ours, axis=1)
+
+
+def _dense_spans(
+    places: np.ndarray, least: int, share: float, foreign_before: np.ndarray | int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`dense_spans` of the sorted places of the marks. Foreign items lower a span's share but add no length."""
+    surplus = np.arange(len(places)) - share * (places + foreign_before)
     first = (-np.minimum.accumulate(surplus)).searchsorted(-(surplus + 1 - share + _SLACK))
     is_long = places + 1 - places[first] >= least
     low, high = np.minimum.accumulate(places[first[is_long]][::-1])[::-1], places[is_long] + 1

@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passbook.llm.arrays import distinct, locate, offsets_of, owners, run_offsets
+from passbook.llm.arrays import distinct, locate, offsets_of, owners, run_offsets, sliding_minima
 from passbook.llm.census import take_census
 from passbook.llm.columns import beside, text_key
 from passbook.llm.compact_windows import MAX_HASH_FUNCTIONS, WindowCensus
+from passbook.llm.kernels import release_memory
 from passbook.llm.shared_stretches import StretchSearch, remaining_passages
 from passbook.llm.words import Words, in_portions, roll
 from passbook.operators.groups import OrderedGroups
@@ -33,10 +34,12 @@ from passbook.sources.scratch import compute_once, materialize, scratch_folder
 _DOCUMENT = ["doc_id", "text_key"]
 _PASSAGE = [*_DOCUMENT, "start", "end", "n_words", "source_doc_id", "source_start", "source_end", "similarity"]
 
-# Verified passages, and runs of words in doubt; only the latter have ``run_hash``, ``word_no`` and ``covered``.
+# Verified passages, and bundles of consecutive runs of words in doubt; only the latter have the last four columns.
+# The runs of a bundle have the same least shingle, their ``anchor``, and the first starts at ``word_no``.
 _VERIFIED = (
     "doc_id bigint, text_key bigint, start bigint, end bigint, n_words bigint, source_doc_id bigint, "
-    "source_start bigint, source_end bigint, similarity double, run_hash bigint, word_no bigint, covered boolean"
+    "source_start bigint, source_end bigint, similarity double, anchor bigint, word_no bigint, covered boolean, "
+    "runs struct<run_hash: array<bigint>, start: array<int>, end: array<int>>"
 )
 
 
@@ -68,7 +71,8 @@ def find_repeated_passages(
     census = WindowCensus(min_words, shingle_words, hash_functions, agreeing)
     verifier, spark = _Verifier(min_words, shingle_words, similarity), documents.sparkSession
     known = compute_once(spark, scratch_folder(spark, "known"), lambda: _from_first_holders(texts, census, verifier))
-    further = remaining_passages(texts, known, StretchSearch(min_words, shingle_words, similarity, verifier.passages))
+    search = StretchSearch(min_words, shingle_words, similarity, verifier.passages, verifier.longest_gap)
+    further = remaining_passages(texts, known, search)
     return known.unionByName(_outermost(further, known))
 
 
@@ -104,18 +108,21 @@ def _from_first_holders(texts: DataFrame, census: WindowCensus, verifier: _Verif
     to_verify = texts.join(stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")), "doc_id")
 
     verified = materialize(to_verify.select("*", text_key()).mapInArrow(verifier.verify, _VERIFIED), "passages")
-    passages = verified.where("run_hash IS NULL").select(_PASSAGE).distinct()
-    return passages.unionByName(_repeated_runs(verified.where("run_hash IS NOT NULL"), verifier.min_words))
+    passages = verified.where("anchor IS NULL").select(_PASSAGE).distinct()
+    return passages.unionByName(_repeated_runs(verified.where("anchor IS NOT NULL"), verifier.min_words))
 
 
-def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
+def _repeated_runs(bundles: DataFrame, min_words: int) -> DataFrame:
     """Passages from the runs that an earlier document has too; runs that follow on in both documents are merged.
 
     A run that verified passages cover wholly needs no row of its own, but may still be the source of a later one.
+    Equal runs have equal anchors, so only the bundles with a repeated anchor are unpacked.
     """
-    holders = runs.groupBy("run_hash").agg(F.expr("min(doc_id) < max(if(covered, NULL, doc_id)) AS several"))
-    repeated = materialize(holders.where("several").select("run_hash"), "repeated-runs")
-    runs = materialize(join_skewed(runs, repeated, "run_hash", "doc_id", "left_semi"), "runs")
+    runs = _repeated_later(bundles.select(*_DOCUMENT, "anchor", "word_no", "covered", "runs"), "anchor")
+    runs = runs.select("*", F.posexplode("runs.run_hash").alias("place", "run_hash"))
+    bounds = [f"bigint(runs.{side}[place]) AS {side}" for side in ("start", "end")]
+    runs = runs.selectExpr(*_DOCUMENT, *bounds, "run_hash", "word_no + place AS word_no", "covered")
+    runs = _repeated_later(runs, "run_hash")
     firsts = runs.groupBy("run_hash").agg(F.min(F.struct("doc_id", "word_no", "start", "end")).alias("source"))
     later = join_skewed(runs, firsts, "run_hash", "doc_id").where("doc_id > source.doc_id AND NOT covered")
     later = later.withColumns({"source_doc_id": F.col("source.doc_id"), "shift": F.expr("word_no - source.word_no")})
@@ -133,6 +140,13 @@ def _repeated_runs(runs: DataFrame, min_words: int) -> DataFrame:
     ).select(_PASSAGE)
 
 
+def _repeated_later(runs: DataFrame, key: str) -> DataFrame:
+    """All rows with a ``key`` that is left uncovered in a document after its first holder."""
+    holders = runs.groupBy(key).agg(F.expr("min(doc_id) < max(if(covered, NULL, doc_id)) AS several"))
+    repeated = materialize(holders.where("several").select(key), "repeated-runs")
+    return materialize(join_skewed(runs, repeated, key, "doc_id", "left_semi"), "runs")
+
+
 def _outermost(further: DataFrame, known: DataFrame) -> DataFrame:
     """The further passages that lie within no other passage, each with its first source."""
     source = F.struct("source_doc_id", "source_start", "source_end", "similarity")
@@ -156,10 +170,15 @@ class _Verifier:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def longest_gap(self) -> int:
+        return self.min_shingles // 2
+
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified passages of each document, and its runs in doubt with whether those cover all their words."""
         for batch in in_portions(batches):
             yield from self._verify_batch(batch).to_batches()
+        release_memory()
 
     def _verify_batch(self, batch: pa.RecordBatch) -> pa.Table:
         stretches = batch["stretches"].flatten()
@@ -198,28 +217,37 @@ class _Verifier:
             "similarity": np.array(scores, np.float64),
         }
         run, covered_before = np.flatnonzero(in_doubt), offsets_of(covered)
-        runs = spans(run, run + self.min_words - 1) | {
-            "run_hash": roll(words.hashes, self.min_words)[run].view(np.int64),
-            "word_no": run - words.offsets[row_of[run]],
-            "covered": covered_before[run + self.min_words] - covered_before[run] == self.min_words,
+        is_covered = covered_before[run + self.min_words] - covered_before[run] == self.min_words
+        anchor = sliding_minima(shingles, self.min_shingles)[run].view(np.int64)
+        run_hash = roll(words.hashes, self.min_words)[run].view(np.int64)
+        fields = run_hash, start[run].astype(np.int32), end[run + self.min_words - 1].astype(np.int32)
+        offsets = run_offsets(anchor, is_covered, row_of[run], run - np.arange(len(run)))
+        heads, runs = offsets[:-1], [pa.ListArray.from_arrays(offsets.astype(np.int32), field) for field in fields]
+        bundles = spans(run[heads], run[offsets[1:] - 1] + self.min_words - 1) | {
+            "anchor": anchor[heads],
+            "word_no": run[heads] - words.offsets[row_of[run[heads]]],
+            "covered": is_covered[heads],
+            "runs": pa.StructArray.from_arrays(runs, ["run_hash", "start", "end"]),
         }
-        return pa.concat_tables([pa.table(passages), pa.table(runs)], promote_options="default")
+        return pa.concat_tables([pa.table(passages), pa.table(bundles)], promote_options="default")
 
-    def passages(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    def passages(
+        self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray | None = None
+    ) -> Iterator[tuple[int, int, int, int, float]]:
         """Our span, their span and the similarity of each passage.
 
         A chain of shared shingles that is not similar enough as a whole is split at its widest gap and tried again.
+        With ``wanted``, a mark per shingle of ours, chains that have no mark left are passed over.
         """
-        longest_gap = self.min_shingles // 2
         shared = np.flatnonzero(locate(np.sort(theirs), ours)[0])
-        chains = _chains(shared, longest_gap, self.min_shingles)
+        chains = _chains(shared, self.longest_gap, self.min_shingles)
         while chains:
             chain = chains.pop()
             low, high = chain[0], chain[-1] + 1
-            if high - low < self.min_shingles:
+            if high - low < self.min_shingles or not (wanted is None or wanted[low:high].any()):
                 continue
             has_gaps = len(chain) < high - low
-            score, *source = self._best_match(distinct(ours[low:high]), theirs, longest_gap if has_gaps else 0)
+            score, *source = self._best_match(distinct(ours[low:high]), theirs, self.longest_gap if has_gaps else 0)
             if score >= self.similarity:
                 yield low, high, *source, score
             elif has_gaps:

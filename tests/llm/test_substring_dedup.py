@@ -5,13 +5,18 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from passbook.llm import shared_stretches, substring_dedup
+from passbook.llm.census import take_census
 from passbook.llm.compact_windows import compact_windows
+from passbook.llm.crowds import CrowdCensus
 from passbook.llm.queries import repeated_passages
-from passbook.llm.shared_stretches import dense_spans
+from passbook.llm.shared_stretches import StretchSearch, dense_spans
 from passbook.llm.substring_dedup import cut_passages, find_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, lowered, prose, shingles_of, words_of
@@ -131,6 +136,90 @@ def test_repetitive_texts_give_the_same_passages_in_any_layout(spark):
     assert_sound_and_complete(texts, found[0], 20)
 
 
+def tile_of(variants: list[list[str]], wanted: list[list[bool]]) -> pa.Table:
+    """Every text as a source, and as a search that probes all its shingles."""
+    sources = [{"doc_id": n, "text_key": 0, "start": 0, "text": " ".join(words)} for n, words in enumerate(variants)]
+    searches = [row | {"probes": list(range(len(marks))), "wanted": marks} for row, marks in zip(sources, wanted)]
+    return pa.Table.from_pylist(searches + sources)
+
+
+def test_variants_that_are_too_far_apart_are_not_verified_pair_by_pair():
+    verifier, verified = substring_dedup._Verifier(50, 5, 0.8), []
+
+    def verify(ours, theirs, wanted):
+        verified.append(len(ours))
+        return verifier.passages(ours, theirs, wanted)
+
+    variants = [changed(prose("template", 60), number, 20, 40) for number in range(100)]
+    variants.append(changed(variants[70], "close", 30))
+    found = StretchSearch(50, 5, 0.8, verify, verifier.longest_gap).compare(tile_of(variants, [[True] * 56] * 101))
+    assert found.select(["doc_id", "source_doc_id"]).to_pylist() == [{"doc_id": 100, "source_doc_id": 70}]
+    assert len(verified) == 1
+
+
+@pytest.mark.parametrize("width, similarity", [(1, 0.8), (2, 0.5), (3, 0.8), (3, 1.0), (2, 0.01)])
+def test_bounds_on_the_similarity_lose_no_passage(monkeypatch, width, similarity):
+    draw, variants = random.Random(width), []
+    for number in range(150):
+        words = prose("template", 70)
+        for step in range(draw.randint(1, 6)):
+            at, other, count = draw.randrange(len(words)), draw.randrange(len(words)), draw.choice([0, 1, 1, 3, 14])
+            pieces = prose((number, step), count), words[other : other + count], [words[at]] * count
+            words[at : at + draw.randint(0, 3)] = draw.choice(pieces)
+        variants.append(words)
+    tile = tile_of(variants, [[draw.random() < 0.3 for _ in words[width - 1 :]] for words in variants])
+    verifier = substring_dedup._Verifier(20, width, similarity)
+    search = StretchSearch(20, width, similarity, verifier.passages, verifier.longest_gap)
+    bounded = search.compare(tile)
+
+    def every_dense_range(self, matches, wanted):
+        line = matches.row * 100_000 + matches.place
+        lows, highs = map(line.searchsorted, shared_stretches._dense_spans(line, self.min_shingles, self.similarity))
+        return lows, highs, [True] * len(lows)
+
+    monkeypatch.setattr(StretchSearch, "_promising", every_dense_range)
+    assert len(bounded) > 100 and bounded.equals(search.compare(tile))
+
+
+def test_small_blocks_do_not_multiply_the_copies_of_a_source(spark, monkeypatch):
+    texts = {n: " ".join(changed(prose(("family", n % 40), 60), n, 20, 40)) for n in range(400)}
+    tiles, deal = [], shared_stretches._tiles
+    monkeypatch.setattr(shared_stretches, "_BLOCK_BYTES", 16_000)
+    monkeypatch.setattr(shared_stretches, "_SEARCH_BYTES", 16_000)
+    monkeypatch.setattr(shared_stretches, "_tiles", lambda *sides: tiles.append(deal(*sides)) or tiles[0])
+    find_repeated_passages(documents(spark, texts.items()))
+    sent = tiles[0].agg(F.expr("collect_list(if(wanted IS NULL, doc_id, NULL)) AS sources")).collect()
+    assert len(sent) > 20 and sorted(doc_id for tile in sent for doc_id in tile.sources) == list(range(360))
+
+
+def test_crowds_equal_a_plain_count_of_holders(spark):
+    draw, lines = random.Random(2), [prose(("line", number), 3 + number) for number in range(9)]
+    texts = {number: sum(draw.choices(lines, k=draw.randint(0, 5)), prose(number, 2)) for number in range(60)}
+    given_rows = documents(spark, [(number, " ".join(words)) for number, words in texts.items()])
+    found = take_census(given_rows.withColumn("stretch", F.expr("shiftleft(1L, int(doc_id))")), CrowdCensus(5))
+    found = {
+        (row.doc_id, place): (run.crowd, run.holders, run.first_doc_id)
+        for row in found.collect()
+        for run in row.shared
+        for place in range(run.place, run.place + run.length)
+    }
+    sets, expected = {number: set(corpus.runs_of(words, 5)) for number, words in texts.items()}, {}
+    for number, words in texts.items():
+        for place, shingle in enumerate(corpus.runs_of(words, 5)):
+            if len(holders := [other for other in sets if shingle in sets[other]]) > 1:
+                expected[number, place] = (sum(1 << other for other in holders), len(holders), holders[0])
+    assert expected and found == expected
+
+
+def test_a_verified_copy_stores_no_row_per_word(spark, monkeypatch):
+    stored, store = [], substring_dedup.materialize
+    monkeypatch.setattr(substring_dedup, "materialize", lambda *given: stored.append(store(*given)) or stored[-1])
+    text = " ".join(prose("copied", 5000))
+    passages = find_repeated_passages(documents(spark, [(1, text), (2, text)]))
+    assert rows(passages, "doc_id", "n_words") == [(2, 5000)]
+    assert max(table.count() for table in stored) < 1000
+
+
 def test_cutting_with_odd_rows(spark):
     long, passage = " ".join(prose("long", 60_000)), " ".join(prose("passage", 55))
     both = f"é {passage} between {long} end"

@@ -9,6 +9,7 @@ from passbook import defaults, schemas
 from passbook.operators import history, replay
 from passbook.operators.commands import usable_commands
 from passbook.operators.ledger import apply_commands, snapshot_points
+from passbook.operators.sizing import bounded_tasks
 from passbook.plans.journal import with_stated_balance
 from passbook.sources.scratch import materialize
 from passbook.sources.store import Store, Table, read_input
@@ -64,7 +65,8 @@ def run_retention(
     """
     saved = read_input(spark, snapshots, schemas.SNAPSHOTS)
     stored = read_input(spark, journal, schemas.JOURNAL)
-    history.require_whole_histories(stored, saved)
+    with bounded_tasks(stored, saved):
+        history.require_whole_histories(stored, saved)
     return _retain(Store(spark, out), commands, stored, saved, history.snapshot_entries(saved), every)
 
 
@@ -79,9 +81,16 @@ def continue_retention(
 
 
 def _retain(store: Store, commands: str, journal: DataFrame, saved: DataFrame, entries: DataFrame, every: int) -> Store:
-    if store.has("trim"):
-        return store
-    new = usable_commands(read_parquet(store.spark, commands, schemas.COMMANDS))
+    if not store.has("trim"):
+        new = read_parquet(store.spark, commands, schemas.COMMANDS)
+        with bounded_tasks(new, journal, saved, entries):
+            _run_cycle(store, usable_commands(new), journal, saved, entries, every)
+    return store
+
+
+def _run_cycle(
+    store: Store, new: DataFrame, journal: DataFrame, saved: DataFrame, entries: DataFrame, every: int
+) -> None:
     events = with_stated_balance(apply_commands(new, materialize(replay.recover_states(journal, saved), "states")))
     events = materialize(events.select(*JOURNAL.columns, "seq_no", "balance"), "events")
     taken = snapshot_points(events, every).withColumnRenamed("ts", "saved_at")
@@ -96,7 +105,6 @@ def _retain(store: Store, commands: str, journal: DataFrame, saved: DataFrame, e
             commit.write(HISTORIES, history.recover_histories(marked.where("covered"), saved, entries))
     with store.commit("trim") as commit:
         commit.write_all({JOURNAL: marked.where("NOT covered"), REPORT: _report(marked, candidates)})
-    return store
 
 
 def _mark_covered(events: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from passbook.functions.events import is_transaction
 from passbook.operators import history, ledger, replay
 from passbook.operators.groups import running_max
 from passbook.operators.id_batches import expand
+from passbook.operators.sizing import bounded_tasks
 from passbook.sources.scratch import cached
 from passbook.sources.store import Store, Table
 
@@ -80,7 +81,7 @@ def retain(store: Store) -> None:
     if not store.is_written(JOURNAL, since="retain"):
         return
     events = store.read(JOURNAL)
-    with store.commit("retain") as commit:
+    with bounded_tasks(events), store.commit("retain") as commit:
         kept = commit.replace(SNAPSHOTS, replay.latest_snapshots(store.read(SNAPSHOTS)))
         marked = replay.by_position(events).lookup(events, replay.coverage(kept))
         with cached(marked.withColumn("covered", F.expr("(journal_seq <= covered_to) IS TRUE"))) as marked:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from passbook.plans import (
 from passbook.queries.inputs import paths, tables
 from passbook.session import changed_settings
 from passbook.sources.log import Log
+from passbook.sources.scratch import scratch_folder, temporary_scratch
 from passbook.sources.store import Store
 from passbook.streaming import consumer
 from tests.support import NO_SHORTCUTS, at, crash_at_commit, physical_plan, put, rows, shuffled_rows
@@ -200,6 +204,22 @@ def test_retention_loses_no_state_or_history_across_a_crash_and_two_cycles(spark
     assert repr(rows(entries)) == repr(rows(history.recover_histories(whole, saved).drop("origin")))
 
 
+def test_retention_gives_a_larger_journal_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    commands, saved = put(tmp_path / "commands", schemas.COMMANDS, []), put(tmp_path / "saved", schemas.SNAPSHOTS, [])
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for count in (5_000, 40_000):
+        events = [(f"account-{n // 5}", n % 5 + 1, at(n), "credited", n / 7, None) for n in range(count)]
+        stored, out = put(tmp_path / f"journal-{count}", schemas.JOURNAL, events), tmp_path / f"kept-{count}"
+        with changed_settings(spark, settings | {"spark.passbook.inputBytesPerTask": "20000"}):
+            with temporary_scratch(spark):
+                store = snapshots.run_retention(spark, commands, stored, saved, str(out))
+                scratch = Path(urlparse(scratch_folder(spark, "unused")).path).parent
+                per_task = [pq.read_metadata(file).num_rows for file in scratch.glob("marked-*/*/*.parquet")]
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+        assert store.read(snapshots.JOURNAL).count() == sum(per_task) == count
+        assert max(per_task) <= 5_000
+
+
 def test_merging_an_increment_twice_or_half_changes_nothing(spark, tmp_path, monkeypatch):
     commands = put(tmp_path / "commands", schemas.COMMANDS, [(1, "old", at(0), "deposit", 2.0)])
     events = put(tmp_path / "journal", schemas.JOURNAL, [("old", 1, at(0), "credited", 5.0, None)])

@@ -213,11 +213,17 @@ def test_crowds_equal_a_plain_count_of_holders(spark):
 
 def test_a_verified_copy_stores_no_row_per_word(spark, monkeypatch):
     stored, store = [], substring_dedup.materialize
-    monkeypatch.setattr(substring_dedup, "materialize", lambda *given: stored.append(store(*given)) or stored[-1])
+
+    def counted(*given):
+        table = store(*given)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "materialize", counted)
     text = " ".join(prose("copied", 5000))
     passages = find_repeated_passages(documents(spark, [(1, text), (2, text)]))
     assert rows(passages, "doc_id", "n_words") == [(2, 5000)]
-    assert max(table.count() for table in stored) < 1000
+    assert max(stored) < 1000
 
 
 def test_cutting_with_odd_rows(spark):
